@@ -7,6 +7,7 @@ from stintwise.functions.durations import whole_milliseconds
 from stintwise.functions.text import folded
 from stintwise.keys import DRIVER_SEASON, ENTRY, RACE, RACE_LAP, SEASON
 from stintwise.operators.calendar import select_races
+from stintwise.operators.projection import evaluated_once
 from stintwise.options import SeasonOptions
 from stintwise.plans.features import pace_only_features
 from stintwise.plans.schedules import read_calendar
@@ -136,10 +137,6 @@ def feed_lap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_page_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timings of good pages, under the timing feed's column names and in its unit."""
     timings = good_timings(check_lap_pages(read_table(spark, data_dir, "lap_pages")))
-    return timings.select(
-        *RACE,
-        F.col("lap").alias("lap_number"),
-        "driver_id",
-        "position",
-        whole_milliseconds(F.col("lap_time_s")).alias("lap_time_ms"),
-    )
+    timings = evaluated_once(timings, parsed_s=F.col("lap_time_s"))
+    lap_time_ms = whole_milliseconds(F.col("parsed_s")).alias("lap_time_ms")
+    return timings.select(*RACE, F.col("lap").alias("lap_number"), "driver_id", "position", lap_time_ms)

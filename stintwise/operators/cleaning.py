@@ -18,22 +18,20 @@ from stintwise.options import CleanAirOptions
 POOL = [*RACE, "pool_driver", "pool_stint", "is_valid"]
 
 
+def flag_valid(laps: DataFrame) -> DataFrame:
+    """Add `lap_time_s` and `is_valid`. Done first, this spares every sort the columns that decide validity."""
+    return laps.withColumns({"lap_time_s": seconds("lap_time_ms"), "is_valid": is_valid()})
+
+
 def flag_failed_races(laps: DataFrame, groups: Groups) -> DataFrame:
     """Add `race_fails`: the race has stints, and one of its valid laps cannot be placed in any."""
     return groups.totals(laps, RACE, race_fails=F.bool_or(F.col("has_stint") & F.col("is_valid") & lacks_stint_key()))
 
 
 def index_stint_laps(laps: DataFrame, groups: Groups) -> DataFrame:
-    """Add `lap_time_s`, `is_valid`, `race_fails` and `stint_lap_idx`, which counts a stint's valid laps from 1."""
+    """Add `race_fails` and `stint_lap_idx`, which counts a stint's valid laps from 1."""
     has_stint = F.col("has_stint")
-    pooled = laps.withColumns(
-        {
-            "lap_time_s": seconds("lap_time_ms"),
-            "is_valid": is_valid(),
-            "pool_driver": F.when(has_stint, F.col("driver")),
-            "pool_stint": F.when(has_stint, F.col("stint")),
-        }
-    )
+    pooled = laps.withColumns({f"pool_{name}": F.when(has_stint, F.col(name)) for name in ("driver", "stint")})
     numbered = groups.numbered(flag_failed_races(pooled, groups), POOL, ["lap_number", "row_id"], "stint_lap_idx")
     index = F.when(has_stint & F.col("is_valid"), F.col("stint_lap_idx").cast("int"))
     return numbered.withColumn("stint_lap_idx", index)
@@ -72,5 +70,5 @@ def judge_laps(laps: DataFrame, groups: Groups, options: CleanAirOptions = Clean
 
 def representative_laps(laps: DataFrame, groups: Groups, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
     """The laps that pass every cleaning step, each with its gap, stint index and clean-air flag."""
-    valid = with_gap_ahead(laps, groups, options.clean_gap_s).where(is_valid())
+    valid = with_gap_ahead(laps, groups, options.clean_gap_s).where("is_valid")
     return judge_laps(valid, groups, options).where("is_kept")

@@ -4,85 +4,60 @@ A window or an exact median puts each group into one task. That is the fastest p
 laps and the slowest for a key that holds a third of the table. `by_group_size` therefore counts the groups first
 and hands a job one of two toolkits with the same methods:
 
-* `WholeGroups` for groups proven to fit a task. They are shuffled once, and every later step reuses that layout.
-* `SlicedGroups` for the others. They are cut into ranges of their sort order, and only one summary row per
-  range is ever brought together.
+* `Groups` for groups proven to fit a task. They are shuffled once, and every later step reuses that layout.
+* `OversizedGroups` for the others. Each step spreads them by its own, finer keys. Where even those hold too many
+  rows, it cuts them into slices of their sort order and brings only one summary row per slice together.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stintwise.functions.order_statistics import OrderStatistic, interpolate, median
-from stintwise.operators.joins import join_null_safe
+from stintwise.operators.joins import join_null_safe, lookup_table
 from stintwise.workspace import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.stintwise.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-MAX_BROADCAST_KEYS = 100_000
+DEFAULT_MAX_GROUP_ROWS = 500_000
+SLICES_PER_TASK = 16
 
 Keys = Sequence[str]
 Order = Sequence[Column | str]
 Measure = Column | OrderStatistic
 
 
-class Groups(ABC):
-    """Operations per group of rows. Null keys form a group, and `order` is ascending and has no ties."""
+class Groups:
+    """Operations per group, as plain windows. Null keys form a group, and `order` is ascending and has no ties."""
 
-    @abstractmethod
     def previous(self, rows: DataFrame, keys: Keys, order: Order, **values: Column) -> DataFrame:
         """Add each of `values` as the group's previous row has it; null on the first row."""
+        window = _ordered(keys, order)
+        return rows.withColumns({name: F.lag(value).over(window) for name, value in values.items()})
+
+    def numbered(self, rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
+        """Number each group's rows from 1."""
+        return self.running_sum(rows, keys, order, **{name: F.lit(1)})
 
-    @abstractmethod
     def running_sum(self, rows: DataFrame, keys: Keys, order: Order, **values: Column) -> DataFrame:
         """Add the sum of each of `values`, which must not be null, up to and including the row."""
+        return _accumulate(rows, _ordered(keys, order), F.sum, values)
 
-    @abstractmethod
     def running_max(self, rows: DataFrame, keys: Keys, order: Order, **values: Column) -> DataFrame:
         """Add the largest of each of `values` up to and including the row."""
+        return _accumulate(rows, _ordered(keys, order), F.max, values)
 
-    @abstractmethod
     def totals(self, rows: DataFrame, keys: Keys, **aggregates: Column) -> DataFrame:
         """Add aggregates with a fixed-size state, such as counts, taken over the row's whole group."""
+        window = Window.partitionBy(*keys)
+        return rows.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
 
-    @abstractmethod
     def with_median(self, rows: DataFrame, keys: Keys, name: str, value: Column) -> DataFrame:
         """Add the exact median of `value` over the row's whole group."""
+        return rows.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
 
-    @abstractmethod
     def summarise(self, rows: DataFrame, keys: Keys, **measures: Measure) -> DataFrame:
         """One row per group, with any mix of plain aggregates and exact order statistics."""
-
-    def numbered(self, rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
-        """Number each group's rows from 1."""
-        return self.running_sum(rows, keys, order, **{name: F.lit(1)})
-
-
-class WholeGroups(Groups):
-    """Plain windows and sorted arrays, for groups whose size is known to be bounded."""
-
-    def previous(self, rows, keys, order, **values):
-        window = _ordered(keys, order)
-        return rows.withColumns({name: F.lag(value).over(window) for name, value in values.items()})
-
-    def running_sum(self, rows, keys, order, **values):
-        window = _so_far(_ordered(keys, order))
-        return rows.withColumns({name: F.sum(value).over(window) for name, value in values.items()})
-
-    def running_max(self, rows, keys, order, **values):
-        window = _so_far(_ordered(keys, order))
-        return rows.withColumns({name: F.max(value).over(window) for name, value in values.items()})
-
-    def totals(self, rows, keys, **aggregates):
-        window = Window.partitionBy(*keys)
-        return rows.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
-
-    def with_median(self, rows, keys, name, value):
-        return rows.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
-
-    def summarise(self, rows, keys, **measures):
         plain, by_column = _sort_out(measures)
         samples = [F.sort_array(F.collect_list(column)).alias(f"_sorted_{column}") for column in by_column]
         picked = {
@@ -93,42 +68,49 @@ class WholeGroups(Groups):
         return rows.groupBy(*keys).agg(*plain, *samples).select(*keys, *(picked.get(name, name) for name in measures))
 
 
-class SlicedGroups(Groups):
-    """Two-level versions of the same operations, in which no task sees more than a slice of a group."""
+class OversizedGroups(Groups):
+    """The same operations for groups of any size. Each falls back on a window only if its own groups fit."""
 
-    def previous(self, rows, keys, order, **values):
-        sliced = self._slice(rows, keys, order).withColumn(
-            "_values", F.struct(*(value.alias(name) for name, value in values.items()))
-        )
-        last_of_slice = F.max_by("_values", F.struct(*order))
-        carried = sliced.groupBy(*keys, "_slice").agg(
-            F.lag(last_of_slice).over(_ordered(keys, ["_slice"])).alias("_carried")
-        )
-        within = sliced.withColumn("_within", F.lag("_values").over(_ordered([*keys, "_slice"], order)))
+    def __init__(self) -> None:
+        self._fitting: dict[frozenset[str], bool] = {}
+
+    def previous(self, rows: DataFrame, keys: Keys, order: Order, **values: Column) -> DataFrame:
+        if self._fit(rows, keys):
+            return super().previous(rows, keys, order, **values)
+        packed = F.struct(*(value.alias(name) for name, value in values.items()))
+        sliced, slice_keys = _slice(rows, keys, order).withColumn("_values", packed), [*keys, "_slice"]
+        last_of_slice_before = F.lag(F.max_by("_values", "_place")).over(_ordered(keys, ["_slice"]))
+        carried = sliced.groupBy(*slice_keys).agg(last_of_slice_before.alias("_carried"))
+        within = sliced.withColumn("_within", F.lag("_values").over(_ordered(slice_keys, ["_place"])))
         return (
-            join_null_safe(within, carried, [*keys, "_slice"])
+            join_null_safe(within, lookup_table(carried), slice_keys, "left")
             .withColumns({name: F.coalesce("_within", "_carried")[name] for name in values})
-            .drop("_slice", "_values", "_within", "_carried")
+            .drop("_place", "_slice", "_values", "_within", "_carried")
         )
 
-    def running_sum(self, rows, keys, order, **values):
-        return self._running(rows, keys, order, values, F.sum, lambda own, carried: F.coalesce(own + carried, own))
+    def running_sum(self, rows: DataFrame, keys: Keys, order: Order, **values: Column) -> DataFrame:
+        if self._fit(rows, keys):
+            return super().running_sum(rows, keys, order, **values)
+        return _accumulate_in_slices(rows, keys, order, F.sum, lambda own, more: F.coalesce(own + more, own), values)
 
-    def running_max(self, rows, keys, order, **values):
-        return self._running(rows, keys, order, values, F.max, F.greatest)
+    def running_max(self, rows: DataFrame, keys: Keys, order: Order, **values: Column) -> DataFrame:
+        if self._fit(rows, keys):
+            return super().running_max(rows, keys, order, **values)
+        return _accumulate_in_slices(rows, keys, order, F.max, F.greatest, values)
 
-    def totals(self, rows, keys, **aggregates):
-        rows = checkpoint(rows)
+    def totals(self, rows: DataFrame, keys: Keys, **aggregates: Column) -> DataFrame:
         per_group = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return join_null_safe(rows, _lookup(per_group), keys, "left")
+        return join_null_safe(rows, lookup_table(per_group), keys, "left")
 
-    def with_median(self, rows, keys, name, value):
-        rows = checkpoint(rows)
+    def with_median(self, rows: DataFrame, keys: Keys, name: str, value: Column) -> DataFrame:
+        if self._fit(rows, keys):
+            return super().with_median(rows, keys, name, value)
         medians = order_statistics(rows.withColumn("_value", value), keys, **{name: median("_value")})
-        return join_null_safe(rows, _lookup(medians.drop("values_n")), keys, "left")
+        return join_null_safe(rows, lookup_table(medians.drop("values_n")), keys, "left")
 
-    def summarise(self, rows, keys, **measures):
-        rows = checkpoint(rows)
+    def summarise(self, rows: DataFrame, keys: Keys, **measures: Measure) -> DataFrame:
+        if self._fit(rows, keys):
+            return super().summarise(rows, keys, **measures)
         plain, by_column = _sort_out(measures)
         summary = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *plain)
         for statistics in by_column.values():
@@ -136,24 +118,11 @@ class SlicedGroups(Groups):
             summary = join_null_safe(summary, picked, keys, "left")
         return summary.select(*keys, *measures)
 
-    @staticmethod
-    def _slice(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
-        """Range boundaries come from a sample, so the slices are saved before anything reads them twice."""
-        return checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-
-    def _running(self, rows, keys, order, values, aggregate, combine) -> DataFrame:
-        sliced = self._slice(rows, keys, order)
-        earlier_slices = _ordered(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
-        carried = sliced.groupBy(*keys, "_slice").agg(
-            *(aggregate(aggregate(value)).over(earlier_slices).alias(f"_{name}") for name, value in values.items())
-        )
-        in_slice = _so_far(_ordered([*keys, "_slice"], order))
-        within = sliced.withColumns({name: aggregate(value).over(in_slice) for name, value in values.items()})
-        return (
-            join_null_safe(within, carried, [*keys, "_slice"])
-            .withColumns({name: combine(F.col(name), F.col(f"_{name}")) for name in values})
-            .drop("_slice", *(f"_{name}" for name in values))
-        )
+    def _fit(self, rows: DataFrame, keys: Keys) -> bool:
+        """Whether every group fits a task. A job's later steps on the same keys reuse the answer."""
+        if frozenset(keys) not in self._fitting:
+            self._fitting[frozenset(keys)] = _oversized_keys(rows, keys).isEmpty()
+        return self._fitting[frozenset(keys)]
 
 
 GroupWork = Callable[[DataFrame, Groups], DataFrame]
@@ -162,23 +131,21 @@ GroupWork = Callable[[DataFrame, Groups], DataFrame]
 def split_by_size(rows: DataFrame, keys: Keys, weight: Column | int = 1) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and the rows of the others, or None if all fit.
 
-    `weight` is the number of rows that each input row turns into. The check reads only the key columns and
+    `weight` is the work that each input row stands for, in rows. The check reads only the key columns and
     combines them before its shuffle.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = rows.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("_size"))
-    oversized = sizes.where(F.col("_size") > limit).select(*keys)
+    oversized = _oversized_keys(rows, keys, weight)
     if oversized.isEmpty():
         return rows, None
-    oversized = _lookup(oversized)
+    oversized = lookup_table(oversized)
     return join_null_safe(rows, oversized, keys, "left_anti"), join_null_safe(rows, oversized, keys, "left_semi")
 
 
 def by_group_size(rows: DataFrame, keys: Keys, work: GroupWork, weight: Column | int = 1) -> DataFrame:
     """Run `work`, all of whose own group keys must contain `keys`, with the toolkit that suits each group."""
     ordinary, oversized = split_by_size(rows, keys, weight)
-    result = work(ordinary.repartition(*keys), WholeGroups())
-    return result if oversized is None else result.unionByName(work(oversized, SlicedGroups()))
+    result = work(ordinary.repartition(*keys), Groups())
+    return result if oversized is None else result.unionByName(work(oversized, OversizedGroups()))
 
 
 def summarise_groups(rows: DataFrame, keys: Keys, **measures: Measure) -> DataFrame:
@@ -217,10 +184,43 @@ def histogram_statistics(histogram: DataFrame, keys: Keys, **statistics: OrderSt
     return by_group_size(histogram.select(*keys, column, "copies").dropna(subset=column), keys, pick)
 
 
-def _lookup(per_group: DataFrame) -> DataFrame:
-    """Save a table with one row per group, and broadcast it if it proves short. A long one is shuffle-joined."""
-    per_group = checkpoint(per_group)
-    return F.broadcast(per_group) if per_group.count() <= MAX_BROADCAST_KEYS else per_group
+def _oversized_keys(rows: DataFrame, keys: Keys, weight: Column | int = 1) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("_size"))
+    return sizes.where(F.col("_size") > _max_group_rows(rows)).select(*keys)
+
+
+def _max_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def _slice(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
+    """Add `_place` and `_slice`, which rise with the order. A sort's ranges are sampled, so its outcome is saved."""
+    slice_bits = max(_max_group_rows(rows) // SLICES_PER_TASK, 1).bit_length()
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = checkpoint(in_order.withColumn("_place", F.monotonically_increasing_id()))
+    return placed.withColumn("_slice", F.shiftright("_place", slice_bits))
+
+
+def _accumulate(rows: DataFrame, window: WindowSpec, aggregate: Callable, values: Mapping[str, Column]) -> DataFrame:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+
+
+def _accumulate_in_slices(
+    rows: DataFrame, keys: Keys, order: Order, aggregate: Callable, combine: Callable, values: Mapping[str, Column]
+) -> DataFrame:
+    """Accumulate within each slice, and `combine` that with the aggregate of the group's earlier slices."""
+    sliced, slice_keys = _slice(rows, keys, order), [*keys, "_slice"]
+    earlier_slices = _ordered(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(*slice_keys).agg(
+        *(aggregate(aggregate(value)).over(earlier_slices).alias(f"_{name}") for name, value in values.items())
+    )
+    within = _accumulate(sliced, _ordered(slice_keys, ["_place"]), aggregate, values)
+    return (
+        join_null_safe(within, lookup_table(carried), slice_keys, "left")
+        .withColumns({name: combine(F.col(name), F.col(f"_{name}")) for name in values})
+        .drop("_place", "_slice", *(f"_{name}" for name in values))
+    )
 
 
 def _sort_out(measures: Mapping[str, Measure]) -> tuple[list[Column], dict[str, dict[str, OrderStatistic]]]:
@@ -236,7 +236,3 @@ def _sort_out(measures: Mapping[str, Measure]) -> tuple[list[Column], dict[str,
 
 def _ordered(keys: Keys, order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

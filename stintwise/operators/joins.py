@@ -1,13 +1,23 @@
-"""Joins on group keys, in which null is a value like any other."""
+"""Joins that bring a figure per group back to the group's rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.workspace import checkpoint
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+MAX_BROADCAST_ROWS = 100_000
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join as `groupBy` groups, so that null matches null. The result has the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def lookup_table(per_group: DataFrame) -> DataFrame:
+    """Save a table of narrow rows and count it. A short one is broadcast, and a long one is left to a shuffle."""
+    per_group = checkpoint(per_group)
+    return F.broadcast(per_group) if per_group.count() <= MAX_BROADCAST_ROWS else per_group

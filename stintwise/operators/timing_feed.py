@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.laps import is_accurate, is_green, is_pit_lap, is_timed, lacks_stint_key
 from stintwise.keys import RACE
-from stintwise.operators.cleaning import representative_laps
+from stintwise.operators.cleaning import flag_valid, representative_laps
 from stintwise.operators.conform import apply_export_notes, is_absent, with_absent_columns
-from stintwise.operators.groups import GroupWork, by_group_size
+from stintwise.operators.groups import Groups, GroupWork, by_group_size
 from stintwise.operators.pace import clean_air_statistics
 from stintwise.options import CleanAirOptions
 
@@ -26,8 +26,12 @@ class TimingFeed:
         return TimingFeed(self.laps.join(races, RACE, "left_semi"), self.exports)
 
     def over_all_laps(self, work: GroupWork) -> DataFrame:
-        """Run `work`, which must keep races apart, on every lap. Laps cross the network once."""
-        return by_group_size(self.laps, RACE, lambda laps, groups: work(apply_export_notes(laps, self.exports), groups))
+        """Run `work`, which must keep races apart, on every lap, flagged `is_valid`. Laps cross the network once."""
+
+        def prepared_work(laps: DataFrame, groups: Groups) -> DataFrame:
+            return work(flag_valid(apply_export_notes(laps, self.exports)), groups)
+
+        return by_group_size(self.laps, RACE, prepared_work)
 
     def over_kept_laps(self, work: GroupWork, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
         """Run `work`, which must keep races apart, on the representative laps, with no further shuffle."""

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.functions.laps import in_clean_air, is_valid
+from stintwise.functions.laps import in_clean_air
 from stintwise.keys import ENTRY, RACE
 from stintwise.operators.cleaning import flag_stint_outliers, flag_trimmed, index_stint_laps
 from stintwise.operators.gaps import with_gap_ahead
@@ -34,7 +34,7 @@ def stint_trim_variants(
     settings = F.array(*(F.struct(F.lit(first), F.lit(last)) for first, last in product((False, True), repeat=2)))
 
     def all_variants(laps: DataFrame, groups: Groups) -> DataFrame:
-        indexed = index_stint_laps(with_gap_ahead(laps, groups, clean_gap_s).where(is_valid()), groups)
+        indexed = index_stint_laps(with_gap_ahead(laps, groups, clean_gap_s).where("is_valid"), groups)
         copies = indexed.select("*", F.inline(settings).alias(*variant))
         trimmed = flag_trimmed(copies, groups, F.col("drop_first"), F.col("drop_last"))
         kept = flag_stint_outliers(trimmed, groups, variant).where("is_kept")

@@ -38,7 +38,7 @@ def annotated_laps(spark: SparkSession, data_dir: str, options: CleanAirOptions
 def stint_outlier_filter(spark: SparkSession, data_dir: str, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
     """Every lap that reaches the outlier rule, with the median and spread it was judged by and the verdict."""
     judged = read_timing_feed(spark, data_dir).over_all_laps(
-        lambda laps, groups: judge_laps(laps.where(is_valid()), groups, options)
+        lambda laps, groups: judge_laps(laps.where("is_valid"), groups, options)
     )
     return judged.where(F.col("is_kept") | F.col("is_outlier")).select(
         "row_id", *LAP, "stint", "stint_lap_idx", "lap_time_s", "median_s", "mad_s", F.col("is_kept").alias("non_outlier")

@@ -9,6 +9,7 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+DEFINED = frozenset(_FILES)
 
 
 def sql_definition(name: str) -> str:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from stintwise.sources.schemas import TABLE_SCHEMAS
@@ -25,6 +26,12 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def defined_rows(data_dir: str, name: str) -> pd.DataFrame:
+    """What the SQL file `name` gives, as the start of a brute-force check."""
+    columns, rows = run_sql(data_dir, sql_definition(name))
+    return pd.DataFrame(rows, columns=columns)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
@@ -34,6 +41,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 
 def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
     columns, rows = run_sql(data_dir, sql_definition(name))
+    assert rows, "the data must give the comparison something to compare"
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
 
