@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stintwise.functions.durations import whole_milliseconds
 from stintwise.functions.text import folded
 from stintwise.keys import DRIVER_SEASON, ENTRY, RACE, RACE_LAP, SEASON
 from stintwise.operators.calendar import select_races
-from stintwise.operators.projection import evaluated_once
 from stintwise.options import SeasonOptions
 from stintwise.plans.features import pace_only_features
 from stintwise.plans.schedules import read_calendar
-from stintwise.sources.json_feed import check_lap_pages, check_race_lists, good_timings, listed_races
-from stintwise.sources.tables import read_table, read_timing_feed
+from stintwise.sources.json_feed import check_race_lists, listed_races
+from stintwise.sources.tables import read_page_laps, read_table, read_timing_feed
 from stintwise.workspace import checkpoint
 
 
@@ -132,11 +130,3 @@ def feed_lap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("timing_ms").isNull()).alias("pace_only_n"),
         F.max(difference).alias("max_difference_ms"),
     )
-
-
-def read_page_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timings of good pages, under the timing feed's column names and in its unit."""
-    timings = good_timings(check_lap_pages(read_table(spark, data_dir, "lap_pages")))
-    timings = evaluated_once(timings, parsed_s=F.col("lap_time_s"))
-    lap_time_ms = whole_milliseconds(F.col("parsed_s")).alias("lap_time_ms")
-    return timings.select(*RACE, F.col("lap").alias("lap_number"), "driver_id", "position", lap_time_ms)

@@ -10,7 +10,7 @@ from stintwise.functions.laps import is_neutralised, is_pit_lap, is_timed, is_va
 from stintwise.keys import ENTRY, LAP, RACE, RACE_LAP
 from stintwise.models.training import SavedModel, clipped, is_held_out, with_features
 from stintwise.operators.groups import Groups, by_group_size
-from stintwise.operators.resends import over_latest_laps, with_lap_before
+from stintwise.operators.resends import over_latest_laps, with_lap_before, with_lap_before_among_resends
 from stintwise.options import CleanAirOptions
 from stintwise.sources.tables import read_table
 from stintwise.workspace import checkpoint, output_folder
@@ -130,13 +130,8 @@ def lap_accuracy_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 def accuracy_examples(laps: DataFrame, groups: Groups) -> DataFrame:
     """Every row, described by the kind of lap and by how well its time fits the clock and the rest of the race."""
     laps = groups.with_median(laps, RACE, "usual_ms", F.col("lap_time_ms"))
-    order = ["lap_number", "row_id"]
-    laps = groups.previous(laps, ENTRY, order, row_before=F.struct("lap_number", "time_ms"))
-    # A resent lap follows its own first copy, so the end of the earlier lap is carried on past the copies.
-    earlier_lap = F.when(F.col("row_before.lap_number") < F.col("lap_number"), F.col("row_before"))
-    laps = groups.running_max(laps, ENTRY, order, before=earlier_lap)
-
-    clock_ms = F.when(F.col("before.lap_number") + 1 == F.col("lap_number"), F.col("time_ms") - F.col("before.time_ms"))
+    laps = with_lap_before_among_resends(laps, groups, "time_ms")
+    clock_ms = F.col("time_ms") - F.col("before.time_ms")
     drift_ms = F.abs(clock_ms - F.col("lap_time_ms"))
     slowness = F.try_divide(F.coalesce("lap_time_ms", clock_ms), "usual_ms")
     features = {

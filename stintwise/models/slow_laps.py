@@ -1,68 +1,41 @@
 """Why the laps that the outlier rule discards were out of line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.audits.reconciliation import read_page_laps
 from stintwise.functions.durations import seconds
-from stintwise.keys import ENTRY, LAP, RACE, RACE_LAP
+from stintwise.functions.laps import is_neutralised
+from stintwise.keys import ENTRY, LAP, RACE, RACE_LAP, STINT
 from stintwise.operators.cleaning import judge_laps
-from stintwise.operators.gaps import with_gap_ahead, with_gap_on_track
+from stintwise.operators.gaps import with_gap_on_track
 from stintwise.operators.groups import Groups
-from stintwise.sources.tables import read_timing_feed
+from stintwise.operators.resends import with_lap_before_among_resends
+from stintwise.sources.tables import read_page_laps, read_timing_feed
 
-# Some races are timed only to the second, so clocks and feeds that agree this closely confirm each other.
+# Some races are timed only to the second, so a clock or a feed that agrees this closely confirms a lap time.
 TIMING_TOLERANCE_MS = 1000
+# Differences from the usual lap, as shares of it: what any driver shows, and what only an ailing car keeps up.
+ORDINARY_SCATTER, LIMPING = 0.01, 0.1
 # A car has retired if it stops within this many laps, with at least this share of the race still to run.
 RETIREMENT_LAPS, RETIREMENT_SHARE = 2, 0.1
 
-# Each kind of evidence, from the most to the least telling, and the cause that it points to.
-CAUSES = {
-    "impossible_time": "timing_fault",
-    "clock_disagrees": "timing_fault",
-    "other_feed_disagrees": "timing_fault",
-    "retired_soon_after": "car_trouble",
-    "slow_for_several_laps": "car_trouble",
-    "close_behind_a_car": "traffic",
-    "freed_from_traffic": "traffic",
-    "implausibly_fast": "timing_fault",
-    "single_slow_lap": "driver_mistake",
-}
-
 
 def slow_lap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each outlying lap as a timing fault, car trouble, traffic or a driver's mistake.
 
-    `evidence` names the first finding that applies, and `excess_s` is the lap's distance from its stint's median.
-    A mistake is what remains when the time is confirmed, the car recovers at once and nobody was in the way.
+    `evidence` names the finding behind the `cause`, and `excess_s` is the lap's distance from its stint's median.
+    The driver gets the blame only when the time stands, the car recovers at once and nobody was in the way.
     """
     slot = [*RACE_LAP, "position"]
     other_feed = read_page_laps(spark, data_dir).groupBy(*slot).agg(F.min("lap_time_ms").alias("other_feed_ms"))
     outliers = read_timing_feed(spark, data_dir).over_all_laps(outliers_in_context).join(other_feed, slot, "left")
-
-    time_ms, slow = F.col("lap_time_ms"), F.col("is_slow")
-    clock_agrees = F.abs(F.col("clock_ms") - time_ms) <= TIMING_TOLERANCE_MS
-    feed_agrees = F.abs(F.col("other_feed_ms") - time_ms) <= TIMING_TOLERANCE_MS
-    # One witness that confirms the time outweighs one that does not, since clocks and positions slip as well.
-    unconfirmed = ~(clock_agrees | feed_agrees).eqNullSafe(True)
-    findings = {
-        "impossible_time": time_ms <= 0,
-        "clock_disagrees": unconfirmed & ~clock_agrees,
-        "other_feed_disagrees": unconfirmed & ~feed_agrees,
-        "retired_soon_after": slow & F.col("retires"),
-        "slow_for_several_laps": slow & (F.col("run_laps_n") > 1),
-        "close_behind_a_car": slow & F.col("was_following"),
-        "freed_from_traffic": ~slow & (F.col("stint_traffic_share") >= 0.5),
-        "implausibly_fast": ~slow,
-        "single_slow_lap": slow,
-    }
-    verdict = F.coalesce(*(F.when(findings[evidence], F.lit([cause, evidence])) for evidence, cause in CAUSES.items()))
+    verdict = F.coalesce(*(F.when(found, F.lit([cause, evidence])) for cause, evidence, found in findings()))
     return outliers.select(
         "row_id",
         *LAP,
         "stint",
         "lap_time_s",
-        F.round(F.col("lap_time_s") - F.col("median_s"), 6).alias("excess_s"),
+        F.round("excess_s", 6).alias("excess_s"),
         seconds("clock_ms").alias("clock_lap_time_s"),
         seconds("other_feed_ms").alias("other_feed_lap_time_s"),
         verdict[0].alias("cause"),
@@ -70,28 +43,52 @@ def slow_lap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def findings() -> list[tuple[str, str, Column]]:
+    """Each cause with a kind of evidence for it and the test for that, from the most telling to the least."""
+    time_ms, slow = F.col("lap_time_ms"), F.col("excess_s") > 0
+    clock_agrees = F.abs(F.col("clock_ms") - time_ms) <= TIMING_TOLERANCE_MS
+    feed_agrees = F.abs(F.col("other_feed_ms") - time_ms) <= TIMING_TOLERANCE_MS
+    # One witness that confirms the time outweighs one that does not, since clocks and positions slip as well.
+    unconfirmed = ~(clock_agrees | feed_agrees).eqNullSafe(True)
+    return [
+        ("timing_fault", "impossible_time", time_ms <= 0),
+        ("timing_fault", "clock_disagrees", unconfirmed & ~clock_agrees),
+        ("timing_fault", "other_feed_disagrees", unconfirmed & ~feed_agrees),
+        ("timing_fault", "implausibly_fast", unconfirmed & (F.col("lap_time_s") < F.col("usual_s") * (1 - LIMPING))),
+        ("car_trouble", "retired_soon_after", F.col("is_limping") & F.col("retires")),
+        ("car_trouble", "limped_for_several_laps", F.col("limped_on")),
+        ("car_trouble", "rest_of_stint_limping", ~slow & (F.col("median_s") > F.col("usual_s") * (1 + LIMPING))),
+        ("traffic", "close_behind_a_car", slow & F.col("was_following")),
+        ("traffic", "rest_of_stint_in_traffic", ~slow & (F.col("stint_traffic_share") >= 0.5)),
+        ("driver_mistake", "single_slow_lap", F.col("excess_s") > F.col("median_s") * ORDINARY_SCATTER),
+        ("driver_mistake", "ordinary_scatter", F.lit(True)),
+    ]
+
+
 def outliers_in_context(laps: DataFrame, groups: Groups) -> DataFrame:
     """The outlying laps, each with what the session clock, the neighbouring laps and the cars around it show."""
-    order, lap_number = ["lap_number", "row_id"], F.col("lap_number")
-    laps = with_gap_on_track(laps, groups).withColumn("in_queue", ~F.col("is_clear"))
-    laps = judge_laps(laps, groups).withColumn("is_slow", F.col("is_outlier") & (F.col("lap_time_s") > F.col("median_s")))
-    laps = groups.totals(laps, [*ENTRY, "stint"], stint_traffic_share=F.avg(F.col("in_queue").cast("int")))
+    lap_number, time, in_queue = F.col("lap_number"), F.col("lap_time_s"), ~F.col("is_clear")
+    laps = groups.totals(with_gap_on_track(laps, groups), RACE, race_laps=F.max(lap_number))
+    laps = groups.with_median(laps, RACE, "usual_s", F.when(F.col("is_valid"), time))
+    laps = groups.totals(judge_laps(laps, groups), STINT, stint_traffic_share=F.avg(in_queue.cast("int")))
+
+    # Trouble often runs on into laps that are not valid, such as the one into the pits, so all laps are read.
+    slow_by_design = is_neutralised() | F.col("pit_out_time_ms").isNotNull() | (lap_number == 1)
+    laps = laps.withColumn("is_limping", ~slow_by_design & (time > F.col("usual_s") * (1 + LIMPING)))
+    laps = with_lap_before_among_resends(laps, groups, "time_ms", "is_limping", "ahead_driver")
+    limps_on = (F.col("is_limping") & F.col("before.is_limping")).eqNullSafe(True)
+    laps = groups.running_sum(laps, ENTRY, ["lap_number", "row_id"], spell=(~limps_on).cast("int"))
+    laps = groups.totals(laps, ENTRY, last_lap=F.max(lap_number)).where(F.col("is_outlier") | F.col("is_limping"))
+    outliers = groups.totals(laps, [*ENTRY, "spell"], limped_on=F.bool_or(limps_on)).where("is_outlier")
 
-    laps = groups.previous(laps, ENTRY, order, row_before=F.struct("lap_number", "time_ms", "is_slow", "ahead_driver"))
-    laps = groups.running_max(laps, ENTRY, order, before=F.when(F.col("row_before.lap_number") < lap_number, F.col("row_before")))
-    before = F.when(F.col("before.lap_number") + 1 == lap_number, F.col("before"))
-    run_starts = ~(F.col("is_slow") & before["is_slow"]).eqNullSafe(True)
-    laps = groups.running_sum(laps, ENTRY, order, run=run_starts.cast("int"))
-    laps = groups.totals(laps, ENTRY, last_lap=F.max(lap_number))
-    laps = groups.totals(laps, RACE, race_laps=F.max(lap_number)).where("is_outlier")
-    laps = groups.totals(laps, [*ENTRY, "run"], run_first=F.min(lap_number), run_last=F.max(lap_number))
     stops_soon = F.col("last_lap") - lap_number <= RETIREMENT_LAPS
-    return laps.withColumns(
+    # A car that came past during the lap is a result of the lost time. One that was there before can be its cause.
+    in_the_way = (F.col("before.ahead_driver") == F.col("ahead_driver")) | (F.col("laps_apart") < 0)
+    return outliers.withColumns(
         {
-            "clock_ms": F.col("time_ms") - before["time_ms"],
-            "run_laps_n": F.col("run_last") - F.col("run_first") + 1,
+            "excess_s": time - F.col("median_s"),
+            "clock_ms": F.col("time_ms") - F.col("before.time_ms"),
             "retires": stops_soon & (F.col("last_lap") <= F.col("race_laps") * (1 - RETIREMENT_SHARE)),
-            # A car that came past during the lap is a result of the lost time, not its cause.
-            "was_following": F.col("in_queue") & ((before["ahead_driver"] == F.col("ahead_driver")) | (F.col("laps_apart") < 0)),
+            "was_following": in_queue & in_the_way,
         }
     )

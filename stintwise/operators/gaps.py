@@ -34,22 +34,23 @@ def with_gap_ahead(laps: DataFrame, groups: Groups, clean_gap_s: float = CleanAi
     )
 
 
-def with_gap_on_track(laps: DataFrame, groups: Groups) -> DataFrame:
+def with_gap_on_track(laps: DataFrame, groups: Groups, clean_gap_s: float = CleanAirOptions.clean_gap_s) -> DataFrame:
     """Add the other car that last crossed the line before each lap ended, whatever lap that car was on.
 
-    Every lap needs a driver and a session time. Where one car crosses several times in a row, all those
-    crossings share the car that came before the first of them.
+    Where one car crosses several times in a row, all those crossings share the car that came before the first of
+    them. A lap without a driver or a session time has no car ahead, and is ahead of none.
     """
-    crossing_order = ["time_ms", "row_id"]
-    laps = groups.previous(laps, RACE, crossing_order, before=F.struct(*crossing_order, "driver", "lap_number"))
+    is_placed = F.col("driver").isNotNull() & F.col("time_ms").isNotNull()
+    crossing, order = F.struct("time_ms", "row_id", "driver", "lap_number"), ["is_placed", "time_ms", "row_id"]
+    laps = groups.previous(laps.withColumn("is_placed", is_placed), RACE, order, before=F.when(is_placed, crossing))
     other_car = F.when(F.col("before.driver") != F.col("driver"), F.col("before"))
-    laps = groups.running_max(laps, RACE, crossing_order, ahead=other_car)
+    laps = groups.running_max(laps, RACE, order, ahead=other_car)
     gap_ms = F.col("time_ms") - F.col("ahead.time_ms")
     return laps.withColumns(
         {
             "ahead_driver": F.col("ahead.driver"),
             "gap_ms": gap_ms,
             "laps_apart": F.col("ahead.lap_number") - F.col("lap_number"),
-            "is_clear": gap_ms.isNull() | (gap_ms > CLEAN_GAP_MS),
+            "is_clear": gap_ms.isNull() | (gap_ms / 1000.0 > clean_gap_s),
         }
-    ).drop("before", "ahead")
+    ).drop("is_placed", "before", "ahead")

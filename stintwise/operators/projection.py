@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that parse whole documents.
+    """Add columns that are costly to compute, such as parsed documents.
 
     Catalyst copies a projected expression into every filter that it pushes past the projection, which would
-    parse each document again. It pushes no filter past the generator that produces the filtered column.
+    compute it again and again. It pushes no filter past the generator that produces the filtered column.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -27,5 +27,16 @@ def over_latest_laps(laps: DataFrame, work: GroupWork, required: tuple[str, ...]
 
 def with_lap_before(laps: DataFrame, groups: Groups, *columns: str) -> DataFrame:
     """Add `before`: the named columns of the driver's lap numbered one lower, or null if that lap is missing."""
-    laps = groups.previous(laps, ENTRY, ["lap_number"], before=F.struct("lap_number", *columns))
+    return _if_adjacent(groups.previous(laps, ENTRY, ["lap_number"], before=F.struct("lap_number", *columns)))
+
+
+def with_lap_before_among_resends(laps: DataFrame, groups: Groups, *columns: str) -> DataFrame:
+    """The same for laps that may be there several times. Every copy gets the last delivery of the lap before."""
+    order, lap_number = ["lap_number", "row_id"], F.col("lap_number")
+    laps = groups.previous(laps, ENTRY, order, row_before=F.struct("lap_number", *columns))
+    lower_lap = F.when(F.col("row_before.lap_number") < lap_number, F.col("row_before"))
+    return _if_adjacent(groups.running_max(laps, ENTRY, order, before=lower_lap).drop("row_before"))
+
+
+def _if_adjacent(laps: DataFrame) -> DataFrame:
     return laps.withColumn("before", F.when(F.col("before.lap_number") + 1 == F.col("lap_number"), F.col("before")))

@@ -8,7 +8,9 @@ from stintwise.plans.corrections import correction_impact, merge_lap_corrections
 from stintwise.plans.features import (
     clean_air_features,
     clean_gap_sweep,
+    on_track_clean_air_features,
     pace_only_features,
+    salvage_failed_races,
     stint_trim_variants,
     text_lap_features,
 )
@@ -44,6 +46,7 @@ __all__ = [
     "gap_to_car_ahead",
     "lap_exclusion_funnel",
     "merge_lap_corrections",
+    "on_track_clean_air_features",
     "on_track_gap",
     "pace_only_features",
     "publish_races",
@@ -55,6 +58,7 @@ __all__ = [
     "refresh_saved_schedules",
     "resume_season_run",
     "retry_failed_races",
+    "salvage_failed_races",
     "scan_feature_csvs",
     "scan_schedule",
     "season_features",

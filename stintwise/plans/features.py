@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.laps import in_clean_air
 from stintwise.keys import ENTRY, RACE
-from stintwise.operators.cleaning import flag_stint_outliers, flag_trimmed, index_stint_laps
-from stintwise.operators.gaps import with_gap_ahead
+from stintwise.operators.cleaning import flag_stint_outliers, flag_trimmed, index_stint_laps, judge_laps
+from stintwise.operators.gaps import with_gap_ahead, with_gap_on_track
 from stintwise.operators.groups import Groups, by_group_size
+from stintwise.operators.joins import lookup_table
 from stintwise.operators.pace import clean_air_measures, clean_air_statistics, pace_only_outcomes
 from stintwise.operators.results import BAD_PAGE, BAD_ROW, is_reportable
+from stintwise.operators.stints import with_derived_stint
 from stintwise.options import CleanAirOptions
 from stintwise.sources.json_feed import MAX_TIMINGS_PER_PAGE, check_lap_pages, page_timings
 from stintwise.sources.tables import read_table, read_timing_feed
@@ -26,6 +28,35 @@ def clean_air_features(spark: SparkSession, data_dir: str, options: CleanAirOpti
     return read_timing_feed(spark, data_dir).features(options)
 
 
+def on_track_clean_air_features(
+    spark: SparkSession, data_dir: str, options: CleanAirOptions = CleanAirOptions()
+) -> DataFrame:
+    """The clean-air figures with traffic judged on the road, so that lapped cars count and can hold up the leader."""
+
+    def summarise(laps: DataFrame, groups: Groups) -> DataFrame:
+        gaps = with_gap_on_track(laps, groups, options.clean_gap_s).withColumnRenamed("is_clear", "is_clean_air")
+        kept = judge_laps(gaps.where("is_valid"), groups, options).where("is_kept")
+        return clean_air_statistics(kept, groups, options.clean_gap_s)
+
+    return read_timing_feed(spark, data_dir).over_all_laps(summarise)
+
+
+def salvage_failed_races(spark: SparkSession, data_dir: str, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
+    """Clean-air figures for the races that fail because of a few laps that cannot be placed in a stint.
+
+    Stints come from pit times instead. A lap without a driver or a lap number is left out, but is still traffic.
+    """
+
+    def summarise(laps: DataFrame, groups: Groups) -> DataFrame:
+        named = with_gap_ahead(laps, groups, options.clean_gap_s).dropna(subset=["driver", "lap_number"])
+        restinted = with_derived_stint(named, groups).withColumn("stint", F.col("derived_stint"))
+        kept = judge_laps(restinted.where("is_valid"), groups, options).where("is_kept")
+        return clean_air_statistics(kept, groups, options.clean_gap_s)
+
+    feed = read_timing_feed(spark, data_dir)
+    return feed.of_races(lookup_table(feed.faults().where(F.col("faults_n") > 0))).over_all_laps(summarise)
+
+
 def stint_trim_variants(
     spark: SparkSession, data_dir: str, clean_gap_s: float = CleanAirOptions.clean_gap_s
 ) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from stintwise.functions.durations import seconds
 from stintwise.functions.laps import is_valid, tidy_compound
 from stintwise.functions.order_statistics import median
-from stintwise.keys import ENTRY, LAP, RACE, STINT
+from stintwise.keys import LAP, RACE, STINT
 from stintwise.operators.cleaning import flag_outliers
 from stintwise.operators.groups import Groups, by_group_size
 from stintwise.operators.resends import over_latest_laps
 from stintwise.operators.results import stack
+from stintwise.operators.stints import with_derived_stint
 from stintwise.sources.tables import read_table, read_timing_feed
 from stintwise.workspace import checkpoint
 
@@ -27,23 +28,6 @@ def recover_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_derived_stint(laps: DataFrame, groups: Groups) -> DataFrame:
-    """Add `derived_stint`. A stint starts on a lap out of the pits, or on the next lap after one into them."""
-    order, lap_number = ["lap_number", "row_id"], F.col("lap_number")
-    laps = groups.totals(
-        laps,
-        LAP,
-        enters_pits=F.bool_or(F.col("pit_in_time_ms").isNotNull()),
-        leaves_pits=F.bool_or(F.col("pit_out_time_ms").isNotNull()),
-    )
-    laps = groups.previous(laps, ENTRY, order, lap_before=lap_number, entered_before=F.col("enters_pits"))
-    starts = (F.col("lap_before") < lap_number) & (F.col("leaves_pits") | F.col("entered_before"))
-    laps = groups.running_sum(laps, ENTRY, order, starts_n=starts.eqNullSafe(True).cast("int"))
-    return laps.withColumn("derived_stint", (F.col("starts_n") + 1).cast("int")).drop(
-        "enters_pits", "leaves_pits", "lap_before", "entered_before", "starts_n"
-    )
-
-
 def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stint: its laps, its usual compound, and the median and spread of its valid laps."""
     valid_time = F.when(is_valid(), seconds("lap_time_ms"))

@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stintwise.sinks.tables import WITH_SUCCESS_MARKER, finished_folders
 from stintwise.workspace import matching_paths
 
 _SNAPSHOT, _CHANGE = "snapshot", "change"
+_ANY_REVISION = "[0-9]*-{snapshot,change}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at `path`. A key may have any number of rows, and one job writes to the table at a time."""
+    """The table at `path`. A key may have any number of rows, and one job writes to the table at a time.
+
+    Reads slow down as changes pile up, so the table is compacted whenever it has more than `max_changes`.
+    """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: StructType | str
-    partition_by: Sequence[str] = ()
+    max_changes: int = 200
 
     def exists(self) -> bool:
         return bool(self._current_folders())
@@ -41,6 +46,8 @@ class KeyedTable:
             markers = keys.select(*self.key, F.lit(False).alias("_is_row"))
             change = change.unionByName(markers, allowMissingColumns=True)
         self._write(change, _CHANGE)
+        if len(self._current_folders()) > self.max_changes + 1:
+            self.compact()
 
     def read(self) -> DataFrame:
         return self._newest().where("_is_row").select(*self._struct().names)
@@ -64,19 +71,14 @@ class KeyedTable:
         return stored.join(changed, list(self.key), "left").where(current)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        taken = matching_paths(self.spark, f"{self.path}/[0-9]*-{{{_SNAPSHOT},{_CHANGE}}}")
+        taken = matching_paths(self.spark, f"{self.path}/{_ANY_REVISION}")
         revision = int(taken[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if taken else 1
-        (
-            rows.select(*self._struct().names, "_is_row", F.lit(revision).alias("_revision"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/{revision:09d}-{kind}")
-        )
+        stamped = rows.select(*self._struct().names, "_is_row", F.lit(revision).alias("_revision"))
+        stamped.write.options(**WITH_SUCCESS_MARKER).parquet(f"{self.path}/{revision:09d}-{kind}")
 
     def _current_folders(self) -> list[str]:
-        """The finished writes from the last snapshot on. A write that was cut short has no success marker."""
-        markers = matching_paths(self.spark, f"{self.path}/[0-9]*-{{{_SNAPSHOT},{_CHANGE}}}/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        """The finished writes from the last snapshot on."""
+        folders = finished_folders(self.spark, f"{self.path}/{_ANY_REVISION}")
         start = max((place for place, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)), default=0)
         return folders[start:]
 

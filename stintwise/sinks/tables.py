@@ -1,15 +1,26 @@
-"""Plain Parquet outputs that each run writes whole."""
+"""Plain Parquet outputs, written whole by each run or by each batch of a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stintwise.workspace import matching_paths
+
+# Readers tell a finished write from one that was cut short by this marker, which some clusters turn off.
+WITH_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern and whose write ran to its end, in name order."""
+    return [marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{pattern}/_SUCCESS")]
 
 
 def save_table(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the table `name`, in place of an earlier run's, and return the table as it reads back."""
     path = f"{output_dir}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **WITH_SUCCESS_MARKER)
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -22,3 +33,17 @@ def save_with_quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFra
     flagged = rows.withColumn("quarantined", F.col("fault").isNotNull().cast("int"))
     saved = save_table(flagged, output_dir, name, partition_by=["quarantined"])
     return saved.where(F.col("quarantined") == 0).drop("quarantined", "fault")
+
+
+def save_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Add one batch of a stream to the table at `path`. A batch that is repeated after a crash counts once."""
+    return save_table(rows, path, f"batch={batch_id}")
+
+
+def read_batches(
+    spark: SparkSession, path: str, schema: StructType | str, batch_ids: Iterable[int] | None = None
+) -> DataFrame:
+    """The rows of the named batches of such a table, or of all finished ones."""
+    if batch_ids is None:
+        return spark.read.schema(schema).parquet(*finished_folders(spark, f"{path}/batch=*"))
+    return spark.read.schema(schema).parquet(*(f"{path}/batch={batch_id}" for batch_id in batch_ids))

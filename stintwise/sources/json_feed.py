@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.functions.durations import whole_milliseconds
 from stintwise.functions.text import parse_integer, parse_json, parse_lap_time
 from stintwise.keys import RACE, SEASON
 from stintwise.operators.projection import evaluated_once
@@ -63,9 +64,11 @@ def page_timings(checked: DataFrame) -> DataFrame:
     )
 
 
-def good_timings(checked: DataFrame) -> DataFrame:
-    """The timings of good pages. A bad page costs only its own timings here, not those of its race."""
-    return page_timings(checked).where(F.col("fault").isNull()).drop("fault")
+def as_timing_laps(timings: DataFrame) -> DataFrame:
+    """The timings of good pages, under the timing feed's column names and in its unit."""
+    good = evaluated_once(timings.where(F.col("fault").isNull()), parsed_s=F.col("lap_time_s"))
+    lap_time_ms = whole_milliseconds(F.col("parsed_s")).alias("lap_time_ms")
+    return good.select(*RACE, F.col("lap").alias("lap_number"), "driver_id", "position", lap_time_ms)
 
 
 def check_race_lists(lists: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators.timing_feed import TimingFeed
+from stintwise.sources.json_feed import as_timing_laps, check_lap_pages, page_timings
 from stintwise.sources.schemas import TABLE_SCHEMAS
 
 
@@ -17,3 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_timing_feed(spark: SparkSession, data_dir: str) -> TimingFeed:
     return TimingFeed(read_table(spark, data_dir, "timing_laps"), read_table(spark, data_dir, "lap_exports"))
+
+
+def read_page_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pace-only feed's laps, ready to compare with timing laps. A bad page costs only its own timings."""
+    return as_timing_laps(page_timings(check_lap_pages(read_table(spark, data_dir, "lap_pages"))))

@@ -1,20 +1,33 @@
-"""Everything that a stream has delivered so far, for results that one late row can change throughout a race."""
+"""Everything that a stream has delivered so far, kept as Parquet for jobs that need a race's earlier rows.
+
+No row may be dropped for lateness, so a state store would have to hold every lap for ever. Files cost nothing
+until a batch touches their races again.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stintwise.keys import RACE
 from stintwise.sinks.keyed_table import KeyedTable
-from stintwise.sinks.tables import save_table
-from stintwise.sources.schemas import LAP_TYPES, ddl
+from stintwise.sinks.tables import read_batches, save_batch
 from stintwise.streaming.runtime import LiveTable, StreamTarget
 
 
 @dataclass(frozen=True)
 class Arrival:
-    """One batch: its own `rows`, the `races` they belong to, and the `history` of those races, the batch included."""
+    """One batch of a stream.
+
+    Attributes:
+        batch_id: The batch's number, which stays the same if it is repeated after a crash.
+        rows: The batch's own rows.
+        races: The races that they belong to.
+        history: All rows of those races so far. `is_new` marks the batch's own.
+    """
 
     batch_id: int
     rows: DataFrame
@@ -22,19 +35,26 @@ class Arrival:
     history: DataFrame
 
 
-def record_arrival(batch: DataFrame, batch_id: int, folder: str) -> Arrival:
-    """Store a batch under its number, which makes a repeat harmless, together with the list of its races.
+def on_arrival(stream: DataFrame, target: StreamTarget, name: str, handle: Callable[[Arrival], None]) -> StreamingQuery:
+    """Record each batch with the list of its races, and hand it to `handle`.
 
     Those lists tell which earlier batches hold rows of the same races, and no other batch is read again.
     """
-    spark = batch.sparkSession
-    rows = save_table(batch, folder, f"rows/batch={batch_id}")
-    races = save_table(rows.select(*RACE).distinct(), folder, f"races/batch={batch_id}")
-    index = spark.read.schema(f"{ddl(LAP_TYPES, RACE)}, batch bigint").parquet(f"{folder}/races")
-    related = index.where(index["batch"] < batch_id).join(races, RACE, "left_semi").select("batch").distinct()
-    paths = [f"{folder}/rows/batch={earlier}" for (earlier,) in related.collect()]
-    earlier_rows = spark.read.schema(rows.schema).parquet(*paths).join(races, RACE, "left_semi") if paths else None
-    return Arrival(batch_id, rows, races, rows if earlier_rows is None else rows.unionByName(earlier_rows))
+    log, index = (f"{target.output_dir}/arrivals/{name}/{part}" for part in ("rows", "races"))
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        spark, rows = batch.sparkSession, save_batch(batch, log, batch_id)
+        listed = save_batch(rows.select(*RACE, F.lit(batch_id).alias("batch_id")).distinct(), index, batch_id)
+        races = listed.select(*RACE)
+        related = read_batches(spark, index, listed.schema).join(races, RACE, "left_semi")
+        earlier_ids = {row.batch_id for row in related.select("batch_id").distinct().collect()} - {batch_id}
+        earlier = read_batches(spark, log, rows.schema, earlier_ids)
+        history = rows.withColumn("is_new", F.lit(True)).unionByName(
+            earlier.join(races, RACE, "left_semi").withColumn("is_new", F.lit(False))
+        )
+        handle(Arrival(batch_id, rows, races, history))
+
+    return target.each_batch(stream, name, record)
 
 
 def revise_races(
@@ -42,9 +62,10 @@ def revise_races(
 ) -> LiveTable:
     """After each batch, replace the rows of the races it touched in the table `name` by what `compute` gives."""
     table = KeyedTable(stream.sparkSession, f"{target.output_dir}/{name}", RACE, schema)
+    query = on_arrival(stream, target, name, lambda arrival: table.replace(compute(arrival), keys=arrival.races))
+    return LiveTable(table.read, [query])
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        arrival = record_arrival(batch, batch_id, f"{target.output_dir}/arrivals/{name}")
-        table.replace(compute(arrival), keys=arrival.races)
 
-    return LiveTable(table.read, [target.each_batch(stream, name, revise)])
+def result_schema(stream: DataFrame, from_history: Callable[[DataFrame], DataFrame]) -> StructType:
+    """The schema that a function of `Arrival.history` gives, known before any batch has come."""
+    return from_history(stream.withColumn("is_new", F.lit(True))).schema

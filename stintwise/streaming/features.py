@@ -8,7 +8,7 @@ from stintwise.operators.pace import pace_only_outcomes
 from stintwise.operators.results import BAD_PAGE, is_reportable
 from stintwise.operators.timing_feed import TimingFeed
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, CleanAirOptions
-from stintwise.sinks.tables import save_table
+from stintwise.sinks.tables import save_batch
 from stintwise.sources.json_feed import check_lap_pages, page_timings
 from stintwise.sources.schemas import DATASET_COLUMNS, LAP_COLUMNS, RESULT_TYPES, ddl
 from stintwise.sources.tables import read_table
@@ -34,7 +34,7 @@ def follow_pace_only_features(pages: DataFrame, target: StreamTarget) -> LiveTab
 
     def compute(arrival: Arrival) -> DataFrame:
         bad_pages = arrival.rows.dropna(subset="fault").select("page_id", *RACE, "fault")
-        save_table(bad_pages, target.output_dir, f"quarantined_pages/batch={arrival.batch_id}")
+        save_batch(bad_pages, f"{target.output_dir}/quarantined_pages", arrival.batch_id)
         outcomes = by_group_size(arrival.history, RACE, lambda rows, groups: pace_only_outcomes(rows, groups, BAD_PAGE))
         return outcomes.where(is_reportable())
 

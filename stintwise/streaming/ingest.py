@@ -6,24 +6,40 @@ from pyspark.sql import functions as F
 from stintwise.keys import LAP
 from stintwise.operators.corrections import decisive_corrections, lap_key_fault, unusable_corrections
 from stintwise.plans.corrections import lap_archive, merge_into_archive
+from stintwise.sinks.keyed_table import KeyedTable
+from stintwise.sinks.tables import save_batch
 from stintwise.sources.tables import read_table
+from stintwise.streaming.arrivals import Arrival, on_arrival, result_schema
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
 from stintwise.workspace import checkpoint
 
 
 def follow_current_laps(laps: DataFrame, target: StreamTarget) -> LiveTable:
     """Keep each lap's latest delivery and count its deliveries. Rows that name no lap are quarantined."""
-    checked = laps.withColumn("fault", lap_key_fault())
-    latest = F.max(F.struct("received_at", "row_id", "lap_time_ms", "time_ms", "position"))
-    current = (
-        checked.where(F.col("fault").isNull())
-        .groupBy(*LAP)
-        .agg(latest.alias("latest"), F.count("*").alias("deliveries_n"), F.min("received_at").alias("first_received_at"))
-        .select(*LAP, "latest.*", "deliveries_n", "first_received_at")
-        .drop("received_at")
-    )
-    quarantine = target.append(checked.dropna(subset="fault"), "quarantined_laps")
-    return target.upsert(current, "current_laps", LAP).alongside(quarantine)
+    delivery = ["received_at", "row_id", "lap_time_ms", "time_ms", "position"]
+    checked = laps.select(*LAP, *delivery, lap_key_fault().alias("fault"))
+
+    def redelivered(history: DataFrame) -> DataFrame:
+        versions = history.where(F.col("fault").isNull()).groupBy(*LAP)
+        return (
+            versions.agg(
+                F.max(F.struct(*delivery)).alias("latest"),
+                F.count("*").alias("deliveries_n"),
+                F.min("received_at").alias("first_received_at"),
+                F.bool_or("is_new").alias("is_new"),
+            )
+            .where("is_new")
+            .select(*LAP, "latest.*", "deliveries_n", "first_received_at")
+            .drop("received_at")
+        )
+
+    table = KeyedTable(laps.sparkSession, f"{target.output_dir}/current_laps", LAP, result_schema(checked, redelivered))
+
+    def ingest(arrival: Arrival) -> None:
+        save_batch(arrival.rows.dropna(subset="fault"), f"{target.output_dir}/quarantined_laps", arrival.batch_id)
+        table.replace(redelivered(arrival.history))
+
+    return LiveTable(table.read, [on_arrival(checked, target, "current_laps", ingest)])
 
 
 def follow_lap_corrections(corrections: DataFrame, target: StreamTarget, laps: DataFrame) -> LiveTable:
@@ -38,7 +54,7 @@ def follow_lap_corrections(corrections: DataFrame, target: StreamTarget, laps: D
         lambda decisive, _: merge_into_archive(archive, checkpoint(decisive)),
     )
     quarantine = target.append(unusable_corrections(corrections), "quarantined_live_corrections")
-    return LiveTable(archive.read, [merging]).alongside(quarantine)
+    return LiveTable(archive.read, [merging, quarantine])
 
 
 def stream_lap_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,13 @@ from stintwise.functions.durations import seconds
 from stintwise.functions.laps import is_accurate, is_valid
 from stintwise.keys import ENTRY, RACE, RACE_LAP
 from stintwise.operators.gaps import CLEAN_GAP_MS
+from stintwise.sinks.tables import read_batches, save_batch
+from stintwise.streaming.arrivals import Arrival, on_arrival, result_schema
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
 
-MAX_MINUTES_BETWEEN_NEIGHBOURS = 10
+NEIGHBOURS_WITHIN_S = 600
 PACE_WINDOW, PACE_WINDOW_STEP = "10 minutes", "5 minutes"
+_CAR = ["row_id", "driver", "position", "time_ms", "lap_end_at"]
 
 
 def follow_standings(laps: DataFrame, target: StreamTarget) -> LiveTable:
@@ -30,29 +33,34 @@ def follow_standings(laps: DataFrame, target: StreamTarget) -> LiveTable:
 
 def follow_gaps(laps: DataFrame, target: StreamTarget) -> LiveTable:
     """Emit a car's gap to the car one place ahead as soon as both laps are in, whichever comes first."""
-    cars = laps.dropna(subset=["lap_number", "position", "time_ms", "lap_end_at"])
-    details = ["row_id", "driver", "time_ms", "lap_end_at"]
+    cars = laps.dropna(subset=["lap_number", "position", "time_ms", "lap_end_at"]).select(*RACE_LAP, *_CAR)
+    path, schema = f"{target.output_dir}/gaps", result_schema(cars, _new_gaps)
+
+    def emit(arrival: Arrival) -> None:
+        save_batch(_new_gaps(arrival.history), path, arrival.batch_id)
+
+    return LiveTable(lambda: read_batches(laps.sparkSession, path, schema), [on_arrival(cars, target, "gaps", emit)])
+
+
+def _new_gaps(cars: DataFrame) -> DataFrame:
+    """The pairs of neighbours that the latest batch has completed."""
     place = F.col("position").cast("bigint")
-    followers = cars.select(*RACE_LAP, *details, "position", (place - 1).alias("place_ahead"))
-    leaders = cars.select(*RACE_LAP, *(F.col(name).alias(f"ahead_{name}") for name in details), place.alias("place_ahead"))
+    as_ahead = {name: f"ahead_{name}" for name in (*_CAR, "is_new")}
+    leaders = cars.withColumn("place_ahead", place).withColumnsRenamed(as_ahead)
+    pairs = cars.withColumn("place_ahead", place - 1).join(leaders, [*RACE_LAP, "place_ahead"])
 
-    apart_us = F.abs(F.unix_micros("lap_end_at") - F.unix_micros("ahead_lap_end_at"))
+    together = F.abs(F.unix_micros("lap_end_at") - F.unix_micros("ahead_lap_end_at")) <= NEIGHBOURS_WITHIN_S * 1_000_000
     gap_ms = F.col("time_ms") - F.col("ahead_time_ms")
-    gaps = (
-        followers.join(leaders, [*RACE_LAP, "place_ahead"])
-        .where(apart_us <= MAX_MINUTES_BETWEEN_NEIGHBOURS * 60_000_000)
-        .select(
-            "row_id",
-            "ahead_row_id",
-            *RACE_LAP,
-            "driver",
-            "ahead_driver",
-            "position",
-            gap_ms.alias("gap_ms"),
-            (gap_ms > CLEAN_GAP_MS).alias("is_clean_air"),
-        )
+    return pairs.where(together & (F.col("is_new") | F.col("ahead_is_new"))).select(
+        "row_id",
+        "ahead_row_id",
+        *RACE_LAP,
+        "driver",
+        "ahead_driver",
+        "position",
+        gap_ms.alias("gap_ms"),
+        (gap_ms > CLEAN_GAP_MS).alias("is_clean_air"),
     )
-    return target.append(gaps, "gaps")
 
 
 def follow_rolling_pace(laps: DataFrame, target: StreamTarget) -> LiveTable:

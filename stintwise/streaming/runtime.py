@@ -9,12 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stintwise.session import overridden
 from stintwise.sinks.keyed_table import KeyedTable
+from stintwise.sinks.tables import WITH_SUCCESS_MARKER, finished_folders
 from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.sources.tables import read_table, table_path
-from stintwise.workspace import matching_paths, output_folder
+from stintwise.workspace import output_folder
 
 REPLAY_BATCHES = 3
-DELIVERY_ORDER = {"timing_laps": "received_at", "lap_pages": "fetched_at", "lap_corrections": "correction_id"}
 
 # Without a watermark state is never evicted, so it is kept on disk unless the session chooses otherwise.
 STATE_SETTINGS = {
@@ -33,10 +33,6 @@ class LiveTable:
     read: Callable[[], DataFrame]
     queries: Sequence[StreamingQuery]
 
-    def alongside(self, other: "LiveTable") -> "LiveTable":
-        """The same table, waited for and stopped together with the queries of `other`."""
-        return LiveTable(self.read, [*self.queries, *other.queries])
-
     def finish(self) -> DataFrame:
         """Wait until the queries end, and read the table. If one query fails, the others are stopped."""
         try:
@@ -62,11 +58,9 @@ class StreamTarget:
     output_dir: str
     interval: str | None = None
 
-    def append(self, rows: DataFrame, name: str) -> LiveTable:
+    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Add each row exactly once to the table `name`."""
-        path = f"{self.output_dir}/{name}"
-        query = self._start(rows, rows.writeStream.format("parquet").option("path", path), name)
-        return LiveTable(lambda: rows.sparkSession.read.schema(rows.schema).parquet(path), [query])
+        return self._start(rows, rows.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}"), name)
 
     def upsert(self, aggregate: DataFrame, name: str, key: Sequence[str]) -> LiveTable:
         """After each batch, write the rows of a streaming aggregate that changed to the table `name`."""
@@ -80,7 +74,9 @@ class StreamTarget:
     def _start(self, rows: DataFrame, writer: DataStreamWriter, name: str) -> StreamingQuery:
         spark = rows.sparkSession
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        unset = {setting: value for setting, value in STATE_SETTINGS.items() if spark.conf.get(setting, None) is None}
+        # Spark never merges the partitions of a stateful stream, so their number should suit the cluster.
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        unset = {setting: value for setting, value in defaults.items() if spark.conf.get(setting, None) is None}
         with overridden(spark, unset):
             return writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").start()
 
@@ -95,15 +91,15 @@ def replay(
 ) -> tuple[DataFrame, StreamTarget]:
     """A stored input table as a stream of several batches, and a target that runs through it once.
 
-    A table of many files is streamed where it lies. One with too few is first cut up in order of delivery.
+    A table of many files is streamed where it lies. One with too few is first copied into more.
     """
     target = StreamTarget(output_folder(spark, output_dir, f"{table}_stream"))
     rows = read_table(spark, data_dir, table)
     folder, files_n = table_path(data_dir, table), len(rows.inputFiles())
     if files_n < batches:
         folder = f"{target.output_dir}/deliveries/{table}"
-        if not matching_paths(spark, f"{folder}/_SUCCESS"):
-            pieces = batches * spark.sparkContext.defaultParallelism
-            rows.repartitionByRange(pieces, DELIVERY_ORDER[table]).write.mode("overwrite").parquet(folder)
-        files_n = len(matching_paths(spark, f"{folder}/part-*"))
+        if not finished_folders(spark, folder):
+            rows_per_file = ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+            rows.write.mode("overwrite").options(maxRecordsPerFile=rows_per_file, **WITH_SUCCESS_MARKER).parquet(folder)
+        files_n = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, table, ceil(files_n / batches)), target

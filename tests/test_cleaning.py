@@ -5,10 +5,11 @@ import random
 import pytest
 
 from stintwise import CleanAirOptions, plans
+from stintwise.keys import RACE
 from stintwise.operators.gaps import with_gap_ahead
 from stintwise.operators.timing_feed import TimingFeed
-from tests.builders import drive, export, feed, lap
-from tests.compare import assert_same_rows
+from tests.builders import drive, export, feed, lap, write_tables
+from tests.compare import assert_matches_definition, assert_same_rows, defined_rows
 from tests.odd_tables import odd_tables
 
 UNTRIMMED = CleanAirOptions(drop_first_lap_in_stint=False)
@@ -112,6 +113,20 @@ def test_driver_without_clean_laps_keeps_a_row(spark):
     assert row[4:] == (None, 2, 0, 90.0, None, None, None, 2.0)
 
 
+def test_salvaged_races_equal_the_same_races_repaired_by_hand(spark, tmp_path):
+    tables = odd_tables(seed=7)
+    data_dir = write_tables(tmp_path / "delivered", **tables)
+    failed = set(defined_rows(data_dir, "laps_with_gaps").query("is_valid and lacks_key")[RACE].itertuples(index=False))
+    stints = defined_rows(data_dir, "recover_stints").set_index("row_id")["derived_stint"].to_dict()
+    repaired = [
+        row | ({"stint": stints[row["row_id"]]} if row["row_id"] in stints else {"lap_time_ms": None})
+        for row in tables["timing_laps"]
+        if tuple(row[name] for name in RACE) in failed
+    ]
+    repaired_dir = write_tables(tmp_path / "repaired", timing_laps=repaired, lap_exports=tables["lap_exports"])
+    assert_matches_definition(plans.salvage_failed_races(spark, data_dir), repaired_dir, "clean_air_features")
+
+
 def test_figures_depend_on_neither_row_order_nor_partitions_nor_other_races(spark):
     tables = odd_tables(seed=11)
     laps, exports = tables["timing_laps"], tables["lap_exports"]

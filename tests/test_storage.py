@@ -1,5 +1,6 @@
 """Keyed tables and shared storage."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -39,9 +40,10 @@ def test_write_that_fails_midway_changes_nothing_and_blocks_nothing(spark, table
 
 
 def test_compacting_keeps_rows_and_emptied_keys(spark, table):
-    table.replace(spark.createDataFrame([(2, "new")], SCHEMA), spark.createDataFrame([(9,)], "race int"))
+    change = spark.createDataFrame([(2, "new")], SCHEMA)
+    table.replace(change, spark.createDataFrame([(9,)], "race int"))
     before = table.read().collect()
-    table.compact()
+    replace(table, max_changes=1).replace(change)
 
     assert_same_rows(table.read().collect(), before)
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 1

@@ -12,7 +12,7 @@ from stintwise.functions import csv_text
 from stintwise.functions.text import parse_integer, parse_lap_time, parse_number, parse_whole_number
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED
 from stintwise.plans.features import page_outcomes
-from stintwise.sources.json_feed import check_lap_pages, good_timings
+from stintwise.sources.json_feed import as_timing_laps, check_lap_pages, page_timings
 from stintwise.sources.saved_results import check_saved_files, saved_results
 from tests.builders import frame, page, page_body, saved_file, timed_laps
 from tests.compare import assert_same_rows
@@ -70,7 +70,7 @@ def test_bad_page_costs_its_own_timings_but_all_of_its_races_figures(spark):
     good = page_body(timed_laps(alder=["1:35", "1:30", "1:30.25", "1:30.5", "1:30.75", "1:31", "1:31.25", "1:39", "none"]))
     pages = frame(spark, "lap_pages", [page(good), page(good, round=2), page("{", round=2)])
 
-    assert good_timings(check_lap_pages(pages)).count() == 18
+    assert as_timing_laps(page_timings(check_lap_pages(pages))).count() == 18
     assert_same_rows(
         page_outcomes(pages).collect(),
         [(1, 2021, 1, "alder", 8, 90.875, 90.4375, 90.5, None), (1, 2021, 2, None, None, None, None, None, "bad_page")],
