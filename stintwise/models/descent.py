@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.workspace import LoopState
+from stintwise.workspace import ScratchTable
 
 HISTORY = 6
 
@@ -25,16 +25,16 @@ def minimise(parameters: DataFrame, derivatives: Derivatives, tolerance: float)
         derivatives: Maps keys and `value` to keys, `gradient` and `curvature`, the positive second derivative.
         tolerance: Stop once no parameter would move further than this if it were fitted alone.
     """
-    key, loop = parameters.columns, LoopState(parameters.sparkSession)
+    key, scratch = parameters.columns, ScratchTable(parameters.sparkSession)
     nothing = F.array().cast("array<double>")
     start = derivatives(parameters.withColumn("value", F.lit(0.0)))
-    state = loop.save(start.withColumns({"value": F.lit(0.0), "moves": nothing, "changes": nothing}))
+    state = scratch.save(start.withColumns({"value": F.lit(0.0), "moves": nothing, "changes": nothing}))
     remembered = 0
     while True:
         largest_step, move = _next_move(state, remembered)
         if largest_step <= tolerance:
             return state.select(*key, "value")
-        state = _advance(state.withColumn("move", move), key, derivatives, loop)
+        state = _advance(state.withColumn("move", move), key, derivatives, scratch)
         remembered = min(remembered + 1, HISTORY)
 
 
@@ -58,12 +58,12 @@ def _next_move(state: DataFrame, remembered: int) -> tuple[float, Column]:
     return largest_step or 0.0, move
 
 
-def _advance(state: DataFrame, key: Sequence[str], derivatives: Derivatives, loop: LoopState) -> DataFrame:
+def _advance(state: DataFrame, key: Sequence[str], derivatives: Derivatives, scratch: ScratchTable) -> DataFrame:
     """Take the move, shortened for as long as the slope at its end shows that it overshoots."""
     move, value = F.col("move"), (F.col("value") + F.col("move")).alias("value")
     while True:
         reached = derivatives(state.select(*key, value)).withColumnRenamed("gradient", "new_gradient")
-        state = loop.save(state.drop("curvature", "new_gradient").join(reached, key))
+        state = scratch.save(state.drop("curvature", "new_gradient").join(reached, key))
         descent, rise = state.agg(-F.sum(move * F.col("gradient")), F.sum(move * F.col("new_gradient"))).first()
         if rise <= descent / 2:
             break

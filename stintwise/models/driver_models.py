@@ -36,7 +36,7 @@ def driver_pace_forecast(spark: SparkSession, data_dir: str, output_dir: str | N
     """Learn a driver's pace ratio in a coming race from earlier races; forecast the held-out races."""
     examples = checkpoint(forecast_examples(read_timing_feed(spark, data_dir)))
     model = SavedModel(f"{output_folder(spark, output_dir, 'models')}/driver_pace")
-    learner = LinearRegression(solver="normal", regParam=1e-4, fitIntercept=True)
+    learner = LinearRegression(solver="normal", regParam=1e-4)
     scored = model.train_and_score(learner, examples.where(~is_held_out()), examples.where(is_held_out()), default=0)
     predicted_ratio = F.exp(clipped(F.col("prediction"), ORDINARY_LOG_RATIO))
     forecasts = scored.select(*ENTRY, "pace_ratio", predicted_ratio.alias("predicted_ratio"))
@@ -103,7 +103,7 @@ def driving_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str
 def cluster_profiles(profiles: DataFrame, model_path: str) -> DataFrame:
     """Add `cluster` by k-means on the standardised traits. The scaling and the centres are saved and read back."""
     profiles = checkpoint(profiles)
-    if profiles.isEmpty():
+    if profiles.select(*PROFILE_TRAITS).distinct().limit(2).count() < 2:
         return profiles.withColumn("cluster", F.lit(0))
     stages = [
         VectorAssembler(inputCols=PROFILE_TRAITS, outputCol="traits"),

@@ -80,7 +80,8 @@ def lap_time_examples(laps: DataFrame, groups: Groups) -> DataFrame:
         **_compounds(),
     }
     label = swing(F.col("lap_time_s")).alias("label")
-    return with_features(examples, features, "row_id", *LAP, "lap_time_s", last.alias("previous_lap_s"), "typical_s", label)
+    times = ["lap_time_s", last.alias("previous_lap_s"), "typical_s"]
+    return with_features(examples, features, "row_id", *LAP, *times, label)
 
 
 def pit_stop_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

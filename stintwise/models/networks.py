@@ -7,7 +7,7 @@ from stintwise.keys import CAREER, RACE, SERIES
 from stintwise.models.series_solvers import find_anchors
 from stintwise.operators.groups import split_by_size
 from stintwise.sources.tables import read_table
-from stintwise.workspace import LoopState, checkpoint
+from stintwise.workspace import ScratchTable, checkpoint
 
 
 def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def networks(links: DataFrame) -> DataFrame:
 
 def _spread_anchors(links: DataFrame) -> DataFrame:
     """In each pass, the drivers who have just learnt of a smaller anchor tell their team-mates."""
-    loop = LoopState(links.sparkSession)
+    scratch = ScratchTable(links.sparkSession)
     selves = links.where(F.col("driver") == F.col("mate"))
     known = news = selves.select(*CAREER, F.col("driver").alias("anchor_driver"), F.lit(0).alias("hops"))
     distance = 0
@@ -59,6 +59,6 @@ def _spread_anchors(links: DataFrame) -> DataFrame:
         distance += 1
         offers = news.join(links, CAREER).select(*SERIES, "mate", "anchor_driver", F.lit(distance))
         best = known.union(offers).groupBy(*CAREER).agg(F.min(F.struct("anchor_driver", "hops")).alias("best"))
-        known = loop.save(best.select(*CAREER, "best.*"))
+        known = scratch.save(best.select(*CAREER, "best.*"))
         news = known.where(F.col("hops") == distance)
     return known

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.sinks.tables import save_table
@@ -45,7 +45,8 @@ class SavedModel:
         if training.isEmpty():
             log.warning("no training examples for %s; predicting %s throughout", self.folder, default)
             return rows.withColumn("prediction", F.lit(float(default)))
-        inputs = VectorAssembler(inputCols=[name for name in rows.columns if name.startswith("x_")], outputCol="features")
+        features = [name for name in rows.columns if name.startswith("x_")]
+        inputs = VectorAssembler(inputCols=features, outputCol="features")
         Pipeline(stages=[inputs, learner]).fit(training).write().overwrite().save(f"{self.folder}/model")
         return self.score(rows)
 
@@ -67,19 +68,22 @@ class SavedModel:
     def report_ranking(self, scored: DataFrame, outcome: str, probability: str) -> None:
         """Save the area under the ROC curve and the calibration, over the rows whose outcome is known.
 
-        Probabilities are counted in a fixed number of steps, so the one ordered window is over those steps only.
+        Probabilities are counted in a fixed number of steps, and only those counts are put in order.
         """
-        steps = (
-            scored.dropna(subset=outcome)
-            .groupBy(F.floor(F.col(probability) * PROBABILITY_STEPS).alias("step"))
-            .agg(F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no"), F.sum(probability).alias("p"))
-            .withColumn("no_below", F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2)
-        )
+        step = F.floor(F.col(probability) * PROBABILITY_STEPS).alias("step")
+        counts = [F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no")]
+        steps = scored.dropna(subset=outcome).groupBy(step).agg(*counts, F.sum(probability).alias("expected"))
+
+        def climb(below: Column, here: Column) -> Column:
+            return F.array(below[0] + here["yes"] * (below[1] + here["no"] / 2), below[1] + here["no"])
+
+        ascending = F.sort_array(F.collect_list(F.struct("step", "yes", "no")))
+        pairs_in_order = F.aggregate(ascending, F.lit([0.0, 0.0]), climb)[0]
         yes, no = F.sum("yes"), F.sum("no")
         quality = steps.agg(
             F.coalesce(yes + no, F.lit(0)).alias("examples_n"),
-            F.try_divide(F.sum(F.col("yes") * F.col("no_below")), yes.cast("double") * no).alias("area_under_roc"),
-            (F.sum("p") / (yes + no)).alias("mean_probability"),
+            F.try_divide(pairs_in_order, yes.cast("double") * no).alias("area_under_roc"),
+            (F.sum("expected") / (yes + no)).alias("mean_probability"),
             (yes / (yes + no)).alias("observed_share"),
         )
         save_table(quality, self.folder, "quality")

@@ -212,14 +212,13 @@ def _accumulate_in_slices(
     """Accumulate within each slice, and `combine` that with the aggregate of the group's earlier slices."""
     sliced, slice_keys = _slice(rows, keys, order), [*keys, "_slice"]
     earlier_slices = _ordered(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(*slice_keys).agg(
-        *(aggregate(aggregate(value)).over(earlier_slices).alias(f"_{name}") for name, value in values.items())
-    )
+    before = [aggregate(aggregate(value)).over(earlier_slices).alias(name) for name, value in values.items()]
+    carried = sliced.groupBy(*slice_keys).agg(F.struct(*before).alias("_carried"))
     within = _accumulate(sliced, _ordered(slice_keys, ["_place"]), aggregate, values)
     return (
         join_null_safe(within, lookup_table(carried), slice_keys, "left")
-        .withColumns({name: combine(F.col(name), F.col(f"_{name}")) for name in values})
-        .drop("_place", "_slice", *(f"_{name}" for name in values))
+        .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
+        .drop("_place", "_slice", "_carried")
     )
 
 

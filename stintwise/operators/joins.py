@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.workspace import checkpoint
+from stintwise.workspace import ScratchTable
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -19,5 +19,5 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def lookup_table(per_group: DataFrame) -> DataFrame:
     """Save a table of narrow rows and count it. A short one is broadcast, and a long one is left to a shuffle."""
-    per_group = checkpoint(per_group)
+    per_group = ScratchTable(per_group.sparkSession).save(per_group)
     return F.broadcast(per_group) if per_group.count() <= MAX_BROADCAST_ROWS else per_group

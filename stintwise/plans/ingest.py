@@ -1,7 +1,6 @@
 """Load each raw feed into a typed table, and set aside what cannot be read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stintwise.operators.conform import apply_export_notes, in_seconds
 from stintwise.sinks.tables import save_table, save_with_quarantine

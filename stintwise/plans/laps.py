@@ -40,8 +40,9 @@ def stint_outlier_filter(spark: SparkSession, data_dir: str, options: CleanAirOp
     judged = read_timing_feed(spark, data_dir).over_all_laps(
         lambda laps, groups: judge_laps(laps.where("is_valid"), groups, options)
     )
+    non_outlier = F.col("is_kept").alias("non_outlier")
     return judged.where(F.col("is_kept") | F.col("is_outlier")).select(
-        "row_id", *LAP, "stint", "stint_lap_idx", "lap_time_s", "median_s", "mad_s", F.col("is_kept").alias("non_outlier")
+        "row_id", *LAP, "stint", "stint_lap_idx", "lap_time_s", "median_s", "mad_s", non_outlier
     )
 
 

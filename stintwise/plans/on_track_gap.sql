@@ -5,7 +5,9 @@ WITH crossings AS (
     WHERE driver IS NOT NULL AND time_ms IS NOT NULL
     WINDOW by_time AS (PARTITION BY series_id, year, round ORDER BY time_ms, row_id)
 ), followers AS (
-    SELECT * REPLACE (max(if(opens_run, place - 1, 0)) OVER (PARTITION BY series_id, year, round ORDER BY place) AS place)
+    SELECT * REPLACE (
+        max(if(opens_run, place - 1, 0)) OVER (PARTITION BY series_id, year, round ORDER BY place) AS place
+    )
     FROM crossings
 )
 SELECT f.row_id, series_id, year, round, f.driver, f.lap_number, a.driver AS ahead_driver,

@@ -3,7 +3,7 @@
 WITH records AS (
     SELECT series_id, folder, dataset_backfilled,
            map(header, [nullif(fields[i], '') FOR i IN range(1, len(header) + 1)]) AS field,
-           map(header, [regexp_extract(fields[i], '^ *[+-]?[0-9]+(\.0*)? *$') FOR i IN range(1, len(header) + 1)]) AS whole
+           map(header, [regexp_extract(field[name], '^ *[+-]?[0-9]+(\.0*)? *$') FOR name IN header]) AS whole
     FROM saved_file_lines JOIN scan_feature_csvs USING (file_id)
     WHERE status = 'read' AND line_number > 1
 )

@@ -34,6 +34,8 @@ SELECT series_id, year, round, driver, team,
        2.0::DOUBLE AS clean_gap_s,
        coalesce(touched, false) AS recomputed
 FROM spread
-LEFT JOIN (SELECT DISTINCT series_id, year, round, true AS touched FROM deciding_corrections) USING (series_id, year, round)
+LEFT JOIN (
+    SELECT DISTINCT series_id, year, round, true AS touched FROM deciding_corrections
+) USING (series_id, year, round)
 WHERE mad_s = 0 OR abs(0.6745 * (x - centre) / mad_s) <= 4.5
 GROUP BY ALL

@@ -12,4 +12,5 @@ WITH last_laps AS (
            round(pace_s - min(pace_s) OVER race, 6) AS behind_best_s
     FROM driver_paces WINDOW race AS (PARTITION BY series_id, year, round)
 )
-SELECT *, pace_rank - finish_place AS places_gained FROM ranks LEFT JOIN finishers USING (series_id, year, round, driver)
+SELECT *, pace_rank - finish_place AS places_gained
+FROM ranks LEFT JOIN finishers USING (series_id, year, round, driver)

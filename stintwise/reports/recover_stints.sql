@@ -7,7 +7,8 @@ WITH laps AS (
     SELECT *, row_number() OVER by_lap = 1 OR leaves OR lag(enters) OVER by_lap AS opens
     FROM laps WINDOW by_lap AS (PARTITION BY series_id, year, round, driver ORDER BY lap_number)
 ), numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY series_id, year, round, driver ORDER BY lap_number)::INT AS derived_stint
+    SELECT *,
+           sum(opens::INT) OVER (PARTITION BY series_id, year, round, driver ORDER BY lap_number)::INT AS derived_stint
     FROM starts
 )
 SELECT row_id, series_id, year, round, driver, lap_number, stint, derived_stint, stint = derived_stint AS agrees

@@ -46,7 +46,11 @@ def finishing_order(laps: DataFrame) -> DataFrame:
         .select(*ENTRY, "last.lap_number", "last.time_ms")
     )
     order = [-F.col("lap_number").cast("bigint"), "time_ms", "driver"]
-    placed = by_group_size(checkpoint(last_laps), RACE, lambda cars, groups: groups.numbered(cars, RACE, order, "place"))
+
+    def place(cars: DataFrame, groups: Groups) -> DataFrame:
+        return groups.numbered(cars, RACE, order, "place")
+
+    placed = by_group_size(checkpoint(last_laps), RACE, place)
     return placed.select(*ENTRY, F.col("place").cast("int").alias("finish_place"))
 
 

@@ -12,4 +12,6 @@ WITH paces AS (
     GROUP BY ALL
 )
 SELECT * FROM seasons
-LEFT JOIN (SELECT series_id, year + 1 AS year, team, median_ratio AS prior_ratio FROM seasons) USING (series_id, year, team)
+LEFT JOIN (
+    SELECT series_id, year + 1 AS year, team, median_ratio AS prior_ratio FROM seasons
+) USING (series_id, year, team)

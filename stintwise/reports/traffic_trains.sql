@@ -4,7 +4,8 @@ WITH latest AS (
     WHERE driver IS NOT NULL AND lap_number IS NOT NULL AND position IS NOT NULL AND time_ms IS NOT NULL
     QUALIFY row_id = max(row_id) OVER (PARTITION BY series_id, year, round, driver, lap_number)
 ), placed AS (
-    SELECT *, row_number() OVER race_order AS place, coalesce(time_ms - lag(time_ms) OVER race_order > 2000, true) AS leads
+    SELECT *, row_number() OVER race_order AS place,
+           coalesce(time_ms - lag(time_ms) OVER race_order > 2000, true) AS leads
     FROM latest WINDOW race_order AS (PARTITION BY series_id, year, round, lap_number ORDER BY position, row_id)
 ), queued AS (
     SELECT *, sum(leads::INT) OVER (PARTITION BY series_id, year, round, lap_number ORDER BY place) AS train FROM placed

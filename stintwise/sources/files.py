@@ -55,5 +55,6 @@ def _whole_files(spark: SparkSession, folder: str, partitions: list[str]) -> Dat
     return (
         spark.read.schema(schema)
         .text(folder, wholetext=True)
-        .withColumns({"path": path, "file_id": F.xxhash64(path), "modified_at": F.col("_metadata.file_modification_time")})
+        .withColumns({"path": path, "file_id": F.xxhash64(path)})
+        .withColumn("modified_at", F.col("_metadata.file_modification_time"))
     )

@@ -35,19 +35,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class LoopState:
-    """The state of a long loop, written in turn to two tables in a new shared folder.
+class ScratchTable:
+    """A table in a new shared folder, for results that are joined back to their own source again and again.
 
-    A checkpoint keeps its plan's size estimate, which squares with each self-join until planning stalls, and
-    every pass would stay on disk. A written table starts afresh.
+    A checkpoint keeps its plan's size estimate, which squares with each such join until planning stalls. A
+    written table has its true size. Saves alternate between two folders, so a long loop leaves only two behind.
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        folder = output_folder(spark, None, "loop")
+        folder = output_folder(spark, None, "scratch")
         self._paths = cycle([f"{folder}/even", f"{folder}/odd"])
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """Write the next state, which may read the previous one but none before that, and return it."""
+        """Write the next content, which may read the previous one but none before that, and return it."""
         path = next(self._paths)
         rows.write.mode("overwrite").parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -29,7 +29,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     delivered = [row for race_laps in laps if random.random() > 0.05 for row in race_laps]
     return {
         "timing_laps": random.sample(delivered, len(delivered)),
-        "lap_exports": [export(*columns, **race) for race, columns in zip(races, absent) if columns or race["round"] > 1],
+        "lap_exports": [export(*names, **race) for race, names in zip(races, absent) if names or race["round"] > 1],
         "lap_corrections": _corrections(random, [row for race_laps in laps[::3] for row in race_laps]),
         "lap_pages": [row for race, race_laps in zip(races, laps) for row in _pages(random, race, race_laps)],
         "text_laps": [_text_lap(random, row) for race_laps in laps[:6] for row in race_laps],
@@ -86,7 +86,11 @@ def _corrections(random: Random, laps: list[dict]) -> list[dict]:
     messages = [
         correction(
             _sometimes(random, 0.4, "upsert", "delete", "delete", "UPSERT", None),
-            **{**row, "lap_time_ms": random.choice([None, 90_125]), "driver": _sometimes(random, 0.1, row["driver"], "NEW", None)},
+            **{
+                **row,
+                "lap_time_ms": random.choice([None, 90_125]),
+                "driver": _sometimes(random, 0.1, row["driver"], "NEW", None),
+            },
             issued_at=NOON + timedelta(minutes=random.randrange(3)),
         )
         for row in random.choices(random.sample(laps, 40), k=80)
@@ -115,7 +119,8 @@ def _pages(random: Random, race: dict, laps: list[dict]) -> list[dict]:
     ]
     good = [page_body(nested[:9] + [{"number": "99"}], str(len(laps))), page_body(nested[8:], " 12 ")]
     harmless = [good[0], page_body([]), '{"MRData": {"total": "0", "RaceTable": {"Races": []}}}']
-    bad = [None, good[0][:-1], good[0] + "x", "<html>", page_body([], "many"), page_body([], None), '{"MRData": {"total": "1"}}']
+    bad = [None, good[0][:-1], good[0] + "x", "<html>"]
+    bad += [page_body([], "many"), page_body([], None), '{"MRData": {"total": "1"}}']
     bad += [page_body([{"number": "L1"}]), page_body([{"number": "1", "Timings": [{"position": "3.0"}]}])]
     bodies = _sometimes(random, 0.15, good, []) + [_sometimes(random, 0.3, random.choice(harmless), *bad)]
     return [page(body, **race, page_offset=random.choice([0, 100, 200])) for body in bodies]
@@ -173,9 +178,11 @@ def _saved_files(random: Random) -> list[dict]:
         writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n", "\r\n\r\n"]))
         writer.writerow(CSV_HEADER_NAMES.get(name, name) for name in columns)
         writer.writerows(_sometimes(random, 0.06, record, record[:3], record + [""]) for record in records)
-        return _sometimes(random, 0.15, text.getvalue(), "", "\r\n", text.getvalue() + '1,"cut', text.getvalue().rstrip())
+        whole = text.getvalue()
+        return _sometimes(random, 0.15, whole, "", "\r\n", whole + '1,"cut', whole.rstrip())
 
     return [
         saved_file(_sometimes(random, 0.1, dataset, "drafts"), content(dataset, year), f"{year}{ending}", series_id)
-        for series_id, dataset, year, ending in product((1, 2), DATASETS, (2020, 2021), (".csv", " copy.csv", ".csv.bak"))
+        for series_id, dataset, year in product((1, 2), DATASETS, (2020, 2021))
+        for ending in (".csv", " copy.csv", ".csv.bak")
     ]

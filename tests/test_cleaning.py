@@ -65,7 +65,12 @@ def test_only_timed_accurate_green_laps_away_from_the_pits_are_valid(spark):
 
 @pytest.mark.parametrize(
     ("first", "last", "left"),
-    [(False, False, [11, 12, 13, 14]), (True, False, [12, 13, 14]), (False, True, [11, 12, 13]), (True, True, [12, 13])],
+    [
+        (False, False, [11, 12, 13, 14]),
+        (True, False, [12, 13, 14]),
+        (False, True, [11, 12, 13]),
+        (True, True, [12, 13]),
+    ],
 )
 def test_trimming_counts_valid_laps_only(spark, first, last, left):
     laps = drive("AAA", [90] * 5, first_lap=10)
@@ -88,7 +93,8 @@ def test_outlier_rule(spark):
 
 
 def test_race_without_stints_is_pooled_and_never_trimmed(spark):
-    laps = [lap(driver, 1, time_s, stint=None) for driver, time_s in zip(["A", "B", "C", None, "E"], [90, 91, 92, 93, 120])]
+    times_s = {"A": 90, "B": 91, "C": 92, None: 93, "E": 120}
+    laps = [lap(driver, 1, time_s, stint=None) for driver, time_s in times_s.items()]
     options = CleanAirOptions(drop_last_lap_in_stint=True)
     assert kept(spark, laps, "lap_time_s", [export("stint")], options) == [90, 91, 92, 93]
 

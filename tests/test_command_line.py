@@ -40,8 +40,10 @@ def test_import_and_run_a_season(spark, tmp_path, output_dir):
     )
     laps.to_parquet(put(tmp_path / "laps" / SEASON / "round=1" / "laps.parquet"))
     put(tmp_path / "pages" / SEASON / "round=1" / "0.json", page_body(timed_laps(alder=["1:30", "1:32"])))
-    put(tmp_path / "schedules" / SEASON / "all.csv", 'RoundNumber,EventName,EventFormat\n0,Test,testing\n1.0,"A, B",sprint\n')
-    put(tmp_path / "race-lists" / SEASON / "list.json", json.dumps({"MRData": {"RaceTable": {"Races": [{"round": "1"}]}}}))
+    schedule = 'RoundNumber,EventName,EventFormat\n0,Test,testing\n1.0,"A, B",sprint\n'
+    put(tmp_path / "schedules" / SEASON / "all.csv", schedule)
+    race_list = {"MRData": {"RaceTable": {"Races": [{"round": "1"}]}}}
+    put(tmp_path / "race-lists" / SEASON / "list.json", json.dumps(race_list))
     put(tmp_path / "season-files" / "series_id=3" / TIMING_FEED / "2020 copy.csv", "year,Driver\n2020,OLD\n")
 
     data = ["--data", str(tmp_path / "data")]

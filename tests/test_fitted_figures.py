@@ -35,7 +35,8 @@ def test_repeated_outlier_filter(spark, data_dir):
             if len(left) == len(times):
                 break
             times, passes = left, passes + 1
-        expected.append((*map(int, key[:3]), key[3], int(key[4]), len(stint), len(times), passes, float(np.median(times))))
+        stint_key = (*map(int, key[:3]), key[3], int(key[4]))
+        expected.append((*stint_key, len(stint), len(times), passes, float(np.median(times))))
     assert any(row[7] for row in expected)
     assert_same_rows(reports.repeated_outlier_filter(spark, data_dir).collect(), expected)
 
@@ -115,9 +116,11 @@ def log_paces(data_dir: str) -> pd.DataFrame:
 def dense_effects(rows: pd.DataFrame) -> list[tuple]:
     drivers, teams = (pd.get_dummies(rows.groupby(key).ngroup(), dtype=float) for key in (CAREER, [*SEASON, "team"]))
     design = np.hstack([drivers, teams])
-    by_driver, by_team = np.split(ridge(design, rows["log_pace"].to_numpy(), np.ones(design.shape[1])), [drivers.shape[1]])
+    fit = ridge(design, rows["log_pace"].to_numpy(), np.ones(design.shape[1]))
+    by_driver, by_team = np.split(fit, [drivers.shape[1]])
     rows = rows.assign(driver_factor=np.exp(drivers @ by_driver), team_factor=np.exp(teams @ by_team))
-    pairings = rows.groupby([*DRIVER_SEASON, "team"]).agg({"round": "size", "driver_factor": "max", "team_factor": "max"})
+    figures = {"round": "size", "driver_factor": "max", "team_factor": "max"}
+    pairings = rows.groupby([*DRIVER_SEASON, "team"]).agg(figures)
     return list(pairings.reset_index().itertuples(index=False))
 
 
@@ -151,7 +154,8 @@ def searched_networks(seats: list[tuple]) -> list[tuple]:
 
 
 def test_teammate_networks(spark, data_dir):
-    seats = run_sql(data_dir, "SELECT series_id, year, round, team, driver FROM timing_laps WHERE driver IS NOT NULL")[1]
+    statement = "SELECT series_id, year, round, team, driver FROM timing_laps WHERE driver IS NOT NULL"
+    seats = run_sql(data_dir, statement)[1]
     assert_same_rows(models.teammate_networks(spark, data_dir).collect(), searched_networks(seats))
 
 
@@ -230,4 +234,5 @@ def test_approx_archive_coverage_is_close_to_exact_counts(spark, data_dir):
     assert len(estimates) == len(years)
     for row in estimates:
         assert row.rows_n == len(years[row.year])
-        assert list(row[2:]) == pytest.approx([years[row.year].groupby(key).ngroups for key in (CAREER, ENTRY, LAP)], rel=0.03)
+        exact = [years[row.year].groupby(key).ngroups for key in (CAREER, ENTRY, LAP)]
+        assert list(row[2:]) == pytest.approx(exact, rel=0.03)

@@ -13,6 +13,7 @@ from stintwise.functions.order_statistics import median, median_of_best, quantil
 from stintwise.operators.groups import Groups, OversizedGroups, order_statistics, split_by_size
 from stintwise.operators.sequences import ranked, with_earlier_means
 from stintwise.workspace import checkpoint
+from tests.builders import drive, lap, write_tables
 from tests.compare import assert_matches_definition, assert_same_rows
 
 KEYS, ORDER = ["key"], ["id"]
@@ -50,7 +51,8 @@ def test_previous(rows, by_key, groups):
         for group in by_key.values()
         for (row_id, _), before in zip(group, [None, *(value for _, value in group)])
     ]
-    assert_same_rows(groups.previous(rows, KEYS, ORDER, before=F.col("value")).select("id", "before").collect(), expected)
+    result = groups.previous(rows, KEYS, ORDER, before=F.col("value"))
+    assert_same_rows(result.select("id", "before").collect(), expected)
 
 
 def test_running_sum_and_max(rows, by_key, groups):
@@ -97,7 +99,8 @@ def test_order_statistics_of_ordinary_and_oversized_groups_together(rows, by_key
     samples = {key: values_of(group) for key, group in by_key.items()}
     with group_limit(50):
         result = order_statistics(rows, KEYS, middle=median("value")).collect()
-    assert_same_rows(result, [(key, len(values), float(np.median(values))) for key, values in samples.items() if values])
+    expected = [(key, len(values), float(np.median(values))) for key, values in samples.items() if values]
+    assert_same_rows(result, expected)
 
 
 def test_only_oversized_groups_are_set_apart(rows, group_limit):
@@ -110,8 +113,8 @@ def test_only_oversized_groups_are_set_apart(rows, group_limit):
 
 def test_no_task_holds_much_of_an_oversized_group(rows, by_key, group_limit):
     with group_limit(50):
-        hot = OversizedGroups().numbered(rows, KEYS, ORDER, "number").where("key = 'hot'")
-        shares = hot.groupBy(F.spark_partition_id()).agg(F.count("number").alias("rows_n")).collect()
+        hot = OversizedGroups().numbered(rows, KEYS, ORDER, "place").where("key = 'hot'")
+        shares = hot.groupBy(F.spark_partition_id()).agg(F.count("place").alias("rows_n")).collect()
     assert max(share.rows_n for share in shares) < 0.6 * len(by_key["hot"])
 
 
@@ -131,3 +134,15 @@ def test_no_task_holds_much_of_an_oversized_group(rows, by_key, group_limit):
 def test_jobs_are_unchanged_when_races_are_oversized(spark, odd_dir, group_limit, job, limit):
     with group_limit(limit):
         assert_matches_definition(JOBS[job](spark, odd_dir), odd_dir, job)
+
+
+def test_one_lap_resent_until_it_is_most_of_the_table(spark, tmp_path, group_limit):
+    times_s = [90 + copy % 40 / 100 for copy in range(300)] + [91.0] * 20 + [200] * 100
+    resent = [lap("AAA", 5, time_s, time_ms=450_000 + n % 7 * 500, position=2) for n, time_s in enumerate(times_s)]
+    data_dir = write_tables(tmp_path, timing_laps=drive("BBB", [90] * 9) + resent + drive("AAA", [90] * 9, round=2))
+
+    in_one_task = JOBS["repeated_outlier_filter"](spark, data_dir).collect()
+    assert any(stint.extra_passes_n for stint in in_one_task)
+    with group_limit(100):
+        assert_matches_definition(JOBS["clean_air_features"](spark, data_dir), data_dir, "clean_air_features")
+        assert_same_rows(JOBS["repeated_outlier_filter"](spark, data_dir).collect(), in_one_task)

@@ -57,7 +57,9 @@ def test_clean_air_features_reads_only_the_columns_it_needs(spark, tiny_dir, pla
     assert not re.search("tyre_life|compound|received_at", plan_of(JOBS["clean_air_features"](spark, tiny_dir)))
 
 
-@pytest.mark.parametrize("job", ["pace_only_features", "page_coverage_audit", "feed_lap_reconciliation", "race_error_rows"])
+@pytest.mark.parametrize(
+    "job", ["pace_only_features", "page_coverage_audit", "feed_lap_reconciliation", "race_error_rows"]
+)
 def test_each_page_is_parsed_once(spark, tiny_dir, plan_of, job):
     assert plan_of(JOBS[job](spark, tiny_dir)).count("from_json") == 1
 

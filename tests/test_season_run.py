@@ -100,7 +100,8 @@ def test_restart_computes_only_what_is_missing(spark, season_dir, output_dir):
     run.save(table, resume=True)
 
     attempts = {(row.dataset, row.year, row.attempt) for row in table.read().collect()}
-    assert attempts == {(TIMING_FEED, 2021, 1), (TIMING_FEED, 2022, 2), (PACE_ONLY_FEED, 2021, 2), (PACE_ONLY_FEED, 2022, 2)}
+    redone = {(TIMING_FEED, 2022, 2), (PACE_ONLY_FEED, 2021, 2), (PACE_ONLY_FEED, 2022, 2)}
+    assert attempts == {(TIMING_FEED, 2021, 1), *redone}
     assert table.read().count() == 9
 
     written = sorted(Path(table.path).iterdir())
@@ -125,7 +126,8 @@ def test_retry_stores_what_it_recovers(spark, season_dir, output_dir):
     options = SeasonOptions(2021, 2021, skip_pace_only=True)
 
     def retried() -> list:
-        return plans.retry_failed_races(spark, season_dir, output_dir, options).select("round", "reason", "outcome").collect()
+        report = plans.retry_failed_races(spark, season_dir, output_dir, options)
+        return report.select("round", "reason", "outcome").collect()
 
     assert_same_rows(retried(), [(1, "failed", "recovered"), (3, "missing", "no_input")])
     assert_same_rows(retried(), [(3, "failed", "no_input")])
@@ -133,7 +135,12 @@ def test_retry_stores_what_it_recovers(spark, season_dir, output_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [plans.conform_timing_laps, plans.refresh_saved_schedules, plans.merge_lap_corrections, plans.recompute_corrected_races],
+    [
+        plans.conform_timing_laps,
+        plans.refresh_saved_schedules,
+        plans.merge_lap_corrections,
+        plans.recompute_corrected_races,
+    ],
 )
 def test_running_again_changes_nothing(spark, season_dir, output_dir, job):
     first = job(spark, season_dir, output_dir).collect()

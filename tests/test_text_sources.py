@@ -67,7 +67,8 @@ def test_page_faults(spark):
 
 
 def test_bad_page_costs_its_own_timings_but_all_of_its_races_figures(spark):
-    good = page_body(timed_laps(alder=["1:35", "1:30", "1:30.25", "1:30.5", "1:30.75", "1:31", "1:31.25", "1:39", "none"]))
+    times = ["1:35", "1:30", "1:30.25", "1:30.5", "1:30.75", "1:31", "1:31.25", "1:39", "none"]
+    good = page_body(timed_laps(alder=times))
     pages = frame(spark, "lap_pages", [page(good), page(good, round=2), page("{", round=2)])
 
     assert as_timing_laps(page_timings(check_lap_pages(pages))).count() == 18
@@ -89,7 +90,8 @@ def test_csv_text_reads_back_whatever_a_csv_writer_wrote(spark, files, quoting):
         return text.getvalue()
 
     def fields(text):
-        return F.transform(csv_text.records(text), lambda line: F.transform(csv_text.raw_fields(line), csv_text.unquote))
+        raw = F.transform(csv_text.records(text), csv_text.raw_fields)
+        return F.transform(raw, lambda record: F.transform(record, csv_text.unquote))
 
     assert applied(spark, fields, map(written, files)) == files
 
@@ -113,7 +115,7 @@ def test_saved_file_status(spark):
 
 def test_saved_files_align_by_name_and_take_the_folder_only_without_a_dataset_column(spark):
     files = [
-        saved_file(TIMING_FEED, "﻿year,Driver,valid_laps_n,remark\r\n2020, AAA,30.0,x\r\n"),
+        saved_file(TIMING_FEED, "\N{BYTE ORDER MARK}year,Driver,valid_laps_n,remark\r\n2020, AAA,30.0,x\r\n"),
         saved_file(PACE_ONLY_FEED, "valid_laps_n,dataset,Driver,year\n?,,NA,2021\n7"),
     ]
     rows = saved_results(frame(spark, "feature_files", files)).select("year", "dataset", "driver", "valid_laps_n")
