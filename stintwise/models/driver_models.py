@@ -64,18 +64,21 @@ def forecast_examples(feed: TimingFeed) -> DataFrame:
 def _with_earlier_form(entries: DataFrame, groups: Groups, keys: list[str], name: str) -> DataFrame:
     """Add the group's mean label over earlier races, shrunk towards zero as if by one more average race.
 
-    Team-mates share a race, so each takes the form as it stood before the first of them.
+    Team-mates share a race, so each takes the form as it stood before the first of them. Training rows see
+    training races only, so that a held-out result cannot reach its own forecast even through the fitted weights.
     """
-    order, label = ["year", "round", "driver"], F.col("label")
-    entries = groups.running_sum(
-        entries, keys, order, seen_n=label.isNotNull().cast("int"), seen_sum=F.coalesce(label, F.lit(0.0))
-    )
-    standing = F.struct("year", "round", (F.col("seen_sum") / (F.col("seen_n") + 1)).alias("form"))
-    entries = groups.previous(entries, keys, order, before=standing)
+    order = ["year", "round", "driver"]
+    views = {"all": F.col("label"), "training": F.when(~is_held_out(), F.col("label"))}
+    counts = {f"{view}_n": label.isNotNull().cast("int") for view, label in views.items()}
+    sums = {f"{view}_sum": F.coalesce(label, F.lit(0.0)) for view, label in views.items()}
+    entries = groups.running_sum(entries, keys, order, **counts, **sums)
+
+    forms = [(F.col(f"{view}_sum") / (F.col(f"{view}_n") + 1)).alias(view) for view in views]
+    entries = groups.previous(entries, keys, order, before=F.struct("year", "round", *forms))
     opens_race = (F.col("before.year") != F.col("year")) | (F.col("before.round") != F.col("round"))
     entries = groups.running_max(entries, keys, order, going_in=F.when(opens_race, F.col("before")))
-    form = F.coalesce("going_in.form", F.lit(0.0))
-    return entries.withColumn(name, form).drop("seen_n", "seen_sum", "before", "going_in")
+    form = F.when(is_held_out(), F.col("going_in.all")).otherwise(F.col("going_in.training"))
+    return entries.withColumn(name, F.coalesce(form, F.lit(0.0))).drop(*counts, *sums, "before", "going_in")
 
 
 def driving_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,64 +1,75 @@
-"""Which drivers can be compared through chains of team-mates."""
+"""Which drivers can be compared through chains of team-mates.
+
+The graph is kept as drivers and the line-ups they sat in, so a team of many drivers costs its size and not its
+square. Series that fit a task are searched there, side by side, and larger ones by joins.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.keys import CAREER, RACE, SERIES
-from stintwise.models.series_solvers import find_anchors
+from stintwise.models.series_solvers import search_network
 from stintwise.operators.groups import split_by_size
 from stintwise.sources.tables import read_table
 from stintwise.workspace import ScratchTable, checkpoint
 
+_SCHEMA = "series_id bigint, driver string, teammates_n bigint, anchor_driver string, network_size bigint, hops int"
+
 
 def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's network of team-mates: its anchor, which is its smallest driver, its size and the way there."""
-    return networks(teammate_links(read_table(spark, data_dir, "timing_laps")))
-
+    return networks(line_up_seats(read_table(spark, data_dir, "timing_laps")))
 
-def teammate_links(laps: DataFrame) -> DataFrame:
-    """Distinct links from `driver` to `mate`, both ways. A link to themselves keeps lone drivers in the graph.
 
-    A line-up usually lasts for many races, so line-ups are made distinct before any link is listed.
-    """
-    seats = laps.dropna(subset="driver").select(*RACE, "team", "driver").distinct()
+def line_up_seats(laps: DataFrame) -> DataFrame:
+    """One row per driver of each distinct line-up that a team ever fielded. A driver without a team sits alone."""
+    entries = laps.dropna(subset="driver").select(*RACE, "team", "driver").distinct()
     without_team = F.when(F.col("team").isNull(), F.col("driver"))
-    line_ups = seats.groupBy(*RACE, "team", without_team).agg(F.sort_array(F.collect_list("driver")).alias("line_up"))
-    return (
-        line_ups.select(*SERIES, "line_up")
-        .distinct()
-        .withColumn("driver", F.explode("line_up"))
-        .select(*CAREER, F.explode("line_up").alias("mate"))
-        .distinct()
-    )
+    fielded = entries.groupBy(*RACE, "team", without_team).agg(F.sort_array(F.collect_list("driver")).alias("drivers"))
+    line_ups = fielded.select(*SERIES, "drivers").distinct().withColumn("line_up", F.monotonically_increasing_id())
+    seats_n, driver = F.size("drivers").alias("seats_n"), F.explode("drivers").alias("driver")
+    return checkpoint(line_ups.select(*SERIES, "line_up", seats_n, driver))
 
 
-def networks(links: DataFrame) -> DataFrame:
-    """Connected components with distances. Series that fit a task are searched there, larger ones by joins."""
-    links = checkpoint(links)
-    ordinary, oversized = split_by_size(links, SERIES)
-    anchors = ordinary.groupBy(*SERIES).applyInPandas(
-        find_anchors, "series_id bigint, driver string, anchor_driver string, hops int"
-    )
-    anchors = checkpoint(anchors if oversized is None else anchors.unionByName(_spread_anchors(oversized)))
+def networks(seats: DataFrame) -> DataFrame:
+    """Connected components, with each driver's distance from the anchor and their number of team-mates."""
+    ordinary, oversized = split_by_size(seats, SERIES, weight=F.col("seats_n"))
+    found = ordinary.groupBy(*SERIES).applyInPandas(search_network, _SCHEMA)
+    if oversized is None:
+        return found
+    anchors = _spread_anchors(oversized)
     sizes = anchors.groupBy(*SERIES, "anchor_driver").agg(F.count("*").alias("network_size"))
-    teammates = links.groupBy(*CAREER).agg((F.count("*") - 1).alias("teammates_n"))
-    return (
-        teammates.join(anchors, CAREER)
-        .join(sizes, [*SERIES, "anchor_driver"])
-        .select(*CAREER, "teammates_n", "anchor_driver", "network_size", "hops")
-    )
+    return found.unionByName(anchors.join(_teammate_counts(oversized), CAREER).join(sizes, [*SERIES, "anchor_driver"]))
 
 
-def _spread_anchors(links: DataFrame) -> DataFrame:
-    """In each pass, the drivers who have just learnt of a smaller anchor tell their team-mates."""
-    scratch = ScratchTable(links.sparkSession)
-    selves = links.where(F.col("driver") == F.col("mate"))
-    known = news = selves.select(*CAREER, F.col("driver").alias("anchor_driver"), F.lit(0).alias("hops"))
+def _spread_anchors(seats: DataFrame) -> DataFrame:
+    """In each pass, the drivers who have just learnt of a smaller anchor tell their line-ups."""
+    scratch = ScratchTable(seats.sparkSession)
+    known = news = seats.select(*CAREER, F.col("driver").alias("anchor_driver"), F.lit(0).alias("hops")).distinct()
     distance = 0
     while not news.isEmpty():
         distance += 1
-        offers = news.join(links, CAREER).select(*SERIES, "mate", "anchor_driver", F.lit(distance))
-        best = known.union(offers).groupBy(*CAREER).agg(F.min(F.struct("anchor_driver", "hops")).alias("best"))
+        told = news.join(seats, CAREER).groupBy("line_up").agg(F.min("anchor_driver").alias("anchor_driver"))
+        offers = told.join(seats, "line_up").select(*CAREER, "anchor_driver", F.lit(distance).alias("hops"))
+        best = known.unionByName(offers).groupBy(*CAREER).agg(F.min(F.struct("anchor_driver", "hops")).alias("best"))
         known = scratch.save(best.select(*CAREER, "best.*"))
         news = known.where(F.col("hops") == distance)
     return known
+
+
+def _teammate_counts(seats: DataFrame) -> DataFrame:
+    """A driver's largest line-up counts by its size alone. Only the mates that their others add are listed."""
+    largest = seats.groupBy(*CAREER).agg(F.max(F.struct("seats_n", "line_up")).alias("largest"))
+    largest = largest.select(*CAREER, "largest.seats_n", F.col("largest.line_up").alias("main"))
+    members = seats.select("line_up", F.col("driver").alias("mate"))
+    added = (
+        seats.select(*CAREER, "line_up")
+        .join(largest, CAREER)
+        .where(F.col("line_up") != F.col("main"))
+        .join(members, "line_up")
+        .join(members.withColumnRenamed("line_up", "main"), ["main", "mate"], "left_anti")
+        .groupBy(*CAREER)
+        .agg(F.count_distinct("mate").alias("added_n"))
+    )
+    teammates_n = F.col("seats_n") - 1 + F.coalesce("added_n", F.lit(0))
+    return largest.join(added, CAREER, "left").select(*CAREER, teammates_n.alias("teammates_n"))

@@ -17,6 +17,8 @@ from stintwise.sources.tables import read_timing_feed
 from stintwise.workspace import checkpoint
 
 EFFECT = [*SERIES, "effect"]
+# In a task's arrays, this many of a driver's games take about as much room as one row.
+GAMES_PER_ROW = 8
 
 
 def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def race_scores(kept: DataFrame, groups: Groups) -> DataFrame:
 def strengths(scores: DataFrame) -> DataFrame:
     """The most likely strengths, after one extra win and one extra loss each against an anchor of strength 1."""
     scores = checkpoint(scores)
-    ordinary, oversized = split_by_size(scores, SERIES, weight=F.col("games_n") / 2 + 1)
+    ordinary, oversized = split_by_size(scores, SERIES, weight=1 + F.col("games_n") / GAMES_PER_ROW)
     fitted = ordinary.groupBy(*SERIES).applyInPandas(fit_strengths, "series_id bigint, driver string, value double")
     if oversized is not None:
         drivers = oversized.select(*CAREER).distinct()
@@ -48,7 +50,7 @@ def strengths(scores: DataFrame) -> DataFrame:
 
 
 def _game_derivatives(scores: DataFrame, log_strengths: DataFrame) -> DataFrame:
-    """Expected minus actual wins, and their variance. A race travels as one array, not as its pairs."""
+    """Expected minus actual wins, and their variance. A race travels as one array with an item per car."""
     own = F.col("value")
 
     def chance(rival: Column | float) -> Column:

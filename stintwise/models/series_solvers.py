@@ -11,30 +11,32 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LARGEST_NEWTON_STEP = 3.0
+_STRENGTH_TOLERANCE = 1e-5
 
 
 def fit_strengths(entries: pd.DataFrame) -> pd.DataFrame:
     """Bradley-Terry log-strengths by Newton's method, from each driver's `wins` in each race."""
     seat, drivers = pd.factorize(entries["driver"])
     size = len(drivers)
-    fields = [np.sort(seat[rows]) for rows in entries.groupby(["year", "round"]).indices.values()]
-    codes = np.concatenate([np.add.outer(field * size, field)[np.less.outer(field, field)] for field in fields])
-    codes, games = np.unique(codes, return_counts=True)
-    first, second = np.divmod(codes, size)
+    first, second, games = _meetings(seat, entries.groupby(["year", "round"]).indices.values(), size)
     wins = np.bincount(seat, entries["wins"], size)
 
+    def unexplained_wins(value: np.ndarray) -> np.ndarray:
+        lead = value[first] - value[second]
+        expected = _per_end(first, games * _logistic(lead), second, games * _logistic(-lead), size)
+        return wins + 1 - expected - 2 * _logistic(value)
+
     value = np.zeros(size)
     while True:
-        first_wins, beats_anchor = _logistic(value[first] - value[second]), _logistic(value)
-        expected = _per_end(first, games * first_wins, second, games * (1 - first_wins), size) + 2 * beats_anchor
-        variance = games * first_wins * (1 - first_wins)
-        curvature = _per_end(first, variance, second, variance, size) + 2 * beats_anchor * (1 - beats_anchor)
-        step = _solve(curvature, first, second, -variance, wins + 1 - expected)
-        length = np.abs(step).max()
-        value += step / max(1.0, length / _LARGEST_NEWTON_STEP)
-        if not length > 1e-6:
-            return pd.DataFrame({"series_id": entries["series_id"].iat[0], "driver": drivers, "value": value})
+        variance = games * _logistic_slope(value[first] - value[second])
+        curvature = _per_end(first, variance, second, variance, size) + 2 * _logistic_slope(value)
+        surplus = unexplained_wins(value)
+        step = _solve(curvature, first, second, -variance, surplus)
+        if np.abs(step).max() < _STRENGTH_TOLERANCE:
+            return pd.DataFrame({"series_id": entries["series_id"].iat[0], "driver": drivers, "value": value + step})
+        while unexplained_wins(value + step) @ step < -abs(surplus @ step) / 2:
+            step /= 2
+        value += step
 
 
 def fit_effects(pairings: pd.DataFrame) -> pd.DataFrame:
@@ -48,20 +50,40 @@ def fit_effects(pairings: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"series_id": pairings["series_id"].iat[0], "effect": effects, "value": value})
 
 
-def find_anchors(links: pd.DataFrame) -> pd.DataFrame:
-    """Each driver's smallest reachable driver, and the fewest links to them."""
-    ends, drivers = pd.factorize(pd.concat([links["driver"], links["mate"]]), sort=True)
-    driver, mate = np.split(ends, 2)
-    anchor, hops = np.arange(len(drivers)), np.zeros(len(drivers), dtype="int32")
-    for distance in range(1, len(drivers)):
-        offered = anchor.copy()
-        np.minimum.at(offered, mate, anchor[driver])
+def search_network(seats: pd.DataFrame) -> pd.DataFrame:
+    """Each driver's smallest reachable driver and the fewest links to them, by spreading the smallest known."""
+    driver, drivers = pd.factorize(seats["driver"], sort=True)
+    line_up, line_ups = pd.factorize(seats["line_up"])
+    size = len(drivers)
+    anchor, hops = np.arange(size), np.zeros(size, dtype="int32")
+    for distance in range(1, size):
+        told, offered = np.full(len(line_ups), size), anchor.copy()
+        np.minimum.at(told, line_up, anchor[driver])
+        np.minimum.at(offered, driver, told[line_up])
         if np.array_equal(offered, anchor):
             break
         hops[offered < anchor] = distance
         anchor = offered
-    columns = {"driver": drivers, "anchor_driver": drivers[anchor], "hops": hops}
-    return pd.DataFrame({"series_id": links["series_id"].iat[0], **columns})
+
+    first, second, _ = _meetings(driver, seats.groupby("line_up").indices.values(), size)
+    return pd.DataFrame(
+        {
+            "series_id": seats["series_id"].iat[0],
+            "driver": drivers,
+            "teammates_n": np.bincount(np.concatenate([first, second]), minlength=size),
+            "anchor_driver": drivers[anchor],
+            "network_size": np.bincount(anchor)[anchor],
+            "hops": hops,
+        }
+    )
+
+
+def _meetings(driver: np.ndarray, row_groups, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two sides of each distinct pair of drivers who share a group of rows, and how often they do."""
+    groups = (driver[rows] for rows in row_groups)
+    codes = np.concatenate([np.add.outer(group * size, group)[np.less.outer(group, group)] for group in groups])
+    codes, times = np.unique(codes, return_counts=True)
+    return *np.divmod(codes, size), times
 
 
 def _solve(diagonal, first, second, weight, target) -> np.ndarray:
@@ -86,4 +108,8 @@ def _per_end(first, at_first, second, at_second, size: int) -> np.ndarray:
 
 
 def _logistic(value: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-value))
+    return np.exp(-np.logaddexp(0, -value))
+
+
+def _logistic_slope(value: np.ndarray) -> np.ndarray:
+    return _logistic(value) * _logistic(-value)

@@ -25,7 +25,7 @@ def apply_export_notes(laps: DataFrame, exports: DataFrame) -> DataFrame:
     """Tell a column that was never delivered from a null value.
 
     A null accuracy flag or track status disqualifies a lap, but a race exported without that column has to pass
-    the test, so it gets the passing value. `has_stint` and `has_gap_inputs` say which steps the race allows.
+    the test, so it gets the passing value. The `has_*` flags say which steps the race allows.
     """
     return (
         with_absent_columns(laps, exports)
@@ -34,6 +34,7 @@ def apply_export_notes(laps: DataFrame, exports: DataFrame) -> DataFrame:
                 "is_accurate": is_absent("is_accurate") | F.col("is_accurate"),
                 "track_status": F.when(is_absent("track_status"), GREEN).otherwise(F.col("track_status")),
                 "has_stint": ~is_absent("stint"),
+                "has_positions": ~is_absent("position"),
                 "has_gap_inputs": ~is_absent(*GAP_INPUTS),
             }
         )

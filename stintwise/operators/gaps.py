@@ -18,7 +18,7 @@ def with_gap_ahead(laps: DataFrame, groups: Groups, clean_gap_s: float = CleanAi
     The car ahead is the previous row by position on the same lap number, so a missing position is stepped over
     and cars without one come last. Pass unfiltered laps: a car that pits or is untimed is still in the way.
     """
-    comparable = F.col("has_gap_inputs") & F.col("lap_number").isNotNull()
+    comparable = F.col("has_positions") & F.col("lap_number").isNotNull()
     followers = groups.previous(
         laps,
         RACE_LAP,

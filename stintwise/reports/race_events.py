@@ -1,6 +1,6 @@
 """What happened in each race, read from the laps that cleaning throws away: stops, passes and safety cars."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.functions.durations import seconds
@@ -9,6 +9,7 @@ from stintwise.keys import ENTRY, RACE, RACE_LAP
 from stintwise.operators.groups import Groups, by_group_size
 from stintwise.operators.resends import over_latest_laps, with_lap_before
 from stintwise.sources.tables import read_table
+from stintwise.workspace import checkpoint
 
 
 def pit_stop_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,44 +37,48 @@ def pit_stop_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_track_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who overtook whom on which lap, leaving out places that changed in the pits or under flags."""
-    return over_latest_laps(read_table(spark, data_dir, "timing_laps"), find_passes, required=("position",))
+    laps = read_table(spark, data_dir, "timing_laps")
+    return find_passes(checkpoint(over_latest_laps(laps, cars_in_passes, required=("position",))))
 
 
-def find_passes(laps: DataFrame, groups: Groups) -> DataFrame:
-    """The pairs of cars whose order flips between two racing laps.
+def cars_in_passes(laps: DataFrame, groups: Groups) -> DataFrame:
+    """The cars that pass or are passed on each lap, with their `old` and `new` rank among the racing cars.
 
-    Each car sweeps the places between its old and its new position, and two cars can swap only if their sweeps
-    overlap. Chains of overlapping sweeps form scraps, mostly of two cars, and cars are compared only within those.
+    A tie on one lap is ranked by the other lap, so two cars swap ranks only if both their positions differ.
     """
     racing = with_lap_before(laps.where(is_green() & ~is_pit_lap()), groups, "position", "time_ms")
-    old, new = F.col("before.position"), F.col("position")
     cars = racing.dropna(subset="before").select(
-        *RACE_LAP,
-        "driver",
-        F.least(old, new).alias("top"),
-        F.greatest(old, new).alias("bottom"),
-        F.struct("driver", old.alias("old"), new.alias("new"), F.col("before.time_ms").alias("clock_ms")).alias("car"),
+        *RACE_LAP, "driver", "position", F.col("before.position").alias("old_position"), "before.time_ms"
     )
-    order = ["top", "driver"]
-    cars = groups.running_max(cars, RACE_LAP, order, swept_to=F.col("bottom"))
-    cars = groups.previous(cars, RACE_LAP, order, others_swept_to=F.col("swept_to"))
-    stands_clear = (F.col("top") > F.col("others_swept_to")).eqNullSafe(True)
-    cars = groups.running_sum(cars, RACE_LAP, order, scrap=stands_clear.cast("int"))
-    scraps = cars.groupBy(*RACE_LAP, "scrap").agg(F.collect_list("car").alias("cars")).where(F.size("cars") > 1)
-
-    def is_passed(other: Column) -> Column:
-        return (F.col("car.old") > other["old"]) & (F.col("car.new") < other["new"])
-
-    return (
-        scraps.withColumn("car", F.explode("cars"))
-        .withColumn("passed", F.explode(F.filter("cars", is_passed)))
-        .select(
-            *RACE_LAP,
-            "car.driver",
-            F.col("passed.driver").alias("passed_driver"),
-            F.col("car.new").alias("position_after"),
-            (F.col("car.clock_ms") - F.col("passed.clock_ms")).alias("gap_before_ms"),
-        )
+    old_order, new_order = ["old_position", "position", "driver"], ["position", "old_position", "driver"]
+    cars = groups.numbered(groups.numbered(cars, RACE_LAP, new_order, "new"), RACE_LAP, old_order, "old")
+    cars = groups.running_max(cars, RACE_LAP, old_order, worst_new_so_far=F.col("new"))
+    undisturbed = (F.col("new") == F.col("old")) & (F.col("new") == F.col("worst_new_so_far"))
+    return cars.where(~undisturbed).select(*RACE_LAP, "driver", "position", "time_ms", "old", "new")
+
+
+def find_passes(cars: DataFrame) -> DataFrame:
+    """The pairs of cars that swap ranks, found without comparing every car with every other.
+
+    Either the passed car started on a rank that the passer climbed through, or the passer ended on a rank that
+    the passed car fell through. So each car looks up one car per rank that it moved, which makes at most two
+    lookups per pass (Diaconis and Graham, 1977).
+    """
+    old, new, car = F.col("old"), F.col("new"), F.struct("driver", "position", "time_ms", "old", "new")
+    climbs = new < old
+    crossed = F.when(climbs, F.sequence(new, old - 1)).when(new > old + 1, F.sequence(old + 1, new - 1))
+    movers = cars.select(*RACE_LAP, car.alias("mover"), climbs.alias("climbs"), F.explode(crossed).alias("rank"))
+    both_ranks = F.stack(F.lit(2), F.lit(True), old, F.lit(False), new).alias("climbs", "rank")
+    met = movers.join(cars.select(*RACE_LAP, car.alias("other"), both_ranks), [*RACE_LAP, "climbs", "rank"])
+
+    passer = F.when(F.col("climbs"), F.col("mover")).otherwise(F.col("other"))
+    passed = F.when(F.col("climbs"), F.col("other")).otherwise(F.col("mover"))
+    return met.where((passer["old"] > passed["old"]) & (passer["new"] < passed["new"])).select(
+        *RACE_LAP,
+        passer["driver"].alias("driver"),
+        passed["driver"].alias("passed_driver"),
+        passer["position"].alias("position_after"),
+        (passer["time_ms"] - passed["time_ms"]).alias("gap_before_ms"),
     )
 
 

@@ -45,6 +45,15 @@ def test_gap_follows_race_order_and_an_unknown_gap_is_clean(spark):
     assert_same_rows(gaps.select("position", "time_ms", "gap_ahead_s", "is_clean_air").collect(), cases)
 
 
+def test_race_without_clocks_keeps_its_order_and_one_without_positions_has_none(spark):
+    no_clocks = [lap("AAA"), lap("BBB", position=2)]
+    no_positions = [lap(driver, round=2, position=None, time_ms=100_000) for driver in ("AAA", "BBB")]
+    timing = feed(spark, no_clocks + no_positions, [export("time_ms"), export("position", round=2)])
+    followers = timing.over_all_laps(with_gap_ahead).where("driver = 'BBB'")
+    expected = [(1, "AAA", None), (2, None, None)]
+    assert_same_rows(followers.select("round", "ahead_driver", "gap_ahead_s").collect(), expected)
+
+
 def test_gap_is_the_difference_of_two_doubles(spark):
     laps = [lap(position=1, time_ms=126_002), lap(position=2, time_ms=128_002)]
     follower = feed(spark, laps).over_all_laps(with_gap_ahead).where("position = 2").first()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stintwise import models, reports
 from stintwise.keys import CAREER, DRIVER_SEASON, ENTRY, LAP, RACE, SEASON, STINT
-from stintwise.models.networks import networks, teammate_links
+from stintwise.models.networks import line_up_seats, networks
 from stintwise.models.race_pace import bootstrap_low_rank
 from stintwise.models.ratings import effects, race_scores, strengths
 from stintwise.sources.tables import read_timing_feed
@@ -164,9 +164,10 @@ def test_long_chain_of_teammates(spark, group_limit, limit):
     chain = ["b", "É", "C", "a", "A", "Z", "B"]
     laps = [lap(driver, round=number) for number in range(6) for driver in chain[number : number + 2]]
     laps += [lap("X", team=None), lap("Y", team=None), lap("A", series_id=2)]
+    laps += [lap(driver, team=team) for team in ("ZPQRS", "PQT", "QT") for driver in team]
     seats = [tuple(row[name] for name in (*RACE, "team", "driver")) for row in laps]
     with group_limit(limit):
-        found = networks(teammate_links(frame(spark, "timing_laps", [*laps, lap(None)]))).collect()
+        found = networks(line_up_seats(frame(spark, "timing_laps", [*laps, lap(None)]))).collect()
     assert_same_rows(found, searched_networks(seats))
 
 

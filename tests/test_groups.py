@@ -146,3 +146,11 @@ def test_one_lap_resent_until_it_is_most_of_the_table(spark, tmp_path, group_lim
     with group_limit(100):
         assert_matches_definition(JOBS["clean_air_features"](spark, data_dir), data_dir, "clean_air_features")
         assert_same_rows(JOBS["repeated_outlier_filter"](spark, data_dir).collect(), in_one_task)
+
+
+def test_passes_in_a_field_too_large_to_compare_in_pairs(spark, tmp_path):
+    cars_n = 50_000
+    laps = [lap(f"car {n}", 1, position=n + 1) for n in range(cars_n)]
+    laps += [lap(f"car {n}", 2, position=n or cars_n) for n in range(cars_n)]
+    passes = JOBS["on_track_passes"](spark, write_tables(tmp_path, timing_laps=laps))
+    assert_same_rows(passes.groupBy("passed_driver").count().collect(), [("car 0", cars_n - 1)])

@@ -35,7 +35,6 @@ def nodes(plan: str, name: str) -> list[str]:
         "corrected_driver_pace",
         "lap_exclusion_funnel",
         "lap_sequence_audit",
-        "on_track_passes",
         "pace_only_features",
         "pit_stop_losses",
         "stint_pace_shifts",
