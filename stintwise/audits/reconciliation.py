@@ -45,16 +45,16 @@ def calendar_reconciliation(spark: SparkSession, data_dir: str, options: SeasonO
 def match_drivers_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each season's driver codes to the pace-only feed's ids, which nothing else maps, by equal lap times."""
     same_lap_time = [*RACE_LAP, "lap_time_ms"]
-
-    def named_times(laps: DataFrame, name: str) -> DataFrame:
-        return laps.select(*same_lap_time, name).dropna().repartition(*same_lap_time).distinct()
-
-    coded = named_times(read_table(spark, data_dir, "timing_laps"), "driver")
-    named = named_times(read_page_laps(spark, data_dir), "driver_id")
+    coded = read_table(spark, data_dir, "timing_laps").select(*same_lap_time, "driver").dropna().distinct()
+    named = read_page_laps(spark, data_dir).select(*same_lap_time, "driver_id").dropna().distinct()
+    # A lap resent with two times may match twice and votes once, so laps are collected as bits, 64 to a word.
+    word, bit = F.shiftright("lap_number", 6), F.expr("shiftleft(1L, lap_number & 63)")
     votes = (
         coded.join(named, same_lap_time)
+        .groupBy(*ENTRY, "driver_id", word)
+        .agg(F.bit_count(F.bit_or(bit)).alias("laps_n"))
         .groupBy(*DRIVER_SEASON, "driver_id")
-        .agg(F.count_distinct("round", "lap_number").alias("votes_n"))
+        .agg(F.sum("laps_n").alias("votes_n"))
     )
     return best_matches(checkpoint(votes))
 

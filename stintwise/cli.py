@@ -10,7 +10,7 @@ from stintwise import audits, models, plans, reports, streaming
 from stintwise.operators.calendar import MissingScheduleError
 from stintwise.options import CleanAirOptions, SeasonOptions, parse_rounds
 from stintwise.plans import importing
-from stintwise.plans.rebuild import rebuild_from_files
+from stintwise.plans.rebuild import rebuild_from_exports, rebuild_from_files
 from stintwise.session import build_session
 from stintwise.sinks.tables import save_table
 from stintwise.sources.files import read_season_files
@@ -75,9 +75,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     rebuild = add_command("rebuild", _rebuild, "rebuild the comparison from saved season files", "--output")
-    saved = rebuild.add_mutually_exclusive_group(required=True)
-    saved.add_argument("--data", help="folder that holds the table feature_files")
-    saved.add_argument("--files", help="folder that holds <dataset>/<year>.csv")
+    saved = rebuild.add_mutually_exclusive_group()
+    saved.add_argument("--data", help="read the table feature_files in this folder instead of the output's seasons")
+    saved.add_argument("--files", help="read <dataset>/<year>.csv in this folder instead of the output's seasons")
 
     load = add_command("import", _import, "add downloaded files to the input tables", "--data")
     load.add_argument("kind", choices=IMPORTS)
@@ -103,8 +103,10 @@ def _run_seasons(spark: SparkSession, request: argparse.Namespace) -> None:
 def _rebuild(spark: SparkSession, request: argparse.Namespace) -> None:
     if request.files:
         rebuild_from_files(read_season_files(spark, request.files), request.output)
-    else:
+    elif request.data:
         plans.rebuild_comparison(spark, request.data, request.output)
+    else:
+        rebuild_from_exports(spark, request.output)
 
 
 def _import(spark: SparkSession, request: argparse.Namespace) -> None:

@@ -26,7 +26,8 @@ def records(text: Column) -> Column:
 
 def raw_fields(record: Column) -> Column:
     """The fields of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

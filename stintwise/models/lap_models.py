@@ -16,6 +16,7 @@ from stintwise.sources.tables import read_table
 from stintwise.workspace import checkpoint, output_folder
 
 COMPOUNDS = ("SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET")
+HALF_WORN_LAPS = 10
 # Differences between lap times beyond this come from incidents, which no model of pace should learn.
 ORDINARY_SWING_S = 1.0
 
@@ -104,7 +105,7 @@ def pit_stop_examples(laps: DataFrame, groups: Groups) -> DataFrame:
     features = {
         "tyre_age": _tyre_age(),
         "tyre_age_squared": _tyre_age() ** 2,
-        "fresh_tyres": F.greatest(2 - _tyre_age(), F.lit(0)),
+        "fresh_tyres": F.col("tyre_life") <= HALF_WORN_LAPS / 2,
         **_compounds(),
         "first_stint": F.col("stint") == 1,
         "distance": F.log1p(F.greatest("lap_number", F.lit(0))),
@@ -152,7 +153,8 @@ def accuracy_examples(laps: DataFrame, groups: Groups) -> DataFrame:
 
 
 def _tyre_age() -> Column:
-    return F.log1p(F.greatest("tyre_life", F.lit(0)))
+    """Tyre age on a log scale around that of a half-worn set, which keeps it nearly unrelated to its square."""
+    return F.when(F.col("tyre_life") >= 0, F.log((F.col("tyre_life") + 1.0) / HALF_WORN_LAPS))
 
 
 def _compounds() -> dict[str, Column]:

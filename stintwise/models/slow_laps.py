@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.durations import seconds
 from stintwise.functions.laps import is_neutralised
-from stintwise.keys import ENTRY, LAP, RACE, RACE_LAP, STINT
-from stintwise.operators.cleaning import judge_laps
+from stintwise.keys import ENTRY, LAP, RACE, RACE_LAP
+from stintwise.operators.cleaning import POOL, judge_laps
 from stintwise.operators.gaps import with_gap_on_track
 from stintwise.operators.groups import Groups
 from stintwise.operators.resends import with_lap_before_among_resends
@@ -70,7 +70,7 @@ def outliers_in_context(laps: DataFrame, groups: Groups) -> DataFrame:
     lap_number, time, in_queue = F.col("lap_number"), F.col("lap_time_s"), ~F.col("is_clear")
     laps = groups.totals(with_gap_on_track(laps, groups), RACE, race_laps=F.max(lap_number))
     laps = groups.with_median(laps, RACE, "usual_s", F.when(F.col("is_valid"), time))
-    laps = groups.totals(judge_laps(laps, groups), STINT, stint_traffic_share=F.avg(in_queue.cast("int")))
+    laps = groups.totals(judge_laps(laps, groups), POOL, stint_traffic_share=F.avg(in_queue.cast("int")))
 
     # Trouble often runs on into laps that are not valid, such as the one into the pits, so all laps are read.
     slow_by_design = is_neutralised() | F.col("pit_out_time_ms").isNotNull() | (lap_number == 1)

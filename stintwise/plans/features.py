@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.functions.laps import in_clean_air
@@ -76,13 +76,17 @@ def stint_trim_variants(
 
 def clean_gap_sweep(spark: SparkSession, data_dir: str, gaps_s: Sequence[float] = SWEEP_GAPS_S) -> DataFrame:
     """The clean-air figures at several gap thresholds. The threshold discards no lap, so cleaning runs once."""
-    thresholds = F.explode(F.lit(sorted({float(gap) for gap in gaps_s})))
-    clean_time = F.when(in_clean_air(F.col("clean_gap_s")), F.col("lap_time_s"))
+    thresholds = {f"clean_{place}": float(gap) for place, gap in enumerate(set(gaps_s))}
+    clean_times = {column: F.when(in_clean_air(gap), F.col("lap_time_s")) for column, gap in thresholds.items()}
+    measures = {f"{column}_{name}": how for column in thresholds for name, how in clean_air_measures(column).items()}
+
+    def as_row(column: str) -> Column:
+        figures = (F.col(f"{column}_{name}").alias(name) for name in clean_air_measures(column))
+        return F.struct(F.lit(thresholds[column]).alias("clean_gap_s"), "valid_laps_n", *figures)
 
     def sweep(kept: DataFrame, groups: Groups) -> DataFrame:
-        copies = kept.withColumn("clean_gap_s", thresholds).withColumn("clean_time_s", clean_time)
-        keys = [*ENTRY, "team", "clean_gap_s"]
-        return groups.summarise(copies, keys, valid_laps_n=F.count("*"), **clean_air_measures("clean_time_s"))
+        wide = groups.summarise(kept.withColumns(clean_times), [*ENTRY, "team"], valid_laps_n=F.count("*"), **measures)
+        return wide.select(*ENTRY, "team", F.inline(F.array(*map(as_row, thresholds))))
 
     return read_timing_feed(spark, data_dir).over_kept_laps(sweep)
 

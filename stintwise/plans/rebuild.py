@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.operators.results import feed_order
-from stintwise.sinks.csv_export import export_comparison
+from stintwise.operators.results import as_results, feed_order, stack
+from stintwise.options import DATASETS
+from stintwise.sinks.csv_export import export_comparison, exported_years, read_season_exports
 from stintwise.sources.saved_results import FILE, check_saved_files, saved_results
-from stintwise.sources.schemas import RESULT_TYPES
+from stintwise.sources.schemas import DATASET_COLUMNS, RESULT_TYPES
 from stintwise.sources.tables import read_table
 from stintwise.workspace import checkpoint, output_folder
 
@@ -23,6 +24,19 @@ def rebuild_from_files(files: DataFrame, output_dir: str) -> DataFrame:
     return records.select(*RESULT_TYPES)
 
 
+def rebuild_from_exports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Write the comparison from every season that runs have exported to `output_dir`, not just the last run's."""
+
+    def exported(dataset: str) -> DataFrame:
+        lines = read_season_exports(spark, output_dir, dataset, exported_years(spark, output_dir, dataset))
+        typed = (F.col(name).try_cast(RESULT_TYPES[name]).alias(name) for name in DATASET_COLUMNS[dataset])
+        return as_results(lines.where(~F.col("is_header")).select(*typed))
+
+    results = stack(map(exported, DATASETS))
+    export_comparison(results, output_dir)
+    return results
+
+
 def rebuild_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the comparison from saved season files, whatever their headers. Unreadable files are skipped."""
     files = read_table(spark, data_dir, "feature_files")

@@ -45,7 +45,10 @@ def race_calendar(
 
 
 def refresh_saved_schedules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the stored schedule of every season that has a fresh one. The first run stores the saved ones."""
+    """Replace the stored schedule of every season that has a fresh one. The first run stores the saved ones.
+
+    The result has every column of `saved_schedules` and can stand in for that table in later runs.
+    """
     saved = read_table(spark, data_dir, "saved_schedules").withColumn("origin", F.lit("saved"))
     fresh = read_table(spark, data_dir, "fresh_schedules").withColumn("origin", F.lit("fresh"))
     output_dir = output_folder(spark, output_dir, "refresh_saved_schedules")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.text import parse_integer
 from stintwise.operators.results import feed_order
 from stintwise.sources.schemas import CSV_HEADER_NAMES, DATASET_COLUMNS, RESULT_TYPES
+from stintwise.workspace import matching_paths
 
 # Doubled quotes and untrimmed text, as spreadsheets and other CSV readers expect.
 CSV_OPTIONS = {
@@ -20,10 +21,14 @@ CSV_OPTIONS = {
 }
 
 
-def season_folder(output_dir: str, dataset: str, year: int) -> str:
+def season_folder(output_dir: str, dataset: str, year: int | str) -> str:
     return f"{output_dir}/{dataset}/season={year}"
 
 
+def exported_years(spark: SparkSession, output_dir: str, dataset: str) -> list[int]:
+    return [int(folder.rsplit("=", 1)[1]) for folder in matching_paths(spark, season_folder(output_dir, dataset, "*"))]
+
+
 def export_seasons(results: DataFrame, output_dir: str, datasets: Sequence[str], years: Sequence[int]) -> None:
     """Write one folder per dataset and year, with that dataset's own columns, and leave other folders alone.
 
@@ -45,8 +50,10 @@ def export_seasons(results: DataFrame, output_dir: str, datasets: Sequence[str],
 def read_season_exports(spark: SparkSession, output_dir: str, dataset: str, years: Sequence[int]) -> DataFrame:
     """Every line of one dataset's exports as text, with the `season` of its folder and whether it `is_header`."""
     fields = ", ".join(f"{name} string" for name in DATASET_COLUMNS[dataset])
-    options = {**CSV_OPTIONS, "header": "false", "multiLine": "true", "basePath": f"{output_dir}/{dataset}"}
     folders = [season_folder(output_dir, dataset, year) for year in years]
+    options = {**CSV_OPTIONS, "header": "false", "multiLine": "true"}
+    if folders:
+        options["basePath"] = f"{output_dir}/{dataset}"
     lines = spark.read.schema(f"{fields}, season int").options(**options).csv(folders)
     return lines.withColumn("is_header", parse_integer(F.col("series_id"), "bigint").isNull())
 

@@ -12,7 +12,7 @@ from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import WITH_SUCCESS_MARKER, finished_folders
 from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.sources.tables import read_table, table_path
-from stintwise.workspace import output_folder
+from stintwise.workspace import is_single_machine, output_folder
 
 REPLAY_BATCHES = 3
 
@@ -74,8 +74,10 @@ class StreamTarget:
     def _start(self, rows: DataFrame, writer: DataStreamWriter, name: str) -> StreamingQuery:
         spark = rows.sparkSession
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        # Spark never merges the partitions of a stateful stream, so their number should suit the cluster.
-        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = dict(STATE_SETTINGS)
+        if is_single_machine(spark):
+            # Spark never merges the partitions of a stateful stream, and each one opens a store of its own.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         unset = {setting: value for setting, value in defaults.items() if spark.conf.get(setting, None) is None}
         with overridden(spark, unset):
             return writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").start()

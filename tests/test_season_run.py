@@ -8,6 +8,7 @@ import pytest
 from stintwise import SeasonOptions, plans
 from stintwise.operators.calendar import MissingScheduleError
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, parse_rounds
+from stintwise.plans.rebuild import rebuild_from_exports
 from stintwise.plans.season import SeasonRun, results_table
 from stintwise.sinks.csv_export import season_folder
 from stintwise.sql_definitions import sql_definition
@@ -81,6 +82,14 @@ def test_exports_are_ordered_and_a_later_run_replaces_only_its_own_races(spark,
     assert list(map(records, folders)) == before
     assert [row["error"] for row in records(f"{output_dir}/comparison")] == ["bad_key"]
 
+    rebuild_from_exports(spark, output_dir)
+    assert records(f"{output_dir}/comparison") == comparison
+
+
+def test_rebuild_without_any_export_writes_the_header(spark, output_dir):
+    rebuild_from_exports(spark, output_dir)
+    assert records(f"{output_dir}/comparison") == []
+
 
 def test_run_without_races_still_writes_headers(spark, tmp_path, output_dir):
     assert plans.season_features(spark, write_tables(tmp_path), output_dir, ONE_YEAR).isEmpty()
