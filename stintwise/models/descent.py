@@ -46,16 +46,17 @@ def _next_move(state: DataFrame, remembered: int) -> tuple[float, Column]:
     basis = [*moves, *(change / curvature for change in changes)]
     products = [F.sum(left * right) for left in basis for right in (*changes, gradient)]
     largest_step, *sums = state.agg(F.max(F.abs(gradient / curvature)), *products).first()
-
-    move = -gradient / curvature
-    if remembered and largest_step:
-        by_moves, by_changes = np.reshape(sums, (2, remembered, remembered + 1))
-        upper = np.triu(by_moves[:, :-1])
-        change_weights = np.linalg.solve(upper, by_moves[:, -1])
-        coupling = np.diag(np.diag(upper)) + by_changes[:, :-1]
-        move_weights = np.linalg.solve(upper.T, by_changes[:, -1] - coupling @ change_weights)
-        move += sum(vector * float(weight) for vector, weight in zip(basis, [*move_weights, *change_weights]))
-    return largest_step or 0.0, move
+    if not (remembered and largest_step):
+        return largest_step or 0.0, -gradient / curvature
+
+    by_moves, by_changes = np.reshape(sums, (2, remembered, remembered + 1))
+    upper = np.triu(by_moves[:, :-1])
+    scale = upper[-1, -1] / by_changes[-1, -2]
+    change_weights = np.linalg.solve(upper, by_moves[:, -1])
+    coupling = np.diag(np.diag(upper)) + scale * by_changes[:, :-1]
+    move_weights = np.linalg.solve(upper.T, scale * by_changes[:, -1] - coupling @ change_weights)
+    weights = [*move_weights, *(scale * change_weights), -scale]
+    return largest_step, sum(vector * float(weight) for vector, weight in zip([*basis, gradient / curvature], weights))
 
 
 def _advance(state: DataFrame, key: Sequence[str], derivatives: Derivatives, scratch: ScratchTable) -> DataFrame:

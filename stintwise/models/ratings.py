@@ -17,8 +17,9 @@ from stintwise.sources.tables import read_timing_feed
 from stintwise.workspace import checkpoint
 
 EFFECT = [*SERIES, "effect"]
-# In a task's arrays, this many of a driver's games take about as much room as one row.
-GAMES_PER_ROW = 8
+# What an entry and each of its games count towards the group limit. At the default limit a task gets at most
+# 2 million entries and 8 million games, which need some 600 MB should no two be between the same drivers.
+ENTRY_WEIGHT, GAME_WEIGHT = 1 / 4, 1 / 32
 
 
 def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def race_scores(kept: DataFrame, groups: Groups) -> DataFrame:
 def strengths(scores: DataFrame) -> DataFrame:
     """The most likely strengths, after one extra win and one extra loss each against an anchor of strength 1."""
     scores = checkpoint(scores)
-    ordinary, oversized = split_by_size(scores, SERIES, weight=1 + F.col("games_n") / GAMES_PER_ROW)
+    ordinary, oversized = split_by_size(scores, SERIES, weight=ENTRY_WEIGHT + GAME_WEIGHT * F.col("games_n"))
     fitted = ordinary.groupBy(*SERIES).applyInPandas(fit_strengths, "series_id bigint, driver string, value double")
     if oversized is not None:
         drivers = oversized.select(*CAREER).distinct()

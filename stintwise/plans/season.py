@@ -83,14 +83,16 @@ class SeasonRun:
             table.replace(self._feed_results(due, dataset, options).withColumn("attempt", F.lit(attempt)), keys=due)
 
     def _instalments(self, pending: DataFrame, races_per_save: int) -> Iterator[tuple[str, SeasonOptions]]:
-        sizes = sorted(pending.groupBy("dataset", "year").count().collect())
+        """Each feed's pending years in consecutive spans. Spans of years, unlike lists of races, prune files."""
+        counts = sorted(pending.groupBy("dataset", "year").count().collect())
         for dataset in self.options.datasets:
-            years = [(year, races_n) for feed, year, races_n in sizes if feed == dataset]
-            start = 0
-            for end, (year, _) in enumerate(years, start=1):
-                if end == len(years) or sum(races_n for _, races_n in years[start:end]) >= races_per_save:
-                    yield dataset, replace(self.options, first_year=years[start][0], last_year=year)
-                    start = end
+            races_in = {year: races_n for feed, year, races_n in counts if feed == dataset}
+            span = []
+            for year in races_in:
+                span.append(year)
+                if sum(map(races_in.get, span)) >= races_per_save or year == max(races_in):
+                    yield dataset, replace(self.options, first_year=span[0], last_year=year)
+                    span = []
 
     def _feed_results(self, work: DataFrame, dataset: str, options: SeasonOptions) -> DataFrame:
         calendar = _calendar_of(work, dataset)

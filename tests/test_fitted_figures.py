@@ -94,7 +94,7 @@ def test_driver_strength_ratings(spark, data_dir):
 
 def test_strengths_of_oversized_series(spark, odd_dir, group_limit):
     scores = read_timing_feed(spark, odd_dir).over_kept_laps(race_scores)
-    with group_limit(5):
+    with group_limit(1):
         assert_strengths_solve_their_equations(strengths(scores).collect(), odd_dir)
 
 
