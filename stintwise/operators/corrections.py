@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.keys import LAP
+from stintwise.operators.groups import Groups
 from stintwise.sources.schemas import LAP_COLUMNS
 
 UPSERT, DELETE = "upsert", "delete"
@@ -44,11 +45,18 @@ def corrected_laps(decisive: DataFrame) -> DataFrame:
     return upserts.withColumn("row_id", F.lit(None).cast("bigint")).select(*ARCHIVE_COLUMNS)
 
 
-def apply_corrections(laps: DataFrame, decisive: DataFrame) -> DataFrame:
-    """Laps as they stand after the corrections, ready for cleaning.
+def with_corrections(laps: DataFrame, decisive: DataFrame) -> DataFrame:
+    """Laps and their corrections as one table, so that both reach their race in a single shuffle.
 
-    Cleaning breaks ties by `row_id`, which a corrected lap lacks. Here it becomes a pair that sorts delivered
-    laps first and corrected laps after them, each in the order of their ids.
+    Cleaning breaks ties by `row_id`, which a correction lacks. Here it becomes a pair that sorts delivered laps
+    first and corrected laps after them, each in the order of their ids.
     """
-    merged = delivered_laps(laps).join(decisive, LAP, "left_anti").unionByName(corrected_laps(decisive))
-    return merged.withColumn("row_id", F.struct("correction_id", "row_id")).drop("correction_id")
+    both = delivered_laps(laps).unionByName(decisive, allowMissingColumns=True)
+    return both.withColumn("row_id", F.struct("correction_id", "row_id")).drop("correction_id")
+
+
+def drop_superseded(both: DataFrame, groups: Groups) -> DataFrame:
+    """Reduce that table to the laps as they stand after the corrections."""
+    marked = groups.totals(both, LAP, corrections_n=F.count("change_kind"))
+    stands = (F.col("corrections_n") == 0) | (F.col("change_kind") == UPSERT)
+    return marked.where(stands).drop("corrections_n", "change_kind")

@@ -71,8 +71,8 @@ class Groups:
 class OversizedGroups(Groups):
     """The same operations for groups of any size. Each falls back on a window only if its own groups fit."""
 
-    def __init__(self) -> None:
-        self._fitting: dict[frozenset[str], bool] = {}
+    def __init__(self, *known_oversized: Keys) -> None:
+        self._fitting = {frozenset(keys): False for keys in known_oversized}
 
     def previous(self, rows: DataFrame, keys: Keys, order: Order, **values: Column) -> DataFrame:
         if self._fit(rows, keys):
@@ -99,6 +99,8 @@ class OversizedGroups(Groups):
         return _accumulate_in_slices(rows, keys, order, F.max, F.greatest, values)
 
     def totals(self, rows: DataFrame, keys: Keys, **aggregates: Column) -> DataFrame:
+        if self._fit(rows, keys):
+            return super().totals(rows, keys, **aggregates)
         per_group = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         return join_null_safe(rows, lookup_table(per_group), keys, "left")
 
@@ -145,7 +147,7 @@ def by_group_size(rows: DataFrame, keys: Keys, work: GroupWork, weight: Column |
     """Run `work`, all of whose own group keys must contain `keys`, with the toolkit that suits each group."""
     ordinary, oversized = split_by_size(rows, keys, weight)
     result = work(ordinary.repartition(*keys), Groups())
-    return result if oversized is None else result.unionByName(work(oversized, OversizedGroups()))
+    return result if oversized is None else result.unionByName(work(oversized, OversizedGroups(keys)))
 
 
 def summarise_groups(rows: DataFrame, keys: Keys, **measures: Measure) -> DataFrame:

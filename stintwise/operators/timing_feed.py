@@ -1,5 +1,6 @@
 """The timing feed as the jobs see it: laps together with the notes on how each race was exported."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,11 @@ from stintwise.operators.pace import clean_air_statistics
 from stintwise.options import CleanAirOptions
 
 
+def only_races(races: DataFrame) -> GroupWork:
+    """A step that keeps the laps of the given races."""
+    return lambda laps, _: laps.join(races, RACE, "left_semi")
+
+
 @dataclass(frozen=True)
 class TimingFeed:
     """Rows of `timing_laps` and of `lap_exports`, from tables or from any other DataFrames of that shape."""
@@ -21,30 +27,34 @@ class TimingFeed:
     laps: DataFrame
     exports: DataFrame
 
-    def of_races(self, races: DataFrame) -> "TimingFeed":
-        """The part of the feed that belongs to the given races."""
-        return TimingFeed(self.laps.join(races, RACE, "left_semi"), self.exports)
+    def over_all_laps(self, work: GroupWork, before: Sequence[GroupWork] = ()) -> DataFrame:
+        """Run `work`, which must keep races apart, on every lap, flagged `is_valid`. Laps cross the network once.
 
-    def over_all_laps(self, work: GroupWork) -> DataFrame:
-        """Run `work`, which must keep races apart, on every lap, flagged `is_valid`. Laps cross the network once."""
+        The steps in `before` choose or revise the laps first. They run inside that one shuffle's layout, where a
+        join by race is free, and after the size check, which so never has to repeat them.
+        """
 
         def prepared_work(laps: DataFrame, groups: Groups) -> DataFrame:
+            for step in before:
+                laps = step(laps, groups)
             return work(flag_valid(apply_export_notes(laps, self.exports)), groups)
 
         return by_group_size(self.laps, RACE, prepared_work)
 
-    def over_kept_laps(self, work: GroupWork, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
+    def over_kept_laps(
+        self, work: GroupWork, options: CleanAirOptions = CleanAirOptions(), before: Sequence[GroupWork] = ()
+    ) -> DataFrame:
         """Run `work`, which must keep races apart, on the representative laps, with no further shuffle."""
-        return self.over_all_laps(lambda laps, groups: work(representative_laps(laps, groups, options), groups))
+        return self.over_all_laps(lambda laps, groups: work(representative_laps(laps, groups, options), groups), before)
 
     def kept_laps(self, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
         """The representative laps themselves."""
         return self.over_kept_laps(lambda kept, _: kept, options)
 
-    def features(self, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
+    def features(self, options: CleanAirOptions = CleanAirOptions(), before: Sequence[GroupWork] = ()) -> DataFrame:
         """Overall and clean-air pace per race, driver and team. A race that fails gives no rows."""
         return self.over_kept_laps(
-            lambda kept, groups: clean_air_statistics(kept, groups, options.clean_gap_s), options
+            lambda kept, groups: clean_air_statistics(kept, groups, options.clean_gap_s), options, before
         )
 
     def faults(self) -> DataFrame:

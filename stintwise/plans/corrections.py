@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from stintwise.keys import ENTRY, LAP, RACE
 from stintwise.operators.corrections import (
-    apply_corrections,
     corrected_laps,
     decisive_corrections,
     delivered_laps,
+    drop_superseded,
     unusable_corrections,
+    with_corrections,
 )
-from stintwise.operators.timing_feed import TimingFeed
+from stintwise.operators.timing_feed import TimingFeed, only_races
 from stintwise.options import CleanAirOptions
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import save_table
@@ -51,22 +52,28 @@ def recompute_corrected_races(
     The race is the smallest unit that works: one lap moves the gap of the car behind and its own stint's median.
     """
     feed = read_timing_feed(spark, data_dir)
-    decisive, touched = _corrections(spark, data_dir)
-    recomputed = _corrected(feed.of_races(touched), decisive).features(options).withColumn("recomputed", F.lit(True))
+    decisive = _read_decisive(spark, data_dir)
+    recomputed = corrected_features(feed, decisive, options).withColumn("recomputed", F.lit(True))
 
     output_dir = output_folder(spark, output_dir, "recompute_corrected_races")
     table = KeyedTable(spark, f"{output_dir}/corrected_features", RACE, recomputed.schema)
     if not table.exists():
         table.load(feed.features(options).withColumn("recomputed", F.lit(False)))
-    table.replace(recomputed, keys=touched)
+    table.replace(recomputed, keys=_touched_races(decisive))
     return table.read()
 
 
 def correction_impact(spark: SparkSession, data_dir: str, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
     """The drivers' figures that corrections add, remove or change, with the old and the new value of each."""
-    decisive, touched = _corrections(spark, data_dir)
-    feed = read_timing_feed(spark, data_dir).of_races(touched)
-    return changed_figures(feed.features(options), _corrected(feed, decisive).features(options))
+    feed, decisive = read_timing_feed(spark, data_dir), _read_decisive(spark, data_dir)
+    old = feed.features(options, before=[only_races(_touched_races(decisive))])
+    return changed_figures(old, corrected_features(feed, decisive, options))
+
+
+def corrected_features(feed: TimingFeed, decisive: DataFrame, options: CleanAirOptions) -> DataFrame:
+    """The clean-air figures of the races that have corrections, with those applied."""
+    corrected = TimingFeed(with_corrections(feed.laps, decisive), feed.exports)
+    return corrected.features(options, before=[only_races(_touched_races(decisive)), drop_superseded])
 
 
 def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -97,11 +104,9 @@ def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.select(*key, change.alias("change"), *columns).dropna(subset="change")
 
 
-def _corrections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The corrections that count, and the races that they touch."""
-    decisive = checkpoint(decisive_corrections(read_table(spark, data_dir, "lap_corrections")))
-    return decisive, decisive.select(*RACE).distinct()
+def _read_decisive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(decisive_corrections(read_table(spark, data_dir, "lap_corrections")))
 
 
-def _corrected(feed: TimingFeed, decisive: DataFrame) -> TimingFeed:
-    return TimingFeed(apply_corrections(feed.laps, decisive), feed.exports)
+def _touched_races(decisive: DataFrame) -> DataFrame:
+    return decisive.select(*RACE).distinct()

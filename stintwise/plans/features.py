@@ -15,6 +15,7 @@ from stintwise.operators.joins import lookup_table
 from stintwise.operators.pace import clean_air_measures, clean_air_statistics, pace_only_outcomes
 from stintwise.operators.results import BAD_PAGE, BAD_ROW, is_reportable
 from stintwise.operators.stints import with_derived_stint
+from stintwise.operators.timing_feed import only_races
 from stintwise.options import CleanAirOptions
 from stintwise.sources.json_feed import MAX_TIMINGS_PER_PAGE, check_lap_pages, page_timings
 from stintwise.sources.tables import read_table, read_timing_feed
@@ -54,7 +55,8 @@ def salvage_failed_races(spark: SparkSession, data_dir: str, options: CleanAirOp
         return clean_air_statistics(kept, groups, options.clean_gap_s)
 
     feed = read_timing_feed(spark, data_dir)
-    return feed.of_races(lookup_table(feed.faults().where(F.col("faults_n") > 0))).over_all_laps(summarise)
+    failed = lookup_table(feed.faults().where(F.col("faults_n") > 0))
+    return feed.over_all_laps(summarise, before=[only_races(failed)])
 
 
 def stint_trim_variants(

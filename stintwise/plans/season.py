@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stintwise.keys import RACE, RACE_FEED
 from stintwise.operators.calendar import select_races
 from stintwise.operators.results import BAD_KEY, BAD_PAGE, as_results, attach_calendar, is_reportable, stack
-from stintwise.operators.timing_feed import TimingFeed
+from stintwise.operators.timing_feed import TimingFeed, only_races
 from stintwise.options import TIMING_FEED, CleanAirOptions, SeasonOptions, parse_rounds
 from stintwise.plans.features import page_outcomes
 from stintwise.plans.schedules import Seasons, read_calendar
@@ -97,7 +97,7 @@ class SeasonRun:
     def _feed_results(self, work: DataFrame, dataset: str, options: SeasonOptions) -> DataFrame:
         calendar = _calendar_of(work, dataset)
         if dataset == TIMING_FEED:
-            figures = self._timing_feed(options).of_races(calendar).features(options.clean_air)
+            figures = self._timing_feed(options).features(options.clean_air, before=[only_races(calendar)])
             verdicts = self._timing_faults(options).select(*RACE, "error")
             outcomes = figures.unionByName(verdicts, allowMissingColumns=True)
         else:

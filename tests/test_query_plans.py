@@ -68,6 +68,11 @@ def test_chosen_years_and_rounds_reach_every_scan(spark, tiny_dir, plan_of):
     assert scans and all("GreaterThanOrEqual(year,2021)" in scan and "In(round, [1,3])" in scan for scan in scans)
 
 
+def test_season_run_shuffles_laps_and_pages_once_each(spark, tiny_dir, plan_of):
+    exchanges = nodes(plan_of(SeasonRun(spark, tiny_dir).results()), "Exchange")
+    assert [sum(column in exchange for exchange in exchanges) for column in ("lap_time_ms", "body")] == [1, 1]
+
+
 def test_fastest_laps_are_cut_before_the_shuffle_by_circuit(spark, tiny_dir, plan_of):
     limits = nodes(plan_of(JOBS["fastest_clean_laps"](spark, tiny_dir)), "WindowGroupLimit")
     assert any("Partial" in limit for limit in limits)
