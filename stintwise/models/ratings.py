@@ -4,7 +4,7 @@ Spark reduces the laps to a small model per series. Series whose model is checke
 side by side. Larger ones are solved with their parameters spread over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.keys import CAREER, DRIVER_SEASON, ENTRY, RACE, SERIES
@@ -20,6 +20,7 @@ EFFECT = [*SERIES, "effect"]
 # What an entry and each of its games count towards the group limit. At the default limit a task gets at most
 # 2 million entries and 8 million games, which need some 600 MB should no two be between the same drivers.
 ENTRY_WEIGHT, GAME_WEIGHT = 1 / 4, 1 / 32
+STRENGTH_BAND = 1 / 256
 
 
 def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,35 +46,32 @@ def strengths(scores: DataFrame) -> DataFrame:
     fitted = ordinary.groupBy(*SERIES).applyInPandas(fit_strengths, "series_id bigint, driver string, value double")
     if oversized is not None:
         drivers = oversized.select(*CAREER).distinct()
-        fitted = fitted.unionByName(minimise(drivers, lambda values: _game_derivatives(oversized, values), 1e-8))
+        fitted = fitted.unionByName(minimise(drivers, lambda values: game_derivatives(oversized, values), 1e-8))
     records = scores.groupBy(*CAREER).agg(F.sum("games_n").alias("games_n"), F.sum("wins").alias("wins"))
     return records.join(fitted.select(*CAREER, F.exp("value").alias("strength")), CAREER)
 
 
-def _game_derivatives(scores: DataFrame, log_strengths: DataFrame) -> DataFrame:
-    """Expected minus actual wins, and their variance. A race travels as one array with an item per car."""
-    own = F.col("value")
+def game_derivatives(scores: DataFrame, log_strengths: DataFrame) -> DataFrame:
+    """Each driver's expected minus actual wins as `gradient`, and the variance of their wins as `curvature`.
 
-    def chance(rival: Column | float) -> Column:
-        return 1 / (1 + F.exp(rival - own))
-
-    def over_rivals(term) -> Column:
-        return F.aggregate("field", -term(own), lambda total, rival: total + term(rival))
-
-    def variance(rival: Column | float) -> Column:
-        return chance(rival) * (1 - chance(rival))
-
-    races = scores.join(log_strengths, CAREER).groupBy(*RACE)
-    cars = races.agg(F.collect_list(F.struct("driver", "value", "wins")).alias("cars"))
-    return (
-        cars.select(*SERIES, F.col("cars.value").alias("field"), F.inline("cars"))
-        .groupBy(*CAREER, "value")
-        .agg(
-            (F.sum(over_rivals(chance) - F.col("wins")) + 2 * chance(0.0) - 1).alias("gradient"),
-            (F.sum(over_rivals(variance)) + 2 * variance(0.0)).alias("curvature"),
-        )
-        .drop("value")
+    Rivals are not met one by one. Those of nearly equal strength form a band, which counts by its size, mean and
+    variance. That is off by about 1e-10 of a win per game, and caps a car's work however large the field is.
+    """
+    own, rivals_n = F.col("value"), F.col("rivals_n")
+    cars = scores.join(log_strengths, CAREER).withColumn("own_band", F.floor(own / STRENGTH_BAND))
+    bands = cars.groupBy(*RACE, F.col("own_band").alias("band")).agg(
+        F.count("*").alias("rivals_n"), F.avg(own).alias("rival"), F.var_pop(own).alias("rival_variance")
     )
+    chance, against_anchor = 1 / (1 + F.exp(F.col("rival") - own)), 1 / (1 + F.exp(-own))
+    variance = chance * (1 - chance)
+    expected = chance + variance * (1 - 2 * chance) * F.col("rival_variance") / 2
+
+    # Each car meets its own band once, and with it itself, in an even game that has to be taken out again.
+    at_home = (F.col("band") == F.col("own_band")).cast("int")
+    gradient = F.sum(rivals_n * expected - at_home * (F.col("wins") + 0.5)) + 2 * against_anchor - 1
+    curvature = F.sum(rivals_n * variance - at_home * 0.25) + 2 * against_anchor / (1 + F.exp(own))
+    drivers = cars.join(bands, RACE).groupBy(*CAREER, "value")
+    return drivers.agg(gradient.alias("gradient"), curvature.alias("curvature")).drop("value")
 
 
 def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,11 @@ def create_missing_tables(spark: SparkSession, data_dir: str) -> None:
 
 def import_laps(spark: SparkSession, data_dir: str, source: str, duration_unit: str | None = None) -> None:
     """Import Parquet exports of one column layout, found under `series_id=<s>/year=<y>/round=<r>/`."""
-    last_row_id = read_table(spark, data_dir, "timing_laps").agg(F.max("row_id")).first()[0] or 0
+    known = read_table(spark, data_dir, "timing_laps")
+    last_row_id = known.agg(F.max("row_id")).first()[0] or 0
     feed = conform_lap_export(spark.read.parquet(source), duration_unit, first_row_id=last_row_id + 1)
-    _append_new(feed.exports, data_dir, "lap_exports", RACE)
+    # The notes go first: should the import stop in between, no lap is left without the note that explains its nulls.
+    _append_new(feed.exports.join(known.select(*RACE).distinct(), RACE, "left_anti"), data_dir, "lap_exports", RACE)
     _append_new(feed.laps, data_dir, "timing_laps", RACE)
 
 

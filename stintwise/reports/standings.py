@@ -88,7 +88,10 @@ def driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two drivers who shared a team in a race, over the season. The pairs are the result."""
+    """Compare every two drivers who shared a team in a race, over the season.
+
+    Each pair's median needs each of its meetings, so the join lists exactly those: mostly one per team and race.
+    """
     garage = [*RACE, "team"]
     entries = checkpoint(team_entries(read_timing_feed(spark, data_dir).features()))
 

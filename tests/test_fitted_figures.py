@@ -13,7 +13,7 @@ from stintwise import models, reports
 from stintwise.keys import CAREER, DRIVER_SEASON, ENTRY, LAP, RACE, SEASON, STINT
 from stintwise.models.networks import line_up_seats, networks
 from stintwise.models.race_pace import bootstrap_low_rank
-from stintwise.models.ratings import effects, race_scores, strengths
+from stintwise.models.ratings import effects, game_derivatives, race_scores, strengths
 from stintwise.sources.tables import read_timing_feed
 from tests.builders import drive, frame, lap, write_tables
 from tests.compare import assert_same_rows, defined_rows, run_sql
@@ -98,6 +98,16 @@ def test_strengths_of_oversized_series(spark, odd_dir, group_limit):
         assert_strengths_solve_their_equations(strengths(scores).collect(), odd_dir)
 
 
+def test_bands_of_rivals_give_the_expected_wins_of_all_pairs(spark):
+    values = np.random.default_rng(1).normal(0, 0.5, 2000)
+    field = pd.DataFrame({"series_id": 1, "year": 2021, "round": 1, "driver": range(2000), "wins": 0, "value": values})
+    cars = spark.createDataFrame(field)
+    found = game_derivatives(cars.drop("value"), cars.select(*CAREER, "value")).orderBy("driver").toPandas()
+
+    all_pairs = (1 / (1 + np.exp(-np.subtract.outer(values, values)))).sum(axis=1) - 0.5
+    assert found["gradient"].to_numpy() == pytest.approx(all_pairs + np.tanh(values / 2), abs=1e-7)
+
+
 def test_lone_driver_and_dead_heat(spark, tmp_path):
     laps = drive("AAA", [90] * 6) + drive("BBB", [90] * 6) + drive("AAA", [90] * 6, series_id=2)
     data_dir = write_tables(tmp_path, timing_laps=laps)

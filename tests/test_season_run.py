@@ -96,6 +96,11 @@ def test_run_without_races_still_writes_headers(spark, tmp_path, output_dir):
     assert records(f"{output_dir}/comparison") == records(season_folder(output_dir, TIMING_FEED, 2021)) == []
 
 
+def test_empty_span_of_years_gives_an_empty_comparison(spark, season_dir, output_dir):
+    assert plans.season_features(spark, season_dir, output_dir, SeasonOptions(2022, 2021)).isEmpty()
+    assert records(f"{output_dir}/comparison") == []
+
+
 def test_skipped_feed_is_not_read(spark, season_dir):
     results = SeasonRun(spark, season_dir, SeasonOptions(skip_pace_only=True)).results()
     assert {Path(path).name for path in results.inputFiles()} == {"timing_laps.parquet", "lap_exports.parquet"}
