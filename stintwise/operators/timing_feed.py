@@ -31,7 +31,7 @@ class TimingFeed:
         """Run `work`, which must keep races apart, on every lap, flagged `is_valid`. Laps cross the network once.
 
         The steps in `before` choose or revise the laps first. They run inside that one shuffle's layout, where a
-        join by race is free, and after the size check, which so never has to repeat them.
+        join by race is free, and after the size check, so that check never has to repeat them.
         """
 
         def prepared_work(laps: DataFrame, groups: Groups) -> DataFrame:
