@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from stintwise import plans
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 from tests.compare import assert_same_rows
@@ -64,3 +65,15 @@ def test_default_output_is_a_new_folder_in_shared_storage():
     cluster = session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})
     first, second = (output_folder(cluster, None, "job") for _ in range(2))
     assert first.startswith("hdfs:///shared/job-") and first != second
+
+
+def test_result_survives_the_loss_of_everything_that_executors_hold(spark, odd_dir, group_limit):
+    with group_limit(120):
+        gaps = plans.on_track_gap(spark, odd_dir)
+        first = gaps.collect()
+
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert_same_rows(gaps.collect(), first)
