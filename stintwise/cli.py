@@ -14,7 +14,10 @@ from stintwise.plans.rebuild import rebuild_from_exports, rebuild_from_files
 from stintwise.session import build_session
 from stintwise.sinks.tables import save_table
 from stintwise.sources.files import read_season_files
+from stintwise.sources.tables import read_table
 from stintwise.sources.timing_export import UNITS_PER_MILLISECOND
+from stintwise.streaming import features, feed_health, ingest, live_timing
+from stintwise.streaming.runtime import StreamTarget, read_feed
 
 JOBS = {name: getattr(group, name) for group in (plans, audits, reports, streaming, models) for name in group.__all__}
 IMPORTS = {
@@ -24,6 +27,18 @@ IMPORTS = {
     "race-lists": importing.import_race_lists,
     "season-files": importing.import_season_files,
 }
+# Each live job, the table whose rows arrive for it, and any fixed table that it also reads.
+LIVE_JOBS = {
+    "clean-air-features": (features.follow_clean_air_features, "timing_laps", "lap_exports"),
+    "pace-only-features": (features.follow_pace_only_features, "lap_pages"),
+    "current-laps": (ingest.follow_current_laps, "timing_laps"),
+    "lap-corrections": (ingest.follow_lap_corrections, "lap_corrections", "timing_laps"),
+    "standings": (live_timing.follow_standings, "timing_laps"),
+    "gaps": (live_timing.follow_gaps, "timing_laps"),
+    "rolling-pace": (live_timing.follow_rolling_pace, "timing_laps"),
+    "feed-delay": (feed_health.follow_feed_delay, "timing_laps"),
+    "delivery-bursts": (feed_health.follow_delivery_bursts, "timing_laps"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -79,6 +94,12 @@ def build_parser() -> argparse.ArgumentParser:
     saved.add_argument("--data", help="read the table feature_files in this folder instead of the output's seasons")
     saved.add_argument("--files", help="read <dataset>/<year>.csv in this folder instead of the output's seasons")
 
+    follow = add_command("follow", _follow, "keep a table current while files arrive", "--data", "--output")
+    follow.add_argument("job", choices=LIVE_JOBS)
+    follow.add_argument("inbox", help="folder in which Parquet files arrive")
+    follow.add_argument("--interval", help="such as '30 seconds'; if left out, catch up and end")
+    follow.add_argument("--files-per-batch", type=int, default=1000)
+
     load = add_command("import", _import, "add downloaded files to the input tables", "--data")
     load.add_argument("kind", choices=IMPORTS)
     load.add_argument("source", help="folder of the files")
@@ -109,6 +130,13 @@ def _rebuild(spark: SparkSession, request: argparse.Namespace) -> None:
         rebuild_from_exports(spark, request.output)
 
 
+def _follow(spark: SparkSession, request: argparse.Namespace) -> None:
+    follow, arriving, *fixed = LIVE_JOBS[request.job]
+    stream = read_feed(spark, request.inbox, arriving, request.files_per_batch)
+    tables = [read_table(spark, request.data, table) for table in fixed]
+    follow(stream, StreamTarget(request.output, request.interval), *tables).finish()
+
+
 def _import(spark: SparkSession, request: argparse.Namespace) -> None:
     importing.create_missing_tables(spark, request.data)
     options = {"duration_unit": request.duration_unit} if request.kind == "laps" else {}

@@ -46,8 +46,9 @@ def on_arrival(stream: DataFrame, target: StreamTarget, name: str, handle: Calla
         spark, rows = batch.sparkSession, save_batch(batch, log, batch_id)
         listed = save_batch(rows.select(*RACE, F.lit(batch_id).alias("batch_id")).distinct(), index, batch_id)
         races = listed.select(*RACE)
-        related = read_batches(spark, index, listed.schema).join(races, RACE, "left_semi")
-        earlier_ids = {row.batch_id for row in related.select("batch_id").distinct().collect()} - {batch_id}
+        earlier_lists = read_batches(spark, index, listed.schema).where(F.col("batch_id") < batch_id)
+        related = earlier_lists.join(races, RACE, "left_semi").select("batch_id").distinct()
+        earlier_ids = [row.batch_id for row in related.collect()]
         earlier = read_batches(spark, log, rows.schema, earlier_ids)
         history = rows.withColumn("is_new", F.lit(True)).unionByName(
             earlier.join(races, RACE, "left_semi").withColumn("is_new", F.lit(False))

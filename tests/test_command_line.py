@@ -12,7 +12,7 @@ from stintwise.cli import JOBS, main
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED
 from stintwise.sources.tables import read_table
 from stintwise.sources.timing_export import conform_lap_export
-from tests.builders import page_body, timed_laps
+from tests.builders import NOON, lap, page_body, timed_laps, write_rows
 
 SEASON = "series_id=3/year=2021"
 
@@ -75,6 +75,16 @@ def test_rebuild_from_a_folder_of_files(spark, tmp_path, output_dir):
     assert comparison(output_dir, "dataset", "Driver", "valid_laps_n") == expected
 
 
+def test_follow_catches_up_and_a_second_start_adds_only_new_files(spark, tmp_path, output_dir):
+    command = ["follow", "gaps", str(tmp_path / "inbox"), "--data", str(tmp_path), "--output", output_dir]
+    for position in (1, 2, 3):
+        crossing = lap(position=position, time_ms=1500 * position, lap_end_at=NOON)
+        write_rows(tmp_path / "inbox" / f"{position}.parquet", "timing_laps", [crossing])
+        main(command)
+    gaps = spark.read.parquet(f"{output_dir}/gaps").select("position", "gap_ms", "batch")
+    assert sorted(gaps.collect()) == [(2, 1500, 1), (3, 1500, 2)]
+
+
 def test_lap_export_types(spark):
     export = spark.createDataFrame(
         [(1, 2021, 1, timedelta(minutes=1, seconds=27.345), 12.5, float("nan"), 1.0, 4.0, float("nan"))],

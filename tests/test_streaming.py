@@ -7,18 +7,31 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stintwise.cli import LIVE_JOBS
 from stintwise.session import overridden
 from stintwise.sources.tables import read_table, table_path
 from stintwise.streaming import stream_feed_delay
-from stintwise.streaming.features import follow_clean_air_features, follow_pace_only_features
-from stintwise.streaming.feed_health import follow_delivery_bursts, follow_feed_delay
+from stintwise.streaming.features import follow_clean_air_features
+from stintwise.streaming.feed_health import follow_delivery_bursts
 from stintwise.streaming.ingest import follow_current_laps, follow_lap_corrections
-from stintwise.streaming.live_timing import follow_gaps, follow_rolling_pace, follow_standings
+from stintwise.streaming.live_timing import follow_standings
 from stintwise.streaming.runtime import StreamTarget, read_feed
 from tests.builders import NOON, correction, drive, frame, lap, write_rows
 from tests.compare import assert_matches_definition
 from tests.odd_tables import odd_tables
 
+DEFINITIONS = {
+    "clean-air-features": "clean_air_features",
+    "pace-only-features": "pace_only_features_with_errors",
+    "current-laps": "current_laps",
+    "lap-corrections": "merge_lap_corrections",
+    "standings": "live_standings",
+    "gaps": "live_gaps",
+    "rolling-pace": "rolling_pace",
+    "feed-delay": "feed_delay",
+    "delivery-bursts": "delivery_bursts",
+}
+
 
 class Inbox:
     """A folder into which a test delivers files, and a job that is started on it again after each delivery."""
@@ -40,21 +53,9 @@ class Inbox:
             commit.unlink()
 
 
-@pytest.mark.parametrize(
-    ("follow", "table", "fixed_tables", "definition"),
-    [
-        (follow_clean_air_features, "timing_laps", ["lap_exports"], "clean_air_features"),
-        (follow_pace_only_features, "lap_pages", [], "pace_only_features_with_errors"),
-        (follow_current_laps, "timing_laps", [], "current_laps"),
-        (follow_lap_corrections, "lap_corrections", ["timing_laps"], "merge_lap_corrections"),
-        (follow_standings, "timing_laps", [], "live_standings"),
-        (follow_gaps, "timing_laps", [], "live_gaps"),
-        (follow_rolling_pace, "timing_laps", [], "rolling_pace"),
-        (follow_feed_delay, "timing_laps", [], "feed_delay"),
-        (follow_delivery_bursts, "timing_laps", [], "delivery_bursts"),
-    ],
-)
-def test_shuffled_arrival_with_a_crash(spark, tmp_path, odd_dir, follow, table, fixed_tables, definition):
+@pytest.mark.parametrize("job", LIVE_JOBS)
+def test_shuffled_arrival_with_a_crash(spark, tmp_path, odd_dir, job):
+    follow, table, *fixed_tables = LIVE_JOBS[job]
     rows = pq.read_table(table_path(odd_dir, table)).to_pylist()
     random.Random(5).shuffle(rows)
     inbox = Inbox(spark, tmp_path, table, follow, *(read_table(spark, odd_dir, name) for name in fixed_tables))
@@ -62,7 +63,7 @@ def test_shuffled_arrival_with_a_crash(spark, tmp_path, odd_dir, follow, table,
     with overridden(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "2"}):
         inbox.deliver(rows[::2])
         inbox.forget_that_the_first_batch_ended()
-        assert_matches_definition(inbox.deliver(rows[1::2]), odd_dir, definition)
+        assert_matches_definition(inbox.deliver(rows[1::2]), odd_dir, DEFINITIONS[job])
 
 
 def test_late_lap_that_fails_a_race_removes_its_rows_and_no_others(spark, tmp_path):
