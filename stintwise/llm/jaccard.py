@@ -93,7 +93,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The document with the smallest id of each component, with its own columns unchanged."""
     docs = one_row_per_id(docs)
     later = near_duplicate_components(docs, similarity).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs["*"])
+    # A hash join spares the texts the sort that Spark would choose at scale.
+    return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti").select(docs["*"])
 
 
 class _Corpus:

@@ -57,7 +57,8 @@ def mix_sources(docs: DataFrame, weights: Weights, budget: float, max_copies: in
     """The mix itself: each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
     docs, copies, copy = one_row_per_id(docs), private_name("copies"), private_name("copy")
     plan = plan_mix(docs, weights, budget, max_copies, seed).where("copies > 0")
-    chosen = docs.join(plan.select("doc_id", F.col("copies").alias(copies)), "doc_id")
+    # A hash join spares the texts the sort that Spark would choose at scale.
+    chosen = docs.join(plan.select("doc_id", F.col("copies").alias(copies)).hint("shuffle_hash"), "doc_id")
     return chosen.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(docs["*"])
 
 
