@@ -150,6 +150,28 @@ def by_group_size(rows: DataFrame, keys: Keys, work: GroupWork, weight: Column |
     return result if oversized is None else result.unionByName(work(oversized, OversizedGroups(keys)))
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+    """An inner join in which a key may make far more pairs than it has rows, which Spark's skew handling cannot see.
+
+    The pairs of each key are counted first, so both sides should be cheap to read twice. A key with too many has its
+    left rows dealt into slices, each of which meets a copy of its right rows.
+    """
+    counts = [side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((left, "_left"), (right, "_right"))]
+    slices_n = F.least("_left", F.ceil(F.col("_left") * (F.col("_right") / max_group_rows(left))))
+    heavy = counts[0].join(counts[1], keys).select(*keys, slices_n.alias("_slices")).where("_slices > 1")
+    if heavy.isEmpty():
+        return left.join(right, keys)
+    heavy, tasks_n = lookup_table(heavy), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
+        numbered = side.join(heavy, keys, "left").fillna({"_slices": 1}).withColumn("_slice", slice_number)
+        return numbered.drop("_slices").repartition(tasks_n, *keys, "_slice")
+
+    dealt = sliced(left, F.pmod(F.xxhash64(*left.columns), "_slices"))
+    copied = sliced(right, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    return dealt.join(copied, [*keys, "_slice"]).drop("_slice")
+
+
 def summarise_groups(rows: DataFrame, keys: Keys, **measures: Measure) -> DataFrame:
     """`Groups.summarise` for computed rows, which are saved first so that the size check does not repeat them."""
     return by_group_size(checkpoint(rows), keys, lambda part, groups: groups.summarise(part, keys, **measures))
@@ -188,16 +210,16 @@ def histogram_statistics(histogram: DataFrame, keys: Keys, **statistics: OrderSt
 
 def _oversized_keys(rows: DataFrame, keys: Keys, weight: Column | int = 1) -> DataFrame:
     sizes = rows.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("_size"))
-    return sizes.where(F.col("_size") > _max_group_rows(rows)).select(*keys)
+    return sizes.where(F.col("_size") > max_group_rows(rows)).select(*keys)
 
 
-def _max_group_rows(rows: DataFrame) -> int:
+def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
 def _slice(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
     """Add `_place` and `_slice`, which rise with the order. A sort's ranges are sampled, so its outcome is saved."""
-    slice_bits = max(_max_group_rows(rows) // SLICES_PER_TASK, 1).bit_length()
+    slice_bits = max(max_group_rows(rows) // SLICES_PER_TASK, 1).bit_length()
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = checkpoint(in_order.withColumn("_place", F.monotonically_increasing_id()))
     return placed.withColumn("_slice", F.shiftright("_place", slice_bits))

@@ -1,90 +1,161 @@
 """A Parquet table in which the rows of chosen keys can be replaced.
 
-Each write is one ordinary Spark write into a new numbered folder, and a read keeps the newest rows of each key.
-Compared with overwriting partitions in place, a change costs only its own size, counts either whole or not at
-all, can empty a key, and never destroys the files that a reader or a retried task still needs.
+Rows lie in buckets, by year and by a hash of the race. Each change is one ordinary Spark write of the buckets that it
+touches into a new numbered folder, and a read is a plain scan of each bucket's newest finished copy. Unlike
+overwriting partitions in place, a change counts either whole or not at all, and can empty a key.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stintwise.keys import RACE
 from stintwise.sinks.tables import WITH_SUCCESS_MARKER, finished_folders
-from stintwise.workspace import matching_paths
+from stintwise.workspace import hadoop_path, matching_paths
 
-_SNAPSHOT, _CHANGE = "snapshot", "change"
-_ANY_REVISION = "[0-9]*-{snapshot,change}"
+BUCKETS_SETTING = "spark.stintwise.bucketsPerYear"
+SHUFFLE_PARTITIONS_PER_BUCKET = 8
+
+# Besides its rows a bucket holds a note for each key that was named in a change, so it is never without a file.
+_ROW, _REPLACED, _REMOVED = range(3)
+_REVISIONS = "revision-[0-9]*"
+
+
+def hash_range(columns: Sequence[str], ranges_n: Column | int) -> Column:
+    """Which of `ranges_n` equal ranges the hash of `columns` falls in. Cuts into few and into many ranges line up."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64(*columns), 32) * ranges_n, 32).cast("int")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at `path`. A key may have any number of rows, and one job writes to the table at a time.
 
-    Reads slow down as changes pile up, so the table is compacted whenever it has more than `max_changes`.
+    Only the race's part of the key decides the bucket, so one table may be opened with different keys within a race.
+    The number of buckets is fixed by the first write. A writer removes the copies that it wrote itself once two newer
+    ones exist, so a long stream takes bounded space and a reader can outlast one change. Copies from earlier runs are
+    left for a retention job, to which `superseded_folders` names them.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: StructType | str
-    max_changes: int = 200
+    _own_revisions: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def exists(self) -> bool:
-        return bool(self._current_folders())
+        return bool(finished_folders(self.spark, f"{self.path}/{_REVISIONS}"))
 
     def load(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self._write(rows.withColumn("_is_row", F.lit(True)), _SNAPSHOT)
+        """Make `rows` the first content of a new table."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already holds a table")
+        self._write(self._entries(rows, _ROW), {})
+
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Replace the stored rows of every key in `rows` or `keys`. A key that is only in `keys` is left empty.
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Replace the stored rows of every key in `rows` or `keys`. A key that is only in `keys` is left empty."""
-        change = rows.withColumn("_is_row", F.lit(True))
+        Returns all rows of the buckets that changed.
+        """
+        change = self._entries(rows, _ROW)
         if keys is not None:
-            markers = keys.select(*self.key, F.lit(False).alias("_is_row"))
-            change = change.unionByName(markers, allowMissingColumns=True)
-        self._write(change, _CHANGE)
-        if len(self._current_folders()) > self.max_changes + 1:
-            self.compact()
+            change = change.union(self._entries(keys.select(*self.key), _REPLACED))
+        return self._rows(self._apply(change))
+
+    def remove(self, keys: DataFrame) -> None:
+        """Take keys out, as if they had never been written."""
+        self._apply(self._entries(keys.select(*self.key), _REMOVED))
 
     def read(self) -> DataFrame:
-        return self._newest().where("_is_row").select(*self._struct().names)
+        return self._rows(self._current())
 
     def written_keys(self) -> DataFrame:
         """The keys that have been written, including those that were left empty."""
-        return self._scan(self._current_folders()).select(*self.key).distinct()
-
-    def compact(self) -> None:
-        """Fold all changes into one snapshot. The folders before it are never read again and may be expired."""
-        self._write(self._newest(), _SNAPSHOT)
-
-    def _newest(self) -> DataFrame:
-        folders = self._current_folders()
-        stored = self._scan(folders)
-        if len(folders) < 2:
-            return stored
-        # Only the keys of later folders are aggregated, so a large snapshot is probed and nothing more.
-        changed = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("_revision").alias("_newest"))
-        current = F.col("_newest").isNull() | (F.col("_revision") == F.col("_newest"))
-        return stored.join(changed, list(self.key), "left").where(current)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        taken = matching_paths(self.spark, f"{self.path}/{_ANY_REVISION}")
-        revision = int(taken[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if taken else 1
-        stamped = rows.select(*self._struct().names, "_is_row", F.lit(revision).alias("_revision"))
-        stamped.write.options(**WITH_SUCCESS_MARKER).parquet(f"{self.path}/{revision:09d}-{kind}")
-
-    def _current_folders(self) -> list[str]:
-        """The finished writes from the last snapshot on."""
-        folders = finished_folders(self.spark, f"{self.path}/{_ANY_REVISION}")
-        start = max((place for place, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)), default=0)
-        return folders[start:]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType(list(self._struct())).add("_is_row", "boolean").add("_revision", "integer")
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._current().where(F.col("_kind") != _REMOVED).select(*self.key).distinct()
+
+    def replaced_keys(self) -> DataFrame:
+        """The keys whose last change named them in `keys`."""
+        return self._current().where(F.col("_kind") == _REPLACED).select(*self.key)
+
+    def superseded_folders(self) -> list[str]:
+        """The copies of buckets that no new read will open."""
+        return [folder for copies in self._copies().values() for folder in copies[:-1]]
+
+    def _apply(self, change: DataFrame) -> DataFrame:
+        copies = self._copies()
+        if not copies:
+            return self._write(change, copies)
+        change.persist()
+        try:
+            touched = [bucket for (bucket,) in change.select(self._bucket(copies)).distinct().collect()]
+            stored = self._scan(copies[bucket][-1] for bucket in touched if bucket in copies)
+            if not touched:
+                return stored
+            untouched = stored.join(change.select(*self.key).distinct(), list(self.key), "left_anti")
+            return self._write(change.unionByName(untouched), copies)
+        finally:
+            change.unpersist()
+
+    def _write(self, entries: DataFrame, copies: dict[str, list[str]]) -> DataFrame:
+        taken = matching_paths(self.spark, f"{self.path}/{_REVISIONS}")
+        revision = f"revision-{int(taken[-1].rsplit('-', 1)[1]) + 1 if taken else 1:09d}"
+        bucketed = entries.withColumn("bucket", self._bucket(copies)).hint("rebalance", "bucket")
+        bucketed.write.options(**WITH_SUCCESS_MARKER).partitionBy("bucket").parquet(f"{self.path}/{revision}")
+        self._own_revisions.add(revision)
+        copies = self._copies()
+        self._retire(copies.values())
+        return self._scan(of_bucket[-1] for of_bucket in copies.values() if _revision_of(of_bucket[-1]) == revision)
+
+    def _retire(self, copies: Iterable[list[str]]) -> None:
+        needed = {_revision_of(folder) for of_bucket in copies for folder in of_bucket[-2:]}
+        for folder in (folder for of_bucket in copies for folder in of_bucket[:-2]):
+            if _revision_of(folder) in self._own_revisions:
+                unneeded = folder if _revision_of(folder) in needed else folder.rsplit("/", 1)[0]
+                file_system, path = hadoop_path(self.spark, unneeded)
+                file_system.delete(path, True)
+
+    def _copies(self) -> dict[str, list[str]]:
+        """The finished folders of each bucket, oldest first."""
+        finished, copies = set(finished_folders(self.spark, f"{self.path}/{_REVISIONS}")), defaultdict(list)
+        for folder in matching_paths(self.spark, f"{self.path}/{_REVISIONS}/bucket=*"):
+            revision, bucket = folder.rsplit("/bucket=", 1)
+            if revision in finished:
+                copies[bucket].append(folder)
+        return copies
+
+    def _bucket(self, copies: dict[str, list[str]]) -> Column:
+        """A name such as `2021_17_of_64`."""
+        if copies:
+            buckets_n = int(next(iter(copies)).rsplit("_", 1)[1])
+        else:
+            default = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // SHUFFLE_PARTITIONS_PER_BUCKET
+            buckets_n = max(int(self.spark.conf.get(BUCKETS_SETTING, str(default))), 1)
+        place = hash_range([name for name in RACE if name in self.key] or self.key, buckets_n)
+        return F.concat_ws("_", *({"year"} & set(self.key)), place, F.lit(f"of_{buckets_n}"))
+
+    def _entries(self, rows: DataFrame, kind: int) -> DataFrame:
+        given = self._struct().names if kind == _ROW else self.key
+        typed = [
+            f"CAST({column.name if column.name in given else 'NULL'} AS {column.dataType.simpleString()}) {column.name}"
+            for column in self._struct()
+        ]
+        return rows.selectExpr(*typed, f"{kind} _kind")
+
+    def _rows(self, entries: DataFrame) -> DataFrame:
+        return entries.where(F.col("_kind") == _ROW).drop("_kind")
+
+    def _current(self) -> DataFrame:
+        return self._scan(copies[-1] for copies in self._copies().values())
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(StructType(list(self._struct())).add("_kind", "integer")).parquet(*folders)
 
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+
+def _revision_of(bucket_folder: str) -> str:
+    return bucket_folder.rsplit("/", 2)[1]

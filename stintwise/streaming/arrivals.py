@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from stintwise.keys import RACE
 from stintwise.sinks.keyed_table import KeyedTable
-from stintwise.sinks.tables import read_batches, save_batch
 from stintwise.streaming.runtime import LiveTable, StreamTarget
 
 
@@ -36,24 +35,19 @@ class Arrival:
 
 
 def on_arrival(stream: DataFrame, target: StreamTarget, name: str, handle: Callable[[Arrival], None]) -> StreamingQuery:
-    """Record each batch with the list of its races, and hand it to `handle`.
+    """Add each batch to the stored rows of its races, and hand it to `handle`.
 
-    Those lists tell which earlier batches hold rows of the same races, and no other batch is read again.
+    A batch reads and rewrites only the buckets of its own races, so its cost does not depend on how many came before.
     """
-    log, index = (f"{target.output_dir}/arrivals/{name}/{part}" for part in ("rows", "races"))
+    schema = StructType(list(stream.schema)).add("batch_id", "long")
+    log = KeyedTable(stream.sparkSession, f"{target.output_dir}/arrivals/{name}", [*RACE, "batch_id"], schema)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        spark, rows = batch.sparkSession, save_batch(batch, log, batch_id)
-        listed = save_batch(rows.select(*RACE, F.lit(batch_id).alias("batch_id")).distinct(), index, batch_id)
-        races = listed.select(*RACE)
-        earlier_lists = read_batches(spark, index, listed.schema).where(F.col("batch_id") < batch_id)
-        related = earlier_lists.join(races, RACE, "left_semi").select("batch_id").distinct()
-        earlier_ids = [row.batch_id for row in related.collect()]
-        earlier = read_batches(spark, log, rows.schema, earlier_ids)
-        history = rows.withColumn("is_new", F.lit(True)).unionByName(
-            earlier.join(races, RACE, "left_semi").withColumn("is_new", F.lit(False))
-        )
-        handle(Arrival(batch_id, rows, races, history))
+        nearby = log.replace(batch.withColumn("batch_id", F.lit(batch_id)))
+        nearby = nearby.withColumn("is_new", F.col("batch_id") == batch_id).drop("batch_id")
+        rows = nearby.where("is_new").drop("is_new")
+        races = rows.select(*RACE).distinct()
+        handle(Arrival(batch_id, rows, races, nearby.join(races, RACE, "left_semi")))
 
     return target.each_batch(stream, name, record)
 

@@ -1,5 +1,7 @@
 """The live timing screens: standings, gaps, and how the field's pace develops."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from stintwise.functions.durations import seconds
 from stintwise.functions.laps import is_accurate, is_valid
 from stintwise.keys import ENTRY, RACE, RACE_LAP
 from stintwise.operators.gaps import CLEAN_GAP_MS
+from stintwise.operators.groups import join_many_to_many
 from stintwise.sinks.tables import read_batches, save_batch
 from stintwise.streaming.arrivals import Arrival, on_arrival, result_schema
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
@@ -34,24 +37,32 @@ def follow_standings(laps: DataFrame, target: StreamTarget) -> LiveTable:
 def follow_gaps(laps: DataFrame, target: StreamTarget) -> LiveTable:
     """Emit a car's gap to the car one place ahead as soon as both laps are in, whichever comes first."""
     cars = laps.dropna(subset=["lap_number", "position", "time_ms", "lap_end_at"]).select(*RACE_LAP, *_CAR)
-    path, schema = f"{target.output_dir}/gaps", result_schema(cars, _new_gaps)
+    path, schema = f"{target.output_dir}/gaps", result_schema(cars, lambda rows: _new_gaps(rows, _plain_join))
 
     def emit(arrival: Arrival) -> None:
-        save_batch(_new_gaps(arrival.history), path, arrival.batch_id)
+        save_batch(_new_gaps(arrival.history, join_many_to_many), path, arrival.batch_id)
 
     return LiveTable(lambda: read_batches(laps.sparkSession, path, schema), [on_arrival(cars, target, "gaps", emit)])
 
 
-def _new_gaps(cars: DataFrame) -> DataFrame:
-    """The pairs of neighbours that the latest batch has completed."""
-    place = F.col("position").cast("bigint")
-    as_ahead = {name: f"ahead_{name}" for name in (*_CAR, "is_new")}
-    leaders = cars.withColumn("place_ahead", place).withColumnsRenamed(as_ahead)
-    pairs = cars.withColumn("place_ahead", place - 1).join(leaders, [*RACE_LAP, "place_ahead"])
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return left.join(right, keys)
+
+
+def _new_gaps(cars: DataFrame, join: Callable[[DataFrame, DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """The pairs of neighbours that the latest batch has completed.
+
+    A new follower meets every car ahead and an earlier follower only the new ones, so no old pair is formed again.
+    """
+    place, is_new = F.col("position").cast("bigint"), F.col("is_new")
+    meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))).alias("is_new")
+    ahead = (F.col(name).alias(f"ahead_{name}") for name in _CAR)
+    leaders = cars.select(*RACE_LAP, place.alias("place_ahead"), meets, *ahead)
+    pairs = join(cars.withColumn("place_ahead", place - 1), leaders, [*RACE_LAP, "place_ahead", "is_new"])
 
     together = F.abs(F.unix_micros("lap_end_at") - F.unix_micros("ahead_lap_end_at")) <= NEIGHBOURS_WITHIN_S * 1_000_000
     gap_ms = F.col("time_ms") - F.col("ahead_time_ms")
-    return pairs.where(together & (F.col("is_new") | F.col("ahead_is_new"))).select(
+    return pairs.where(together).select(
         "row_id",
         "ahead_row_id",
         *RACE_LAP,

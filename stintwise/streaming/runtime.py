@@ -7,14 +7,17 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stintwise.keys import RACE
 from stintwise.session import overridden
 from stintwise.sinks.keyed_table import KeyedTable
-from stintwise.sinks.tables import WITH_SUCCESS_MARKER, finished_folders
 from stintwise.sources.schemas import TABLE_SCHEMAS
-from stintwise.sources.tables import read_table, table_path
-from stintwise.workspace import is_single_machine, output_folder
+from stintwise.sources.tables import read_table
+from stintwise.workspace import folder_bytes, is_single_machine, matching_paths, output_folder
 
-REPLAY_BATCHES = 3
+MAX_BATCH_BYTES_SETTING = "spark.stintwise.maxBatchBytes"
+DEFAULT_MAX_BATCH_BYTES = 16 << 30
+# However small a table is, it is delivered in about this many files at least, and a batch takes this share at most.
+MIN_DELIVERIES, MAX_BATCH_SHARE = 12, 0.45
 
 # Without a watermark state is never evicted, so it is kept on disk unless the session chooses otherwise.
 STATE_SETTINGS = {
@@ -88,20 +91,20 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str | None, batches: int = REPLAY_BATCHES
-) -> tuple[DataFrame, StreamTarget]:
+def replay(spark: SparkSession, data_dir: str, table: str, output_dir: str | None) -> tuple[DataFrame, StreamTarget]:
     """A stored input table as a stream of several batches, and a target that runs through it once.
 
-    A table of many files is streamed where it lies. One with too few is first copied into more.
+    The stream reads a folder of deliveries, to which each call adds the rows that it does not hold yet. Rows are known
+    by race and id, so each is delivered once however the table's files grow or are rewritten, even after a stop
+    halfway through a delivery.
     """
     target = StreamTarget(output_folder(spark, output_dir, f"{table}_stream"))
-    rows = read_table(spark, data_dir, table)
-    folder, files_n = table_path(data_dir, table), len(rows.inputFiles())
-    if files_n < batches:
-        folder = f"{target.output_dir}/deliveries/{table}"
-        if not finished_folders(spark, folder):
-            rows_per_file = ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-            rows.write.mode("overwrite").options(maxRecordsPerFile=rows_per_file, **WITH_SUCCESS_MARKER).parquet(folder)
-        files_n = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table, ceil(files_n / batches)), target
+    rows, folder = read_table(spark, data_dir, table), f"{target.output_dir}/deliveries/{table}"
+    if matching_paths(spark, folder):
+        delivered = spark.read.schema(rows.schema).parquet(folder)
+        rows = rows.join(delivered, [rows.columns[0], *RACE], "left_anti").select(*rows.columns)
+    rows.write.mode("append").option("maxRecordsPerFile", ceil(rows.count() / MIN_DELIVERIES)).parquet(folder)
+
+    limit = int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(DEFAULT_MAX_BATCH_BYTES)))
+    batch_bytes = min(limit, int(folder_bytes(spark, folder) * MAX_BATCH_SHARE) + 1)
+    return spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder), target

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,17 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return chosen or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in shared storage, which is removed at the end of the `with` block."""
+    folder = output_folder(spark, None, "temporary")
+    try:
+        yield folder
+    finally:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, for results that are read more than once."""
     context = rows.sparkSession.sparkContext
@@ -57,8 +70,19 @@ class ScratchTable:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The JVM's file system for `path`, and the path in full, with its scheme."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system, file_system.makeQualified(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    file_system, path = hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = hadoop_path(spark, folder)
+    return file_system.getContentSummary(path).getLength()

@@ -27,13 +27,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(samples_dir) -> str:
+    return os.path.join(samples_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(samples_dir) -> str:
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

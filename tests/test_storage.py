@@ -1,6 +1,6 @@
 """Keyed tables and shared storage."""
 
-from dataclasses import replace
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stintwise import plans
-from stintwise.sinks.keyed_table import KeyedTable
+from stintwise.session import overridden
+from stintwise.sinks.keyed_table import BUCKETS_SETTING, KeyedTable
 from stintwise.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 from tests.compare import assert_same_rows
 
@@ -40,15 +41,33 @@ def test_write_that_fails_midway_changes_nothing_and_blocks_nothing(spark, table
     assert table.read().where("race = 2").first().note == "new"
 
 
-def test_compacting_keeps_rows_and_emptied_keys(spark, table):
-    change = spark.createDataFrame([(2, "new")], SCHEMA)
-    table.replace(change, spark.createDataFrame([(9,)], "race int"))
-    before = table.read().collect()
-    replace(table, max_changes=1).replace(change)
-
-    assert_same_rows(table.read().collect(), before)
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
-    assert table.written_keys().where("race = 9").count() == 1
+def test_many_changes_take_bounded_space_and_keep_rows_and_emptied_keys(spark, table):
+    writer = KeyedTable(spark, table.path, table.key, SCHEMA)
+    writer.replace(spark.createDataFrame([], SCHEMA), spark.range(8, 10).toDF("race"))
+    for note in "vwxy":
+        writer.replace(spark.range(2, 3).select(F.col("id").alias("race"), F.lit(note).alias("note")))
+    begun_earlier = writer.read()
+    writer.remove(spark.range(3, 9).toDF("race"))
+
+    assert_same_rows(writer.read().collect(), [(1, "a"), (1, "a"), (2, "y"), (None, "no key")])
+    assert_same_rows(writer.written_keys().collect(), [(1,), (2,), (9,), (None,)])
+    assert begun_earlier.count() == 5
+    # The first revision is another writer's, so it stays.
+    assert [int(folder.name[-2:]) for folder in sorted(Path(table.path).iterdir())] == [1, 6, 7]
+    assert len(writer.superseded_folders()) == 2
+
+
+def test_change_rewrites_only_its_bucket_and_a_read_is_a_plain_scan(spark, output_dir):
+    races = spark.range(200).selectExpr("int(2020 + id % 2) AS year", "int(id) AS round", "'old' AS note")
+    table = KeyedTable(spark, output_dir, ["year", "round"], races.schema)
+    with overridden(spark, {BUCKETS_SETTING: "4"}):
+        table.load(races)
+    before = set(table.read().inputFiles())
+    table.replace(races.where("round = 7").withColumn("note", F.lit("new")))
+
+    assert len(before) == 8 and len(set(table.read().inputFiles()) - before) == 1
+    assert_same_rows(table.read().groupBy("note").count().collect(), [("old", 199), ("new", 1)])
+    assert not re.search("Exchange|Join", table.read()._jdf.queryExecution().executedPlan().toString())
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:

@@ -7,18 +7,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stintwise.cli import LIVE_JOBS
+from stintwise.cli import JOBS, LIVE_JOBS
 from stintwise.session import overridden
+from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.sources.tables import read_table, table_path
 from stintwise.streaming import stream_feed_delay
+from stintwise.streaming.arrivals import on_arrival
 from stintwise.streaming.features import follow_clean_air_features
 from stintwise.streaming.feed_health import follow_delivery_bursts
 from stintwise.streaming.ingest import follow_current_laps, follow_lap_corrections
 from stintwise.streaming.live_timing import follow_standings
-from stintwise.streaming.runtime import StreamTarget, read_feed
+from stintwise.streaming.runtime import MAX_BATCH_BYTES_SETTING, StreamTarget, read_feed
 from tests.builders import NOON, correction, drive, frame, lap, write_rows
 from tests.compare import assert_matches_definition
 from tests.odd_tables import odd_tables
+from tests.test_sql_definitions import STREAM_DEFINITIONS
 
 DEFINITIONS = {
     "clean-air-features": "clean_air_features",
@@ -98,13 +101,44 @@ def test_deliveries_and_quarantine_add_up(spark, tmp_path):
     assert 0 < len(laps) - delivered == spark.read.parquet(str(inbox.output / "quarantined_laps")).count()
 
 
-def test_table_of_many_files_is_replayed_in_place_in_several_batches(spark, tmp_path, output_dir):
-    for part in range(6):
-        write_rows(tmp_path / "timing_laps.parquet" / f"{part}.parquet", "timing_laps", [lap(lap_end_at=NOON)])
+@pytest.mark.parametrize("job", STREAM_DEFINITIONS)
+def test_replay_follows_a_table_that_grows_from_one_file_to_three(spark, tmp_path, odd_dir, output_dir, job):
+    growing = {"stream_pace_only_features": "lap_pages", "stream_lap_corrections": "lap_corrections"}
+    table = growing.get(job, "timing_laps")
+    for other in TABLE_SCHEMAS.keys() - {table}:
+        (tmp_path / f"{other}.parquet").symlink_to(table_path(odd_dir, other))
+    rows = pq.read_table(table_path(odd_dir, table)).to_pylist()
+    random.Random(3).shuffle(rows)
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for part in range(3):
+            write_rows(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, rows[part::3])
+            result = JOBS[job](spark, str(tmp_path), output_dir)
+            assert_matches_definition(result, str(tmp_path), STREAM_DEFINITIONS[job])
+
+
+def test_one_file_gives_several_batches_and_more_when_they_would_be_too_large(spark, tmp_path):
+    write_rows(tmp_path / "timing_laps.parquet", "timing_laps", [lap(lap_end_at=NOON) for _ in range(6)])
+
+    def batches_n(output: Path) -> int:
+        assert stream_feed_delay(spark, str(tmp_path), str(output)).first().rows_n == 6
+        return len(list(output.glob("progress/*/commits/[0-9]")))
+
+    assert batches_n(tmp_path / "roomy") == batches_n(tmp_path / "roomy") == 3
+    with overridden(spark, {MAX_BATCH_BYTES_SETTING: "1000", "spark.sql.shuffle.partitions": "1"}):
+        assert batches_n(tmp_path / "tight") == 6
+
+
+def test_thirtieth_batch_reads_as_few_files_as_the_third(spark, tmp_path, output_dir):
+    for number in range(30):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "timing_laps", [lap("AAA", number)])
+    stream, arrivals = read_feed(spark, str(tmp_path / "inbox"), "timing_laps", files_per_batch=1), []
+    races = stream.select("series_id", "year", "round")
+    on_arrival(races, StreamTarget(output_dir), "laps", arrivals.append).awaitTermination()
 
-    assert stream_feed_delay(spark, str(tmp_path), output_dir).first().rows_n == 6
-    assert len(list(Path(output_dir).glob("progress/*/commits/[0-9]"))) == 3
-    assert not Path(output_dir, "deliveries").exists()
+    assert len(arrivals[29].history.inputFiles()) == len(arrivals[2].history.inputFiles()) == 1
+    assert arrivals[29].history.count() == 30
+    assert len(list(Path(output_dir, "arrivals", "laps").iterdir())) == 2
 
 
 def test_job_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, output_dir):
