@@ -27,7 +27,7 @@ def clean_air_statistics(kept: DataFrame, groups: Groups, clean_gap_s: float, va
     return groups.summarise(
         kept.withColumn("clean_time_s", F.when(F.col("is_clean_air"), F.col("lap_time_s"))),
         [*variant, *ENTRY, "team"],
-        valid_laps_n=F.count("*"),
+        valid_laps_n=F.count("lap_time_s"),
         clean_air_laps_n=clean.pop("clean_air_laps_n"),
         lap_time_median_s=median("lap_time_s"),
         **clean,

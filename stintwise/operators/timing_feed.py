@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.laps import is_accurate, is_green, is_pit_lap, is_timed, lacks_stint_key
 from stintwise.keys import RACE
-from stintwise.operators.cleaning import flag_valid, representative_laps
+from stintwise.operators.cleaning import flag_valid, judge_laps, representative_laps
 from stintwise.operators.conform import apply_export_notes, is_absent, with_absent_columns
+from stintwise.operators.gaps import with_gap_ahead
 from stintwise.operators.groups import Groups, GroupWork, by_group_size
 from stintwise.operators.pace import clean_air_statistics
+from stintwise.operators.results import BAD_KEY
 from stintwise.options import CleanAirOptions
 
 
@@ -57,6 +59,24 @@ class TimingFeed:
             lambda kept, groups: clean_air_statistics(kept, groups, options.clean_gap_s), options, before
         )
 
+    def outcomes(self, options: CleanAirOptions = CleanAirOptions(), before: Sequence[GroupWork] = ()) -> DataFrame:
+        """The features, and from the same pass one row with an `error` for each race that fails.
+
+        Any other race may have a row with zero laps, which only shows that it had input.
+        """
+
+        def summarise(laps: DataFrame, groups: Groups) -> DataFrame:
+            # Every race has a car with none ahead, so these laps keep a race without any valid one in sight.
+            witnessed = with_gap_ahead(laps, groups, options.clean_gap_s).where("is_valid OR ahead_row_id IS NULL")
+            only_if_kept = {name: F.when(F.col("is_kept"), F.col(name)) for name in ("driver", "team", "lap_time_s")}
+            filed = judge_laps(witnessed, groups, options).withColumns(only_if_kept)
+            return clean_air_statistics(filed, groups, options.clean_gap_s, variant=["race_fails"])
+
+        fails = F.col("race_fails")
+        blanked = {name: F.when(~fails, F.col(name)) for name in ("valid_laps_n", "clean_air_laps_n", "clean_gap_s")}
+        figures = self.over_all_laps(summarise, before)
+        return figures.withColumns({**blanked, "error": F.when(fails, BAD_KEY)}).drop("race_fails")
+
     def faults(self) -> DataFrame:
         """Per race with laps: how many valid laps cannot be placed in a stint, and the first such row.
 

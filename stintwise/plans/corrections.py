@@ -1,5 +1,7 @@
 """Apply the timekeepers' corrections to the stored laps and to the figures computed from them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from stintwise.operators.corrections import (
     unusable_corrections,
     with_corrections,
 )
+from stintwise.operators.stamps import race_stamps
 from stintwise.operators.timing_feed import TimingFeed, only_races
 from stintwise.options import CleanAirOptions
 from stintwise.sinks.keyed_table import KeyedTable
@@ -20,12 +23,25 @@ from stintwise.sources.tables import read_table, read_timing_feed
 from stintwise.workspace import checkpoint, output_folder
 
 
-def lap_archive(laps: DataFrame, output_dir: str) -> KeyedTable:
-    """The stored laps that corrections apply to. The first run stores `laps` as their start."""
+def lap_archive(laps: DataFrame, output_dir: str, decisive: DataFrame | None = None) -> KeyedTable:
+    """The stored laps that corrections apply to, with all that no correction has touched made equal to `laps`.
+
+    Given the `decisive` corrections, a lap whose corrections have all been withdrawn counts as untouched again.
+    """
     delivered = delivered_laps(laps)
     archive = KeyedTable(laps.sparkSession, f"{output_dir}/lap_archive", LAP, delivered.schema)
     if not archive.exists():
         archive.load(delivered)
+        return archive
+    if decisive is not None:
+        archive.remove(archive.replaced_keys().join(decisive, LAP, "left_anti"))
+    wanted = delivered.join(archive.replaced_keys(), LAP, "left_anti").withColumn("surplus", F.lit(-1))
+    stored = archive.read().where(F.col("correction_id").isNull()).withColumn("surplus", F.lit(1))
+    balance = stored.unionByName(wanted).groupBy(*delivered.columns).agg(F.sum("surplus").alias("surplus"))
+    differing = checkpoint(balance.where("surplus != 0"))
+    by_row = replace(archive, key=[*RACE, "row_id"])
+    by_row.remove(differing.where("surplus > 0"))
+    by_row.replace(differing.where("surplus < 0"))
     return archive
 
 
@@ -38,9 +54,10 @@ def merge_lap_corrections(spark: SparkSession, data_dir: str, output_dir: str |
     """Merge updates, inserts and deletes into the lap archive. Unusable corrections are quarantined."""
     output_dir = output_folder(spark, output_dir, "merge_lap_corrections")
     corrections = read_table(spark, data_dir, "lap_corrections")
-    archive = lap_archive(read_table(spark, data_dir, "timing_laps"), output_dir)
+    decisive = decisive_corrections(corrections)
+    archive = lap_archive(read_table(spark, data_dir, "timing_laps"), output_dir, decisive)
     save_table(unusable_corrections(corrections), output_dir, "quarantined_corrections")
-    merge_into_archive(archive, decisive_corrections(corrections))
+    merge_into_archive(archive, decisive)
     return archive.read()
 
 
@@ -50,16 +67,26 @@ def recompute_corrected_races(
     """Bring stored clean-air figures up to date by recomputing only the races that have corrections.
 
     The race is the smallest unit that works: one lap moves the gap of the car behind and its own stint's median.
+    A later run computes just the races whose laps, export notes or corrections have changed since.
     """
-    feed = read_timing_feed(spark, data_dir)
-    decisive = _read_decisive(spark, data_dir)
-    recomputed = corrected_features(feed, decisive, options).withColumn("recomputed", F.lit(True))
-
+    feed, decisive = read_timing_feed(spark, data_dir), _read_decisive(spark, data_dir)
     output_dir = output_folder(spark, output_dir, "recompute_corrected_races")
-    table = KeyedTable(spark, f"{output_dir}/corrected_features", RACE, recomputed.schema)
-    if not table.exists():
-        table.load(feed.features(options).withColumn("recomputed", F.lit(False)))
-    table.replace(recomputed, keys=_touched_races(decisive))
+    stamps = checkpoint(race_stamps(feed.laps, feed.exports, decisive))
+    computed_from = KeyedTable(spark, f"{output_dir}/corrected_inputs", RACE, stamps.schema)
+    uncorrected = feed.features(options).withColumn("recomputed", F.lit(False))
+    table = KeyedTable(spark, f"{output_dir}/corrected_features", RACE, uncorrected.schema)
+
+    touched = due = _touched_races(decisive)
+    if table.exists():
+        current = stamps.join(computed_from.read(), stamps.columns, "left_semi")
+        due = checkpoint(stamps.select(*RACE).union(table.written_keys()).distinct().join(current, RACE, "left_anti"))
+        computed_from.remove(due)
+    else:
+        table.load(uncorrected)
+    flags = touched.withColumn("recomputed", F.lit(True))
+    figures = corrected_features(feed, decisive, options, due).join(flags, RACE, "left")
+    table.replace(figures.fillna({"recomputed": False}), keys=due)
+    computed_from.replace(stamps.join(computed_from.read(), stamps.columns, "left_anti"))
     return table.read()
 
 
@@ -67,13 +94,13 @@ def correction_impact(spark: SparkSession, data_dir: str, options: CleanAirOptio
     """The drivers' figures that corrections add, remove or change, with the old and the new value of each."""
     feed, decisive = read_timing_feed(spark, data_dir), _read_decisive(spark, data_dir)
     old = feed.features(options, before=[only_races(_touched_races(decisive))])
-    return changed_figures(old, corrected_features(feed, decisive, options))
+    return changed_figures(old, corrected_features(feed, decisive, options, _touched_races(decisive)))
 
 
-def corrected_features(feed: TimingFeed, decisive: DataFrame, options: CleanAirOptions) -> DataFrame:
-    """The clean-air figures of the races that have corrections, with those applied."""
+def corrected_features(feed: TimingFeed, decisive: DataFrame, options: CleanAirOptions, races: DataFrame) -> DataFrame:
+    """The clean-air figures of `races`, with the corrections applied."""
     corrected = TimingFeed(with_corrections(feed.laps, decisive), feed.exports)
-    return corrected.features(options, before=[only_races(_touched_races(decisive)), drop_superseded])
+    return corrected.features(options, before=[only_races(races), drop_superseded])
 
 
 def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -49,11 +49,15 @@ def refresh_saved_schedules(spark: SparkSession, data_dir: str, output_dir: str
 
     The result has every column of `saved_schedules` and can stand in for that table in later runs.
     """
-    saved = read_table(spark, data_dir, "saved_schedules").withColumn("origin", F.lit("saved"))
-    fresh = read_table(spark, data_dir, "fresh_schedules").withColumn("origin", F.lit("fresh"))
-    output_dir = output_folder(spark, output_dir, "refresh_saved_schedules")
-    table = KeyedTable(spark, f"{output_dir}/schedules", SEASON, saved.schema)
+    fresh, saved = (read_table(spark, data_dir, table) for table in ("fresh_schedules", "saved_schedules"))
+    return store_schedules(fresh, saved, output_folder(spark, output_dir, "refresh_saved_schedules"))
+
+
+def store_schedules(fresh: DataFrame, saved: DataFrame, output_dir: str) -> DataFrame:
+    """Store each fresh schedule, and each saved one whose season is new to the table. Returns the whole table."""
+    fresh, saved = fresh.withColumn("origin", F.lit("fresh")), saved.withColumn("origin", F.lit("saved"))
+    table = KeyedTable(fresh.sparkSession, f"{output_dir}/schedules", SEASON, saved.schema)
     if not table.exists():
         table.load(saved)
-    table.replace(fresh)
+    table.replace(current_schedules(fresh, saved.join(table.written_keys(), SEASON, "left_anti")))
     return table.read()

@@ -4,125 +4,168 @@ The unit of work is one race on one feed. It ends as driver rows, as a single er
 lap was discarded, and it never affects another unit.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import islice
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.keys import RACE, RACE_FEED
-from stintwise.operators.calendar import select_races
+from stintwise.operators.calendar import current_schedules, race_events, require_schedules, select_races, to_calendar
 from stintwise.operators.results import BAD_KEY, BAD_PAGE, as_results, attach_calendar, is_reportable, stack
 from stintwise.operators.timing_feed import TimingFeed, only_races
-from stintwise.options import TIMING_FEED, CleanAirOptions, SeasonOptions, parse_rounds
+from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, CleanAirOptions, SeasonOptions, parse_rounds
 from stintwise.plans.features import page_outcomes
-from stintwise.plans.schedules import Seasons, read_calendar
+from stintwise.plans.schedules import Seasons
 from stintwise.sinks.csv_export import export_comparison, export_seasons, read_season_exports
-from stintwise.sinks.keyed_table import KeyedTable
+from stintwise.sinks.keyed_table import KeyedTable, hash_range
+from stintwise.sinks.tables import save_table
 from stintwise.sources.json_feed import check_lap_pages
 from stintwise.sources.schemas import DATASET_COLUMNS, RESULT_TYPES, ddl
 from stintwise.sources.tables import read_table
-from stintwise.workspace import checkpoint, output_folder
+from stintwise.workspace import checkpoint, output_folder, temporary_folder
 
 RACES_PER_SAVE = 100_000
+_LAP_TABLES = {TIMING_FEED: "timing_laps", PACE_ONLY_FEED: "lap_pages"}
 
 
 @dataclass(frozen=True)
 class SeasonRun:
-    """The races that `options` choose from the tables in `data_dir`, and the ways to compute and store them."""
+    """The races that `options` choose from the tables in `data_dir`, and the ways to compute and store them.
+
+    About `races_per_save` races of one feed are saved at a time. `tables` stand in for those of the same name.
+    """
 
     spark: SparkSession
     data_dir: str
     options: SeasonOptions = SeasonOptions()
     required_seasons: Seasons = ()
+    races_per_save: int = RACES_PER_SAVE
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def table(self, name: str) -> DataFrame:
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.data_dir, name)
+
+    def chosen_rows(self, name: str) -> DataFrame:
+        return select_races(self.table(name), self.options)
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """Every scheduled race, chosen or not."""
+        schedules = current_schedules(self.table("fresh_schedules"), self.table("saved_schedules"))
+        require_schedules(schedules, self.required_seasons)
+        return to_calendar(race_events(schedules))
 
     @cached_property
     def work(self) -> DataFrame:
-        """One row per calendar entry and feed."""
-        calendar = read_calendar(self.spark, self.data_dir, self.options, self.required_seasons)
-        return checkpoint(calendar.withColumn("dataset", F.explode(F.lit(list(self.options.datasets)))))
+        """One row per chosen calendar entry and feed."""
+        chosen = select_races(self.calendar, self.options)
+        return checkpoint(chosen.withColumn("dataset", F.explode(F.lit(list(self.options.datasets)))))
 
     def results(self, work: DataFrame | None = None) -> DataFrame:
         """Driver rows and error rows of the whole run, or of the given part of its work."""
         work = self.work if work is None else work
-        return stack(self._feed_results(work, dataset, self.options) for dataset in self.options.datasets)
+        return stack(
+            self._feed_results(work, dataset, self.chosen_rows(_LAP_TABLES[dataset]))
+            for dataset in self.options.datasets
+        )
 
     def faults(self) -> DataFrame:
         """The units that would fail, with the number of offending laps or pages and the id of the first."""
 
         def failed(dataset: str) -> DataFrame:
-            faults = self._timing_faults(self.options) if dataset == TIMING_FEED else self._page_faults()
+            faults = self._timing_faults() if dataset == TIMING_FEED else self._page_faults()
             return attach_calendar(faults, _calendar_of(self.work, dataset), dataset).dropna(subset="error")
 
         return stack(map(failed, self.options.datasets)).fillna({"faults_n": 0})
 
-    def save(
-        self,
-        table: KeyedTable,
-        resume: bool = False,
-        max_saves: int | None = None,
-        races_per_save: int = RACES_PER_SAVE,
-    ) -> None:
-        """Compute the run into `table` in instalments, each of which survives a later stop.
+    def save(self, table: KeyedTable, resume: bool = False, max_saves: int | None = None) -> None:
+        """Compute the run into `table` in parts, each of which survives a later stop.
 
         Args:
             table: The stored results, as `results_table` opens them.
             resume: Skip the units that `table` already holds, instead of replacing them.
-            max_saves: Stop after this many instalments, to fit a long run into a time slot.
-            races_per_save: An instalment covers one feed and as many whole years as it takes to reach this.
+            max_saves: Stop after this many parts, to fit a long run into a time slot.
+        """
+        pending = self.work
+        if resume and table.exists():
+            pending = checkpoint(pending.join(table.written_keys(), RACE_FEED, "left_anti"))
+        list(islice(self.save_in_parts(table, pending), max_saves))
+
+    def save_in_parts(self, table: KeyedTable, pending: DataFrame) -> Iterator[DataFrame]:
+        """Compute and save the `pending` work part by part, and yield each part's work once it is stored.
+
+        A feed that takes several parts has its input dealt into a folder for each first, so it is scanned only once.
         """
-        pending, attempt = self.work, 1
-        if table.exists():
-            attempt += table.read().agg(F.max("attempt")).first()[0] or 0
-            if resume:
-                pending = checkpoint(pending.join(table.written_keys(), RACE_FEED, "left_anti"))
-        for dataset, options in islice(self._instalments(pending, races_per_save), max_saves):
-            due = select_races(pending, options).where(F.col("dataset") == dataset)
-            table.replace(self._feed_results(due, dataset, options).withColumn("attempt", F.lit(attempt)), keys=due)
-
-    def _instalments(self, pending: DataFrame, races_per_save: int) -> Iterator[tuple[str, SeasonOptions]]:
-        """Each feed's pending years in consecutive spans. Spans of years, unlike lists of races, prune files."""
-        counts = sorted(pending.groupBy("dataset", "year").count().collect())
+        attempt = 1 + ((table.read().agg(F.max("attempt")).first()[0] or 0) if table.exists() else 0)
+        counts = pending.groupBy("dataset", "year").count().collect()
         for dataset in self.options.datasets:
-            races_in = {year: races_n for feed, year, races_n in counts if feed == dataset}
-            span = []
-            for year in races_in:
-                span.append(year)
-                if sum(map(races_in.get, span)) >= races_per_save or year == max(races_in):
-                    yield dataset, replace(self.options, first_year=span[0], last_year=year)
-                    span = []
-
-    def _feed_results(self, work: DataFrame, dataset: str, options: SeasonOptions) -> DataFrame:
+            parts_n, part = self._parts({year: races_n for feed, year, races_n in counts if feed == dataset})
+            work = pending.where(F.col("dataset") == dataset)
+            rows = self.chosen_rows(_LAP_TABLES[dataset]).withColumn("part", part)
+            with temporary_folder(self.spark) as folder:
+                if parts_n > 1:
+                    wanted = rows.join(work, RACE, "left_semi").hint("rebalance", "part")
+                    rows = save_table(wanted, folder, dataset, partition_by=["part"])
+                for number in range(parts_n):
+                    due = work.where(part == number)
+                    results = self._feed_results(due, dataset, rows.where(F.col("part") == number).drop("part"))
+                    table.replace(results.withColumn("attempt", F.lit(attempt)), keys=due)
+                    yield due
+
+    def clear_cancelled(self, table: KeyedTable) -> None:
+        """Remove the stored races of the run's years and feeds that have left the calendar, whatever their round."""
+        stored = self._whole_seasons(table.written_keys())
+        table.remove(stored.join(self.calendar, RACE, "left_anti"))
+
+    def export(self, table: KeyedTable, output_dir: str) -> DataFrame:
+        """Write the run's season files from all their stored rounds, and the comparison from the chosen ones."""
+        seasons = checkpoint(self._whole_seasons(table.read()).drop("attempt"))
+        export_seasons(seasons, output_dir, self.options.datasets, self.options.years)
+        chosen = select_races(seasons, self.options)
+        export_comparison(chosen, output_dir)
+        return chosen
+
+    def _whole_seasons(self, rows: DataFrame) -> DataFrame:
+        return select_races(rows, replace(self.options, rounds=())).where(F.col("dataset").isin(*self.options.datasets))
+
+    def _parts(self, races_in: Mapping[int, int]) -> tuple[int, Column]:
+        """How many parts a feed takes, and each race's. Small years share a part, and a large year is cut by race."""
+        choices, parts_n, room = [], 0, 0
+        for year, races_n in sorted(races_in.items()):
+            own_parts_n = ceil(races_n / self.races_per_save)
+            if races_n > room:
+                parts_n, room = parts_n + own_parts_n, self.races_per_save
+            room -= races_n
+            choices.append(F.when(F.col("year") == year, parts_n - own_parts_n + hash_range(RACE, own_parts_n)))
+        return parts_n, F.coalesce(*choices) if parts_n > 1 else F.lit(0)
+
+    def _feed_results(self, work: DataFrame, dataset: str, rows: DataFrame) -> DataFrame:
         calendar = _calendar_of(work, dataset)
         if dataset == TIMING_FEED:
-            figures = self._timing_feed(options).features(options.clean_air, before=[only_races(calendar)])
-            verdicts = self._timing_faults(options).select(*RACE, "error")
-            outcomes = figures.unionByName(verdicts, allowMissingColumns=True)
+            feed = TimingFeed(rows, self.chosen_rows("lap_exports"))
+            outcomes = feed.outcomes(self.options.clean_air, before=[only_races(calendar)])
         else:
-            outcomes = page_outcomes(self._read("lap_pages", options).join(calendar, RACE, "left_semi"))
+            outcomes = page_outcomes(rows.join(calendar, RACE, "left_semi"))
         return as_results(attach_calendar(outcomes, calendar, dataset).where(is_reportable()))
 
-    def _timing_faults(self, options: SeasonOptions) -> DataFrame:
-        return self._timing_feed(options).faults().withColumn("error", F.when(F.col("faults_n") > 0, BAD_KEY))
+    def _timing_faults(self) -> DataFrame:
+        feed = TimingFeed(self.chosen_rows("timing_laps"), self.chosen_rows("lap_exports"))
+        return feed.faults().withColumn("error", F.when(F.col("faults_n") > 0, BAD_KEY))
 
     def _page_faults(self) -> DataFrame:
         bad = F.col("fault").isNotNull()
         return (
-            check_lap_pages(self._read("lap_pages", self.options))
+            check_lap_pages(self.chosen_rows("lap_pages"))
             .where(bad | F.exists("laps", lambda lap: F.size(lap["Timings"]) > 0))
             .groupBy(*RACE)
             .agg(F.count_if(bad).alias("faults_n"), F.min(F.when(bad, F.col("page_id"))).alias("first_fault_id"))
             .withColumn("error", F.when(F.col("faults_n") > 0, BAD_PAGE))
         )
 
-    def _timing_feed(self, options: SeasonOptions) -> TimingFeed:
-        return TimingFeed(self._read("timing_laps", options), self._read("lap_exports", options))
-
-    def _read(self, table: str, options: SeasonOptions) -> DataFrame:
-        return select_races(read_table(self.spark, self.data_dir, table), options)
-
 
 def results_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The results of the season runs into `output_dir`. `attempt` counts the starts up to the one that saved a row."""
@@ -136,20 +179,19 @@ def season_features(
     options: SeasonOptions = SeasonOptions(),
     resume: bool = False,
     required_seasons: Seasons = (),
+    races_per_save: int = RACES_PER_SAVE,
 ) -> DataFrame:
     """Run the chosen seasons on both feeds, store the results, and export season and comparison CSV.
 
-    Season files are written from the stored results, so running a few rounds keeps the season's other rounds.
-    The comparison, like the returned rows, holds the chosen races only.
+    Season files are written from the stored results, so running a few rounds keeps the season's other rounds, unless
+    they have left the calendar. The comparison, like the returned rows, holds the chosen races only.
     """
     output_dir = output_folder(spark, output_dir, "season_features")
-    run, table = SeasonRun(spark, data_dir, options, required_seasons), results_table(spark, output_dir)
+    run, table = SeasonRun(spark, data_dir, options, required_seasons, races_per_save), results_table(spark, output_dir)
+    if table.exists():
+        run.clear_cancelled(table)
     run.save(table, resume)
-    seasons = checkpoint(select_races(table.read(), replace(options, rounds=())).drop("attempt"))
-    export_seasons(seasons, output_dir, options.datasets, options.years)
-    chosen = seasons.join(run.work, RACE_FEED, "left_semi").select(*RESULT_TYPES)
-    export_comparison(chosen, output_dir)
-    return chosen
+    return run.export(table, output_dir)
 
 
 def season_features_selected(

@@ -108,7 +108,7 @@ def test_skipped_feed_is_not_read(spark, season_dir):
 
 def test_restart_computes_only_what_is_missing(spark, season_dir, output_dir):
     table, run = results_table(spark, output_dir), SeasonRun(spark, season_dir)
-    run.save(table, resume=True, max_saves=2, races_per_save=1)
+    SeasonRun(spark, season_dir, races_per_save=4).save(table, resume=True, max_saves=2)
     # Without its marker, the second save looks as it would after a crash just before its end.
     max(Path(table.path).glob("*/_SUCCESS")).unlink()
     run.save(table, resume=True)
