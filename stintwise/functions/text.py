@@ -25,25 +25,34 @@ def parse_whole_number(text: Column, data_type: str) -> Column:
 
 
 def parse_lap_time(text: Column) -> Column:
-    """Seconds from "M:S" or "H:M:S". Each part may be signed or padded, and none is checked for range."""
+    """Seconds from "M:S" or "H:M:S". Each part may be signed or padded. H and M are integers of 32 bits."""
     with_hours = F.concat(F.lit("0:"), text)
 
-    def part(place_from_end: int) -> Column:
-        return F.substring_index(F.substring_index(with_hours, ":", -place_from_end), ":", 1).try_cast("double")
+    def part(place_from_end: int, data_type: str) -> Column:
+        return F.substring_index(F.substring_index(with_hours, ":", -place_from_end), ":", 1).try_cast(data_type)
 
     well_formed = text.rlike(rf"\A(?: *{_INTEGER} *:){{1,2}} *{_DECIMAL} *\z")
-    return F.when(well_formed, part(3) * 3600 + part(2) * 60 + part(1))
+    return F.when(well_formed, part(3, "int") * 3600.0 + part(2, "int") * 60.0 + part(1, "double"))
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """A struct of `document`, typed by `schema`, and `complete`, which is true only if the text is valid JSON.
+    """A map whose `document` is the text typed by `schema`. It counts only if `is_whole_json` holds for it.
 
-    Spark stops reading at the end of the first value and would accept anything after it. Placing the text
-    inside an outer object exposes that: `complete` is reached only past exactly one well-formed value.
+    Spark stops reading at the end of the first value and would accept anything after it. So the text becomes the
+    first member of an outer object, whose second and last has a name that the text cannot contain.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"'), _end_marker(text), F.lit('":null}'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(wrapped, f"document struct<{schema}>, complete boolean", strict)
+    return F.from_json(wrapped, f"map<string, struct<{schema}>>", strict)
+
+
+def is_whole_json(text: Column, parsed: Column) -> Column:
+    """Whether `parse_json` found exactly one well-formed value in the text."""
+    return F.map_keys(parsed).eqNullSafe(F.array(F.lit("document"), _end_marker(text)))
+
+
+def _end_marker(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def folded(name: Column | str) -> Column:

@@ -10,5 +10,6 @@ WITH laps AS (
 SELECT page_id, series_id, year, round, number::INT AS lap, timing ->> '$.driverId' AS driver_id,
        nullif(timing ->> '$.position', '')::INT AS position,
        CASE WHEN regexp_full_match(timing ->> '$.time', '( *[+-]?[0-9]+ *:){1,2} *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *')
+                 AND len([p FOR p IN parts[:-2] IF try_cast(p AS INT) IS NULL]) = 0
             THEN 3600 * coalesce(parts[-3], 0) + 60 * parts[-2] + parts[-1] END AS lap_time_s
 FROM split

@@ -4,17 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.durations import whole_milliseconds
-from stintwise.functions.text import parse_integer, parse_json, parse_lap_time
+from stintwise.functions.text import is_whole_json, parse_integer, parse_json, parse_lap_time
 from stintwise.keys import RACE, SEASON
 from stintwise.operators.projection import evaluated_once
 
 MAX_TIMINGS_PER_PAGE = 2000
 
 # The parts of the feed's two JSON documents that are read. Every leaf is text.
-LAP_PAGE_SCHEMA = """
-    MRData struct<total string, RaceTable struct<Races array<struct<
-        Laps array<struct<number string, Timings array<struct<driverId string, position string, time string>>>>
-    >>>>"""
+_PAGE_RACE = """
+    struct<Laps array<struct<number string, Timings array<struct<driverId string, position string, time string>>>>>"""
+LAP_PAGE_SCHEMA = f"MRData struct<limit string, total string, RaceTable struct<Races array<{_PAGE_RACE}>>>"
 RACE_LIST_SCHEMA = """
     MRData struct<RaceTable struct<Races array<struct<
         round string, raceName string, date string, Circuit struct<circuitId string>
@@ -27,9 +26,14 @@ def is_bad_position(text: Column) -> Column:
 
 
 def check_lap_pages(pages: DataFrame) -> DataFrame:
-    """Replace each page's body by `fault`, and for a page without one by its `total` and its nested `laps`."""
-    data = F.col("json.document.MRData")
-    races = data["RaceTable"]["Races"]
+    """Replace each page's body by `fault`, and for a page without one by its `total` and its nested `laps`.
+
+    A good page that holds a race also gets its `page_size`, the number of timings that were asked for.
+    """
+    data = F.col("json")["document"]["MRData"]
+    # An entry of the wrong shape spoils the typed list. Only the first entry matters, so that is then read by itself.
+    first_race = F.try_variant_get(F.try_parse_json("body"), "$.MRData.RaceTable.Races[0]", _PAGE_RACE)
+    races = F.coalesce(data["RaceTable"]["Races"], F.when(first_race.isNotNull(), F.array(first_race)))
     laps = F.get(races, 0)["Laps"]
     total = parse_integer(data["total"], "bigint")
 
@@ -44,7 +48,10 @@ def check_lap_pages(pages: DataFrame) -> DataFrame:
     )
     checked = evaluated_once(_parsed(pages, LAP_PAGE_SCHEMA), fault=fault)
     good = F.col("fault").isNull()
-    return checked.withColumns({"total": F.when(good, total), "laps": F.when(good, laps)}).drop("body", "json")
+    limit = parse_integer(data["limit"])
+    page_size = F.when(good & (F.size(races) > 0), F.when(limit > 0, limit).otherwise(MAX_TIMINGS_PER_PAGE))
+    contents = {"total": F.when(good, total), "laps": F.when(good, laps), "page_size": page_size}
+    return checked.withColumns(contents).drop("body", "json")
 
 
 def page_timings(checked: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def as_timing_laps(timings: DataFrame) -> DataFrame:
 
 def check_race_lists(lists: DataFrame) -> DataFrame:
     """Replace each list's body by `fault`, and for a list without one by its nested `races`."""
-    races = F.col("json.document.MRData.RaceTable.Races")
+    races = F.col("json")["document"]["MRData"]["RaceTable"]["Races"]
     has_bad_round = F.exists(races, lambda race: parse_integer(race["round"]).isNull())
     fault = _document_fault(races).when(has_bad_round, "bad_round")
     checked = evaluated_once(_parsed(lists, RACE_LIST_SCHEMA), fault=fault)
@@ -107,6 +114,6 @@ def _parsed(responses: DataFrame, schema: str) -> DataFrame:
 def _document_fault(races: Column) -> Column:
     return (
         F.when(F.col("body").isNull(), "no_body")
-        .when(F.col("json.complete").isNull(), "not_json")
+        .when(~is_whole_json(F.col("body"), F.col("json")), "not_json")
         .when(races.isNull(), "no_races")
     )

@@ -26,6 +26,8 @@ def applied(spark, function, texts) -> list:
 def test_lap_time_text(spark):
     readable = {"1:27.345": 87.345, "1:02:03.500": 3723.5, "1:75": 135, "-1:30": -30, " +1 : .5 ": 60.5, "0:-1:2.": -58}
     unreadable = ["59.123", "1:", "a:1.0", "1.5:10", "1:2:3:4", "1:27.3d", "1:1e1", "1:2,5", "1：2", "1:inf", "", None]
+    readable |= {"2147483647:00": 128849018820, "-2147483648:0:0": -7730941132800}
+    unreadable += ["2147483648:00", "2147483648:0:0", "0:-2147483649:0"]
     assert applied(spark, parse_lap_time, [*readable, *unreadable]) == [*readable.values(), *[None] * len(unreadable)]
 
 
@@ -52,6 +54,8 @@ def test_page_faults(spark):
         page_body([])[:-1]: "not_json",
         page_body([]) + "}": "not_json",
         page_body([]) * 2: "not_json",
+        page_body([]) + ',"x":1': "not_json",
+        page_body([]) + ',"x":null}': "not_json",
         page_body([]).replace('"', "'"): "not_json",
         '{"MRData": {"total": "1"}}': "no_races",
         page_body([], total=None): "bad_total",
@@ -61,6 +65,8 @@ def test_page_faults(spark):
         with_position(""): None,
         with_races(): None,
         with_races({}, {"Laps": [{"number": "never read"}]}): None,
+        with_races({"Laps": []}, "x", 7): None,
+        with_races({"Laps": [{"number": "read"}]}, "x"): "bad_lap_number",
     }
     checked = check_lap_pages(frame(spark, "lap_pages", map(page, faults))).orderBy("page_id")
     assert [row.fault for row in checked.collect()] == list(faults.values())
