@@ -10,7 +10,10 @@ from stintwise import audits, models, plans, reports, streaming
 from stintwise.operators.calendar import MissingScheduleError
 from stintwise.options import CleanAirOptions, SeasonOptions, parse_rounds
 from stintwise.plans import importing
+from stintwise.plans.pages import import_downloads
 from stintwise.plans.rebuild import rebuild_from_exports, rebuild_from_files
+from stintwise.plans.refresh import refresh_seasons
+from stintwise.plans.season import RACES_PER_SAVE, SeasonRun
 from stintwise.session import build_session
 from stintwise.sinks.tables import save_table
 from stintwise.sources.files import read_season_files
@@ -24,6 +27,7 @@ IMPORTS = {
     "laps": importing.import_laps,
     "schedules": importing.import_schedules,
     "pages": importing.import_pages,
+    "page-downloads": import_downloads,
     "race-lists": importing.import_race_lists,
     "season-files": importing.import_season_files,
 }
@@ -78,7 +82,10 @@ def build_parser() -> argparse.ArgumentParser:
     season.add_argument("--keep-first-lap", action="store_true", help="do not trim each stint's first valid lap")
     season.add_argument("--drop-last-lap", action="store_true", help="trim each stint's last valid lap")
     season.add_argument("--skip-pace-only", action="store_true", help="leave the pace-only feed unread")
-    season.add_argument("--resume", action="store_true", help="keep the races that an earlier start has saved")
+    season.add_argument("--races-per-save", type=int, default=RACES_PER_SAVE, help="the most that a stop can cost")
+    again = season.add_mutually_exclusive_group()
+    again.add_argument("--resume", action="store_true", help="keep the races that an earlier start has saved")
+    again.add_argument("--refresh", action="store_true", help="compute only what has changed since the last refresh")
     season.add_argument(
         "--require",
         type=int,
@@ -100,10 +107,10 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", help="such as '30 seconds'; if left out, catch up and end")
     follow.add_argument("--files-per-batch", type=int, default=1000)
 
-    load = add_command("import", _import, "add downloaded files to the input tables", "--data")
+    load = add_command("import", _import, "bring downloaded files into the input tables", "--data")
     load.add_argument("kind", choices=IMPORTS)
     load.add_argument("source", help="folder of the files")
-    load.add_argument("--duration-unit", choices=UNITS_PER_MILLISECOND, help="for laps whose durations are numbers")
+    load.add_argument("--duration-unit", choices=UNITS_PER_MILLISECOND, help="for lap files that state no unit")
     return parser
 
 
@@ -118,7 +125,12 @@ def _run_seasons(spark: SparkSession, request: argparse.Namespace) -> None:
     cleaning = CleanAirOptions(request.clean_gap_s, not request.keep_first_lap, request.drop_last_lap)
     options = SeasonOptions(request.first_year, request.last_year, request.rounds, request.skip_pace_only, cleaning)
     required = [(series_id, year) for series_id, year in request.require]
-    plans.season_features(spark, request.data, request.output, options, request.resume, required)
+    data, output, races_per_save = request.data, request.output, request.races_per_save
+    if request.refresh:
+        report = refresh_seasons(SeasonRun(spark, data, options, required, races_per_save), output)
+        save_table(report, output, "refresh_report")
+    else:
+        plans.season_features(spark, data, output, options, request.resume, required, races_per_save)
 
 
 def _rebuild(spark: SparkSession, request: argparse.Namespace) -> None:

@@ -1,13 +1,16 @@
-"""Add downloaded files to the input tables. Whatever a table already holds is skipped, so imports can be repeated."""
+"""Bring downloaded files into the input tables. What is imported again replaces its earlier rows, and no others."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintwise.functions.durations import seconds
+from stintwise.functions.laps import is_valid
 from stintwise.keys import RACE, SEASON
+from stintwise.operators.conform import apply_export_notes
 from stintwise.sources.files import read_page_files, read_race_list_files, read_season_files
 from stintwise.sources.schemas import TABLE_SCHEMAS
-from stintwise.sources.tables import read_table, table_path
-from stintwise.sources.timing_export import conform_lap_export, conform_schedule_export
+from stintwise.sources.tables import read_timing_feed, table_path, writable_table
+from stintwise.sources.timing_export import conform_schedule_export, read_lap_exports
 
 
 def create_missing_tables(spark: SparkSession, data_dir: str) -> None:
@@ -17,38 +20,47 @@ def create_missing_tables(spark: SparkSession, data_dir: str) -> None:
 
 
 def import_laps(spark: SparkSession, data_dir: str, source: str, duration_unit: str | None = None) -> None:
-    """Import Parquet exports of one column layout, found under `series_id=<s>/year=<y>/round=<r>/`."""
-    known = read_table(spark, data_dir, "timing_laps")
-    last_row_id = known.agg(F.max("row_id")).first()[0] or 0
-    feed = conform_lap_export(spark.read.parquet(source), duration_unit, first_row_id=last_row_id + 1)
+    """Import Parquet exports race by race. The race is in their columns or in `series_id=<s>/year=<y>/round=<r>/`."""
+    laps, notes = (writable_table(spark, data_dir, table, RACE) for table in ("timing_laps", "lap_exports"))
+    last_row_id = laps.read().agg(F.max("row_id")).first()[0] or 0
+    feed = read_lap_exports(spark, source, duration_unit, first_row_id=last_row_id + 1)
     # The notes go first: should the import stop in between, no lap is left without the note that explains its nulls.
-    _append_new(feed.exports.join(known.select(*RACE).distinct(), RACE, "left_anti"), data_dir, "lap_exports", RACE)
-    _append_new(feed.laps, data_dir, "timing_laps", RACE)
+    notes.replace(feed.exports)
+    laps.replace(feed.laps)
+
+
+def describe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the timing tables hold for each race: its rows, absent columns, timed and valid laps, and total times."""
+    feed = read_timing_feed(spark, data_dir)
+    figures = {
+        "timed_laps_n": F.count("lap_time_ms"),
+        "valid_laps_n": F.count_if(is_valid()),
+        "lap_time_sum_s": F.sum(F.col("lap_time_ms").cast("double")) / 1000,
+        "last_time_s": F.max(seconds("time_ms")),
+    }
+    races = apply_export_notes(feed.laps, feed.exports).groupBy(*RACE)
+    races = races.agg(F.count("*").alias("rows_n"), *(figure.alias(name) for name, figure in figures.items()))
+    absent = F.sort_array(F.coalesce("absent_columns", F.array())).alias("absent_columns")
+    return races.join(feed.exports, RACE, "left").select(*RACE, "rows_n", absent, *figures)
 
 
 def import_schedules(spark: SparkSession, data_dir: str, source: str) -> None:
-    """Import CSV schedules of one column layout, found under `series_id=<s>/year=<y>/`."""
+    """Import CSV schedules of one column layout season by season, found under `series_id=<s>/year=<y>/`."""
     export = spark.read.csv(source, header=True, escape='"', multiLine=True, enforceSchema=False)
-    _append_new(conform_schedule_export(export), data_dir, "fresh_schedules", SEASON)
+    writable_table(spark, data_dir, "fresh_schedules", SEASON).replace(conform_schedule_export(export))
 
 
 def import_pages(spark: SparkSession, data_dir: str, source: str) -> None:
-    """Import saved JSON lap pages, found under `series_id=<s>/year=<y>/round=<r>/`."""
-    _append_new(read_page_files(spark, source), data_dir, "lap_pages", ["page_id"])
+    """Import saved JSON lap pages file by file, found under `series_id=<s>/year=<y>/round=<r>/`."""
+    writable_table(spark, data_dir, "lap_pages", [*RACE, "page_id"]).replace(read_page_files(spark, source))
 
 
 def import_race_lists(spark: SparkSession, data_dir: str, source: str) -> None:
-    """Import saved JSON race lists, found under `series_id=<s>/year=<y>/`."""
-    _append_new(read_race_list_files(spark, source), data_dir, "race_lists", ["list_id"])
+    """Import saved JSON race lists file by file, found under `series_id=<s>/year=<y>/`."""
+    writable_table(spark, data_dir, "race_lists", [*SEASON, "list_id"]).replace(read_race_list_files(spark, source))
 
 
 def import_season_files(spark: SparkSession, data_dir: str, source: str) -> None:
-    """Import the season CSV files of earlier runs, found under `series_id=<s>/<dataset>/`."""
+    """Import the season CSV files of earlier runs file by file, found under `series_id=<s>/<dataset>/`."""
     files = read_season_files(spark, f"{source}/series_id=*")
-    _append_new(files, data_dir, "feature_files", ["series_id", "folder", "file_name"])
-
-
-def _append_new(rows: DataFrame, data_dir: str, table: str, identity: list[str]) -> None:
-    known = read_table(rows.sparkSession, data_dir, table)
-    new = rows.join(known.select(*identity).distinct(), identity, "left_anti").select(*known.columns)
-    new.write.mode("append").parquet(table_path(data_dir, table))
+    writable_table(spark, data_dir, "feature_files", ["series_id", "folder", "file_name"]).replace(files)

@@ -1,9 +1,10 @@
 """Folders of saved responses and season files, read as the input tables that hold one row per file.
 
-Ids are hashes of the files' paths. Spark lists no file of zero bytes, so such files give no row.
+Ids are hashes of the files' paths. A file of zero bytes gives a row with an empty text, so that it shows as faulty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.functions.text import parse_integer
@@ -51,10 +52,19 @@ def read_season_files(spark: SparkSession, folder: str, series_id: int = 1) -> D
 
 def _whole_files(spark: SparkSession, folder: str, partitions: list[str]) -> DataFrame:
     schema = ", ".join(["value string", *(f"{name} {LAP_TYPES[name]}" for name in partitions)])
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return (
-        spark.read.schema(schema)
-        .text(folder, wholetext=True)
-        .withColumns({"path": path, "file_id": F.xxhash64(path)})
-        .withColumn("modified_at", F.col("_metadata.file_modification_time"))
-    )
+    scan = spark.read.schema(schema).text(folder, wholetext=True)
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    filled = scan.select("*", _decoded("_metadata.file_path"), modified_at)
+
+    # Spark lists files of zero bytes but scans none, so they are the listed files that a scan of sizes does not meet.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})).select(_decoded("uri"))
+    met = spark.read.format("binaryFile").load(folder).select(_decoded("_metadata.file_path"))
+    from_path = {key: F.regexp_extract("path", f".*/{key}=([^/]*)/", 1).try_cast(LAP_TYPES[key]) for key in partitions}
+    empty = listed.join(met, "path", "left_anti").withColumns({"value": F.lit(""), "modified_at": F.now(), **from_path})
+    return filled.unionByName(empty).withColumn("file_id", F.xxhash64("path"))
+
+
+def _decoded(uri: str) -> Column:
+    """A file's URI in one spelling, whichever part of Spark names it."""
+    one_slash = F.regexp_replace(uri, "^([^:/]+):///", "$1:/")
+    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B"))).alias("path")

@@ -1,10 +1,14 @@
 """The input tables: one Parquet file or folder each, side by side in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators.timing_feed import TimingFeed
+from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.json_feed import as_timing_laps, check_lap_pages, page_timings
 from stintwise.sources.schemas import TABLE_SCHEMAS
+from stintwise.workspace import matching_paths
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,8 +16,17 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema, so that no file is opened to find one."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """Read a plain or an imported table with its declared schema, so that no file is opened to find one."""
+    imported = KeyedTable(spark, table_path(data_dir, table), [], TABLE_SCHEMAS[table])
+    return imported.read() if imported.exists() else spark.read.schema(imported.schema).parquet(imported.path)
+
+
+def writable_table(spark: SparkSession, data_dir: str, table: str, key: Sequence[str]) -> KeyedTable:
+    """An input table in which imports replace rows by `key`. It starts from any plain Parquet files in its folder."""
+    imported = KeyedTable(spark, table_path(data_dir, table), key, TABLE_SCHEMAS[table])
+    if matching_paths(spark, imported.path) and not imported.exists():
+        imported.load(read_table(spark, data_dir, table))
+    return imported
 
 
 def read_timing_feed(spark: SparkSession, data_dir: str) -> TimingFeed:

@@ -1,13 +1,20 @@
 """Tables exported by the timing feed's client, which has column names and types of its own."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Callable, Iterable
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DayTimeIntervalType, FractionalType, NumericType
+from pyspark.sql.types import DayTimeIntervalType, FractionalType, NumericType, StructType
 
 from stintwise.functions.durations import interval_milliseconds
 from stintwise.keys import RACE, SEASON
+from stintwise.operators.results import stack
 from stintwise.operators.timing_feed import TimingFeed
 from stintwise.sources.schemas import LAP_TYPES
+from stintwise.workspace import ScratchTable
 
 # The client's name for each lap column.
 EXPORT_NAMES = {
@@ -29,35 +36,117 @@ UNITS_PER_MILLISECOND = {"s": 0.001, "ms": 1, "us": 1_000, "ns": 1_000_000}
 
 
 def conform_lap_export(export: DataFrame, duration_unit: str | None = None, first_row_id: int = 0) -> TimingFeed:
-    """Type exported laps that carry a race key, and note which columns they lack.
+    """Type exported laps of one layout that carry a race key, and note which columns they lack.
 
-    Conform each layout on its own before any union, which would turn an absent column into null values.
     Durations are intervals. Plain numbers count as durations only if `duration_unit` names their unit.
     """
-    absent = [name for name, exported in EXPORT_NAMES.items() if exported not in export.columns]
+    laps = _typed_laps(export, lambda _: F.lit(UNITS_PER_MILLISECOND.get(duration_unit)))
+    return _as_feed(laps.withColumn("absent_columns", _absent_columns(export.columns)), first_row_id)
+
+
+def read_lap_exports(
+    spark: SparkSession, folder: str, duration_unit: str | None = None, first_row_id: int = 0
+) -> TimingFeed:
+    """Read a folder of Parquet exports whose columns, types and duration units differ from race to race.
+
+    Each file's footer tells its columns, and the unit of durations that pandas or Arrow wrote. `duration_unit` is for
+    the files that hold plain numbers. Raises `ValueError` if it is needed and not given, or if the files of one race
+    differ in their columns.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    files = ScratchTable(spark).save(files.select("path", "_metadata.file_path", _layout("content").alias("layout")))
+    examples = dict(files.groupBy("layout").agg(F.min("path")).collect())
+    schemas = {layout: spark.read.parquet(path).schema for layout, path in examples.items()}
+
+    def by_layout(value: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("layout") == layout, value(layout)) for layout in schemas))
+
+    def units(exported: str, layout: str) -> Column:
+        stated = json.loads(layout).get(exported, "null")
+        unit = stated.removeprefix("duration[").removesuffix("]") if stated.startswith("duration") else duration_unit
+        if not unit and stated != "null" and isinstance(schemas[layout][exported].dataType, NumericType):
+            raise ValueError(f"{exported} in {examples[layout]} is a plain number, so a duration unit is needed")
+        return F.lit(UNITS_PER_MILLISECOND.get(unit)).cast("double")
+
+    def read_together(schema: StructType, layouts: list[str]) -> DataFrame:
+        own = files.where(F.col("layout").isin(layouts))
+        paths = [folder] if len(layouts) == len(schemas) else [row.path for row in own.select("path").toLocalIterator()]
+        export = spark.read.schema(schema).option("basePath", folder).parquet(*paths).select("*", "_metadata.file_path")
+        laps = _typed_laps(export.join(own, "file_path"), lambda name: by_layout(lambda layout: units(name, layout)))
+        absent = by_layout(lambda layout: _absent_columns(schemas[layout].names))
+        return laps.withColumn("absent_columns", absent).drop("layout")
+
+    if not schemas:
+        raise ValueError(f"{folder} holds no exports")
+    feed = _as_feed(stack(read_together(*scan) for scan in _scans(schemas)), first_row_id)
+    notes = ScratchTable(spark).save(feed.exports)
+    mixed = notes.groupBy(*RACE).count().where("count > 1").first()
+    if mixed:
+        raise ValueError(f"the files of race {mixed[:3]} differ in their columns")
+    return TimingFeed(feed.laps, notes)
+
+
+def _layout(content: str) -> Column:
+    """The columns of a Parquet file with their Arrow types, as JSON."""
 
+    @F.arrow_udf("string")
+    def from_footers(files: pa.Array) -> pa.Array:
+        schemas = (pq.read_schema(pa.BufferReader(file.as_buffer())) for file in files)
+        layouts = ({field.name: str(field.type) for field in schema} for schema in schemas)
+        return pa.array(map(json.dumps, layouts), pa.string())
+
+    return from_footers(content)
+
+
+def _scans(schemas: dict[str, StructType]) -> list[tuple[StructType, list[str]]]:
+    """Layouts that give no column two types can share a scan, with all of their columns as its schema."""
+    scans = []
+    for layout, schema in sorted(schemas.items()):
+        for joint, layouts in scans:
+            if all(field.dataType == joint[field.name].dataType for field in schema if field.name in joint.names):
+                break
+        else:
+            joint, layouts = StructType(), []
+            scans.append((joint, layouts))
+        layouts.append(layout)
+        for field in schema:
+            if field.name not in joint.names:
+                joint.add(field)
+    return scans
+
+
+def _absent_columns(present: Iterable[str]) -> Column:
+    return F.lit([name for name, exported in EXPORT_NAMES.items() if exported not in present]).cast("array<string>")
+
+
+def _typed_laps(export: DataFrame, units_per_millisecond: Callable[[str], Column]) -> DataFrame:
     def converted(name: str) -> Column:
-        if name in absent:
-            return F.lit(None)
         exported = EXPORT_NAMES.get(name, name)
+        if exported not in export.columns and name not in RACE:
+            return F.lit(None)
         value, data_type = _without_nan(export, exported), export.schema[exported].dataType
         if not name.endswith("_ms"):
             return value
         if isinstance(data_type, DayTimeIntervalType):
             return interval_milliseconds(value)
-        if duration_unit and isinstance(data_type, NumericType):
-            return F.round(value / UNITS_PER_MILLISECOND[duration_unit])
+        number = F.round(value / units_per_millisecond(exported)) if isinstance(data_type, NumericType) else F.lit(None)
         # A pit time that cannot be read still marks a pit lap.
-        return F.when(value.isNotNull() & name.startswith("pit_"), 0)
+        return F.coalesce(number, F.when(value.isNotNull() & name.startswith("pit_"), 0))
+
+    types = {"row_id": "bigint", **LAP_TYPES, "layout": "string"}
+    return export.select(*(converted(name).try_cast(data_type).alias(name) for name, data_type in types.items()))
+
 
-    laps = export.select(
-        (F.monotonically_increasing_id() + first_row_id).alias("row_id"),
-        *(converted(name).try_cast(data_type).alias(name) for name, data_type in LAP_TYPES.items()),
+def _as_feed(typed: DataFrame, first_row_id: int) -> TimingFeed:
+    """Laps keep the row ids that they came with, and the others are numbered in the order of their files."""
+    laps = typed.select(
+        F.coalesce("row_id", F.monotonically_increasing_id() + first_row_id).alias("row_id"),
+        *LAP_TYPES,
         F.lit(None).cast("timestamp").alias("lap_end_at"),
         F.current_timestamp().alias("received_at"),
     )
-    notes = {"absent_columns": F.lit(absent).cast("array<string>"), "exported_at": F.current_timestamp()}
-    return TimingFeed(laps, laps.select(*RACE).distinct().withColumns(notes))
+    notes = typed.select(*RACE, "absent_columns").distinct()
+    return TimingFeed(laps, notes.withColumn("exported_at", F.current_timestamp()))
 
 
 def conform_schedule_export(export: DataFrame) -> DataFrame:
