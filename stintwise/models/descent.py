@@ -1,84 +1,103 @@
-"""Fit a convex model whose parameters are too many for one task, by keeping them as rows of a table.
+"""Fit a convex model for each series, with its parameters kept as rows of a table so that they may be any number.
 
 The method is limited-memory BFGS in its compact form (Byrd, Nocedal and Schnabel, 1994). Each parameter's row
-holds its own share of the history, and only a fixed handful of inner products leaves the cluster in each pass.
+holds its own share of the history. A pass is one write, which also sums the few inner products that steer the next.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stintwise.keys import SERIES
 from stintwise.workspace import ScratchTable
 
 HISTORY = 6
 
-Derivatives = Callable[[DataFrame], DataFrame]
+Derivatives = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def minimise(parameters: DataFrame, derivatives: Derivatives, tolerance: float) -> DataFrame:
-    """The `value` of each parameter at the minimum, starting from zero.
+class _Progress(NamedTuple):
+    largest_step: float
+    descent: float
+    rise: float
+    products: list[float]
+
+
+def minimise(data: DataFrame, start: DataFrame, derivatives: Derivatives, tolerance: float) -> DataFrame:
+    """The `value` of each parameter at the minimum. Series whose start is already there take no further pass.
 
     Args:
-        parameters: One row per parameter, with its key columns only.
-        derivatives: Maps keys and `value` to keys, `gradient` and `curvature`, the positive second derivative.
+        data: What the model is fitted to, by series.
+        start: One row per parameter, with its key columns and a first `value`.
+        derivatives: Maps data and values to keys, `gradient` and `curvature`, the positive second derivative.
         tolerance: Stop once no parameter would move further than this if it were fitted alone.
     """
-    key, scratch = parameters.columns, ScratchTable(parameters.sparkSession)
-    nothing = F.array().cast("array<double>")
-    start = derivatives(parameters.withColumn("value", F.lit(0.0)))
-    state = scratch.save(start.withColumns({"value": F.lit(0.0), "moves": nothing, "changes": nothing}))
-    remembered = 0
+    spark, key = data.sparkSession, start.drop("value").columns
+    start = ScratchTable(spark).save(start)
+    checked = ScratchTable(spark).save(start.join(derivatives(data, start), key))
+    unsettled = checked.where(F.expr("abs(gradient / curvature)") > tolerance).select(*SERIES).distinct()
+    if unsettled.isEmpty():
+        return start
+    data = ScratchTable(spark).save(data.join(unsettled, SERIES, "left_semi"))
+    fitted = _descend(checked.join(unsettled, SERIES, "left_semi"), key, lambda at: derivatives(data, at), tolerance)
+    return start.join(unsettled, SERIES, "left_anti").unionByName(fitted)
+
+
+def _descend(
+    state: DataFrame, key: Sequence[str], derivatives: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """Try move after move. One whose slope at its end shows that it overshoots is shortened and tried again."""
+    scratch, remembered = ScratchTable(state.sparkSession), 1
+    history = [f"CAST(array() AS array<double>) AS {name}" for name in ("moves", "changes")]
+    state = state.selectExpr(*key, "value", "gradient", *history, "-gradient / curvature AS move")
     while True:
-        largest_step, move = _next_move(state, remembered)
-        if largest_step <= tolerance:
-            return state.select(*key, "value")
-        state = _advance(state.withColumn("move", move), key, derivatives, scratch)
-        remembered = min(remembered + 1, HISTORY)
-
-
-def _next_move(state: DataFrame, remembered: int) -> tuple[float, Column]:
-    """The largest single-parameter Newton step, and the quasi-Newton move as an expression over each row."""
-    gradient, curvature = F.col("gradient"), F.col("curvature")
-    moves = [F.col("moves")[age] for age in range(remembered)]
-    changes = [F.col("changes")[age] for age in range(remembered)]
-    basis = [*moves, *(change / curvature for change in changes)]
-    products = [F.sum(left * right) for left in basis for right in (*changes, gradient)]
-    largest_step, *sums = state.agg(F.max(F.abs(gradient / curvature)), *products).first()
-    if not (remembered and largest_step):
-        return largest_step or 0.0, -gradient / curvature
-
-    by_moves, by_changes = np.reshape(sums, (2, remembered, remembered + 1))
+        reached = derivatives(state.selectExpr(*key, "value + move AS value")).withColumnRenamed("gradient", "slope")
+        trial = state.join(reached, key).selectExpr(
+            "*",
+            f"slice(array_append(moves, move), -{remembered}, {remembered}) AS new_moves",
+            f"slice(array_append(changes, slope - gradient), -{remembered}, {remembered}) AS new_changes",
+        )
+        trial, progress = _save_and_measure(trial, remembered, scratch)
+        if progress.largest_step <= tolerance:
+            return trial.selectExpr(*key, "value + move AS value")
+        if progress.rise > progress.descent / 2:
+            shortened = F.col("move") * (progress.descent / (progress.descent + progress.rise))
+            state = trial.withColumn("move", shortened).select(*state.columns)
+        else:
+            taken = [F.expr("value + move"), "slope", "new_moves", "new_changes", _next_move(progress, remembered)]
+            state = trial.select(*key, *taken).toDF(*state.columns)
+            remembered = min(remembered + 1, HISTORY)
+
+
+def _basis(remembered: int) -> list[str]:
+    ages = range(remembered)
+    return [f"new_moves[{age}]" for age in ages] + [f"new_changes[{age}] / curvature" for age in ages]
+
+
+def _save_and_measure(trial: DataFrame, remembered: int, scratch: ScratchTable) -> tuple[DataFrame, _Progress]:
+    others = [*(f"new_changes[{age}]" for age in range(remembered)), "slope"]
+    products = ", ".join(f"sum({left} * {right})" for left in _basis(remembered) for right in others)
+    figures = ["max(abs(slope / curvature))", "-sum(move * gradient)", "sum(move * slope)", f"array({products})"]
+    observation = Observation()
+    measured = trial.observe(observation, *(F.expr(text).alias(name) for name, text in zip(_Progress._fields, figures)))
+    saved, progress = scratch.save(measured), _Progress(**observation.get)
+    if not np.isfinite([*progress[:-1], *progress.products]).all():
+        raise ArithmeticError("the fit has left the range of finite numbers")
+    return saved, progress
+
+
+def _next_move(progress: _Progress, remembered: int) -> Column:
+    """The quasi-Newton move, as an expression over each row."""
+    by_moves, by_changes = np.reshape(progress.products, (2, remembered, remembered + 1))
     upper = np.triu(by_moves[:, :-1])
     scale = upper[-1, -1] / by_changes[-1, -2]
     change_weights = np.linalg.solve(upper, by_moves[:, -1])
     coupling = np.diag(np.diag(upper)) + scale * by_changes[:, :-1]
     move_weights = np.linalg.solve(upper.T, scale * by_changes[:, -1] - coupling @ change_weights)
-    weights = [*move_weights, *(scale * change_weights), -scale]
-    return largest_step, sum(vector * float(weight) for vector, weight in zip([*basis, gradient / curvature], weights))
-
-
-def _advance(state: DataFrame, key: Sequence[str], derivatives: Derivatives, scratch: ScratchTable) -> DataFrame:
-    """Take the move, shortened for as long as the slope at its end shows that it overshoots."""
-    move, value = F.col("move"), (F.col("value") + F.col("move")).alias("value")
-    while True:
-        reached = derivatives(state.select(*key, value)).withColumnRenamed("gradient", "new_gradient")
-        state = scratch.save(state.drop("curvature", "new_gradient").join(reached, key))
-        descent, rise = state.agg(-F.sum(move * F.col("gradient")), F.sum(move * F.col("new_gradient"))).first()
-        if rise <= descent / 2:
-            break
-        state = state.withColumn("move", move * (descent / (descent + rise)))
-
-    def remembering(history: str, latest: Column) -> Column:
-        oldest_kept = F.when(F.size(history) < HISTORY, 1).otherwise(2)
-        return F.array_append(F.slice(history, oldest_kept, HISTORY), latest).alias(history)
-
-    return state.select(
-        *key,
-        value,
-        F.col("new_gradient").alias("gradient"),
-        "curvature",
-        remembering("moves", move),
-        remembering("changes", F.col("new_gradient") - F.col("gradient")),
-    )
+    # As one array the weights stay out of the generated code, which is then compiled once and not in every pass.
+    weights = ", ".join(f"{weight:.17e}" for weight in (*move_weights, *(scale * change_weights), -scale))
+    vectors = ", ".join([*_basis(remembered), "slope / curvature"])
+    return F.expr(f"aggregate(zip_with(array({vectors}), array({weights}), (x, y) -> x * y), 0D, (x, y) -> x + y)")

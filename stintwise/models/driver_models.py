@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.order_statistics import median, quantile
 from stintwise.functions.text import folded
 from stintwise.keys import CAREER, DRIVER_SEASON, ENTRY, RACE, SEASON, SERIES
-from stintwise.models.training import SavedModel, clipped, is_held_out, with_features
+from stintwise.models.training import SavedModel, clipped, constant_model, is_held_out, with_features
 from stintwise.operators.groups import Groups, by_group_size, summarise_groups
 from stintwise.operators.pace import pace_ratios
 from stintwise.operators.timing_feed import TimingFeed
@@ -106,12 +106,12 @@ def driving_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str
 def cluster_profiles(profiles: DataFrame, model_path: str) -> DataFrame:
     """Add `cluster` by k-means on the standardised traits. The scaling and the centres are saved and read back."""
     profiles = checkpoint(profiles)
-    if profiles.select(*PROFILE_TRAITS).distinct().limit(2).count() < 2:
-        return profiles.withColumn("cluster", F.lit(0))
+    all_alike = profiles.select(*PROFILE_TRAITS).distinct().limit(2).count() < 2
     stages = [
         VectorAssembler(inputCols=PROFILE_TRAITS, outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
         KMeans(k=PROFILES, predictionCol="cluster", maxIter=200, tol=1e-3, seed=1),
     ]
-    Pipeline(stages=stages).fit(profiles).write().overwrite().save(model_path)
+    model = constant_model("cluster", "0") if all_alike else Pipeline(stages=stages).fit(profiles)
+    model.write().overwrite().save(model_path)
     return PipelineModel.load(model_path).transform(profiles).select(*profiles.columns, "cluster")

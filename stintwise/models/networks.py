@@ -1,7 +1,8 @@
 """Which drivers can be compared through chains of team-mates.
 
 The graph is kept as drivers and the line-ups they sat in, so a team of many drivers costs its size and not its
-square. Series that fit a task are searched there, side by side, and larger ones by joins.
+square. Series that fit a task are searched there, side by side, and larger ones by joins. Both spread the smallest
+driver one link per pass until nothing changes, so the result is the same.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stintwise.keys import CAREER, RACE, SERIES
 from stintwise.models.series_solvers import search_network
-from stintwise.operators.groups import split_by_size
+from stintwise.operators.groups import Groups, by_group_size, join_many_to_many, split_by_size
 from stintwise.sources.tables import read_table
 from stintwise.workspace import ScratchTable, checkpoint
 
@@ -24,11 +25,16 @@ def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_up_seats(laps: DataFrame) -> DataFrame:
     """One row per driver of each distinct line-up that a team ever fielded. A driver without a team sits alone."""
     entries = laps.dropna(subset="driver").select(*RACE, "team", "driver").distinct()
-    without_team = F.when(F.col("team").isNull(), F.col("driver"))
-    fielded = entries.groupBy(*RACE, "team", without_team).agg(F.sort_array(F.collect_list("driver")).alias("drivers"))
-    line_ups = fielded.select(*SERIES, "drivers").distinct().withColumn("line_up", F.monotonically_increasing_id())
-    seats_n, driver = F.size("drivers").alias("seats_n"), F.explode("drivers").alias("driver")
-    return checkpoint(line_ups.select(*SERIES, "line_up", seats_n, driver))
+    entries = checkpoint(entries.withColumn("alone", F.when(F.col("team").isNull(), F.col("driver"))))
+    garage = [*RACE, "team", "alone"]
+
+    def seats(rows: DataFrame, groups: Groups) -> DataFrame:
+        # A line-up is named by a 128-bit hash of its drivers that takes them in any order, so none is ever listed.
+        halves = {half: F.bit_xor(F.xxhash64(F.lit(half), *CAREER)) for half in ("high", "low")}
+        seated = groups.totals(rows, garage, seats_n=F.count("*"), **halves)
+        return seated.select(*SERIES, F.concat_ws(":", *halves).alias("line_up"), "seats_n", "driver")
+
+    return checkpoint(by_group_size(entries, garage, seats).distinct())
 
 
 def networks(seats: DataFrame) -> DataFrame:
@@ -62,11 +68,9 @@ def _teammate_counts(seats: DataFrame) -> DataFrame:
     largest = seats.groupBy(*CAREER).agg(F.max(F.struct("seats_n", "line_up")).alias("largest"))
     largest = largest.select(*CAREER, "largest.seats_n", F.col("largest.line_up").alias("main"))
     members = seats.select("line_up", F.col("driver").alias("mate"))
+    others = seats.select(*CAREER, "line_up").join(largest, CAREER).where(F.col("line_up") != F.col("main"))
     added = (
-        seats.select(*CAREER, "line_up")
-        .join(largest, CAREER)
-        .where(F.col("line_up") != F.col("main"))
-        .join(members, "line_up")
+        join_many_to_many(checkpoint(others), members, ["line_up"])
         .join(members.withColumnRenamed("line_up", "main"), ["main", "mate"], "left_anti")
         .groupBy(*CAREER)
         .agg(F.count_distinct("mate").alias("added_n"))

@@ -1,20 +1,23 @@
 """Rate drivers across a whole series, allowing for who they raced and for what they drove.
 
-Spark reduces the laps to a small model per series. Series whose model is checked to fit a task are solved there,
-side by side. Larger ones are solved with their parameters spread over the cluster.
+Spark reduces the laps to a small model per series. Every series is fitted the same way: blocks of it that fit a task
+give a first guess, and `descent.minimise` takes that to the tolerance. For a series of one block nothing is left to do.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.keys import CAREER, DRIVER_SEASON, ENTRY, RACE, SERIES
 from stintwise.models.descent import minimise
 from stintwise.models.series_solvers import fit_effects, fit_strengths
-from stintwise.operators.groups import Groups, split_by_size
+from stintwise.operators.groups import Groups, max_group_rows
+from stintwise.operators.joins import lookup_table
 from stintwise.operators.pace import clean_air_statistics, driver_paces, team_entries
 from stintwise.options import CleanAirOptions
 from stintwise.sources.tables import read_timing_feed
-from stintwise.workspace import checkpoint
+from stintwise.workspace import ScratchTable
 
 EFFECT = [*SERIES, "effect"]
 # What an entry and each of its games count towards the group limit. At the default limit a task gets at most
@@ -41,12 +44,12 @@ def race_scores(kept: DataFrame, groups: Groups) -> DataFrame:
 
 def strengths(scores: DataFrame) -> DataFrame:
     """The most likely strengths, after one extra win and one extra loss each against an anchor of strength 1."""
-    scores = checkpoint(scores)
-    ordinary, oversized = split_by_size(scores, SERIES, weight=ENTRY_WEIGHT + GAME_WEIGHT * F.col("games_n"))
-    fitted = ordinary.groupBy(*SERIES).applyInPandas(fit_strengths, "series_id bigint, driver string, value double")
-    if oversized is not None:
-        drivers = oversized.select(*CAREER).distinct()
-        fitted = fitted.unionByName(minimise(drivers, lambda values: game_derivatives(oversized, values), 1e-8))
+    scores = ScratchTable(scores.sparkSession).save(scores)
+    weight = ENTRY_WEIGHT + GAME_WEIGHT * F.col("games_n")
+    # A race too large for any block says nothing to the first guess, and counts in full after it.
+    guessable = scores.where(weight * (F.col("games_n") + 1) <= max_group_rows(scores))
+    start = _first_guess(scores.select(*CAREER), _in_blocks(guessable, RACE, weight), fit_strengths)
+    fitted = minimise(scores, start, game_derivatives, 1e-8)
     records = scores.groupBy(*CAREER).agg(F.sum("games_n").alias("games_n"), F.sum("wins").alias("wins"))
     return records.join(fitted.select(*CAREER, F.exp("value").alias("strength")), CAREER)
 
@@ -87,19 +90,15 @@ def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effects(observations: DataFrame) -> DataFrame:
     """Fit `log_pace` as a driver effect plus a team effect, with a unit ridge penalty on every effect."""
-    pairings = checkpoint(
+    pairings = ScratchTable(observations.sparkSession).save(
         observations.groupBy(*DRIVER_SEASON, "team")
         .agg(F.count("*").alias("races_n"), F.sum("log_pace").alias("total"))
         .withColumn("driver_effect", F.concat_ws(":", F.lit("driver"), "driver"))
         .withColumn("team_effect", F.concat_ws(":", "year", "team"))
     )
-    ordinary, oversized = split_by_size(pairings, SERIES)
-    fitted = ordinary.groupBy(*SERIES).applyInPandas(fit_effects, "series_id bigint, effect string, value double")
-    if oversized is not None:
-        names = oversized.select(*SERIES, F.explode(F.array("driver_effect", "team_effect")).alias("effect"))
-        spread = minimise(names.distinct(), lambda values: _error_derivatives(oversized, values), 1e-9)
-        fitted = fitted.unionByName(spread)
-    return _with_effect_values(pairings, checkpoint(fitted)).select(
+    names = pairings.select(*SERIES, F.explode(F.array("driver_effect", "team_effect")).alias("effect"))
+    start = _first_guess(names, _in_blocks(pairings, [*DRIVER_SEASON, "team"], F.lit(1)), fit_effects)
+    return _with_effect_values(pairings, minimise(pairings, start, _error_derivatives, 1e-9)).select(
         *DRIVER_SEASON,
         "team",
         "races_n",
@@ -108,6 +107,20 @@ def effects(observations: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(rows: DataFrame, unit: Sequence[str], weight: Column) -> DataFrame:
+    """Add `block`: each series is dealt out, unit by unit, into as few blocks as keep to the group limit."""
+    sizes = rows.groupBy(*SERIES).agg(F.ceil(F.sum(weight) / max_group_rows(rows)).alias("blocks_n"))
+    return rows.join(lookup_table(sizes), SERIES).withColumn("block", F.pmod(F.xxhash64(*unit), "blocks_n"))
+
+
+def _first_guess(parameters: DataFrame, blocks: DataFrame, fit: Callable) -> DataFrame:
+    """Each parameter's mean `value` over the blocks that have it, or else zero."""
+    schema = f"series_id bigint, {parameters.columns[-1]} string, value double"
+    guesses = blocks.groupBy(*SERIES, "block").applyInPandas(fit, schema)
+    known = guesses.unionByName(parameters, allowMissingColumns=True).groupBy(*parameters.columns)
+    return known.agg(F.coalesce(F.avg("value"), F.lit(0.0)).alias("value"))
+
+
 def _with_effect_values(pairings: DataFrame, values: DataFrame) -> DataFrame:
     for side in ("driver", "team"):
         named = values.withColumnsRenamed({"effect": f"{side}_effect", "value": f"{side}_value"})

@@ -1,4 +1,4 @@
-"""NumPy kernels that fit one series inside one task, once Spark has reduced it and checked its size.
+"""NumPy kernels for a series, or a block of one, that Spark has reduced and sized to fit a task.
 
 This module imports nothing else from the package, so that it can travel to executors along with the task.
 """
@@ -100,6 +100,8 @@ def _solve(diagonal, first, second, weight, target) -> np.ndarray:
         residual -= stride * image
         progress, before = residual @ (residual / diagonal), progress
         direction = residual / diagonal + progress / before * direction
+    if not np.isfinite(progress):
+        raise ArithmeticError("the fit has left the range of finite numbers")
     return solution
 
 

@@ -24,7 +24,8 @@ def slow_lap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each outlying lap as a timing fault, car trouble, traffic or a driver's mistake.
 
     `evidence` names the finding behind the `cause`, and `excess_s` is the lap's distance from its stint's median.
-    The driver gets the blame only when the time stands, the car recovers at once and nobody was in the way.
+    The driver gets the blame only when the time stands, the car recovers at once and nobody was in the way. A lap
+    that none of this accounts for, because it was fast or only a little slow, is `unexplained`.
     """
     slot = [*RACE_LAP, "position"]
     other_feed = read_page_laps(spark, data_dir).groupBy(*slot).agg(F.min("lap_time_ms").alias("other_feed_ms"))
@@ -61,7 +62,8 @@ def findings() -> list[tuple[str, str, Column]]:
         ("traffic", "close_behind_a_car", slow & F.col("was_following")),
         ("traffic", "rest_of_stint_in_traffic", ~slow & (F.col("stint_traffic_share") >= 0.5)),
         ("driver_mistake", "single_slow_lap", F.col("excess_s") > F.col("median_s") * ORDINARY_SCATTER),
-        ("driver_mistake", "ordinary_scatter", F.lit(True)),
+        ("unexplained", "faster_than_the_stint", ~slow),
+        ("unexplained", "ordinary_scatter", F.lit(True)),
     ]
 
 

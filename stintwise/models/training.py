@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def clipped(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
+def constant_model(column: str, value: str) -> PipelineModel:
+    """A model that gives every row the SQL `value`, and is saved and loaded like any other."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {value} AS {column} FROM __THIS__")])
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """A model and its quality report in a folder. It reads the columns that `with_features` makes."""
@@ -44,10 +49,11 @@ class SavedModel:
         """Learn `label` from `training` and score `rows`. With nothing to learn from, predict `default`."""
         if training.isEmpty():
             log.warning("no training examples for %s; predicting %s throughout", self.folder, default)
-            return rows.withColumn("prediction", F.lit(float(default)))
-        features = [name for name in rows.columns if name.startswith("x_")]
-        inputs = VectorAssembler(inputCols=features, outputCol="features")
-        Pipeline(stages=[inputs, learner]).fit(training).write().overwrite().save(f"{self.folder}/model")
+            model = constant_model("prediction", f"double({default!r})")
+        else:
+            features = [name for name in rows.columns if name.startswith("x_")]
+            model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), learner]).fit(training)
+        model.write().overwrite().save(f"{self.folder}/model")
         return self.score(rows)
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stintwise import models, reports
 from stintwise.keys import CAREER, DRIVER_SEASON, ENTRY, LAP, RACE, SEASON, STINT
+from stintwise.models.descent import minimise
 from stintwise.models.networks import line_up_seats, networks
 from stintwise.models.race_pace import bootstrap_low_rank
 from stintwise.models.ratings import effects, game_derivatives, race_scores, strengths
@@ -145,6 +146,12 @@ def test_effects_of_oversized_series(spark, odd_dir, group_limit):
     assert_same_rows(fitted, dense_effects(rows), tolerance=1e-7)
 
 
+def test_fit_that_leaves_the_finite_numbers_stops_with_an_error(spark):
+    start = spark.range(1).selectExpr("id AS series_id", "0D AS value")
+    with pytest.raises(ArithmeticError):
+        minimise(start, start, lambda _, at: at.selectExpr("series_id", "double('NaN') gradient", "1D curvature"), 1e-9)
+
+
 def searched_networks(seats: list[tuple]) -> list[tuple]:
     mates, garages = {(series_id, driver): set() for series_id, *_, driver in seats}, defaultdict(set)
     for series_id, year, number, team, driver in seats:
