@@ -1,6 +1,7 @@
 """Jobs that check the inputs and the saved results, each against itself and against the others."""
 
 from stintwise.audits.completeness import lap_sequence_audit, page_coverage_audit, saved_feature_checks
+from stintwise.audits.consolidation import consolidate_lap_feeds
 from stintwise.audits.reconciliation import (
     calendar_reconciliation,
     feed_lap_reconciliation,
@@ -10,6 +11,7 @@ from stintwise.audits.reconciliation import (
 
 __all__ = [
     "calendar_reconciliation",
+    "consolidate_lap_feeds",
     "feed_lap_reconciliation",
     "feed_pace_comparison",
     "lap_sequence_audit",

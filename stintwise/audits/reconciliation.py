@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from stintwise.functions.text import folded
 from stintwise.keys import DRIVER_SEASON, ENTRY, RACE, RACE_LAP, SEASON
 from stintwise.operators.calendar import select_races
+from stintwise.operators.groups import by_group_size, join_many_to_many
+from stintwise.operators.pace import pace_only_outcomes
+from stintwise.operators.results import BAD_PAGE
 from stintwise.options import SeasonOptions
-from stintwise.plans.features import pace_only_features
 from stintwise.plans.schedules import read_calendar
-from stintwise.sources.json_feed import check_race_lists, listed_races
+from stintwise.sources.json_feed import as_timing_laps, check_lap_pages, check_race_lists, listed_races, page_timings
 from stintwise.sources.tables import read_page_laps, read_table, read_timing_feed
-from stintwise.workspace import checkpoint
+from stintwise.workspace import ScratchTable, checkpoint
 
 
 def calendar_reconciliation(spark: SparkSession, data_dir: str, options: SeasonOptions = SeasonOptions()) -> DataFrame:
@@ -44,13 +46,18 @@ def calendar_reconciliation(spark: SparkSession, data_dir: str, options: SeasonO
 
 def match_drivers_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each season's driver codes to the pace-only feed's ids, which nothing else maps, by equal lap times."""
+    return match_drivers(read_table(spark, data_dir, "timing_laps"), read_page_laps(spark, data_dir))
+
+
+def match_drivers(laps: DataFrame, page_laps: DataFrame) -> DataFrame:
+    """A code and an id get a vote for each lap on which they have the same time, however many others have it too."""
     same_lap_time = [*RACE_LAP, "lap_time_ms"]
-    coded = read_table(spark, data_dir, "timing_laps").select(*same_lap_time, "driver").dropna().distinct()
-    named = read_page_laps(spark, data_dir).select(*same_lap_time, "driver_id").dropna().distinct()
+    coded = checkpoint(laps.select(*same_lap_time, "driver").dropna().distinct())
+    named = checkpoint(page_laps.select(*same_lap_time, "driver_id").dropna().distinct())
     # A lap resent with two times may match twice and votes once, so laps are collected as bits, 64 to a word.
     word, bit = F.shiftright("lap_number", 6), F.expr("shiftleft(1L, lap_number & 63)")
     votes = (
-        coded.join(named, same_lap_time)
+        join_many_to_many(coded, named, same_lap_time)
         .groupBy(*ENTRY, "driver_id", word)
         .agg(F.bit_count(F.bit_or(bit)).alias("laps_n"))
         .groupBy(*DRIVER_SEASON, "driver_id")
@@ -83,16 +90,18 @@ def best_matches(votes: DataFrame) -> DataFrame:
 
 def feed_pace_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds' figures for the same driver and race, showing how far cleaning and traffic move the pace."""
-    ids = match_drivers_across_feeds(spark, data_dir).where("is_mutual").select(*DRIVER_SEASON, "driver_id")
-    pace_only = pace_only_features(spark, data_dir).select(
+    feed = read_timing_feed(spark, data_dir)
+    timings = ScratchTable(spark).save(page_timings(check_lap_pages(read_table(spark, data_dir, "lap_pages"))))
+    ids = match_drivers(feed.laps, as_timing_laps(timings)).where("is_mutual").select(*DRIVER_SEASON, "driver_id")
+    outcomes = by_group_size(timings, RACE, lambda rows, groups: pace_only_outcomes(rows, groups, BAD_PAGE))
+    pace_only = outcomes.where(F.col("valid_laps_n") > 0).select(
         *RACE,
         F.col("driver").alias("driver_id"),
         F.col("valid_laps_n").alias("pace_only_laps_n"),
         F.col("lap_time_median_s").alias("pace_only_median_s"),
     )
     return (
-        read_timing_feed(spark, data_dir)
-        .features()
+        feed.features()
         .join(ids, DRIVER_SEASON, "left")
         .join(pace_only, [*RACE, "driver_id"], "left")
         .select(

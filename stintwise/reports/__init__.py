@@ -3,6 +3,7 @@
 from stintwise.reports.archive import approx_archive_coverage, approx_lap_quantiles, clean_air_rollup
 from stintwise.reports.circuits import circuit_traffic_profile, fastest_clean_laps
 from stintwise.reports.race_events import neutralised_periods, on_track_passes, pit_stop_losses
+from stintwise.reports.stability import pace_statistic_stability
 from stintwise.reports.standings import (
     driver_form,
     race_pace_ranking,
@@ -36,6 +37,7 @@ __all__ = [
     "neutralised_periods",
     "on_track_passes",
     "pace_loss_by_gap",
+    "pace_statistic_stability",
     "pit_stop_losses",
     "race_pace_ranking",
     "recover_stints",

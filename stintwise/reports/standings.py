@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.order_statistics import median
 from stintwise.functions.text import folded
 from stintwise.keys import CAREER, DRIVER_SEASON, ENTRY, RACE, SEASON, SERIES
-from stintwise.operators.groups import Groups, by_group_size, summarise_groups
+from stintwise.operators.groups import Groups, by_group_size, join_many_to_many, summarise_groups
 from stintwise.operators.pace import MIN_LAPS_FOR_PACE, driver_paces, pace_laps, pace_ratios, team_entries
 from stintwise.operators.sequences import ranked, with_earlier_means
 from stintwise.sources.tables import read_timing_feed
@@ -98,7 +98,7 @@ def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     def seat(name: str) -> DataFrame:
         return entries.withColumnsRenamed({"driver": f"driver_{name}", "pace_s": f"pace_{name}"})
 
-    meetings = seat("a").join(seat("b"), garage).where(F.col("driver_a") < F.col("driver_b"))
+    meetings = join_many_to_many(seat("a"), seat("b"), garage).where(F.col("driver_a") < F.col("driver_b"))
     duels = summarise_groups(
         meetings.withColumn("delta_s", F.round(F.col("pace_a") - F.col("pace_b"), 6)),
         [*SEASON, "team", "driver_a", "driver_b"],

@@ -39,6 +39,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
+def assert_season_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+    """Compare a result for one season with rows that leave out its series and year."""
+    assert_same_rows(result.drop("series_id", "year").collect(), expected)
+
+
 def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
     columns, rows = run_sql(data_dir, sql_definition(name))
     assert rows, "the data must give the comparison something to compare"
