@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put `ids` and `n_tokens` in place of each row's text and of columns with those names. A null text has no ids."""
     encoded = BytePairCodec(spark, tokenizer_file(BYTE_PAIR_RANKS)).encode(docs)
-    return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from stintwise.llm.scratch import hadoop_path
-from stintwise.workspace import output_folder
+from stintwise.workspace import hadoop_path, output_folder
 
 SLICE_BYTES = 2 << 20
 _ARCHIVE = "stintwise-tasks.zip"
@@ -37,15 +37,19 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def slices(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `SLICE_BYTES` of text besides its last row. No text is split."""
+    """Cut batches so that each holds at most `SLICE_BYTES` of text, or as many token ids, besides its last row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[text_column]).fill_null(0).to_numpy().astype(np.int64)
+        length = pc.list_value_length if pa.types.is_list(batch[text_column].type) else pc.binary_length
+        sizes = length(batch[text_column]).fill_null(0).to_numpy().astype(np.int64)
         _, firsts, lengths = np.unique((sizes.cumsum() - sizes) // SLICE_BYTES, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, lengths)
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text_column: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    text_column: str = "text",
 ) -> DataFrame:
     """Apply `function` to each slice of `rows`."""
     ship_library(rows.sparkSession)

@@ -4,7 +4,7 @@ Rows are independent, so nothing is shuffled. The only broadcast is the vocabula
 corpus. Each worker keeps its transducer and the pieces it has seen from task to task, both up to a fixed size.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -13,8 +13,10 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stintwise.llm.batches import offsets_of, ship_library, slices, utf8_values
+from stintwise.llm.batches import map_slices, offsets_of, utf8_values
+from stintwise.llm.columns import private_name
 from stintwise.llm.piece_cache import ID_LISTS, PieceCache
 from stintwise.llm.transducer import MergeTransducer, derive_merges, read_ranks
 from stintwise.llm.utf8 import Utf8Stream
@@ -30,33 +32,41 @@ class BytePairCodec:
     """Encodes and decodes columns with the vocabulary in a rank file, without special tokens.
 
     Every row is handled by itself and in full, however long, so repeated rows and nulls in other columns stay as they
-    are, and no rows give no rows. An input column with the name of the output is replaced.
+    are, and no rows give no rows. An input column with the name of an output is replaced.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> None:
-        ship_library(spark)
         ranks = read_ranks(ranks_path)
         self._vocabulary = spark.sparkContext.broadcast((ranks, derive_merges(ranks), pattern))
 
-    def encode(self, rows: DataFrame, text: str = "text", output: str = "ids") -> DataFrame:
-        """Add the token ids of each text. A null or empty text has none."""
-        vocabulary = self._vocabulary
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Put its token `ids` in place of each `text`. A null or empty text has none."""
+        return self._convert(rows, "text string", "ids array<int>", lambda codec, texts: [codec.encode(texts)])
 
-        @F.arrow_udf("array<int>")
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            return _worker_codec(vocabulary).encode(texts)
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Put their `text` in place of the `ids`. A null list is empty. Unknown ids and bad UTF-8 give U+FFFD."""
+        return self._convert(rows, "ids array<int>", "text string", lambda codec, ids: [codec.decode(ids)])
 
-        return rows.withColumn(output, encode_texts(F.col(text).cast("string")))
+    def round_trip(self, rows: DataFrame) -> DataFrame:
+        """As `encode`, and in the same pass add the text that the ids give back as `decoded`."""
 
-    def decode(self, rows: DataFrame, ids: str = "ids", output: str = "text") -> DataFrame:
-        """Add the text of each list of ids. A null list is empty. Null or unknown ids and bad UTF-8 give U+FFFD."""
-        vocabulary = self._vocabulary
+        def there_and_back(codec: LocalCodec, texts: pa.Array) -> list[pa.Array]:
+            ids = codec.encode(texts)
+            return [ids, codec.decode(ids)]
 
-        @F.arrow_udf("string")
-        def decode_ids(id_lists: pa.Array) -> pa.Array:
-            return _worker_codec(vocabulary).decode(id_lists)
+        return self._convert(rows, "text string", "ids array<int>, decoded string", there_and_back)
 
-        return rows.withColumn(output, decode_ids(F.col(ids).try_cast("array<int>")))
+    def _convert(self, rows: DataFrame, source: str, outputs: str, convert: Callable[..., list[pa.Array]]) -> DataFrame:
+        (name, data_type), added, vocabulary = source.split(), StructType.fromDDL(outputs), self._vocabulary
+        given = rows.withColumn(private_name(name), F.col(name).try_cast(data_type)).drop(name, *added.names)
+        numbered = given.toDF(*(f"column_{place}" for place in range(len(given.columns))))
+        schema = StructType(numbered.schema.fields[:-1] + added.fields)
+
+        def convert_slice(part: pa.RecordBatch) -> pa.RecordBatch:
+            *others, values = part.columns
+            return pa.record_batch([*others, *convert(_worker_codec(vocabulary), values)], schema.names)
+
+        return map_slices(numbered, convert_slice, schema, numbered.columns[-1]).toDF(*given.columns[:-1], *added.names)
 
 
 class LocalCodec:
@@ -71,17 +81,13 @@ class LocalCodec:
         return PieceCache(lambda unseen: pa.array(map(transducer.encode, unseen), ID_LISTS))
 
     @cached_property
-    def _tokens(self) -> np.ndarray:
+    def _tokens(self) -> pa.Array:
         """The bytes of each id. The last entry stands for all ids that the vocabulary lacks."""
         by_id = {rank: token for token, rank in self._ranks.items()}
-        return np.array([by_id.get(rank, _UNKNOWN) for rank in range(max(by_id) + 2)], object)
+        return pa.array([by_id.get(rank, _UNKNOWN) for rank in range(max(by_id) + 2)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = [self._encode_slice(part["text"]) for part in slices([pa.record_batch({"text": texts})], "text")]
-        return pa.chunked_array(encoded, ID_LISTS).combine_chunks()
-
-    def _encode_slice(self, texts: pa.Array) -> pa.Array:
-        found = (self._pattern.findall(text.decode(errors="replace")) for text in utf8_values(texts))
+        found = (self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in utf8_values(texts))
         pieces = pa.chunked_array([pa.array(of_text, pa.string()) for of_text in found], pa.string())
         return self._pieces.encode(pieces.combine_chunks(), offsets_of([len(of_text) for of_text in pieces.chunks]))
 
@@ -99,7 +105,8 @@ class LocalCodec:
         """The text of ids that arrive in chunks, each character as soon as it is whole."""
         stream, tokens = Utf8Stream(), self._tokens
         for ids in chunks:
-            yield stream.feed(b"".join(tokens[np.asarray(ids, np.int64).clip(-1, len(tokens) - 1)].tolist()))
+            chosen = tokens.take(np.minimum(np.asarray(ids, np.int32).view(np.uint32), len(tokens) - 1))
+            yield stream.feed(chosen.buffers()[2][: chosen.total_values_length].to_pybytes())
         yield stream.close()
 
 

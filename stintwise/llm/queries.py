@@ -43,7 +43,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_ratio"])).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_corpus_table(spark, data_dir))
-    return judged.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, base_failed, "kept", failed_rules)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
-    decoded = codec.decode(codec.encode(ids_and_texts(read_corpus_table(spark, data_dir))), output="decoded")
-    return decoded.select(
+    return codec.round_trip(ids_and_texts(read_corpus_table(spark, data_dir))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -4,8 +4,9 @@ A row of tokens is the byte-pair encoding of its bytes exactly if each two neigh
 (Berglund, Martens and van der Merwe, 2024). So a transducer that guesses where tokens end, and checks each token
 against the one before, has one successful path for any input. Following all of its guesses at once makes it
 deterministic: a state is the bytes that are still undecided, and a token is emitted as soon as all live guesses agree
-on it. How long that can take depends on the vocabulary and not on the text. Only the states that a corpus reaches are
-ever built.
+on it. What follows a token is encoded as if it stood alone, so a state needs no memory of what came before. How
+long a token can stay undecided depends on the vocabulary and not on the text. Only the states that a corpus reaches
+are ever built.
 """
 
 import base64
@@ -51,14 +52,14 @@ class MergeTransducer:
     """
 
     def __init__(
-        self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], max_transitions: int = 200_000
+        self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], max_transitions: int = 600_000
     ) -> None:
         self._ranks, self._merges, self._max_transitions = ranks, merges, max_transitions
         self._merged = {pair: token for token, pair in merges.items()}
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
         self._states: list[State] = [_START]
-        self._rows: dict[State, int] = {_START: 0}
+        self._rows: dict[bytes, int] = {b"": 0}
         self._transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def encode(self, piece: bytes) -> list[int]:
@@ -76,7 +77,7 @@ class MergeTransducer:
     def _add_transition(self, row: int, symbol: int) -> tuple[int, tuple[int, ...]]:
         state = self._states[row // _SYMBOLS]
         if len(self._transitions) >= self._max_transitions:
-            self._states, self._rows = [_START], {_START: 0}
+            self._states, self._rows = [_START], {b"": 0}
             self._transitions.clear()
             row = self._row_of(state)
         if symbol == _END_OF_PIECE:
@@ -87,7 +88,7 @@ class MergeTransducer:
         return transition
 
     def _row_of(self, state: State) -> int:
-        row = self._rows.setdefault(state, len(self._states) * _SYMBOLS)
+        row = self._rows.setdefault(state[0], len(self._states) * _SYMBOLS)
         if len(self._rows) > len(self._states):
             self._states.append(state)
         return row
@@ -108,7 +109,7 @@ class MergeTransducer:
             guesses.remove(latest)
             guesses.add(latest - self._lengths[lasts[latest]])
         agreed = guesses.pop()
-        return (undecided[agreed:], lasts[agreed:]), self._tokens_up_to(agreed, lasts)
+        return (undecided[agreed:], (_NO_TOKEN, *lasts[agreed + 1 :])), self._tokens_up_to(agreed, lasts)
 
     def _tokens_up_to(self, end: int, lasts: tuple[int, ...]) -> tuple[int, ...]:
         tokens = ()
