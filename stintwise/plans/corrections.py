@@ -47,7 +47,7 @@ def lap_archive(laps: DataFrame, output_dir: str, decisive: DataFrame | None = N
 
 def merge_into_archive(archive: KeyedTable, decisive: DataFrame) -> None:
     """Replace all stored rows of each corrected lap by the correction's row, or by none for a deletion."""
-    archive.replace(corrected_laps(decisive), keys=decisive)
+    archive.refill(decisive, corrected_laps(decisive))
 
 
 def merge_lap_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +85,7 @@ def recompute_corrected_races(
         table.load(uncorrected)
     flags = touched.withColumn("recomputed", F.lit(True))
     figures = corrected_features(feed, decisive, options, due).join(flags, RACE, "left")
-    table.replace(figures.fillna({"recomputed": False}), keys=due)
+    table.refill(due, figures.fillna({"recomputed": False}))
     computed_from.replace(stamps.join(computed_from.read(), stamps.columns, "left_anti"))
     return table.read()
 

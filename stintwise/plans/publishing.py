@@ -60,4 +60,4 @@ def retry_failed_races(
 
 
 def _publish(table: KeyedTable, run: SeasonRun, work: DataFrame) -> None:
-    table.replace(run.results(work).withColumn("origin", F.lit("new")), keys=work)
+    table.refill(work, run.results(work).withColumn("origin", F.lit("new")))

@@ -20,7 +20,7 @@ from stintwise.operators.timing_feed import TimingFeed, only_races
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, CleanAirOptions, SeasonOptions, parse_rounds
 from stintwise.plans.features import page_outcomes
 from stintwise.plans.schedules import Seasons
-from stintwise.sinks.csv_export import export_comparison, export_seasons, read_season_exports
+from stintwise.sinks.csv_export import export_comparison, export_seasons, in_export_order, read_season_exports
 from stintwise.sinks.keyed_table import KeyedTable, hash_range
 from stintwise.sinks.tables import save_table
 from stintwise.sources.json_feed import check_lap_pages
@@ -113,7 +113,7 @@ class SeasonRun:
                 for number in range(parts_n):
                     due = work.where(part == number)
                     results = self._feed_results(due, dataset, rows.where(F.col("part") == number).drop("part"))
-                    table.replace(results.withColumn("attempt", F.lit(attempt)), keys=due)
+                    table.refill(due, results.withColumn("attempt", F.lit(attempt)))
                     yield due
 
     def clear_cancelled(self, table: KeyedTable) -> None:
@@ -123,10 +123,10 @@ class SeasonRun:
 
     def export(self, table: KeyedTable, output_dir: str) -> DataFrame:
         """Write the run's season files from all their stored rounds, and the comparison from the chosen ones."""
-        seasons = checkpoint(self._whole_seasons(table.read()).drop("attempt"))
+        seasons = in_export_order(self._whole_seasons(table.read()).drop("attempt"))
         export_seasons(seasons, output_dir, self.options.datasets, self.options.years)
         chosen = select_races(seasons, self.options)
-        export_comparison(chosen, output_dir)
+        export_comparison(chosen, output_dir, order=[])
         return chosen
 
     def _whole_seasons(self, rows: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def write_season_features(
 ) -> DataFrame:
     """Export the season results as CSV per dataset and year, and describe each export as it reads back."""
     output_dir = output_folder(spark, output_dir, "write_season_features")
-    results = checkpoint(SeasonRun(spark, data_dir, options).results())
+    results = in_export_order(SeasonRun(spark, data_dir, options).results())
     export_seasons(results, output_dir, options.datasets, options.years)
     return stack(
         _describe_exports(read_season_exports(spark, output_dir, dataset, options.years), dataset)

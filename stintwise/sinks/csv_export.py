@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.text import parse_integer
 from stintwise.operators.results import feed_order
 from stintwise.sources.schemas import CSV_HEADER_NAMES, DATASET_COLUMNS, RESULT_TYPES
-from stintwise.workspace import matching_paths
+from stintwise.workspace import checkpoint, matching_paths
 
 # Doubled quotes and untrimmed text, as spreadsheets and other CSV readers expect.
 CSV_OPTIONS = {
@@ -29,17 +29,22 @@ def exported_years(spark: SparkSession, output_dir: str, dataset: str) -> list[i
     return [int(folder.rsplit("=", 1)[1]) for folder in matching_paths(spark, season_folder(output_dir, dataset, "*"))]
 
 
+def in_export_order(results: DataFrame) -> DataFrame:
+    """Sort and save the results once. Each season's share of them is then in order too."""
+    return checkpoint(results.orderBy(*_comparison_order()))
+
+
 def export_seasons(results: DataFrame, output_dir: str, datasets: Sequence[str], years: Sequence[int]) -> None:
     """Write one folder per dataset and year, with that dataset's own columns, and leave other folders alone.
 
-    A season without rows gets a file that holds only the header.
+    The results must be `in_export_order`. A season without rows gets a file that holds only the header.
     """
     chosen = results.where(F.col("dataset").isin(*datasets) & F.col("year").isin(*years))
     filled = {tuple(row) for row in chosen.select("dataset", "year").distinct().collect()}
     for dataset in datasets:
         rows = chosen.where(F.col("dataset") == dataset).select(*DATASET_COLUMNS[dataset])
         # Spark moves a partition column out of the files, so the folders are named by a copy of the year.
-        ordered = rows.withColumn("season", F.col("year")).orderBy("season", "series_id", *_within_season())
+        ordered = rows.withColumn("season", F.col("year")).sortWithinPartitions("season", *_comparison_order())
         by_season = _writer(ordered).option("partitionOverwriteMode", "dynamic").partitionBy("season")
         by_season.csv(f"{output_dir}/{dataset}")
         for year in years:
@@ -59,13 +64,16 @@ def read_season_exports(spark: SparkSession, output_dir: str, dataset: str, year
 
 
 def export_comparison(results: DataFrame, output_dir: str, order: Sequence[Column | str] | None = None) -> None:
-    """Write all datasets and years as one table, even an empty one, in place of the previous comparison."""
-    order = order or ["series_id", "year", feed_order("dataset"), *_within_season()]
-    _writer(results.orderBy(*order).select(*RESULT_TYPES)).csv(f"{output_dir}/comparison")
+    """Write all datasets and years as one table, even an empty one, in place of the previous comparison.
+
+    An empty `order` leaves the rows in the one that they have.
+    """
+    order = _comparison_order() if order is None else order
+    _writer((results.orderBy(*order) if order else results).select(*RESULT_TYPES)).csv(f"{output_dir}/comparison")
 
 
-def _within_season() -> list[Column]:
-    return [F.asc_nulls_last(name) for name in ("round", "driver", "team", "event")]
+def _comparison_order() -> list[Column | str]:
+    return ["series_id", "year", feed_order("dataset"), *map(F.asc_nulls_last, ("round", "driver", "team", "event"))]
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

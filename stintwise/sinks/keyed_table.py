@@ -1,6 +1,6 @@
 """A Parquet table in which the rows of chosen keys can be replaced.
 
-Rows lie in buckets, by year and by a hash of the race. Each change is one ordinary Spark write of the buckets that it
+Rows lie in buckets, by year, feed and a hash of the race. Each change is one Spark write of the buckets that it
 touches into a new numbered folder, and a read is a plain scan of each bucket's newest finished copy. Unlike
 overwriting partitions in place, a change counts either whole or not at all, and can empty a key.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintwise.keys import RACE
+from stintwise.operators.results import feed_order
 from stintwise.sinks.tables import WITH_SUCCESS_MARKER, finished_folders
 from stintwise.workspace import hadoop_path, matching_paths
 
@@ -34,7 +35,7 @@ def hash_range(columns: Sequence[str], ranges_n: Column | int) -> Column:
 class KeyedTable:
     """The table at `path`. A key may have any number of rows, and one job writes to the table at a time.
 
-    Only the race's part of the key decides the bucket, so one table may be opened with different keys within a race.
+    Only race and feed decide the bucket, so one table may be opened with different keys within a race.
     The number of buckets is fixed by the first write. A writer removes the copies that it wrote itself once two newer
     ones exist, so a long stream takes bounded space and a reader can outlast one change. Copies from earlier runs are
     left for a retention job, to which `superseded_folders` names them.
@@ -53,7 +54,7 @@ class KeyedTable:
         """Make `rows` the first content of a new table."""
         if self.exists():
             raise FileExistsError(f"{self.path} already holds a table")
-        self._write(self._entries(rows, _ROW), {})
+        self._write(self._entries(rows, _ROW), self._bucket({}))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Replace the stored rows of every key in `rows` or `keys`. A key that is only in `keys` is left empty.
@@ -65,6 +66,11 @@ class KeyedTable:
             change = change.union(self._entries(keys.select(*self.key), _REPLACED))
         return self._rows(self._apply(change))
 
+    def refill(self, keys: DataFrame, rows: DataFrame) -> None:
+        """As `replace`, for costly `rows` that all belong to `keys`. They go straight to the table, uncached."""
+        copies, named = self._copies(), self._entries(keys.select(*self.key), _REPLACED)
+        self._merge(self._entries(rows, _ROW).union(named), named, copies)
+
     def remove(self, keys: DataFrame) -> None:
         """Take keys out, as if they had never been written."""
         self._apply(self._entries(keys.select(*self.key), _REMOVED))
@@ -86,23 +92,29 @@ class KeyedTable:
 
     def _apply(self, change: DataFrame) -> DataFrame:
         copies = self._copies()
-        if not copies:
-            return self._write(change, copies)
-        change.persist()
         try:
-            touched = [bucket for (bucket,) in change.select(self._bucket(copies)).distinct().collect()]
-            stored = self._scan(copies[bucket][-1] for bucket in touched if bucket in copies)
-            if not touched:
-                return stored
-            untouched = stored.join(change.select(*self.key).distinct(), list(self.key), "left_anti")
-            return self._write(change.unionByName(untouched), copies)
+            return self._merge(change.persist() if copies else change, change, copies)
         finally:
             change.unpersist()
 
-    def _write(self, entries: DataFrame, copies: dict[str, list[str]]) -> DataFrame:
+    def _merge(self, change: DataFrame, keys: DataFrame, copies: dict[str, list[str]]) -> DataFrame:
+        bucket = self._bucket(copies)
+        if not copies:
+            return self._write(change, bucket)
+        touched = [name for (name,) in keys.select(bucket).distinct().collect()]
+        stored = [copies[name][-1] for name in touched if name in copies]
+        if not touched:
+            return self._scan(stored)
+        if stored:
+            others = self._scan(stored).join(keys.select(*self.key).distinct(), list(self.key), "left_anti")
+            change = change.unionByName(others)
+        stray = F.raise_error("a row belongs to none of the keys that were named")
+        return self._write(change, F.when(bucket.isin(touched), bucket).otherwise(stray))
+
+    def _write(self, entries: DataFrame, bucket: Column) -> DataFrame:
         taken = matching_paths(self.spark, f"{self.path}/{_REVISIONS}")
         revision = f"revision-{int(taken[-1].rsplit('-', 1)[1]) + 1 if taken else 1:09d}"
-        bucketed = entries.withColumn("bucket", self._bucket(copies)).hint("rebalance", "bucket")
+        bucketed = entries.withColumn("bucket", bucket).hint("rebalance", "bucket")
         bucketed.write.options(**WITH_SUCCESS_MARKER).partitionBy("bucket").parquet(f"{self.path}/{revision}")
         self._own_revisions.add(revision)
         copies = self._copies()
@@ -134,7 +146,8 @@ class KeyedTable:
             default = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // SHUFFLE_PARTITIONS_PER_BUCKET
             buckets_n = max(int(self.spark.conf.get(BUCKETS_SETTING, str(default))), 1)
         place = hash_range([name for name in RACE if name in self.key] or self.key, buckets_n)
-        return F.concat_ws("_", *({"year"} & set(self.key)), place, F.lit(f"of_{buckets_n}"))
+        coarse = {"year": F.col("year"), "dataset": feed_order("dataset")}
+        return F.concat_ws("_", *(coarse[name] for name in coarse if name in self.key), place, F.lit(f"of_{buckets_n}"))
 
     def _entries(self, rows: DataFrame, kind: int) -> DataFrame:
         given = self._struct().names if kind == _ROW else self.key

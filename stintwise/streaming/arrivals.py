@@ -57,7 +57,7 @@ def revise_races(
 ) -> LiveTable:
     """After each batch, replace the rows of the races it touched in the table `name` by what `compute` gives."""
     table = KeyedTable(stream.sparkSession, f"{target.output_dir}/{name}", RACE, schema)
-    query = on_arrival(stream, target, name, lambda arrival: table.replace(compute(arrival), keys=arrival.races))
+    query = on_arrival(stream, target, name, lambda arrival: table.refill(arrival.races, compute(arrival)))
     return LiveTable(table.read, [query])
 
 

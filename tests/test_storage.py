@@ -67,6 +67,8 @@ def test_change_rewrites_only_its_bucket_and_a_read_is_a_plain_scan(spark, outpu
 
     assert len(before) == 8 and len(set(table.read().inputFiles()) - before) == 1
     assert_same_rows(table.read().groupBy("note").count().collect(), [("old", 199), ("new", 1)])
+    with pytest.raises(Exception, match="none of the keys"):
+        table.refill(races.where("round = 7"), races)
     assert not re.search("Exchange|Join", table.read()._jdf.queryExecution().executedPlan().toString())
 
 
