@@ -5,7 +5,7 @@ for each. The sketches are merged fragment by fragment, so the merged sketch gro
 place, and it is read where it lies. It can only overestimate, so no repeated window is missed.
 
 Second pass: only the windows estimated to repeat are read again, and grouped by a 128-bit digest of their words. A
-group of one was a false alarm.
+group of one was a false alarm. The texts are shuffled once, and that serves both this pass and the cutting.
 """
 
 from functools import partial
@@ -13,13 +13,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.batches import flat_values, map_slices, utf8_values
-from stintwise.llm.columns import ids_and_texts, one_row_per_id, private_name
+from stintwise.llm.columns import ids_and_texts, let, one_row_per_id, private_name
 from stintwise.llm.fragments import Entries, lists_per_document, map_fragments
-from stintwise.llm.scratch import Scratch, keep
+from stintwise.llm.scratch import keep
 from stintwise.llm.word_arrays import fingerprint_windows, hash_words
 
 WINDOW_WORDS = 35
@@ -45,20 +45,8 @@ def find_repeated_spans(
     repeated ids are settled by `one_row_per_id`, so a row that is merely there twice does not repeat itself. Other
     columns are ignored, and no rows give no rows.
     """
-    if window_words < 1:
-        raise ValueError("a window needs at least one word")
-    texts = ids_and_texts(one_row_per_id(docs))
-    with Scratch(docs.sparkSession) as scratch:
-        suspects = scratch.save(suspect_windows(texts, window_words, cells_per_window))
-        schema = "high long, low long, doc_id long, start int"
-        digests = map_slices(texts.join(suspects, "doc_id"), partial(_digest_windows, window_words), schema)
-        groups = digests.groupBy("high", "low").agg(
-            F.count("*").alias("count"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
-        )
-        false_alarms = lists_per_document(groups.where("count = 1"), "start", "lone")
-        confirmed = F.coalesce(F.array_except("starts", "lone"), "starts").alias("starts")
-        repeated = scratch.save(suspects.join(false_alarms, "doc_id", "left").select("doc_id", confirmed))
-        return keep(_as_spans(repeated.where(F.size("starts") > 0), window_words))
+    marked = _with_spans(ids_and_texts(one_row_per_id(docs)), window_words, cells_per_window, "spans")
+    return marked.select("doc_id", "spans").where(F.size("spans") > 0)
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -89,6 +77,27 @@ def suspect_windows(texts: DataFrame, window_words: int, cells_per_window: float
     return lists_per_document(suspects, "start", "starts")
 
 
+def _with_spans(docs: DataFrame, window_words: int, cells_per_window: float, name: str) -> DataFrame:
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
+    suspected, lone = private_name("suspected"), private_name("lone")
+    suspects = keep(suspect_windows(ids_and_texts(docs), window_words, cells_per_window))
+    marked = docs.join(suspects.toDF("doc_id", suspected), "doc_id", "left")
+    starts = F.coalesce(suspected, F.array())
+
+    text = F.when(F.size(starts) > 0, F.col("text").cast("string"))
+    to_read = marked.select(F.col("doc_id").cast("long"), text, starts).toDF("doc_id", "text", "starts")
+    schema = "high long, low long, doc_id long, start int"
+    digests = map_slices(to_read, partial(_digest_windows, window_words), schema)
+    groups = digests.groupBy("high", "low").agg(
+        F.count("*").alias("count"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
+    )
+    false_alarms = lists_per_document(groups.where("count = 1"), "start", lone)
+    confirmed = F.array_except(starts, F.coalesce(lone, F.array()))
+    spans = let(confirmed, lambda repeated: _as_spans(repeated, window_words))
+    return marked.join(false_alarms, "doc_id", "left").select(docs["*"], spans.alias(name))
+
+
 def _sketch_entries(window_words: int, docs: pa.RecordBatch) -> Entries:
     rows, starts, fingerprints = fingerprint_windows(*hash_words(docs["text"]), window_words)
     doc_ids = docs["doc_id"].to_numpy()[rows]
@@ -118,6 +127,8 @@ def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def _digest_windows(window_words: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     digests = []
     for text, suspects in zip(utf8_values(docs["text"]), docs["starts"]):
+        if not text:
+            continue
         text, starts = b" ".join(text.split()), suspects.values.to_numpy()
         begins, ends = _word_bounds(text)
         windows = map(slice, begins[starts].tolist(), ends[starts + window_words - 1].tolist())
@@ -127,19 +138,17 @@ def _digest_windows(window_words: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"high": high, "low": low, "doc_id": doc_ids, "start": docs["starts"].flatten()})
 
 
-def _as_spans(repeated: DataFrame, window_words: int) -> DataFrame:
+def _as_spans(starts: Column, window_words: int) -> Column:
     """Join windows that overlap or touch."""
-    starts, apart = F.col("starts"), F.lit(True)
+    apart = F.lit(True)
     firsts = F.filter(starts, lambda start, i: F.coalesce(start - F.get(starts, i - 1) > window_words, apart))
     lasts = F.filter(starts, lambda start, i: F.coalesce(F.get(starts, i + 1) - start > window_words, apart))
-    spans = F.zip_with(firsts, lasts, lambda first, last: F.struct(first, last + window_words))
-    return repeated.select("doc_id", spans.cast(_SPANS).alias("spans"))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first, last + window_words)).cast(_SPANS)
 
 
 def _cut(docs: DataFrame, window_words: int, removed: str) -> DataFrame:
-    docs, spans = one_row_per_id(docs), private_name("spans")
-    found = find_repeated_spans(docs, window_words).withColumnRenamed("spans", spans)
-    marked = docs.join(found, "doc_id", "left").select(docs["*"], F.coalesce(spans, F.array().cast(_SPANS)).alias(spans))
+    spans = private_name("spans")
+    marked = _with_spans(one_row_per_id(docs), window_words, CELLS_PER_WINDOW, spans)
     words_n = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     # Marked so that a later filter on the text uses this result, and is not given a second call of its own.
     cut_texts = F.arrow_udf(_cut_texts, "binary").asNondeterministic()
