@@ -15,7 +15,9 @@ _BLOCKS = _HEADINGS | set(
     "footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 
 # The open elements that a start tag closes, where HTML lets authors leave their end tags out.
@@ -64,10 +66,12 @@ def page_blocks(html: str) -> list[tuple[int, bool, str | None]]:
     parser.close()
     page_chars = parser.finish()
 
+    def is_frame(marked: _Element) -> bool:
+        """A form or a named element with the headline and most of the text wraps the page, whatever it is called."""
+        return marked.tag not in _FURNITURE - {"form"} and marked.has_headline and 2 * marked.chars > page_chars
+
     def is_furniture(element: _Element, link_share: float) -> bool:
-        marked = element.furniture
-        # An element with the headline and most of the text is the page's frame, whatever it is called.
-        if marked and (marked.tag in _FURNITURE - {"form"} or not marked.has_headline or 2 * marked.chars <= page_chars):
+        if element.furniture and not is_frame(element.furniture):
             return True
         return element.zone != _IN_ARTICLE and element.tag != "h1" and link_share > _MENU_LINK_SHARE
 

@@ -27,7 +27,7 @@ from stintwise.llm.batches import flat_values, map_slices
 from stintwise.llm.columns import ids_and_texts, one_row_per_id
 from stintwise.llm.components import connected_components
 from stintwise.llm.fragments import Entries, lists_per_document, map_fragments, run_starts
-from stintwise.llm.scratch import Scratch, keep
+from stintwise.llm.scratch import Scratch, keep, scratch_tables
 from stintwise.llm.word_arrays import fingerprint_runs, hash_words
 
 _PAIR = ["set_id", "size", "other_id", "other_size"]
@@ -64,7 +64,7 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     A similarity of exactly the threshold links. Texts are read in full, however long. Null and repeated ids are
     settled by `one_row_per_id`. Other columns are ignored, and no rows give no rows.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with scratch_tables(docs.sparkSession) as scratch:
         corpus = _Corpus(docs, similarity, scratch)
         roots = connected_components(corpus.links(corpus.leader_pairs()).select("set_id", "other_id"), scratch)
         bridges = scratch.save(corpus.links(corpus.pairs_across(roots)).select("set_id", "other_id"))
@@ -83,7 +83,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     `set_id`, the smallest id among them; they link with each other and with all members of a paired set. A document
     that is in no set links with nothing.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with scratch_tables(docs.sparkSession) as scratch:
         corpus = _Corpus(docs, similarity, scratch)
         unconnected = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
         return keep(corpus.links(corpus.pairs_across(unconnected))), keep(corpus.members)
@@ -115,7 +115,7 @@ class _Corpus:
         return F.size("ngrams").cast("long") * 100 >= F.col("size") * self._similarity.percent
 
     def _linkable_documents(self, texts: DataFrame) -> DataFrame:
-        """Documents with enough shared `ngrams`. Those with one `digest` link with each other and with the same rest."""
+        """Documents with enough shared `ngrams`. Those with one `digest` are linked, and have the same links."""
         entries = partial(_ngram_entries, self._similarity.ngram_words)
         shared = map_fragments(texts, entries, {"ngram": "long", "doc_id": "long"}, _shared, "doc_id long, ngram long")
         docs = lists_per_document(shared, "ngram", "ngrams").join(self.sizes, "doc_id").where(self._may_link())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.columns import one_row_per_id, private_name, uniform, words
 from stintwise.llm.running import with_totals_before
-from stintwise.llm.scratch import Scratch, keep
+from stintwise.llm.scratch import keep, scratch_tables
 from stintwise.operators.joins import join_null_safe, lookup_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -44,7 +44,7 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float, max_copies: int,
     if not weights or budget < 0 or max_copies < 1:
         raise ValueError("a mix needs weights, a budget of 0 or more, and at least one copy")
     size = F.size(words("text")).cast("long").alias("size")
-    with Scratch(docs.sparkSession) as scratch:
+    with scratch_tables(docs.sparkSession) as scratch:
         sized = scratch.save(one_row_per_id(docs).select("doc_id", F.col("source").cast("string"), size))
         targets = lookup_table(_targets(sized, weights, budget, max_copies))
         sampled = _sample(scratch.save(_with_inclusion(sized, targets)), seed)

@@ -150,8 +150,8 @@ def _repeat_word_count(found: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(repeated: Column) -> Column:
-        up_to_next = F.transform(repeated, lambda start, i: F.least(F.get(repeated, i + 1) - start, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(up_to_next, F.lit(0), lambda total, words_n: total + words_n)
+        up_to_next = F.transform(repeated, lambda start, i: F.get(repeated, i + 1) - start)
+        return F.aggregate(up_to_next, F.lit(0), lambda total, words_n: total + F.least(words_n, F.lit(REPEAT_WINDOW)))
 
     exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
     return F.when(windows_n < 2, 0).when(F.size(F.array_distinct(hashes)) == windows_n, 0).otherwise(exact)

@@ -1,11 +1,13 @@
 """Tables between the steps of an operator. They lie in shared storage, so a lost executor costs one step at most."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.session import overridden
-from stintwise.workspace import output_folder
+from stintwise.workspace import output_folder, temporary_folder
 
 STEP_SETTINGS = {
     # Once a step's table is written nothing reads its shuffles again, and they are most of the disk in use.
@@ -29,26 +31,17 @@ def keep(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A new shared folder for tables that are needed only inside a `with` block, and are removed with it."""
+    """Tables in one folder, for results that are needed only for a while."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = output_folder(spark, None, "corpus-steps")
-        self._numbers = count()
+    def __init__(self, folder: str) -> None:
+        self._folder, self._numbers = folder, count()
 
     def save(self, rows: DataFrame) -> DataFrame:
         return _write(rows, f"{self._folder}/{next(self._numbers)}")
 
-    def __enter__(self) -> "Scratch":
-        return self
 
-    def __exit__(self, *_) -> None:
-        file_system, folder = hadoop_path(self._spark, self._folder)
-        file_system.delete(folder, True)
-
-
-def hadoop_path(spark: SparkSession, path: str) -> tuple:
-    """The JVM's file system for `path`, and the path in full, with its scheme."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return file_system, file_system.makeQualified(location)
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
+    """A new shared folder for the tables of a `with` block, which are removed at its end."""
+    with temporary_folder(spark) as folder:
+        yield Scratch(folder)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.batches import map_slices, utf8_values
 from stintwise.llm.html_blocks import page_blocks
-from stintwise.llm.scratch import Scratch, keep
+from stintwise.llm.scratch import keep, scratch_tables
 from stintwise.operators.joins import MAX_BROADCAST_ROWS
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]+)"
 _BLOCKS = pa.list_(pa.struct({"subtree": pa.int64(), "in_article": pa.bool_(), "text": pa.string()}))
-_PARSED = "page_id long, url string, host string, blocks array<struct<subtree: long, in_article: boolean, text: string>>"
+_PARSED = "page_id long, url string, host string, blocks array<struct<subtree long, in_article boolean, text string>>"
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def _templates(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
     a join, in which Spark splits a host with many pages.
     """
     subtrees = F.array_distinct("blocks.subtree").alias("subtrees")
-    with Scratch(parsed.sparkSession) as scratch:
+    with scratch_tables(parsed.sparkSession) as scratch:
         layouts = scratch.save(parsed.where("host IS NOT NULL").select("host", subtrees).distinct())
         hosts = scratch.save(layouts.groupBy("host").agg(F.count("*").alias("host_pages")))
         counts = layouts.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
@@ -92,7 +92,7 @@ def _templates(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
         def on_share(least: float) -> Column:
             return F.collect_list(F.when(F.col("count") / F.col("host_pages") >= least, F.col("subtree")))
 
-        lists = on_share(rule.min_share).alias("template"), on_share(rule.min_share_in_article).alias("article_template")
-        templates = keep(recurring.groupBy("host").agg(*lists))
+        lists = recurring.groupBy("host").agg(on_share(rule.min_share), on_share(rule.min_share_in_article))
+        templates = keep(lists.toDF("host", "template", "article_template"))
     hashes_n = templates.agg(F.sum(F.size("template") + F.size("article_template") + 1)).first()[0] or 0
     return F.broadcast(templates) if hashes_n <= MAX_BROADCAST_ROWS else templates

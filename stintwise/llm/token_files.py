@@ -29,9 +29,10 @@ from stintwise.llm.batches import SLICE_BYTES, flat_values, offsets_of, ship_lib
 from stintwise.llm.columns import ids_and_texts
 from stintwise.llm.piece_cache import ID_LISTS, PieceCache
 from stintwise.llm.planes import CHUNK_IDS, PlaneReader, PlaneWriter
-from stintwise.llm.scratch import STEP_SETTINGS, hadoop_path
+from stintwise.llm.scratch import STEP_SETTINGS
 from stintwise.llm.word_arrays import split_words
 from stintwise.session import overridden
+from stintwise.workspace import hadoop_path
 
 _DOCUMENTS = "doc_id long, file string, offset long, n_tokens long"
 _FILES = "file string, file_start long"

@@ -36,8 +36,8 @@ def split(text: str | None) -> list[str]:
 
 def prose(seed: int, words_n: int) -> list[str]:
     """Invented words, every third of them a stop word, that share no long run with those of another seed."""
-    chance = random.Random(seed)
-    return [chance.choice(["the", "of", "and"]) if i % 3 == 1 else f"w{chance.randrange(10**5)}" for i in range(words_n)]
+    chance, stop_words = random.Random(seed), ["the", "of", "and"]
+    return [chance.choice(stop_words) if i % 3 == 1 else f"w{chance.randrange(10**5)}" for i in range(words_n)]
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:

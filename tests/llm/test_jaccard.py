@@ -4,7 +4,7 @@ from itertools import combinations
 from stintwise.llm.components import connected_components
 from stintwise.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_components, similar_pairs
 from stintwise.llm.queries import near_duplicates
-from stintwise.llm.scratch import Scratch
+from stintwise.llm.scratch import scratch_tables
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, prose, split, table, with_clashing
 
 
@@ -41,7 +41,8 @@ def tangled_texts() -> list:
     texts += [prose(10, 200)[start : start + 40 + start % 3] for start in range(0, 150, 4)]
     texts += [prose(11, 14), prose(11, 12), prose(12, 104), prose(12, 83)]
     texts += [prose(13, 30) + prose(seed, 2 + seed % 4) for seed in range(20, 40)]
-    texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b", "a  b\n", "a b c", "x " * 5, "x " * 9]
+    texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS]
+    texts += ["ONE", "É", "é", "a b", "a  b\n", "a b c", "x " * 5, "x " * 9]
     chance.shuffle(texts)
     return texts
 
@@ -62,7 +63,8 @@ def test_pairs_and_members_hold_every_link_and_no_other(spark):
 
     paired = {frozenset((pair.set_id, pair.other_id)) for pair in pairs}
     assert len(paired) == len(pairs)
-    found = {(i, j) for i, j in combinations(sorted(set_of), 2) if set_of[i] == set_of[j] or {set_of[i], set_of[j]} in paired}
+    candidates = combinations(sorted(set_of), 2)
+    found = {(i, j) for i, j in candidates if set_of[i] == set_of[j] or {set_of[i], set_of[j]} in paired}
     assert found == brute_force_links(sets, 65)
 
 
@@ -88,6 +90,6 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     chance = random.Random(9)
     links = [(i, i + 1) for i in range(60)] + [(199, i) for i in range(100, 199)] + [(70, 70), (80, 81), (81, 80)]
     links += [(chance.randrange(200, 500), chance.randrange(200, 500)) for _ in range(200)]
-    with Scratch(spark) as scratch:
+    with scratch_tables(spark) as scratch:
         roots = dict(connected_components(table(spark, links, "one long, other long"), scratch).collect())
     assert [roots.get(node, node) for node in range(500)] == smallest_reachable(range(500), set(links))
