@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. All read whole texts, carry other columns along, and take no rows."""
+    """Apply the stages to `documents`. All read whole texts and carry other columns along; no rows give no rows."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir))

@@ -4,10 +4,13 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,6 +18,8 @@ from stintwise.workspace import hadoop_path, output_folder
 
 SLICE_BYTES = 2 << 20
 _ARCHIVE = "stintwise-tasks.zip"
+_Built = TypeVar("_Built")
+_built_from = WeakKeyDictionary()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -36,6 +41,14 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(path.toString())
 
 
+def built_once(source: Broadcast, build: Callable[..., _Built]) -> _Built:
+    """`build(source.value)`, which a worker keeps from task to task and lets go when it turns to other work."""
+    if source not in _built_from:
+        _built_from.clear()
+        _built_from[source] = build(source.value)
+    return _built_from[source]
+
+
 def slices(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `SLICE_BYTES` of text, or as many token ids, besides its last row."""
     for batch in batches:

@@ -5,7 +5,7 @@ corpus. Each worker keeps its transducer and the pieces it has seen from task to
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stintwise.llm.batches import map_slices, offsets_of, utf8_values
+from stintwise.llm.batches import built_once, map_slices, offsets_of, utf8_values
 from stintwise.llm.columns import private_name
 from stintwise.llm.piece_cache import ID_LISTS, PieceCache
 from stintwise.llm.transducer import MergeTransducer, derive_merges, read_ranks
@@ -64,7 +64,8 @@ class BytePairCodec:
 
         def convert_slice(part: pa.RecordBatch) -> pa.RecordBatch:
             *others, values = part.columns
-            return pa.record_batch([*others, *convert(_worker_codec(vocabulary), values)], schema.names)
+            codec = built_once(vocabulary, lambda value: LocalCodec(*value))
+            return pa.record_batch([*others, *convert(codec, values)], schema.names)
 
         return map_slices(numbered, convert_slice, schema, numbered.columns[-1]).toDF(*given.columns[:-1], *added.names)
 
@@ -108,8 +109,3 @@ class LocalCodec:
             chosen = tokens.take(np.minimum(np.asarray(ids, np.int32).view(np.uint32), len(tokens) - 1))
             yield stream.feed(chosen.buffers()[2][: chosen.total_values_length].to_pybytes())
         yield stream.close()
-
-
-@lru_cache(maxsize=1)
-def _worker_codec(vocabulary: Broadcast) -> LocalCodec:
-    return LocalCodec(*vocabulary.value)

@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stintwise.llm.batches import SLICE_BYTES, flat_values, offsets_of, ship_library, slices, utf8_values
+from stintwise.llm.batches import SLICE_BYTES, built_once, flat_values, offsets_of, ship_library, slices, utf8_values
 from stintwise.llm.columns import ids_and_texts
 from stintwise.llm.piece_cache import ID_LISTS, PieceCache
 from stintwise.llm.planes import CHUNK_IDS, PlaneReader, PlaneWriter
@@ -101,9 +101,8 @@ def _ids_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3[an]:", "s3:", uri)
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: Broadcast, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = Tokenizer.from_str(definition.value)
+def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(tokenizer.encode, add_special_tokens=False)
@@ -130,7 +129,7 @@ def _write_range(
     first = next(parts, None)
     if first is None:
         return
-    encode = _worker_encoder(definition, tokenization.by_word)
+    encode = built_once(definition, partial(_text_encoder, by_word=tokenization.by_word))
     file_system, folder = FileSystem.from_uri(uri)
     file_system.create_dir(folder)
     name = f"{TaskContext.get().partitionId():010d}-{uuid.uuid4().hex}.ids"

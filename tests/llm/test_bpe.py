@@ -1,4 +1,5 @@
 import random
+import weakref
 from hashlib import sha256
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stintwise.llm.batches import built_once
 from stintwise.llm.bpe import SPLIT_PATTERN, BytePairCodec, LocalCodec
 from stintwise.llm.piece_cache import ID_LISTS, PieceCache, tokenizer_file
 from stintwise.llm.queries import BYTE_PAIR_RANKS, byte_pair_round_trip
@@ -66,6 +68,14 @@ def test_cache_that_forgets_gives_the_same_ids():
         assert cache.encode(*split_words(pa.array(texts))).to_pylist() == expected
 
 
+def test_worker_keeps_what_it_built_only_as_long_as_the_broadcast(spark):
+    source = spark.sparkContext.broadcast("abc")
+    built = weakref.ref(built_once(source, set))
+    assert built_once(source, set) is built()
+    del source
+    assert built() is None
+
+
 @settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"), max_size=4)))
 def test_chunks_decode_like_the_whole(chunks):
