@@ -100,10 +100,13 @@ def replay(spark: SparkSession, data_dir: str, table: str, output_dir: str | Non
     """
     target = StreamTarget(output_folder(spark, output_dir, f"{table}_stream"))
     rows, folder = read_table(spark, data_dir, table), f"{target.output_dir}/deliveries/{table}"
-    if matching_paths(spark, folder):
+    started = bool(matching_paths(spark, folder))
+    if started:
         delivered = spark.read.schema(rows.schema).parquet(folder)
         rows = rows.join(delivered, [rows.columns[0], *RACE], "left_anti").select(*rows.columns)
-    rows.write.mode("append").option("maxRecordsPerFile", ceil(rows.count() / MIN_DELIVERIES)).parquet(folder)
+    rows_n = rows.count()
+    if rows_n or not started:
+        rows.write.mode("append").option("maxRecordsPerFile", ceil(rows_n / MIN_DELIVERIES)).parquet(folder)
 
     limit = int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(DEFAULT_MAX_BATCH_BYTES)))
     batch_bytes = min(limit, int(folder_bytes(spark, folder) * MAX_BATCH_SHARE) + 1)
