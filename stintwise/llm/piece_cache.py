@@ -36,6 +36,8 @@ class PieceCache:
         rows = self._rows_of(coded.dictionary)
         per_piece = self._ids.take(rows).take(coded.indices)
         self._shrink()
+        # Growing the arrays leaves their old copies with Arrow's allocator, which would hold on to them.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(per_piece.offsets.take(offsets), per_piece.values)
 
     def _rows_of(self, distinct: pa.Array) -> np.ndarray:

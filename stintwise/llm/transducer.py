@@ -52,7 +52,7 @@ class MergeTransducer:
     """
 
     def __init__(
-        self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], max_transitions: int = 600_000
+        self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], max_transitions: int = 300_000
     ) -> None:
         self._ranks, self._merges, self._max_transitions = ranks, merges, max_transitions
         self._merged = {pair: token for token, pair in merges.items()}
