@@ -10,7 +10,7 @@ Only ids and sizes are shuffled. No source has to fit in a task, and the sources
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.llm.columns import one_row_per_id, private_name, uniform, words
