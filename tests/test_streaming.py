@@ -13,12 +13,12 @@ from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.sources.tables import read_table, table_path
 from stintwise.streaming import stream_feed_delay
 from stintwise.streaming.arrivals import on_arrival
-from stintwise.streaming.features import follow_clean_air_features
+from stintwise.streaming.features import follow_clean_air_features, follow_pace_only_features
 from stintwise.streaming.feed_health import follow_delivery_bursts
 from stintwise.streaming.ingest import follow_current_laps, follow_lap_corrections
 from stintwise.streaming.live_timing import follow_standings
 from stintwise.streaming.runtime import MAX_BATCH_BYTES_SETTING, StreamTarget, read_feed
-from tests.builders import NOON, correction, drive, frame, lap, write_rows
+from tests.builders import NOON, correction, drive, frame, lap, page, write_rows
 from tests.compare import assert_matches_definition
 from tests.odd_tables import odd_tables
 from tests.test_sql_definitions import STREAM_DEFINITIONS
@@ -101,6 +101,13 @@ def test_deliveries_and_quarantine_add_up(spark, tmp_path):
     assert 0 < len(laps) - delivered == spark.read.parquet(str(inbox.output / "quarantined_laps")).count()
 
 
+def test_bad_page_is_quarantined_with_its_reason(spark, tmp_path):
+    inbox, missing = Inbox(spark, tmp_path, "lap_pages", follow_pace_only_features), page(None)
+    assert [row.error for row in inbox.deliver([missing]).collect()] == ["bad_page"]
+    quarantined = spark.read.parquet(str(inbox.output / "quarantined_pages"))
+    assert quarantined.select("page_id", "fault").collect() == [(missing["page_id"], "no_body")]
+
+
 @pytest.mark.parametrize("job", STREAM_DEFINITIONS)
 def test_replay_follows_a_table_that_grows_from_one_file_to_three(spark, tmp_path, odd_dir, output_dir, job):
     growing = {"stream_pace_only_features": "lap_pages", "stream_lap_corrections": "lap_corrections"}
