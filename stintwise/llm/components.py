@@ -17,15 +17,15 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = scratch.save(edges.where("node != root"))
     while True:
-        parents = scratch.save(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        linked = scratch.save(edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("greatest")))
+        parents = linked.drop("greatest")
         grandparents = parents.toDF("parent", "grandparent")
+        is_forest = linked.where("parent != greatest").isEmpty()
+        if is_forest and parents.select("parent").distinct().join(grandparents, "parent").isEmpty():
+            return parents.toDF("node", "root")
         lineage = edges.join(parents, "node").join(grandparents, "parent", "left")
-        target = F.coalesce("grandparent", "parent")
         moved = lineage.select(
             F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root")).alias("node"),
-            target.alias("root"),
-            (target != F.col("root")).alias("changed"),
+            F.coalesce("grandparent", "parent").alias("root"),
         )
-        edges = scratch.save(moved.groupBy("node", "root").agg(F.max("changed").alias("changed")))
-        if edges.where("changed").isEmpty():
-            return edges.drop("changed")
+        edges = scratch.save(moved.distinct())

@@ -11,7 +11,7 @@ The global order of n-grams is that of their 64-bit fingerprints, and it is cut
 
 Components do not need every link. Each set is first tried against the most typical holder of its rare n-grams, which
 connects a large family of near copies with about one pair per member. Then only those candidates are tried whose sets
-are still in different components.
+are still in different components, and the links among them join whole components, in a far smaller graph.
 """
 
 from dataclasses import dataclass
@@ -64,16 +64,7 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     A similarity of exactly the threshold links. Texts are read in full, however long. Null and repeated ids are
     settled by `one_row_per_id`. Other columns are ignored, and no rows give no rows.
     """
-    with scratch_tables(docs.sparkSession) as scratch:
-        corpus = _Corpus(docs, similarity, scratch)
-        roots = connected_components(corpus.links(corpus.leader_pairs()).select("set_id", "other_id"), scratch)
-        bridges = scratch.save(corpus.links(corpus.pairs_across(roots)).select("set_id", "other_id"))
-        if not bridges.isEmpty():
-            roots = connected_components(roots.union(bridges), scratch)
-        labelled = corpus.members.join(roots.toDF("set_id", "root"), "set_id", "left")
-        component = F.coalesce("root", "set_id", "doc_id").alias("component_id")
-        joined = corpus.sizes.join(labelled, "doc_id", "left")
-        return keep(joined.select("doc_id", F.col("size").alias("n_shingles"), component))
+    return _components(one_row_per_id(docs), similarity)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -84,32 +75,51 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     that is in no set links with nothing.
     """
     with scratch_tables(docs.sparkSession) as scratch:
-        corpus = _Corpus(docs, similarity, scratch)
+        corpus = _Corpus(one_row_per_id(docs), similarity, scratch)
         unconnected = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
-        return keep(corpus.links(corpus.pairs_across(unconnected))), keep(corpus.members)
+        return keep(corpus.links(corpus.pairs_across(unconnected).select(*_PAIR))), keep(corpus.members)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each component, with its own columns unchanged."""
     docs = one_row_per_id(docs)
-    later = near_duplicate_components(docs, similarity).where("doc_id != component_id").select("doc_id")
+    later = _components(docs, similarity).where("doc_id != component_id").select("doc_id")
     # A hash join spares the texts the sort that Spark would choose at scale.
     return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti").select(docs["*"])
 
 
+def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    with scratch_tables(docs.sparkSession) as scratch:
+        corpus = _Corpus(docs, similarity, scratch)
+        roots = connected_components(corpus.links(corpus.leader_pairs()).select("set_id", "other_id"), scratch)
+        bridged = connected_components(corpus.links(corpus.pairs_across(roots)).select("root", "other_root"), scratch)
+        labelled = _with_roots(corpus.members, roots).join(bridged.toDF("root", "bridged_to"), "root", "left")
+        component = F.coalesce("bridged_to", "root", "doc_id").alias("component_id")
+        joined = corpus.sizes.join(labelled, "doc_id", "left")
+        return keep(joined.select("doc_id", F.col("size").alias("n_shingles"), component))
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the `root` of each row's set, which is the set itself if it leads to no smaller one."""
+    return rows.join(roots.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+
+
 class _Corpus:
-    """The tables of one join. Each is saved before it is joined, so that Spark can split the hot keys."""
+    """The tables of one join of documents with unique ids.
+
+    A grouped table is saved before it is joined on its own key, because only then can Spark split the hot keys.
+    """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
         self._similarity, self._save = similarity, scratch.save
-        texts = ids_and_texts(one_row_per_id(docs))
+        texts = ids_and_texts(docs)
         count = partial(_count_ngrams, similarity.ngram_words)
         self.sizes = self._save(map_slices(texts, count, "doc_id long, size long"))
         linkable = self._save(self._linkable_documents(texts))
-        copies = self._save(linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id")))
-        self.members = linkable.join(copies, "digest").select("doc_id", "set_id")
-        sets = linkable.withColumnRenamed("doc_id", "set_id").join(copies, "set_id", "left_semi")
-        self._sets = self._save(self._by_rarity(self._save(sets.drop("digest"))))
+        alike = (F.any_value(name).alias(name) for name in ("size", "ngrams"))
+        sets = self._save(linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"), *alike))
+        self.members = linkable.join(sets.select("digest", "set_id"), "digest").select("doc_id", "set_id")
+        self._sets = self._save(self._by_rarity(sets))
 
     def _may_link(self) -> Column:
         return F.size("ngrams").cast("long") * 100 >= F.col("size") * self._similarity.percent
@@ -154,21 +164,20 @@ class _Corpus:
         return met.where("set_id != other_id AND other_size <= reach AND size <= other_reach").select(*_PAIR).distinct()
 
     def pairs_across(self, roots: DataFrame) -> DataFrame:
-        """All candidates whose sets have different roots, the smaller set being the other one.
+        """All candidates whose `root` and `other_root` differ, the smaller set being the other one.
 
         A set meets each component that holds one of its n-grams before it meets any member, so the pairs inside a
         component, and those with a component that is out of reach, are never formed.
         """
-        labelled = self._prefixes().join(roots.toDF("set_id", "root"), "set_id", "left")
-        root = F.coalesce("root", "set_id").alias("root")
-        prefixes = self._save(labelled.select("ngram", root, "set_id", "size", "reach"))
+        prefixes = self._save(_with_roots(self._prefixes(), roots).select("ngram", "root", "set_id", "size", "reach"))
         others = prefixes.where("reach >= size").toDF("ngram", "other_root", "other_id", "other_size", "other_reach")
         limits = F.min("other_size").alias("smallest"), F.max("other_reach").alias("widest")
         components = self._save(others.groupBy("ngram", "other_root").agg(*limits))
         met = prefixes.join(components, "ngram")
-        probes = self._save(met.where("root != other_root AND smallest <= least(size, reach) AND size <= widest"))
+        probes = met.where("root != other_root AND smallest <= least(size, reach) AND size <= widest")
         pairs = probes.join(others, ["ngram", "other_root"]).where("other_size <= reach AND size <= other_reach")
-        return pairs.where("other_size < size OR other_size = size AND other_id < set_id").select(*_PAIR).distinct()
+        once = pairs.where("other_size < size OR other_size = size AND other_id < set_id")
+        return once.select(*_PAIR, "root", "other_root").distinct()
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their `overlap`: the sum of what their segments share in each fragment."""
@@ -177,9 +186,9 @@ class _Corpus:
         segment = F.filter("ngrams", lambda ngram: F.shiftright(ngram, 64 - bits) == F.col("fragment"))
         segments = self._sets.select("*", fragments).select("set_id", "fragment", segment.alias("segment"))
         others = segments.toDF("other_id", "fragment", "other_segment")
-        aligned = self._save(pairs).join(segments, "set_id").join(others, ["other_id", "fragment"])
+        aligned = pairs.join(segments, "set_id").join(others, ["other_id", "fragment"])
         partial_overlap = F.size(F.array_intersect("segment", "other_segment"))
-        overlaps = aligned.groupBy(*_PAIR).agg(F.sum(partial_overlap).alias("overlap"))
+        overlaps = aligned.groupBy(*pairs.columns).agg(F.sum(partial_overlap).alias("overlap"))
         return overlaps.where(self._similarity.is_enough(F.col("overlap"), F.col("size"), F.col("other_size")))
 
 
