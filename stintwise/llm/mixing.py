@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.llm.columns import one_row_per_id, private_name, uniform, words
-from stintwise.llm.running import with_totals_before
-from stintwise.llm.scratch import keep, scratch_tables
+from stintwise.llm.running import RunningTotals, with_totals_before, with_window_totals
+from stintwise.llm.scratch import Scratch, keep, scratch_tables
+from stintwise.operators.groups import max_group_rows
 from stintwise.operators.joins import join_null_safe, lookup_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -41,54 +42,59 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float, max_copies: int,
     go to the smaller id. Null and repeated ids are settled by `one_row_per_id`. Texts count in full, other columns
     are ignored, and no rows give no rows.
     """
-    if not weights or budget < 0 or max_copies < 1:
-        raise ValueError("a mix needs weights, a budget of 0 or more, and at least one copy")
-    size = F.size(words("text")).cast("long").alias("size")
-    with scratch_tables(docs.sparkSession) as scratch:
-        sized = scratch.save(one_row_per_id(docs).select("doc_id", F.col("source").cast("string"), size))
-        targets = lookup_table(_targets(sized, weights, budget, max_copies))
-        sampled = _sample(scratch.save(_with_inclusion(sized, targets)), seed)
-        copies = F.when(F.col("size") > 0, F.col("whole_copies") + F.col("drawn").cast("int")).otherwise(0)
-        figures = copies.cast("int").alias("copies"), (copies * F.col("size")).alias("taken")
-        return keep(sampled.select("doc_id", "source", "size", "source_size", "target", *figures))
+    return _plan(one_row_per_id(docs), weights, budget, max_copies, seed)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, budget: float, max_copies: int, seed: int = 0) -> DataFrame:
     """The mix itself: each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
     docs, copies, copy = one_row_per_id(docs), private_name("copies"), private_name("copy")
-    plan = plan_mix(docs, weights, budget, max_copies, seed).where("copies > 0")
+    plan = _plan(docs, weights, budget, max_copies, seed).where("copies > 0")
     # A hash join spares the texts the sort that Spark would choose at scale.
     chosen = docs.join(plan.select("doc_id", F.col("copies").alias(copies)).hint("shuffle_hash"), "doc_id")
     return chosen.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(docs["*"])
 
 
-def _targets(sized: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
+def _plan(docs: DataFrame, weights: Weights, budget: float, max_copies: int, seed: int) -> DataFrame:
+    if not weights or budget < 0 or max_copies < 1:
+        raise ValueError("a mix needs weights, a budget of 0 or more, and at least one copy")
+    size = F.size(words("text")).cast("long").alias("size")
+    with scratch_tables(docs.sparkSession) as scratch:
+        sized = scratch.save(docs.select("doc_id", F.col("source").cast("string"), size))
+        targets = lookup_table(_targets(sized, weights, budget, max_copies, scratch))
+        sampled = _sample(scratch.save(_with_inclusion(sized, targets)), seed)
+        copies = F.when(F.col("size") > 0, F.col("whole_copies") + F.col("drawn").cast("int")).otherwise(0)
+        figures = copies.cast("int").alias("copies"), (copies * F.col("size")).alias("taken")
+        return keep(sampled.select("doc_id", "source", "size", "source_size", "target", *figures))
+
+
+def _targets(sized: DataFrame, weights: Weights, budget: float, max_copies: int, scratch: Scratch) -> DataFrame:
     """Each source's `source_size` and `target`, and the `whole_copies` of it that the target holds."""
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = scratch.save(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    running = with_window_totals if sources.count() <= max_group_rows(sources) else with_totals_before
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
         weight = F.coalesce(*named, F.lit(0.0))
     else:
-        sources = with_totals_before(sources, [], [F.asc_nulls_last("source")], place=F.lit(1))
+        sources = running(sources, [], [F.asc_nulls_last("source")], place=F.lit(1))
         weight = F.get(F.lit([float(weight) for weight in weights]), (F.col("place") % len(weights)).cast("int"))
     room = F.when(weight > 0, F.col("source_size") * float(max_copies)).otherwise(0.0)
-    sources = keep(sources.select("source", "source_size", weight.alias("rate"), room.alias("room")))
+    sources = scratch.save(sources.select("source", "source_size", weight.alias("rate"), room.alias("room")))
 
     spare = sources.agg(F.sum("room") - F.sum("source_size") * float(budget)).first()[0] or 0.0
-    level = _fill_level(sources.withColumn("spare", F.lit(spare)), []).first()["level"] or 0.0
+    level = _fill_level(sources.withColumn("spare", F.lit(spare)), [], running).first()["level"] or 0.0
     target = F.least("room", F.col("rate") * level)
     whole_copies = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
     return sources.select("source", "source_size", target.alias("target"), whole_copies.alias("whole_copies"))
 
 
-def _fill_level(vessels: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _fill_level(vessels: DataFrame, keys: Sequence[str], running: RunningTotals) -> DataFrame:
     """Per group, the `level` at which rows that each take `min(room, level * rate)` leave `spare` of their room empty.
 
     Any guess at which rows are still open gives a level that is right or too low, and the open ones are those with
     the most room for their rate. So the answer is the highest level among the guesses "the first n in that order".
     """
     rate, room = F.col("rate"), F.col("room")
-    ordered = with_totals_before(vessels.where(rate > 0), keys, [(room / rate).desc()], rates=rate, rooms=room)
+    ordered = running(vessels.where(rate > 0), keys, [(room / rate).desc()], rates=rate, rooms=room)
     guess = (F.col("rooms") + room - F.col("spare")) / (F.col("rates") + rate)
     return ordered.groupBy(*keys).agg(F.max(guess).alias("level"))
 
@@ -98,7 +104,9 @@ def _with_inclusion(sized: DataFrame, targets: DataFrame) -> DataFrame:
     lengths = sized.groupBy("source", "size").agg(F.sum("size").cast("double").alias("room"))
     spare = (F.col("whole_copies") + 1) * F.col("source_size") - F.col("target")
     vessels = join_null_safe(lengths, targets, ["source"], "inner")
-    levels = _fill_level(vessels.withColumns({"rate": F.col("room") * F.col("size"), "spare": spare}), ["source"])
+    vessels = vessels.withColumns({"rate": F.col("room") * F.col("size"), "spare": spare})
+    # It takes n * n / 2 words to have n different sizes, so even the largest source has few enough for a window.
+    levels = _fill_level(vessels, ["source"], with_window_totals)
     sources = lookup_table(join_null_safe(targets, levels, ["source"], "left"))
     inclusion = F.least(F.coalesce("level", F.lit(0.0)) * F.col("size"), F.lit(1.0))
     return join_null_safe(sized, sources, ["source"], "inner").withColumn("inclusion", inclusion).drop("level")

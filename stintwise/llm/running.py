@@ -1,6 +1,6 @@
 """Running totals within groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from stintwise.llm.columns import private_name
 from stintwise.llm.scratch import keep
 from stintwise.operators.joins import join_null_safe, lookup_table
 
+RunningTotals = Callable[..., DataFrame]
+
 
 def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **values: Column) -> DataFrame:
     """Add, under each name in `values`, that value's total over the earlier rows of the same group.
@@ -21,14 +23,21 @@ def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
     spread = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*keys, *order, origin)
     ranged = keep(spread.withColumn(part, F.spark_partition_id()).drop(origin))
 
-    def earlier(value: Column | str, window: Window) -> Column:
-        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
     carried = {name: private_name(name) for name in values}
     sums = ranged.groupBy(*keys, part).agg(*(F.sum(value).alias(carried[name]) for name, value in values.items()))
     across = Window.partitionBy(*keys).orderBy(part)
-    starts = lookup_table(sums.withColumns({name: earlier(name, across) for name in carried.values()}))
+    starts = lookup_table(sums.withColumns({name: _earlier(name, across) for name in carried.values()}))
 
     within = Window.partitionBy(*keys, part).orderBy(*order)
-    totals = {name: F.col(carried[name]) + earlier(value, within) for name, value in values.items()}
+    totals = {name: F.col(carried[name]) + _earlier(value, within) for name, value in values.items()}
     return join_null_safe(ranged, starts, [*keys, part], "inner").withColumns(totals).drop(part, *carried.values())
+
+
+def with_window_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **values: Column) -> DataFrame:
+    """As `with_totals_before`, in one window and with nothing saved, for groups that are known to fit a task."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: _earlier(value, window) for name, value in values.items()})
+
+
+def _earlier(value: Column | str, window: Window) -> Column:
+    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -67,5 +67,12 @@ def test_mix_repeats_whole_rows_and_settles_odd_ones(spark):
     assert taken == {(long_text, "mine"): 3, ("x y", "mine"): 3, ("z", "mine"): 3}
 
 
+def test_more_sources_than_a_task_may_hold_give_the_same_mix(spark, group_limit):
+    docs = table(spark, [(doc, "w " * (1 + doc % 23), "en", f"source {doc % 17}") for doc in range(300)])
+    expected = sorted(plan_mix(docs, **MIX).collect())
+    with group_limit(5):
+        assert sorted(plan_mix(docs.repartition(4), **MIX).collect()) == expected
+
+
 def test_no_rows(spark):
     assert plan_mix(table(spark, []), **MIX).collect() == []
