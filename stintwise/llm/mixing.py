@@ -5,12 +5,13 @@ For that sample each document gets an inclusion probability in proportion to its
 ranked by random odds divided by inclusion odds, and a number of them that is fixed before the draw is taken. The
 sample is stratified by size, so that a fixed number of documents is very nearly a fixed number of words.
 
-Only ids and sizes are shuffled. No source has to fit in a task, and the sources need not fit in one place either.
+Planning shuffles only counts, and the few documents near the end of each sample. No source has to fit in a task, and
+the sources need not fit in one place either.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.llm.columns import one_row_per_id, private_name, uniform, words
@@ -61,7 +62,8 @@ def _plan(docs: DataFrame, weights: Weights, budget: float, max_copies: int, see
     with scratch_tables(docs.sparkSession) as scratch:
         sized = scratch.save(docs.select("doc_id", F.col("source").cast("string"), size))
         targets = lookup_table(_targets(sized, weights, budget, max_copies, scratch))
-        sampled = _sample(scratch.save(_with_inclusion(sized, targets)), seed)
+        strata = lookup_table(_strata(sized, targets))
+        sampled = _sample(join_null_safe(sized.select("*", _stratum()), strata, _STRATUM, "inner"), seed)
         copies = F.when(F.col("size") > 0, F.col("whole_copies") + F.col("drawn").cast("int")).otherwise(0)
         figures = copies.cast("int").alias("copies"), (copies * F.col("size")).alias("taken")
         return keep(sampled.select("doc_id", "source", "size", "source_size", "target", *figures))
@@ -81,50 +83,78 @@ def _targets(sized: DataFrame, weights: Weights, budget: float, max_copies: int,
     sources = scratch.save(sources.select("source", "source_size", weight.alias("rate"), room.alias("room")))
 
     spare = sources.agg(F.sum("room") - F.sum("source_size") * float(budget)).first()[0] or 0.0
-    level = _fill_level(sources.withColumn("spare", F.lit(spare)), [], running).first()["level"] or 0.0
+    guesses = _with_level_guess(sources.withColumn("spare", F.lit(spare)), [], running)
+    level = guesses.agg(F.max("guess")).first()[0] or 0.0
     target = F.least("room", F.col("rate") * level)
     whole_copies = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
     return sources.select("source", "source_size", target.alias("target"), whole_copies.alias("whole_copies"))
 
 
-def _fill_level(vessels: DataFrame, keys: Sequence[str], running: RunningTotals) -> DataFrame:
-    """Per group, the `level` at which rows that each take `min(room, level * rate)` leave `spare` of their room empty.
+def _with_level_guess(vessels: DataFrame, keys: Sequence[str], running: RunningTotals) -> DataFrame:
+    """Add a `guess` at the level at which a group's rows, each taking `min(room, level * rate)`, leave `spare` empty.
 
     Any guess at which rows are still open gives a level that is right or too low, and the open ones are those with
-    the most room for their rate. So the answer is the highest level among the guesses "the first n in that order".
+    the most room for their rate. So the true level is the highest among the guesses "the first n in that order".
     """
     rate, room = F.col("rate"), F.col("room")
-    ordered = running(vessels.where(rate > 0), keys, [(room / rate).desc()], rates=rate, rooms=room)
+    ordered = running(vessels, keys, [F.when(rate > 0, room / rate).desc_nulls_last()], rates=rate, rooms=room)
     guess = (F.col("rooms") + room - F.col("spare")) / (F.col("rates") + rate)
-    return ordered.groupBy(*keys).agg(F.max(guess).alias("level"))
+    return ordered.withColumn("guess", F.when(rate > 0, guess))
 
 
-def _with_inclusion(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add the source's figures, and the probability of the document's one copy beyond the whole ones."""
-    lengths = sized.groupBy("source", "size").agg(F.sum("size").cast("double").alias("room"))
+def _stratum() -> Column:
+    return F.floor(F.log2(F.col("size") + 1) * _STRATA_PER_DOUBLING).alias("stratum")
+
+
+def _inclusion() -> Column:
+    """The probability of a document's one copy beyond the whole ones."""
+    return F.least(F.col("level") * F.col("size"), F.lit(1.0))
+
+
+def _is_left_to_chance() -> Column:
+    return (_inclusion() > 0) & (_inclusion() < 1)
+
+
+def _strata(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each stratum with its source's figures, its `docs_n`, and its `quota` of the documents left to chance."""
+    lengths = sized.groupBy("source", "size").agg(F.count("*").alias("docs_n"))
+    room = F.col("docs_n").cast("double") * F.col("size")
     spare = (F.col("whole_copies") + 1) * F.col("source_size") - F.col("target")
     vessels = join_null_safe(lengths, targets, ["source"], "inner")
-    vessels = vessels.withColumns({"rate": F.col("room") * F.col("size"), "spare": spare})
+    vessels = vessels.withColumns({"room": room, "rate": room * F.col("size"), "spare": spare})
     # It takes n * n / 2 words to have n different sizes, so even the largest source has few enough for a window.
-    levels = _fill_level(vessels, ["source"], with_window_totals)
-    sources = lookup_table(join_null_safe(targets, levels, ["source"], "left"))
-    inclusion = F.least(F.coalesce("level", F.lit(0.0)) * F.col("size"), F.lit(1.0))
-    return join_null_safe(sized, sources, ["source"], "inner").withColumn("inclusion", inclusion).drop("level")
+    level = F.coalesce(F.max("guess").over(Window.partitionBy("source")), F.lit(0.0))
+    levelled = _with_level_guess(vessels, ["source"], with_window_totals).withColumn("level", level)
+
+    expected = F.when(_is_left_to_chance(), _inclusion()).otherwise(0).cast("decimal(13, 12)") * F.col("docs_n")
+    strata = levelled.groupBy("source", _stratum(), "source_size", "target", "whole_copies", "level").agg(
+        F.sum("docs_n").alias("docs_n"), F.sum(expected).alias("expected")
+    )
+    # Rounding the running total, not each stratum by itself, keeps the rounding errors from adding up.
+    by_size = Window.partitionBy("source").orderBy("stratum")
+    strata = strata.withColumn("so_far", F.round(F.sum("expected").over(by_size)).cast("long"))
+    return strata.withColumn("quota", F.col("so_far") - F.lag("so_far", 1, 0).over(by_size)).drop("expected", "so_far")
 
 
 def _sample(docs: DataFrame, seed: int) -> DataFrame:
-    """Add `drawn`. The certain documents are a stratum of their own, which is taken whole."""
-    inclusion, chance = F.col("inclusion"), uniform(F.lit(seed), F.col("doc_id"))
-    stratum = F.when(inclusion < 1, F.floor(F.log2(F.col("size") + 1) * _STRATA_PER_DOUBLING)).otherwise(-1)
-    odds_ratio = F.try_divide(chance * (1 - inclusion), (1 - chance) * inclusion)
-    docs = docs.withColumns({"stratum": stratum, "odds_ratio": odds_ratio})
+    """Add `drawn`: true for the certain documents, and for each stratum's `quota` with the lowest odds ratios.
 
-    # Rounding the running total, not each stratum by itself, keeps the rounding errors from adding up.
-    strata = docs.groupBy(*_STRATUM).agg(F.sum(inclusion.cast("decimal(13, 12)")).alias("expected"))
-    by_size = Window.partitionBy("source").orderBy("stratum").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = F.sum("expected").over(by_size)
-    quota = (F.round(so_far) - F.round(so_far - F.col("expected"))).cast("long")
-    quotas = lookup_table(strata.select(*_STRATUM, quota.alias("quota")))
-
-    ranked = with_totals_before(docs, _STRATUM, [F.col("odds_ratio"), F.col("doc_id")], rank=F.lit(1))
-    return join_null_safe(ranked, quotas, _STRATUM, "inner").withColumn("drawn", F.col("rank") < F.col("quota"))
+    The ratios are counted in bands. Bands below the one in which the quota runs out are taken whole, so only that
+    border band is ranked. The logarithm of random odds has a density of at most 1/4 whatever the inclusion odds are,
+    so a band of a stratum of n documents is expected to hold no more than the square root of n.
+    """
+    inclusion, chance = _inclusion(), uniform(F.lit(seed), F.col("doc_id"))
+    odds_ratio = F.when(_is_left_to_chance(), chance * (1 - inclusion) / ((1 - chance) * inclusion))
+    band = F.floor(F.log("odds_ratio") * F.sqrt("docs_n") / 4)
+    docs = docs.withColumn("odds_ratio", odds_ratio).withColumn("band", band)
+
+    bands = docs.where(_is_left_to_chance()).groupBy(*_STRATUM, "quota", "band").count()
+    bands = with_window_totals(bands, _STRATUM, [F.col("band")], below=F.col("count"))
+    borders = bands.withColumn("places", F.col("quota") - F.col("below")).where("places BETWEEN 1 AND count")
+    borders = lookup_table(borders.select(*_STRATUM, F.col("band").alias("border"), "places"))
+
+    docs = join_null_safe(docs, borders, _STRATUM, "left")
+    on_border = F.coalesce(F.col("band") == F.col("border"), F.lit(False))
+    decided = docs.where(~on_border).withColumn("drawn", F.coalesce(F.col("band") < F.col("border"), inclusion >= 1))
+    rank = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("odds_ratio", "doc_id"))
+    return decided.unionByName(docs.where(on_border).withColumn("drawn", rank <= F.col("places")))
