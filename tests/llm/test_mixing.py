@@ -74,5 +74,12 @@ def test_more_sources_than_a_task_may_hold_give_the_same_mix(spark, group_limit)
         assert sorted(plan_mix(docs.repartition(4), **MIX).collect()) == expected
 
 
+def test_one_large_stratum_gives_exactly_the_documents_with_the_lowest_odds(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit("w").alias("text"))
+    lowest = docs.orderBy(uniform(F.lit(5), F.col("doc_id"))).limit(7_500)
+    drawn = plan_mix(docs, [1], budget=1.375, max_copies=2, seed=5).where("copies = 2")
+    assert sorted(drawn.select("doc_id").collect()) == sorted(lowest.select("doc_id").collect())
+
+
 def test_no_rows(spark):
     assert plan_mix(table(spark, []), **MIX).collect() == []
