@@ -1,31 +1,61 @@
 """Connected components of a graph that is a table of links."""
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.llm.batches import ship_library
 from stintwise.llm.scratch import Scratch
 
+BLOCK_LINKS = 1 << 20
+
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, block_links: int = BLOCK_LINKS) -> DataFrame:
     """For two columns of linked ids: each `node` with the smallest id that it can reach, its `root`. Roots have no row.
 
-    Links point from the greater id to the smaller. In each pass a node hands all its links to its smallest parent's
-    smallest parent, which both joins trees and halves their depth (Liu and Tarjan, 2019). The graph never grows, and
-    a logarithmic number of passes leaves a star for each component.
+    A pass first contracts each block of at most `block_links` links into stars, so that even a node with links to
+    all others has just one parent per block. Then each node hands its parents to its smallest parent's smallest
+    parent, which both joins trees and halves their depth (Liu and Tarjan, 2019). The graph never grows, and a
+    logarithmic number of passes leaves a star for each component. Links with a null end are ignored.
     """
-    ends = [links[name] for name in links.columns]
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = scratch.save(edges.where("node != root"))
+    ship_library(links.sparkSession)
+    # Blocks are cut from saved tables only, so a task that is run again cuts the same ones.
+    edges = scratch.save(links.toDF("one", "other").dropna())
     while True:
-        linked = scratch.save(edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("greatest")))
-        parents = linked.drop("greatest")
-        grandparents = parents.toDF("parent", "grandparent")
-        is_forest = linked.where("parent != greatest").isEmpty()
-        if is_forest and parents.select("parent").distinct().join(grandparents, "parent").isEmpty():
-            return parents.toDF("node", "root")
-        lineage = edges.join(parents, "node").join(grandparents, "parent", "left")
-        moved = lineage.select(
-            F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root")).alias("node"),
-            F.coalesce("grandparent", "parent").alias("root"),
-        )
-        edges = scratch.save(moved.distinct())
+        stars = edges.mapInArrow(partial(_contract_blocks, block_links), "node long, parent long")
+        grouped = stars.groupBy("node").agg(F.min("parent").alias("parent"), F.collect_set("parent").alias("parents"))
+        linked = scratch.save(grouped)
+        grandparents = linked.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+        lineage = scratch.save(linked.join(grandparents, "parent", "left"))
+        if lineage.where("size(parents) > 1 OR grandparent IS NOT NULL").isEmpty():
+            return lineage.select("node", F.col("parent").alias("root"))
+        handed_over = F.array_append(F.array_remove("parents", F.col("parent")), F.col("node"))
+        edges = lineage.select(F.explode(handed_over).alias("one"), F.coalesce("grandparent", "parent").alias("other"))
+
+
+def _contract_blocks(block_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        waiting = np.hstack([waiting, [batch["one"].to_numpy(), batch["other"].to_numpy()]])
+        while waiting.shape[1] >= block_links:
+            yield _stars(waiting[:, :block_links])
+            waiting = waiting[:, block_links:]
+    yield _stars(waiting)
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """Each id in two rows of linked ids, with the smallest one that these links lead to, if that is another."""
+    ids, places = np.unique(links.ravel(), return_inverse=True)
+    ends, parents = places.reshape(links.shape), np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    below = ids[parents] != ids
+    return pa.record_batch({"node": ids[below], "parent": ids[parents[below]]})

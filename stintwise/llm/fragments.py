@@ -21,6 +21,7 @@ Entries = tuple[np.ndarray, dict[str, np.ndarray]]
 
 def map_fragments(
     docs: DataFrame,
+    text_bytes: int,
     entries_of: Callable[[pa.RecordBatch], Entries],
     entry_types: dict[str, str],
     function: Callable[[pa.Table], pa.Table],
@@ -28,6 +29,8 @@ def map_fragments(
 ) -> DataFrame:
     """Apply `function` to each fragment of the entries that `entries_of` finds in (doc_id, text) rows.
 
+    `text_bytes` is the size of all the texts, which decides the number of fragments.
+
     `entries_of` returns a slice's fingerprints and, for each name in `entry_types`, a value per fingerprint. The
     function gets those as list columns, and one more, `count`, in which the slice has added up its own repeats:
 
@@ -36,7 +39,6 @@ def map_fragments(
     0   one of the others that a 2 stands for. These are known to repeat and are spread evenly over all fragments, so
         that a passage in every document weighs on its own fragment just once per slice.
     """
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks_n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fragments_n = max(math.ceil(text_bytes / FRAGMENT_TEXT_BYTES), tasks_n)
     lists = ", ".join(f"{name} array<{kind}>" for name, kind in {**entry_types, "count": "byte"}.items())

@@ -64,7 +64,11 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     A similarity of exactly the threshold links. Texts are read in full, however long. Null and repeated ids are
     settled by `one_row_per_id`. Other columns are ignored, and no rows give no rows.
     """
-    return _components(one_row_per_id(docs), similarity)
+    with scratch_tables(docs.sparkSession) as scratch:
+        corpus = _Corpus(one_row_per_id(docs), similarity, scratch)
+        labelled = corpus.sizes.join(_later_members(corpus, scratch), "doc_id", "left")
+        component = F.coalesce("component_id", "doc_id").alias("component_id")
+        return keep(labelled.select("doc_id", F.col("size").alias("n_shingles"), component))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -83,20 +87,19 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each component, with its own columns unchanged."""
     docs = one_row_per_id(docs)
-    later = _components(docs, similarity).where("doc_id != component_id").select("doc_id")
+    with scratch_tables(docs.sparkSession) as scratch:
+        later = keep(_later_members(_Corpus(docs, similarity, scratch), scratch).select("doc_id"))
     # A hash join spares the texts the sort that Spark would choose at scale.
     return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti").select(docs["*"])
 
 
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    with scratch_tables(docs.sparkSession) as scratch:
-        corpus = _Corpus(docs, similarity, scratch)
-        roots = connected_components(corpus.links(corpus.leader_pairs()).select("set_id", "other_id"), scratch)
-        bridged = connected_components(corpus.links(corpus.pairs_across(roots)).select("root", "other_root"), scratch)
-        labelled = _with_roots(corpus.members, roots).join(bridged.toDF("root", "bridged_to"), "root", "left")
-        component = F.coalesce("bridged_to", "root", "doc_id").alias("component_id")
-        joined = corpus.sizes.join(labelled, "doc_id", "left")
-        return keep(joined.select("doc_id", F.col("size").alias("n_shingles"), component))
+def _later_members(corpus: "_Corpus", scratch: Scratch) -> DataFrame:
+    """Each `doc_id` that is not the smallest of its component, and that smallest one as `component_id`."""
+    roots = connected_components(corpus.links(corpus.leader_pairs()).select("set_id", "other_id"), scratch)
+    bridged = connected_components(corpus.links(corpus.pairs_across(roots)).select("root", "other_root"), scratch)
+    labelled = _with_roots(corpus.members, roots).join(bridged.toDF("root", "bridged_to"), "root", "left")
+    component = F.coalesce("bridged_to", "root").alias("component_id")
+    return labelled.select("doc_id", component).where("doc_id != component_id")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -114,7 +117,7 @@ class _Corpus:
         self._similarity, self._save = similarity, scratch.save
         texts = ids_and_texts(docs)
         count = partial(_count_ngrams, similarity.ngram_words)
-        self.sizes = self._save(map_slices(texts, count, "doc_id long, size long"))
+        self.sizes = self._save(map_slices(texts, count, "doc_id long, size long, text_bytes long"))
         linkable = self._save(self._linkable_documents(texts))
         alike = (F.any_value(name).alias(name) for name in ("size", "ngrams"))
         sets = self._save(linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"), *alike))
@@ -127,8 +130,10 @@ class _Corpus:
     def _linkable_documents(self, texts: DataFrame) -> DataFrame:
         """Documents with enough shared `ngrams`. Those with one `digest` are linked, and have the same links."""
         entries = partial(_ngram_entries, self._similarity.ngram_words)
-        shared = map_fragments(texts, entries, {"ngram": "long", "doc_id": "long"}, _shared, "doc_id long, ngram long")
-        docs = lists_per_document(shared, "ngram", "ngrams").join(self.sizes, "doc_id").where(self._may_link())
+        text_bytes, sizes = self.sizes.agg(F.sum("text_bytes")).first()[0] or 0, self.sizes.drop("text_bytes")
+        entry_types = {"ngram": "long", "doc_id": "long"}
+        shared = map_fragments(texts, text_bytes, entries, entry_types, _shared, "doc_id long, ngram long")
+        docs = lists_per_document(shared, "ngram", "ngrams").join(sizes, "doc_id").where(self._may_link())
         apart = F.when(~self._similarity.is_enough(F.size("ngrams"), F.col("size"), F.col("size")), F.col("doc_id"))
         lanes = (F.xxhash64(F.lit(lane), "size", "ngrams", apart).alias(lane) for lane in ("high", "low"))
         return docs.withColumn("digest", F.struct(*lanes))
@@ -206,7 +211,8 @@ def _ngram_sets(ngram_words: int, texts: pa.Array) -> list[np.ndarray]:
 
 
 def _count_ngrams(ngram_words: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": docs["doc_id"], "size": list(map(len, _ngram_sets(ngram_words, docs["text"])))})
+    sizes, text_bytes = list(map(len, _ngram_sets(ngram_words, docs["text"]))), pc.binary_length(docs["text"])
+    return pa.record_batch({"doc_id": docs["doc_id"], "size": sizes, "text_bytes": text_bytes.cast(pa.int64())})
 
 
 def _ngram_entries(ngram_words: int, docs: pa.RecordBatch) -> Entries:

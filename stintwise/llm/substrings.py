@@ -69,6 +69,7 @@ def suspect_windows(texts: DataFrame, window_words: int, cells_per_window: float
     """The first pass: each `doc_id` with the `starts` of its windows that the sketch counts twice or more."""
     suspects = map_fragments(
         texts,
+        texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0,
         partial(_sketch_entries, window_words),
         {"address": "int", "doc_id": "long", "start": "int"},
         lambda fragment: _merge_and_estimate(fragment, cells_per_window),

@@ -1,7 +1,9 @@
 import random
 from itertools import combinations
 
-from stintwise.llm.components import connected_components
+import pytest
+
+from stintwise.llm.components import BLOCK_LINKS, connected_components
 from stintwise.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_components, similar_pairs
 from stintwise.llm.queries import near_duplicates
 from stintwise.llm.scratch import scratch_tables
@@ -86,10 +88,12 @@ def test_job_matches_its_sql(spark, tiny_dir):
     assert_matches_sql(near_duplicates(spark, tiny_dir), tiny_dir, "documents", "near_duplicates")
 
 
-def test_components_of_a_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("block_links", [2, BLOCK_LINKS])
+def test_components_of_a_chain_a_star_and_a_random_graph(spark, block_links):
     chance = random.Random(9)
     links = [(i, i + 1) for i in range(60)] + [(199, i) for i in range(100, 199)] + [(70, 70), (80, 81), (81, 80)]
     links += [(chance.randrange(200, 500), chance.randrange(200, 500)) for _ in range(200)]
+    graph = table(spark, [*links, (90, None)], "one long, other long").repartition(3)
     with scratch_tables(spark) as scratch:
-        roots = dict(connected_components(table(spark, links, "one long, other long"), scratch).collect())
+        roots = dict(connected_components(graph, scratch, block_links).collect())
     assert [roots.get(node, node) for node in range(500)] == smallest_reachable(range(500), set(links))
