@@ -49,12 +49,12 @@ def built_once(source: Broadcast, build: Callable[..., _Built]) -> _Built:
     return _built_from[source]
 
 
-def slices(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `SLICE_BYTES` of text, or as many token ids, besides its last row."""
+def slices(batches: Iterable[pa.RecordBatch], text_column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most `size` bytes of text, or as many token ids, besides its last row."""
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[text_column].type) else pc.binary_length
         sizes = length(batch[text_column]).fill_null(0).to_numpy().astype(np.int64)
-        _, firsts, lengths = np.unique((sizes.cumsum() - sizes) // SLICE_BYTES, return_index=True, return_counts=True)
+        _, firsts, lengths = np.unique((sizes.cumsum() - sizes) // size, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, lengths)
 
 

@@ -6,10 +6,12 @@ Where an operator makes texts, ids or files, its job reports their sizes and dig
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintwise.llm.alignment import align_tokens, score_links
 from stintwise.llm.bpe import BytePairCodec
 from stintwise.llm.chat import format_chats
 from stintwise.llm.columns import ids_and_texts, words
 from stintwise.llm.jaccard import near_duplicate_components
+from stintwise.llm.language import train_language_model
 from stintwise.llm.mixing import plan_mix
 from stintwise.llm.piece_cache import tokenizer_file
 from stintwise.llm.quality import judge_quality
@@ -24,6 +26,7 @@ from stintwise.workspace import output_folder
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_copies": 2}
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SHARDS = ShardTree.even(regions=2, racks_per_region=2, shards_per_rack=4)
 
 
@@ -111,3 +114,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other one continues, rendered as ChatML."""
     return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual the pairs that end together are."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(read_corpus_table(spark, data_dir), *files, "end", [*counts, "id_pairs", "notation"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("").alias("groups_sha256")
+    scored = score_links(aligned.select("doc_id", *counts, "id_pairs", digest))
+    return scored.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, by a model that never saw the quarter of them that is `held_out`."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", held_out)
+    model = train_language_model(docs.where("NOT held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
