@@ -19,7 +19,8 @@ STEP_SETTINGS = {
 }
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def save_step(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to a new folder, and return them as they read back."""
     with overridden(rows.sparkSession, STEP_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -27,7 +28,7 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
 
 def keep(rows: DataFrame) -> DataFrame:
     """Save `rows` in a new shared folder that outlives the operator, because its result still reads them."""
-    return _write(rows, output_folder(rows.sparkSession, None, "corpus"))
+    return save_step(rows, output_folder(rows.sparkSession, None, "corpus"))
 
 
 class Scratch:
@@ -37,7 +38,7 @@ class Scratch:
         self._folder, self._numbers = folder, count()
 
     def save(self, rows: DataFrame) -> DataFrame:
-        return _write(rows, f"{self._folder}/{next(self._numbers)}")
+        return save_step(rows, f"{self._folder}/{next(self._numbers)}")
 
 
 @contextmanager
