@@ -28,8 +28,8 @@ def unusable_corrections(corrections: DataFrame) -> DataFrame:
 
 def decisive_corrections(corrections: DataFrame) -> DataFrame:
     """The last issued usable correction of each lap. As a plain aggregate, this also runs on a stream."""
-    values = [name for name in LAP_COLUMNS if name not in LAP]
-    latest = F.max_by(F.struct("correction_id", "change_kind", *values), F.struct("issued_at", "correction_id"))
+    issue, values = ["issued_at", "correction_id"], [name for name in LAP_COLUMNS if name not in LAP]
+    latest = F.max_by(F.struct(*issue, "change_kind", *values), F.struct(*issue))
     usable = corrections.where(correction_fault().isNull())
     return usable.groupBy(*LAP).agg(latest.alias("latest")).select(*LAP, "latest.*")
 
@@ -39,19 +39,13 @@ def delivered_laps(laps: DataFrame) -> DataFrame:
     return laps.withColumn("correction_id", F.lit(None).cast("bigint")).select(*ARCHIVE_COLUMNS)
 
 
-def corrected_laps(decisive: DataFrame) -> DataFrame:
-    """The rows that corrections put into the archive. A deletion puts none."""
-    upserts = decisive.where(F.col("change_kind") == UPSERT)
-    return upserts.withColumn("row_id", F.lit(None).cast("bigint")).select(*ARCHIVE_COLUMNS)
-
-
 def with_corrections(laps: DataFrame, decisive: DataFrame) -> DataFrame:
     """Laps and their corrections as one table, so that both reach their race in a single shuffle.
 
     Cleaning breaks ties by `row_id`, which a correction lacks. Here it becomes a pair that sorts delivered laps
     first and corrected laps after them, each in the order of their ids.
     """
-    both = delivered_laps(laps).unionByName(decisive, allowMissingColumns=True)
+    both = delivered_laps(laps).unionByName(decisive.drop("issued_at"), allowMissingColumns=True)
     return both.withColumn("row_id", F.struct("correction_id", "row_id")).drop("correction_id")
 
 

@@ -10,6 +10,7 @@ and hands a job one of two toolkits with the same methods:
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -130,6 +131,19 @@ class OversizedGroups(Groups):
 GroupWork = Callable[[DataFrame, Groups], DataFrame]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What is already known about a table's groups.
+
+    Attributes:
+        largest_n: No group has more rows than this, so they need not be counted.
+        together: The scan hands each group to one task, so groups that are known to fit need no shuffle.
+    """
+
+    largest_n: int | None = None
+    together: bool = False
+
+
 def split_by_size(rows: DataFrame, keys: Keys, weight: Column | int = 1) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and the rows of the others, or None if all fit.
 
@@ -143,8 +157,12 @@ def split_by_size(rows: DataFrame, keys: Keys, weight: Column | int = 1) -> tupl
     return join_null_safe(rows, oversized, keys, "left_anti"), join_null_safe(rows, oversized, keys, "left_semi")
 
 
-def by_group_size(rows: DataFrame, keys: Keys, work: GroupWork, weight: Column | int = 1) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, keys: Keys, work: GroupWork, weight: Column | int = 1, layout: Layout = Layout()
+) -> DataFrame:
     """Run `work`, all of whose own group keys must contain `keys`, with the toolkit that suits each group."""
+    if layout.largest_n is not None and layout.largest_n * weight <= max_group_rows(rows):
+        return work(rows if layout.together else rows.repartition(*keys), Groups())
     ordinary, oversized = split_by_size(rows, keys, weight)
     result = work(ordinary.repartition(*keys), Groups())
     return result if oversized is None else result.unionByName(work(oversized, OversizedGroups(keys)))

@@ -10,7 +10,7 @@ from stintwise.keys import RACE
 from stintwise.options import DATASETS
 from stintwise.sources.schemas import RESULT_TYPES
 
-NO_INPUT, BAD_KEY, BAD_PAGE, BAD_ROW = "no_input", "bad_key", "bad_page", "bad_row"
+NO_INPUT, BAD_FILE, BAD_KEY, BAD_PAGE, BAD_ROW = "no_input", "bad_file", "bad_key", "bad_page", "bad_row"
 
 
 def is_reportable() -> Column:

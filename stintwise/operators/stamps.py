@@ -1,18 +1,27 @@
 """A short summary of each race's input, by which a later run can tell whether it has changed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.keys import RACE
 from stintwise.operators.results import stack
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of these columns. Spark's hashes pass over nulls, so this one is also told where they are."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")
+
+
 def race_stamps(*tables: DataFrame) -> DataFrame:
-    """Each race's `stamp`: the sum of a hash of each of its rows in any table. Order is ignored, and repeats count."""
+    """Each race's `rows_n` in all tables, and its `stamp`: the sum of their hashes. Order is ignored, repeats count."""
+    hashed = (rows.select(*RACE, row_hash(rows.columns).cast("decimal(20,0)").alias("stamp")) for rows in tables)
+    return stack(hashed).groupBy(*RACE).agg(F.sum("stamp").alias("stamp"), F.count("*").alias("rows_n"))
 
-    def hashed(rows: DataFrame) -> DataFrame:
-        # A hash passes over nulls, so it is also told where they are.
-        content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-        return rows.selectExpr(*RACE, f"CAST(xxhash64({content}) AS decimal(20,0)) AS stamp")
 
-    return stack(map(hashed, tables)).groupBy(*RACE).agg(F.sum("stamp").alias("stamp"))
+def differing_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose rows are not the same in both tables. Only keys and hashes are shuffled."""
+    digest = row_hash(old.columns).cast("decimal(20,0)")
+    signed = old.select(*key, digest.alias("_digest")).union(new.select(*key, -digest))
+    return signed.groupBy(*key).agg(F.sum("_digest").alias("_balance")).where("_balance != 0").select(*key)

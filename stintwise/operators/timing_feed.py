@@ -11,7 +11,7 @@ from stintwise.keys import RACE
 from stintwise.operators.cleaning import flag_valid, judge_laps, representative_laps
 from stintwise.operators.conform import apply_export_notes, is_absent, with_absent_columns
 from stintwise.operators.gaps import with_gap_ahead
-from stintwise.operators.groups import Groups, GroupWork, by_group_size
+from stintwise.operators.groups import Groups, GroupWork, Layout, by_group_size
 from stintwise.operators.pace import clean_air_statistics
 from stintwise.operators.results import BAD_KEY
 from stintwise.options import CleanAirOptions
@@ -24,10 +24,14 @@ def only_races(races: DataFrame) -> GroupWork:
 
 @dataclass(frozen=True)
 class TimingFeed:
-    """Rows of `timing_laps` and of `lap_exports`, from tables or from any other DataFrames of that shape."""
+    """Rows of `timing_laps` and of `lap_exports`, from tables or from any other DataFrames of that shape.
+
+    With the `layout` of an imported archive, its races are neither counted nor shuffled.
+    """
 
     laps: DataFrame
     exports: DataFrame
+    layout: Layout = Layout()
 
     def over_all_laps(self, work: GroupWork, before: Sequence[GroupWork] = ()) -> DataFrame:
         """Run `work`, which must keep races apart, on every lap, flagged `is_valid`. Laps cross the network once.
@@ -41,7 +45,7 @@ class TimingFeed:
                 laps = step(laps, groups)
             return work(flag_valid(apply_export_notes(laps, self.exports)), groups)
 
-        return by_group_size(self.laps, RACE, prepared_work)
+        return by_group_size(self.laps, RACE, prepared_work, layout=self.layout)
 
     def over_kept_laps(
         self, work: GroupWork, options: CleanAirOptions = CleanAirOptions(), before: Sequence[GroupWork] = ()

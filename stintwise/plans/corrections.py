@@ -1,15 +1,11 @@
 """Apply the timekeepers' corrections to the stored laps and to the figures computed from them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.keys import ENTRY, LAP, RACE
+from stintwise.keys import ENTRY, RACE
 from stintwise.operators.corrections import (
-    corrected_laps,
     decisive_corrections,
-    delivered_laps,
     drop_superseded,
     unusable_corrections,
     with_corrections,
@@ -17,47 +13,20 @@ from stintwise.operators.corrections import (
 from stintwise.operators.stamps import race_stamps
 from stintwise.operators.timing_feed import TimingFeed, only_races
 from stintwise.options import CleanAirOptions
+from stintwise.plans.archive import LapArchive
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import save_table
 from stintwise.sources.tables import read_table, read_timing_feed
 from stintwise.workspace import checkpoint, output_folder
 
 
-def lap_archive(laps: DataFrame, output_dir: str, decisive: DataFrame | None = None) -> KeyedTable:
-    """The stored laps that corrections apply to, with all that no correction has touched made equal to `laps`.
-
-    Given the `decisive` corrections, a lap whose corrections have all been withdrawn counts as untouched again.
-    """
-    delivered = delivered_laps(laps)
-    archive = KeyedTable(laps.sparkSession, f"{output_dir}/lap_archive", LAP, delivered.schema)
-    if not archive.exists():
-        archive.load(delivered)
-        return archive
-    if decisive is not None:
-        archive.remove(archive.replaced_keys().join(decisive, LAP, "left_anti"))
-    wanted = delivered.join(archive.replaced_keys(), LAP, "left_anti").withColumn("surplus", F.lit(-1))
-    stored = archive.read().where(F.col("correction_id").isNull()).withColumn("surplus", F.lit(1))
-    balance = stored.unionByName(wanted).groupBy(*delivered.columns).agg(F.sum("surplus").alias("surplus"))
-    differing = checkpoint(balance.where("surplus != 0"))
-    by_row = replace(archive, key=[*RACE, "row_id"])
-    by_row.remove(differing.where("surplus > 0"))
-    by_row.replace(differing.where("surplus < 0"))
-    return archive
-
-
-def merge_into_archive(archive: KeyedTable, decisive: DataFrame) -> None:
-    """Replace all stored rows of each corrected lap by the correction's row, or by none for a deletion."""
-    archive.refill(decisive, corrected_laps(decisive))
-
-
 def merge_lap_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge updates, inserts and deletes into the lap archive. Unusable corrections are quarantined."""
-    output_dir = output_folder(spark, output_dir, "merge_lap_corrections")
-    corrections = read_table(spark, data_dir, "lap_corrections")
-    decisive = decisive_corrections(corrections)
-    archive = lap_archive(read_table(spark, data_dir, "timing_laps"), output_dir, decisive)
-    save_table(unusable_corrections(corrections), output_dir, "quarantined_corrections")
-    merge_into_archive(archive, decisive)
+    archive = LapArchive(spark, output_folder(spark, output_dir, "merge_lap_corrections"))
+    laps, corrections = (read_table(spark, data_dir, table) for table in ("timing_laps", "lap_corrections"))
+    archive.set_laps(laps)
+    save_table(unusable_corrections(corrections), archive.output_dir, "quarantined_corrections")
+    archive.set_corrections(corrections, laps)
     return archive.read()
 
 
@@ -67,26 +36,21 @@ def recompute_corrected_races(
     """Bring stored clean-air figures up to date by recomputing only the races that have corrections.
 
     The race is the smallest unit that works: one lap moves the gap of the car behind and its own stint's median.
-    A later run computes just the races whose laps, export notes or corrections have changed since.
+    A later run computes just the races whose laps, export notes, corrections or options have changed since.
     """
     feed, decisive = read_timing_feed(spark, data_dir), _read_decisive(spark, data_dir)
-    output_dir = output_folder(spark, output_dir, "recompute_corrected_races")
-    stamps = checkpoint(race_stamps(feed.laps, feed.exports, decisive))
-    computed_from = KeyedTable(spark, f"{output_dir}/corrected_inputs", RACE, stamps.schema)
+    output_dir, touched = output_folder(spark, output_dir, "recompute_corrected_races"), _touched_races(decisive)
+    inputs = race_stamps(feed.laps, feed.exports, decisive)
+    stamps = checkpoint(inputs.select(*RACE, F.xxhash64("stamp", F.lit(repr(options))).alias("stamp")))
     uncorrected = feed.features(options).withColumn("recomputed", F.lit(False))
     table = KeyedTable(spark, f"{output_dir}/corrected_features", RACE, uncorrected.schema)
+    if not table.exists():
+        table.load(uncorrected, stamps.join(touched, RACE, "left_anti"))
 
-    touched = due = _touched_races(decisive)
-    if table.exists():
-        current = stamps.join(computed_from.read(), stamps.columns, "left_semi")
-        due = checkpoint(stamps.select(*RACE).union(table.written_keys()).distinct().join(current, RACE, "left_anti"))
-        computed_from.remove(due)
-    else:
-        table.load(uncorrected)
+    due, gone = checkpoint(table.outdated(stamps)), table.written_keys().join(stamps, RACE, "left_anti")
     flags = touched.withColumn("recomputed", F.lit(True))
     figures = corrected_features(feed, decisive, options, due).join(flags, RACE, "left")
-    table.refill(due, figures.fillna({"recomputed": False}))
-    computed_from.replace(stamps.join(computed_from.read(), stamps.columns, "left_anti"))
+    table.replace(figures.fillna({"recomputed": False}), due, removed=gone)
     return table.read()
 
 

@@ -10,7 +10,7 @@ from stintwise.functions.laps import in_clean_air
 from stintwise.keys import ENTRY, RACE
 from stintwise.operators.cleaning import flag_stint_outliers, flag_trimmed, index_stint_laps, judge_laps
 from stintwise.operators.gaps import with_gap_ahead, with_gap_on_track
-from stintwise.operators.groups import Groups, by_group_size
+from stintwise.operators.groups import Groups, Layout, by_group_size
 from stintwise.operators.joins import lookup_table
 from stintwise.operators.pace import clean_air_measures, clean_air_statistics, pace_only_outcomes
 from stintwise.operators.results import BAD_PAGE, BAD_ROW, is_reportable
@@ -93,13 +93,13 @@ def clean_gap_sweep(spark: SparkSession, data_dir: str, gaps_s: Sequence[float]
     return read_timing_feed(spark, data_dir).over_kept_laps(sweep)
 
 
-def page_outcomes(pages: DataFrame) -> DataFrame:
+def page_outcomes(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Pace-only outcomes of the races in `pages`. One bad page fails its race, and each page is parsed once."""
 
     def summarise(race_pages: DataFrame, groups: Groups) -> DataFrame:
         return pace_only_outcomes(page_timings(check_lap_pages(race_pages)), groups, BAD_PAGE)
 
-    return by_group_size(pages, RACE, summarise, weight=MAX_TIMINGS_PER_PAGE)
+    return by_group_size(pages, RACE, summarise, MAX_TIMINGS_PER_PAGE, layout)
 
 
 def pace_only_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ def store_downloads(downloads: DataFrame, data_dir: str) -> None:
     """Make each page's last download, good or bad, its row in `lap_pages`. Repeats and their order change nothing."""
     spark = downloads.sparkSession
     noted = downloads.withColumn("body_sha256", F.sha2("body", 256)).drop("body").distinct()
-    log = _download_log(spark, data_dir).replace(noted)
-    last = log.groupBy(*PAGE).agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
+    log = _download_log(spark, data_dir).near(downloads)
+    log.replace(noted)
+    last = log.read().groupBy(*PAGE).agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
     standing = downloads.join(last, [*PAGE, "page_id"], "left_semi").dropDuplicates([*PAGE, "page_id"])
     writable_table(spark, data_dir, "lap_pages", PAGE).replace(standing)
 

@@ -26,10 +26,13 @@ def publish_races(
     output_dir: str | None = None,
     options: SeasonOptions = SeasonOptions(first_year=2021, last_year=2024),
 ) -> DataFrame:
-    """Compute the chosen races and replace their published rows, even by none. All other rows stay."""
+    """Compute the chosen races and replace their published rows, even by none. All other rows stay.
+
+    A race that was last published from the same input and options is neither computed nor written again.
+    """
     table = published_table(spark, data_dir, output_folder(spark, output_dir, "publish_races"))
     run = SeasonRun(spark, data_dir, options)
-    _publish(table, run, run.work)
+    _publish(table, run, checkpoint(table.outdated(run.stamped_work())))
     return table.read()
 
 
@@ -60,4 +63,4 @@ def retry_failed_races(
 
 
 def _publish(table: KeyedTable, run: SeasonRun, work: DataFrame) -> None:
-    table.refill(work, run.results(work).withColumn("origin", F.lit("new")))
+    table.replace(run.results(work).withColumn("origin", F.lit("new")), work)

@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 from stintwise.keys import RACE, RACE_FEED
 from stintwise.operators.calendar import select_races
 from stintwise.operators.results import stack
-from stintwise.operators.stamps import race_stamps
-from stintwise.options import PACE_ONLY_FEED, TIMING_FEED
 from stintwise.plans.schedules import store_schedules
 from stintwise.plans.season import SeasonRun, results_table
 from stintwise.sinks.csv_export import exported_years, read_season_exports
-from stintwise.sinks.keyed_table import KeyedTable
-from stintwise.sources.schemas import RESULT_TYPES, ddl
+from stintwise.sources.schemas import RESULT_TYPES
 from stintwise.workspace import checkpoint
 
-_FEED_TABLES = {TIMING_FEED: ("timing_laps", "lap_exports"), PACE_ONLY_FEED: ("lap_pages",)}
-_STAMPS = f"{ddl(RESULT_TYPES, RACE_FEED)}, stamp bigint"
 _RECORD_FIGURES = ("rows_n", "valid_laps_n", "error")
 
 
@@ -26,29 +21,26 @@ def refresh_seasons(run: SeasonRun, output_dir: str) -> DataFrame:
     """Make the stored results, season files and comparison in `output_dir` those of `run`, and say what that took.
 
     Returns a row per race and feed that is or was on the calendar. Its `action` is `added`, `removed`, `refreshed`
-    because its event names, input rows or cleaning options differ from the last refresh, or `kept`. The `old_` and
-    `new_` columns describe its records in the season files before and after.
+    because its event names, input rows or cleaning options differ from those of its stored rows, or `kept`. The `old_`
+    and `new_` columns describe its records in the season files before and after.
     """
     spark, options = run.spark, run.options
     schedules = store_schedules(run.table("fresh_schedules"), run.table("saved_schedules"), output_dir).drop("origin")
     run = replace(run, tables={**run.tables, "fresh_schedules": schedules})
-    results = results_table(spark, output_dir)
-    computed_from = KeyedTable(spark, f"{output_dir}/inputs", RACE_FEED, _STAMPS)
+    results, work = results_table(spark, output_dir), checkpoint(run.stamped_work())
 
-    known = select_races(computed_from.read(), options).where(F.col("dataset").isin(*options.datasets))
-    known = known.join(results.written_keys(), RACE_FEED, "left_semi").withColumnRenamed("stamp", "old_stamp")
+    known = select_races(results.stamps(), options).where(F.col("dataset").isin(*options.datasets))
     action = (
         F.when(F.col("old_stamp").isNull(), "added")
         .when(F.col("stamp").isNull(), "removed")
         .when(F.col("stamp") != F.col("old_stamp"), "refreshed")
         .otherwise("kept")
     )
-    units = checkpoint(_input_stamps(run).join(known, RACE_FEED, "full").withColumn("action", action))
+    units = work.select(*RACE_FEED, "stamp").distinct().join(known.toDF(*RACE_FEED, "old_stamp"), RACE_FEED, "full")
+    units = checkpoint(units.withColumn("action", action))
     before = checkpoint(_describe_records(run, output_dir, "old"))
 
-    due = checkpoint(run.work.join(units.where(F.col("action") != "kept"), RACE_FEED, "left_semi"))
-    for saved in run.save_in_parts(results, due):
-        computed_from.replace(units.join(saved, RACE_FEED, "left_semi"))
+    list(run.save_in_parts(results, checkpoint(results.outdated(work))))
     run.clear_cancelled(results)
     run.export(results, output_dir)
 
@@ -57,18 +49,6 @@ def refresh_seasons(run: SeasonRun, output_dir: str) -> DataFrame:
     return checkpoint(report.select(*RACE_FEED, "action", *figures).fillna(0))
 
 
-def _input_stamps(run: SeasonRun) -> DataFrame:
-    """One number per unit of work, for everything that its rows depend on."""
-    inputs = stack(
-        race_stamps(*map(run.chosen_rows, _FEED_TABLES[dataset])).withColumn("dataset", F.lit(dataset))
-        for dataset in run.options.datasets
-    )
-    names = run.work.groupBy(*RACE_FEED).agg(F.bit_xor(F.xxhash64("event")).alias("names"))
-    cleaning = F.when(F.col("dataset") == TIMING_FEED, repr(run.options.clean_air))
-    stamp = F.xxhash64("names", "stamp", cleaning).alias("stamp")
-    return names.join(inputs, RACE_FEED, "left").select(*RACE_FEED, stamp)
-
-
 def _describe_records(run: SeasonRun, output_dir: str, side: str) -> DataFrame:
     def records(dataset: str) -> DataFrame:
         years = [year for year in exported_years(run.spark, output_dir, dataset) if year in run.options.years]

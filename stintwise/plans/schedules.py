@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stintwise.keys import RACE, SEASON
 from stintwise.operators.calendar import current_schedules, race_events, require_schedules, select_races, to_calendar
+from stintwise.operators.stamps import differing_keys
 from stintwise.options import SeasonOptions
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import save_table
@@ -54,10 +55,12 @@ def refresh_saved_schedules(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def store_schedules(fresh: DataFrame, saved: DataFrame, output_dir: str) -> DataFrame:
-    """Store each fresh schedule, and each saved one whose season is new to the table. Returns the whole table."""
+    """Store each fresh schedule, and each saved one of a season that never had a fresh one. Returns the whole table."""
     fresh, saved = fresh.withColumn("origin", F.lit("fresh")), saved.withColumn("origin", F.lit("saved"))
     table = KeyedTable(fresh.sparkSession, f"{output_dir}/schedules", SEASON, saved.schema)
     if not table.exists():
         table.load(saved)
-    table.replace(current_schedules(fresh, saved.join(table.written_keys(), SEASON, "left_anti")))
+    stored = table.read()
+    wanted = current_schedules(fresh, saved.join(stored.where("origin = 'fresh'"), SEASON, "left_anti"))
+    table.replace(wanted.join(differing_keys(stored, wanted, SEASON), SEASON, "left_semi"))
     return table.read()

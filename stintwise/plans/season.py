@@ -1,7 +1,8 @@
 """The season run: schedules and both lap feeds in, stored results and CSV exports out.
 
 The unit of work is one race on one feed. It ends as driver rows, as a single error row, or as nothing if every
-lap was discarded, and it never affects another unit.
+lap was discarded, and it never affects another unit. Its rows are committed together with a stamp of their input and
+options, so any later run can tell whether they still hold.
 """
 
 from collections.abc import Iterator, Mapping
@@ -10,26 +11,29 @@ from functools import cached_property
 from itertools import islice
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.keys import RACE, RACE_FEED
 from stintwise.operators.calendar import current_schedules, race_events, require_schedules, select_races, to_calendar
-from stintwise.operators.results import BAD_KEY, BAD_PAGE, as_results, attach_calendar, is_reportable, stack
+from stintwise.operators.groups import Layout
+from stintwise.operators.results import BAD_FILE, BAD_KEY, BAD_PAGE, as_results, attach_calendar, is_reportable, stack
+from stintwise.operators.stamps import race_stamps
 from stintwise.operators.timing_feed import TimingFeed, only_races
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, CleanAirOptions, SeasonOptions, parse_rounds
 from stintwise.plans.features import page_outcomes
 from stintwise.plans.schedules import Seasons
 from stintwise.sinks.csv_export import export_comparison, export_seasons, in_export_order, read_season_exports
-from stintwise.sinks.keyed_table import KeyedTable, hash_range
+from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import save_table
 from stintwise.sources.json_feed import check_lap_pages
 from stintwise.sources.schemas import DATASET_COLUMNS, RESULT_TYPES, ddl
-from stintwise.sources.tables import read_table
+from stintwise.sources.tables import read_table, table_layout, unreadable_races
 from stintwise.workspace import checkpoint, output_folder, temporary_folder
 
 RACES_PER_SAVE = 100_000
 _LAP_TABLES = {TIMING_FEED: "timing_laps", PACE_ONLY_FEED: "lap_pages"}
+_INPUT_TABLES = {TIMING_FEED: ("timing_laps", "lap_exports"), PACE_ONLY_FEED: ("lap_pages",)}
 
 
 @dataclass(frozen=True)
@@ -62,14 +66,20 @@ class SeasonRun:
     @cached_property
     def work(self) -> DataFrame:
         """One row per chosen calendar entry and feed."""
-        chosen = select_races(self.calendar, self.options)
-        return checkpoint(chosen.withColumn("dataset", F.explode(F.lit(list(self.options.datasets)))))
+        return checkpoint(self._work())
+
+    def stamped_work(self) -> DataFrame:
+        """The work, with a `stamp` of all that each unit's rows depend on: its input, event names and options."""
+        names = F.bit_xor(F.xxhash64("event")).over(Window.partitionBy(*RACE_FEED))
+        cleaning = F.when(F.col("dataset") == TIMING_FEED, repr(self.options.clean_air))
+        work = self._work().join(self._inputs, RACE_FEED, "left").drop("rows_n")
+        return work.withColumn("stamp", F.xxhash64(names, "stamp", cleaning))
 
     def results(self, work: DataFrame | None = None) -> DataFrame:
         """Driver rows and error rows of the whole run, or of the given part of its work."""
         work = self.work if work is None else work
         return stack(
-            self._feed_results(work, dataset, self.chosen_rows(_LAP_TABLES[dataset]))
+            self._feed_results(work, dataset, self.chosen_rows(_LAP_TABLES[dataset]), self._layout(dataset))
             for dataset in self.options.datasets
         )
 
@@ -87,23 +97,23 @@ class SeasonRun:
 
         Args:
             table: The stored results, as `results_table` opens them.
-            resume: Skip the units that `table` already holds, instead of replacing them.
+            resume: Skip the units that `table` already holds from the same input and options.
             max_saves: Stop after this many parts, to fit a long run into a time slot.
         """
-        pending = self.work
-        if resume and table.exists():
-            pending = checkpoint(pending.join(table.written_keys(), RACE_FEED, "left_anti"))
-        list(islice(self.save_in_parts(table, pending), max_saves))
+        pending = table.outdated(self.stamped_work()) if resume else self.stamped_work()
+        list(islice(self.save_in_parts(table, checkpoint(pending)), max_saves))
 
     def save_in_parts(self, table: KeyedTable, pending: DataFrame) -> Iterator[DataFrame]:
-        """Compute and save the `pending` work part by part, and yield each part's work once it is stored.
+        """Compute and save `pending` rows of `stamped_work` part by part, and yield each part once it is stored.
 
         A feed that takes several parts has its input dealt into a folder for each first, so it is scanned only once.
         """
         attempt = 1 + ((table.read().agg(F.max("attempt")).first()[0] or 0) if table.exists() else 0)
         counts = pending.groupBy("dataset", "year").count().collect()
+        largest = dict(self._inputs.groupBy("dataset").max("rows_n").collect())
         for dataset in self.options.datasets:
             parts_n, part = self._parts({year: races_n for feed, year, races_n in counts if feed == dataset})
+            layout = Layout(largest.get(dataset, 0), together=parts_n == 1 and self._layout(dataset).together)
             work = pending.where(F.col("dataset") == dataset)
             rows = self.chosen_rows(_LAP_TABLES[dataset]).withColumn("part", part)
             with temporary_folder(self.spark) as folder:
@@ -112,8 +122,8 @@ class SeasonRun:
                     rows = save_table(wanted, folder, dataset, partition_by=["part"])
                 for number in range(parts_n):
                     due = work.where(part == number)
-                    results = self._feed_results(due, dataset, rows.where(F.col("part") == number).drop("part"))
-                    table.refill(due, results.withColumn("attempt", F.lit(attempt)))
+                    results = self._feed_results(due, dataset, rows.where(F.col("part") == number).drop("part"), layout)
+                    table.replace(results.withColumn("attempt", F.lit(attempt)), due)
                     yield due
 
     def clear_cancelled(self, table: KeyedTable) -> None:
@@ -129,6 +139,36 @@ class SeasonRun:
         export_comparison(chosen, output_dir, order=[])
         return chosen
 
+    def _work(self) -> DataFrame:
+        chosen = select_races(self.calendar, self.options)
+        return chosen.withColumn("dataset", F.explode(F.lit(list(self.options.datasets))))
+
+    @cached_property
+    def _unreadable(self) -> list[DataFrame]:
+        """The chosen races whose export could not be imported: one table, or none if nothing was ever imported."""
+        races = None if "timing_laps" in self.tables else unreadable_races(self.spark, self.data_dir)
+        return [] if races is None else [select_races(races, self.options)]
+
+    @cached_property
+    def _inputs(self) -> DataFrame:
+        """The stamp and the size of each chosen race's input on each feed, whether or not it is on the calendar."""
+
+        def stamps(dataset: str) -> DataFrame:
+            faults = self._unreadable if dataset == TIMING_FEED else ()
+            return race_stamps(*map(self.chosen_rows, _INPUT_TABLES[dataset]), *faults)
+
+        return checkpoint(stack(stamps(feed).withColumn("dataset", F.lit(feed)) for feed in self.options.datasets))
+
+    def _layout(self, dataset: str) -> Layout:
+        table = _LAP_TABLES[dataset]
+        return Layout() if table in self.tables else table_layout(self.spark, self.data_dir, table)
+
+    def _failing_unreadable(self, outcomes: DataFrame) -> DataFrame:
+        for races in self._unreadable:
+            errors = races.withColumn("error", F.lit(BAD_FILE))
+            outcomes = outcomes.join(races, RACE, "left_anti").unionByName(errors, allowMissingColumns=True)
+        return outcomes
+
     def _whole_seasons(self, rows: DataFrame) -> DataFrame:
         return select_races(rows, replace(self.options, rounds=())).where(F.col("dataset").isin(*self.options.datasets))
 
@@ -140,21 +180,22 @@ class SeasonRun:
             if races_n > room:
                 parts_n, room = parts_n + own_parts_n, self.races_per_save
             room -= races_n
-            choices.append(F.when(F.col("year") == year, parts_n - own_parts_n + hash_range(RACE, own_parts_n)))
+            own_part = F.pmod(F.xxhash64(*RACE), own_parts_n).cast("int")
+            choices.append(F.when(F.col("year") == year, parts_n - own_parts_n + own_part))
         return parts_n, F.coalesce(*choices) if parts_n > 1 else F.lit(0)
 
-    def _feed_results(self, work: DataFrame, dataset: str, rows: DataFrame) -> DataFrame:
+    def _feed_results(self, work: DataFrame, dataset: str, rows: DataFrame, layout: Layout) -> DataFrame:
         calendar = _calendar_of(work, dataset)
         if dataset == TIMING_FEED:
-            feed = TimingFeed(rows, self.chosen_rows("lap_exports"))
-            outcomes = feed.outcomes(self.options.clean_air, before=[only_races(calendar)])
+            feed = TimingFeed(rows, self.chosen_rows("lap_exports"), layout)
+            outcomes = self._failing_unreadable(feed.outcomes(self.options.clean_air, before=[only_races(calendar)]))
         else:
-            outcomes = page_outcomes(rows.join(calendar, RACE, "left_semi"))
+            outcomes = page_outcomes(rows.join(calendar, RACE, "left_semi"), layout)
         return as_results(attach_calendar(outcomes, calendar, dataset).where(is_reportable()))
 
     def _timing_faults(self) -> DataFrame:
         feed = TimingFeed(self.chosen_rows("timing_laps"), self.chosen_rows("lap_exports"))
-        return feed.faults().withColumn("error", F.when(F.col("faults_n") > 0, BAD_KEY))
+        return self._failing_unreadable(feed.faults().withColumn("error", F.when(F.col("faults_n") > 0, BAD_KEY)))
 
     def _page_faults(self) -> DataFrame:
         bad = F.col("fault").isNotNull()

@@ -1,174 +1,239 @@
-"""A Parquet table in which the rows of chosen keys can be replaced.
+"""A Parquet table in which the rows of chosen keys can be replaced, at a cost that follows the size of the change.
 
-Rows lie in buckets, by year, feed and a hash of the race. Each change is one Spark write of the buckets that it
-touches into a new numbered folder, and a read is a plain scan of each bucket's newest finished copy. Unlike
-overwriting partitions in place, a change counts either whole or not at all, and can empty a key.
+A change is one Spark write of just its own rows into a new segment, and a read leaves out, by an anti-join, the rows
+of keys that a later segment holds. Segments of similar size are merged year by year. Unlike overwriting partitions in
+place, a change counts either whole or not at all, and can empty a key.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintwise.keys import RACE
-from stintwise.operators.results import feed_order
-from stintwise.sinks.tables import WITH_SUCCESS_MARKER, finished_folders
-from stintwise.workspace import hadoop_path, matching_paths
+from stintwise.operators.groups import Layout
+from stintwise.session import shuffle_partitions
+from stintwise.sinks.bucketing import Bucketing
+from stintwise.sinks.segments import MERGE_AT, Contents, Seasons, Segments, due_for_merging
 
 BUCKETS_SETTING = "spark.stintwise.bucketsPerYear"
 SHUFFLE_PARTITIONS_PER_BUCKET = 8
 
-# Besides its rows a bucket holds a note for each key that was named in a change, so it is never without a file.
-_ROW, _REPLACED, _REMOVED = range(3)
-_REVISIONS = "revision-[0-9]*"
-
-
-def hash_range(columns: Sequence[str], ranges_n: Column | int) -> Column:
-    """Which of `ranges_n` equal ranges the hash of `columns` falls in. Cuts into few and into many ranges line up."""
-    return F.shiftright(F.shiftrightunsigned(F.xxhash64(*columns), 32) * ranges_n, 32).cast("int")
+# Besides rows, a segment holds a note for each key that its change named or removed.
+_ROW, _NAMED, _REMOVED = range(3)
+_FOLDERS = ["segment", "season", "bucket"]
+_BOOKKEEPING = "_kind int, _stamp bigint, segment int, season int, bucket int"
+# Spark's name for the folder of a null.
+_NO_SEASON = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at `path`. A key may have any number of rows, and one job writes to the table at a time.
 
-    Only race and feed decide the bucket, so one table may be opened with different keys within a race.
-    The number of buckets is fixed by the first write. A writer removes the copies that it wrote itself once two newer
-    ones exist, so a long stream takes bounded space and a reader can outlast one change. Copies from earlier runs are
-    left for a retention job, to which `superseded_folders` names them.
+    A filter on the year opens no file of another year. A key with a null series, year or round is never replaced.
+
+    Attributes:
+        by_race: Give a new table, whose key is the race, Spark's own buckets; see `layout`.
+        only: The buckets of each season that reads are limited to, as `near` sets them.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: StructType | str
-    _own_revisions: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
+    by_race: bool = False
+    only: Mapping[str, Sequence[int]] | None = None
+
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The table at `path` with the key and columns that it was last written with, if there is one."""
+        contents = Segments(spark, path).contents()
+        return contents and cls(spark, path, contents.key, contents.schema)
 
     def exists(self) -> bool:
-        return bool(finished_folders(self.spark, f"{self.path}/{_REVISIONS}"))
+        return self._segments.contents() is not None
 
-    def load(self, rows: DataFrame) -> None:
-        """Make `rows` the first content of a new table."""
+    def load(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """As `replace`, for the first content of a new table."""
         if self.exists():
             raise FileExistsError(f"{self.path} already holds a table")
-        self._write(self._entries(rows, _ROW), self._bucket({}))
+        self.replace(rows, keys)
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """Replace the stored rows of every key in `rows` or `keys`. A key that is only in `keys` is left empty.
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, removed: DataFrame | None = None) -> None:
+        """Replace the stored rows of every key in `rows`, `keys` or `removed` by its `rows`, which may be none.
 
-        Returns all rows of the buckets that changed.
+        Each of `keys` counts as written even so. If they have a `stamp`, it is committed together with the rows.
         """
         change = self._entries(rows, _ROW)
-        if keys is not None:
-            change = change.union(self._entries(keys.select(*self.key), _REPLACED))
-        return self._rows(self._apply(change))
-
-    def refill(self, keys: DataFrame, rows: DataFrame) -> None:
-        """As `replace`, for costly `rows` that all belong to `keys`. They go straight to the table, uncached."""
-        copies, named = self._copies(), self._entries(keys.select(*self.key), _REPLACED)
-        self._merge(self._entries(rows, _ROW).union(named), named, copies)
+        for named, kind in ((keys, _NAMED), (removed, _REMOVED)):
+            if named is not None:
+                change = change.union(self._entries(named, kind))
+        self._append(change)
 
     def remove(self, keys: DataFrame) -> None:
         """Take keys out, as if they had never been written."""
-        self._apply(self._entries(keys.select(*self.key), _REMOVED))
+        self._append(self._entries(keys, _REMOVED))
 
     def read(self) -> DataFrame:
-        return self._rows(self._current())
+        return self._current().where(F.col("_kind") == _ROW).select(*self._struct().names)
 
     def written_keys(self) -> DataFrame:
         """The keys that have been written, including those that were left empty."""
         return self._current().where(F.col("_kind") != _REMOVED).select(*self.key).distinct()
 
-    def replaced_keys(self) -> DataFrame:
-        """The keys whose last change named them in `keys`."""
-        return self._current().where(F.col("_kind") == _REPLACED).select(*self.key)
+    def stamps(self) -> DataFrame:
+        """The keys whose last change named them, with its `stamp`."""
+        return self._current().where(F.col("_kind") == _NAMED).select(*self.key, F.col("_stamp").alias("stamp"))
+
+    def outdated(self, stamped: DataFrame) -> DataFrame:
+        """Those of the `stamped` keys whose stored rows do not have that stamp."""
+        return stamped.join(self.stamps(), [*self.key, "stamp"], "left_anti")
+
+    def near(self, rows: DataFrame) -> "KeyedTable":
+        """This table with its reads limited to the buckets that hold the races of `rows`."""
+        places = rows.withColumns(self._place(self._contents())).groupBy("season").agg(F.collect_set("bucket"))
+        return replace(self, only={_season_name(season): buckets for season, buckets in places.collect()})
+
+    def layout(self) -> Layout:
+        """What a job can take as known about the races. Buckets too few to keep the cluster busy are not used."""
+        contents = self._contents()
+        if contents.largest_race_n is None:
+            return Layout()
+        return Layout(contents.largest_race_n, together=2 * contents.buckets_n >= shuffle_partitions(self.spark))
+
+    def compact(self) -> None:
+        """Merge each year into one segment, which reads as a plain scan, and remove what this run has superseded."""
+        contents = self._contents()
+        self._merge(contents, {season: segments for season, segments in contents.seasons.items() if len(segments) > 1})
+        self._segments.retire()
 
     def superseded_folders(self) -> list[str]:
-        """The copies of buckets that no new read will open."""
-        return [folder for copies in self._copies().values() for folder in copies[:-1]]
-
-    def _apply(self, change: DataFrame) -> DataFrame:
-        copies = self._copies()
-        try:
-            return self._merge(change.persist() if copies else change, change, copies)
-        finally:
-            change.unpersist()
-
-    def _merge(self, change: DataFrame, keys: DataFrame, copies: dict[str, list[str]]) -> DataFrame:
-        bucket = self._bucket(copies)
-        if not copies:
-            return self._write(change, bucket)
-        touched = [name for (name,) in keys.select(bucket).distinct().collect()]
-        stored = [copies[name][-1] for name in touched if name in copies]
-        if not touched:
-            return self._scan(stored)
-        if stored:
-            others = self._scan(stored).join(keys.select(*self.key).distinct(), list(self.key), "left_anti")
-            change = change.unionByName(others)
-        stray = F.raise_error("a row belongs to none of the keys that were named")
-        return self._write(change, F.when(bucket.isin(touched), bucket).otherwise(stray))
-
-    def _write(self, entries: DataFrame, bucket: Column) -> DataFrame:
-        taken = matching_paths(self.spark, f"{self.path}/{_REVISIONS}")
-        revision = f"revision-{int(taken[-1].rsplit('-', 1)[1]) + 1 if taken else 1:09d}"
-        bucketed = entries.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        bucketed.write.options(**WITH_SUCCESS_MARKER).partitionBy("bucket").parquet(f"{self.path}/{revision}")
-        self._own_revisions.add(revision)
-        copies = self._copies()
-        self._retire(copies.values())
-        return self._scan(of_bucket[-1] for of_bucket in copies.values() if _revision_of(of_bucket[-1]) == revision)
-
-    def _retire(self, copies: Iterable[list[str]]) -> None:
-        needed = {_revision_of(folder) for of_bucket in copies for folder in of_bucket[-2:]}
-        for folder in (folder for of_bucket in copies for folder in of_bucket[:-2]):
-            if _revision_of(folder) in self._own_revisions:
-                unneeded = folder if _revision_of(folder) in needed else folder.rsplit("/", 1)[0]
-                file_system, path = hadoop_path(self.spark, unneeded)
-                file_system.delete(path, True)
-
-    def _copies(self) -> dict[str, list[str]]:
-        """The finished folders of each bucket, oldest first."""
-        finished, copies = set(finished_folders(self.spark, f"{self.path}/{_REVISIONS}")), defaultdict(list)
-        for folder in matching_paths(self.spark, f"{self.path}/{_REVISIONS}/bucket=*"):
-            revision, bucket = folder.rsplit("/bucket=", 1)
-            if revision in finished:
-                copies[bucket].append(folder)
-        return copies
-
-    def _bucket(self, copies: dict[str, list[str]]) -> Column:
-        """A name such as `2021_17_of_64`."""
-        if copies:
-            buckets_n = int(next(iter(copies)).rsplit("_", 1)[1])
+        """The folders that no new read will open."""
+        return list(self._segments.superseded())
+
+    def files(self) -> DataFrame:
+        """Each data file, superseded ones too: its `segment`, `year`, `path`, `bytes_n` and `records_n`."""
+        stored = self.spark.read.schema(_BOOKKEEPING).option("basePath", self.path).parquet(self._segments.folder("*"))
+        counted = stored.groupBy("segment", "season", "_metadata.file_path", "_metadata.file_size").count()
+        return counted.toDF("segment", "year", "path", "bytes_n", "records_n")
+
+    @property
+    def _segments(self) -> Segments:
+        return Segments(self.spark, self.path)
+
+    def _contents(self) -> Contents:
+        if stored := self._segments.contents():
+            return stored
+        default = shuffle_partitions(self.spark) // (1 if self.by_race else SHUFFLE_PARTITIONS_PER_BUCKET)
+        buckets_n = max(int(self.spark.conf.get(BUCKETS_SETTING, str(default))), 1)
+        return Contents(list(self.key), "", buckets_n, 0 if self.by_race else None)
+
+    def _append(self, change: DataFrame) -> None:
+        contents = self._contents()
+        if contents.key != list(self.key):
+            # The changes so far take effect under the key that they were made with.
+            self._merge(contents, contents.seasons)
+            contents.key = list(self.key)
+        self._write(change, contents, {})
+        seasons = contents.seasons
+        due = {season: due_for_merging(list(sizes.values())) for season, sizes in seasons.items()}
+        self._merge(contents, {season: dict(list(seasons[season].items())[-n:]) for season, n in due.items() if n})
+
+    def _count(self, contents: Contents) -> None:
+        """Fill in the sizes of segments, in the seasons that have enough of them for a merge."""
+        seasons = {season: sizes for season, sizes in contents.seasons.items() if len(sizes) >= MERGE_AT}
+        unknown = {season: [name for name, size in sizes.items() if size is None] for season, sizes in seasons.items()}
+        if any(unknown.values()):
+            for segment, season, size in self._scan(unknown, contents).groupBy("segment", "season").count().collect():
+                seasons[_season_name(season)][f"{segment:09d}"] = size
+
+    def _merge(self, contents: Contents, newest: Seasons) -> None:
+        if not newest:
+            return
+        # What earlier merges superseded goes only now, so that a read that was under way could finish.
+        self._segments.retire()
+        whole = [season for season, segments in newest.items() if len(segments) == len(contents.seasons[season])]
+        hides_nothing = F.coalesce(F.col("season").cast("string"), F.lit(_NO_SEASON)).isin(whole)
+        entries = replace(self, only=None)._standing(newest, contents)
+        self._write(entries.where((F.col("_kind") != _REMOVED) | ~hides_nothing).drop(*_FOLDERS), contents, newest)
+
+    def _write(self, entries: DataFrame, contents: Contents, merged: Seasons) -> None:
+        """Write a segment and commit it, with `contents` brought up to date, in place of the `merged` ones."""
+        segment = self._segments.next_name()
+        placed = entries.withColumns(self._place(contents)).hint("rebalance", "season", "bucket")
+        if contents.largest_race_n is None:
+            placed.write.partitionBy("season", "bucket").parquet(self._segments.folder(segment))
         else:
-            default = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // SHUFFLE_PARTITIONS_PER_BUCKET
-            buckets_n = max(int(self.spark.conf.get(BUCKETS_SETTING, str(default))), 1)
-        place = hash_range([name for name in RACE if name in self.key] or self.key, buckets_n)
-        coarse = {"year": F.col("year"), "dataset": feed_order("dataset")}
-        return F.concat_ws("_", *(coarse[name] for name in coarse if name in self.key), place, F.lit(f"of_{buckets_n}"))
+            Bucketing(RACE, contents.buckets_n, _FOLDERS).write(placed, self._segments.folder(segment))
+        written = {season: {segment: None} for season in self._segments.seasons_in(segment)}
+        if not (written or merged) and self.exists():
+            return self._segments.discard(segment)
+
+        if contents.largest_race_n is not None:
+            races = self._scan(written, contents).groupBy(*RACE).agg(F.count_if(F.col("_kind") == _ROW).alias("n"))
+            contents.largest_race_n = max(contents.largest_race_n, races.agg(F.max("n")).first()[0] or 0)
+        for season, segments in contents.seasons.items():
+            kept = {name: size for name, size in segments.items() if name not in merged.get(season, ())}
+            written[season] = kept | written.get(season, {})
+        contents.seasons = {season: segments for season, segments in written.items() if segments}
+        contents.schema = self._struct().toNullable().toDDL()
+        self._count(contents)
+        self._segments.commit(segment, contents)
+
+    def _place(self, contents: Contents) -> dict[str, Column]:
+        """The bucket is the one that Spark's own bucketing would choose."""
+        struct = self._struct()
+        hashed = [name for name in RACE if name in self.key] or self.key
+        bucket = F.pmod(F.hash(*(F.col(name).cast(struct[name].dataType) for name in hashed)), contents.buckets_n)
+        return {"season": F.col("year").cast("int") if "year" in self.key else F.lit(0), "bucket": bucket}
 
     def _entries(self, rows: DataFrame, kind: int) -> DataFrame:
-        given = self._struct().names if kind == _ROW else self.key
+        struct, stamp = self._struct(), "stamp" if kind == _NAMED and "stamp" in rows.columns else "NULL"
+        given = struct.names if kind == _ROW else self.key
         typed = [
             f"CAST({column.name if column.name in given else 'NULL'} AS {column.dataType.simpleString()}) {column.name}"
-            for column in self._struct()
+            for column in struct
         ]
-        return rows.selectExpr(*typed, f"{kind} _kind")
-
-    def _rows(self, entries: DataFrame) -> DataFrame:
-        return entries.where(F.col("_kind") == _ROW).drop("_kind")
+        entries = rows.selectExpr(*typed, f"{kind} _kind", f"CAST({stamp} AS bigint) _stamp")
+        return entries if kind == _ROW else entries.distinct()
 
     def _current(self) -> DataFrame:
-        return self._scan(copies[-1] for copies in self._copies().values())
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(StructType(list(self._struct())).add("_kind", "integer")).parquet(*folders)
+        contents = self._contents()
+        chosen = contents.seasons.keys() if self.only is None else contents.seasons.keys() & self.only.keys()
+        return self._standing({season: contents.seasons[season] for season in sorted(chosen)}, contents)
+
+    def _standing(self, seasons: Seasons, contents: Contents) -> DataFrame:
+        """The entries of these segments whose key is in no later one of them."""
+        entries = self._scan(seasons, contents, by_bucket=contents.largest_race_n is not None)
+        later = {season: list(segments)[1:] for season, segments in seasons.items()}
+        if not any(later.values()):
+            return entries
+        newest = self._scan(later, contents).groupBy(*contents.key).agg(F.max("segment"))
+        newest = newest.toDF(*(f"_newest_{name}" for name in (*contents.key, "segment")))
+        same_key = " AND ".join(f"{name} {'=' if name in RACE else '<=>'} _newest_{name}" for name in contents.key)
+        return entries.join(newest, F.expr(f"{same_key} AND segment < _newest_segment"), "left_anti")
+
+    def _scan(self, seasons: Mapping[str, Sequence[str]], contents: Contents, by_bucket: bool = False) -> DataFrame:
+        folders = [f"segment={segment}/season={season}" for season in seasons for segment in seasons[season]]
+        schema = StructType([*self._struct().toNullable(), *StructType.fromDDL(_BOOKKEEPING)])
+        if by_bucket and folders:
+            # Buckets are made from the year in the files. The equality carries filters on it over to the folders.
+            bucketing = Bucketing(RACE, contents.buckets_n, _FOLDERS)
+            entries = bucketing.read(self.spark, self.path, folders, schema).where("year = season")
+        else:
+            reader = self.spark.read.schema(schema).options(**({"basePath": self.path} if folders else {}))
+            entries = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+            entries = entries.withColumn("year", F.col("season")) if "year" in contents.key else entries
+        if self.only is None:
+            return entries
+        return entries.where(F.col("bucket").isin(sorted(set().union(*self.only.values()))))
 
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
 
-def _revision_of(bucket_folder: str) -> str:
-    return bucket_folder.rsplit("/", 2)[1]
+def _season_name(year: int | None) -> str:
+    return _NO_SEASON if year is None else str(year)

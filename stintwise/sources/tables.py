@@ -1,36 +1,64 @@
 """The input tables: one Parquet file or folder each, side by side in a data folder."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stintwise.keys import RACE
+from stintwise.operators.groups import Layout
 from stintwise.operators.timing_feed import TimingFeed
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.json_feed import as_timing_laps, check_lap_pages, page_timings
 from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.workspace import matching_paths
 
+_NOTED_BY_IMPORTS = {"timing_laps": "file_id long", "fresh_schedules": "file_id long", "lap_exports": "fault string"}
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def imported_table(spark: SparkSession, data_dir: str, table: str) -> KeyedTable | None:
+    """The table with all that imports have noted in it, or None if it is plain Parquet."""
+    return KeyedTable.stored_at(spark, table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a plain or an imported table with its declared schema, so that no file is opened to find one."""
-    imported = KeyedTable(spark, table_path(data_dir, table), [], TABLE_SCHEMAS[table])
-    return imported.read() if imported.exists() else spark.read.schema(imported.schema).parquet(imported.path)
+    imported, schema = imported_table(spark, data_dir, table), TABLE_SCHEMAS[table]
+    if imported:
+        return replace(imported, schema=schema).read()
+    return spark.read.schema(schema).parquet(table_path(data_dir, table))
 
 
 def writable_table(spark: SparkSession, data_dir: str, table: str, key: Sequence[str]) -> KeyedTable:
     """An input table in which imports replace rows by `key`. It starts from any plain Parquet files in its folder."""
-    imported = KeyedTable(spark, table_path(data_dir, table), key, TABLE_SCHEMAS[table])
-    if matching_paths(spark, imported.path) and not imported.exists():
-        imported.load(read_table(spark, data_dir, table))
+    schema = ", ".join(filter(None, [TABLE_SCHEMAS[table], _NOTED_BY_IMPORTS.get(table)]))
+    imported = KeyedTable(spark, table_path(data_dir, table), key, schema, by_race=table == "timing_laps")
+    if not imported.exists() and matching_paths(spark, imported.path):
+        plain = spark.read.schema(schema).parquet(imported.path)
+        # A first import that was cut short has left a segment that does not count.
+        if "segment" not in plain.columns:
+            imported.load(plain)
     return imported
 
 
+def table_layout(spark: SparkSession, data_dir: str, table: str) -> Layout:
+    imported = imported_table(spark, data_dir, table)
+    return imported.layout() if imported else Layout()
+
+
+def unreadable_races(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The races with an export that could not be imported, or None if none was ever tried."""
+    notes = imported_table(spark, data_dir, "lap_exports")
+    return notes and notes.read().dropna(subset="fault").select(*RACE)
+
+
 def read_timing_feed(spark: SparkSession, data_dir: str) -> TimingFeed:
-    return TimingFeed(read_table(spark, data_dir, "timing_laps"), read_table(spark, data_dir, "lap_exports"))
+    laps, exports = (read_table(spark, data_dir, table) for table in ("timing_laps", "lap_exports"))
+    return TimingFeed(laps, exports, table_layout(spark, data_dir, "timing_laps"))
 
 
 def read_page_laps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Each job comes in two forms. `follow_*` takes any streaming DataFrame and return
 `stream_*` replays a stored input table through it and returns the final result.
 
 Laps arrive days late and still count, so no job sets a watermark, and none depends on the order of arrival or on
-where batches end. A job that is started again on the same output folder carries on where it stopped.
+where batches end. A job that is started again on the same output folder carries on where it stopped. A
+race can be delivered anew, and then leaves no trace of its earlier rows; see `versions`.
 """
 
 from stintwise.streaming.features import stream_clean_air_features, stream_pace_only_features

@@ -1,4 +1,4 @@
-"""Everything that a stream has delivered so far, kept as Parquet for jobs that need a race's earlier rows.
+"""What a stream has delivered and not withdrawn, kept as Parquet for jobs that need a race's earlier rows.
 
 No row may be dropped for lateness, so a state store would have to hold every lap for ever. Files cost nothing
 until a batch touches their races again.
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from stintwise.keys import RACE
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.streaming.runtime import LiveTable, StreamTarget
+from stintwise.streaming.versions import RACE_VERSION, supersede, versioned
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,9 @@ class Arrival:
 
     Attributes:
         batch_id: The batch's number, which stays the same if it is repeated after a crash.
-        rows: The batch's own rows.
-        races: The races that they belong to.
-        history: All rows of those races so far. `is_new` marks the batch's own.
+        rows: The batch's own rows, but for those of a version that is already superseded.
+        races: The races that they belong to, each with its `version`.
+        history: All rows of those versions so far. `is_new` marks the batch's own.
     """
 
     batch_id: int
@@ -34,22 +35,36 @@ class Arrival:
     history: DataFrame
 
 
-def on_arrival(stream: DataFrame, target: StreamTarget, name: str, handle: Callable[[Arrival], None]) -> StreamingQuery:
-    """Add each batch to the stored rows of its races, and hand it to `handle`.
+class ArrivalLog:
+    """The rows of each race's highest version. Given an `id_column`, a row that is delivered twice is kept once."""
 
-    A batch reads and rewrites only the buckets of its own races, so its cost does not depend on how many came before.
-    """
-    schema = StructType(list(stream.schema)).add("batch_id", "long")
-    log = KeyedTable(stream.sparkSession, f"{target.output_dir}/arrivals/{name}", [*RACE, "batch_id"], schema)
+    def __init__(self, stream: DataFrame, target: StreamTarget, name: str, id_column: str | None = None) -> None:
+        schema = StructType(list(versioned(stream).schema)).add("batch_id", "long")
+        self.table = KeyedTable(stream.sparkSession, f"{target.output_dir}/arrivals/{name}", [*RACE, "batch_id"], schema)
+        self._id_column = id_column
+
+    def add(self, batch: DataFrame, batch_id: int) -> Arrival:
+        """Append a batch. It writes its own rows and a share of the merges, and reads only its own races' buckets."""
+        nearby, rows = self.table.near(batch), versioned(batch).withColumn("batch_id", F.lit(batch_id))
+        is_new = F.col("batch_id") == batch_id
+        if self._id_column:
+            identity = [*RACE_VERSION, self._id_column]
+            rows = rows.dropDuplicates(identity).join(nearby.read().where(~is_new), identity, "left_anti")
+        supersede(nearby, rows)
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        nearby = log.replace(batch.withColumn("batch_id", F.lit(batch_id)))
-        nearby = nearby.withColumn("is_new", F.col("batch_id") == batch_id).drop("batch_id")
-        rows = nearby.where("is_new").drop("is_new")
-        races = rows.select(*RACE).distinct()
-        handle(Arrival(batch_id, rows, races, nearby.join(races, RACE, "left_semi")))
+        logged = nearby.read().withColumn("is_new", is_new).drop("batch_id")
+        own = logged.where("is_new").drop("is_new")
+        races = own.select(*RACE_VERSION).distinct()
+        return Arrival(batch_id, own, races, logged.join(races, RACE, "left_semi"))
 
-    return target.each_batch(stream, name, record)
+    def history(self, races: DataFrame) -> DataFrame:
+        return self.table.near(races).read().join(races, RACE, "left_semi").drop("batch_id")
+
+
+def on_arrival(stream: DataFrame, target: StreamTarget, name: str, handle: Callable[[Arrival], None]) -> StreamingQuery:
+    """Add each batch to the log `name`, and hand it to `handle`."""
+    log = ArrivalLog(stream, target, name)
+    return target.each_batch(stream, name, lambda batch, batch_id: handle(log.add(batch, batch_id)))
 
 
 def revise_races(
@@ -57,7 +72,7 @@ def revise_races(
 ) -> LiveTable:
     """After each batch, replace the rows of the races it touched in the table `name` by what `compute` gives."""
     table = KeyedTable(stream.sparkSession, f"{target.output_dir}/{name}", RACE, schema)
-    query = on_arrival(stream, target, name, lambda arrival: table.refill(arrival.races, compute(arrival)))
+    query = on_arrival(stream, target, name, lambda arrival: table.replace(compute(arrival), arrival.races))
     return LiveTable(table.read, [query])
 
 

@@ -1,45 +1,64 @@
 """Pace figures that follow the feeds. Exact medians cannot be updated in place, so touched races are recomputed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintwise.keys import RACE
-from stintwise.operators.groups import by_group_size
+from stintwise.operators.conform import with_absent_columns
+from stintwise.operators.groups import Groups, by_group_size
 from stintwise.operators.pace import pace_only_outcomes
 from stintwise.operators.results import BAD_PAGE, is_reportable
 from stintwise.operators.timing_feed import TimingFeed
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, CleanAirOptions
+from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import save_batch
-from stintwise.sources.json_feed import check_lap_pages, page_timings
+from stintwise.sources.json_feed import MAX_TIMINGS_PER_PAGE, check_lap_pages, page_timings
 from stintwise.sources.schemas import DATASET_COLUMNS, LAP_COLUMNS, RESULT_TYPES, ddl
 from stintwise.sources.tables import read_table
-from stintwise.streaming.arrivals import Arrival, revise_races
+from stintwise.streaming.arrivals import Arrival, ArrivalLog, on_arrival, revise_races
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
+from stintwise.streaming.versions import RACE_VERSION, versioned
+from stintwise.workspace import checkpoint
 
 
 def follow_clean_air_features(
     laps: DataFrame, target: StreamTarget, exports: DataFrame, options: CleanAirOptions = CleanAirOptions()
 ) -> LiveTable:
-    """Keep the clean-air figures current. A late lap may shift its neighbours' gaps, or fail its whole race."""
-    return revise_races(
-        laps.select("row_id", *LAP_COLUMNS),
-        target,
-        "clean_air_features",
-        _schema(TIMING_FEED, without=("event", "dataset", "error")),
-        lambda arrival: TimingFeed(arrival.history, exports).features(options),
-    )
+    """Keep the clean-air figures current. A late lap may shift its neighbours' gaps, or fail its whole race.
+
+    A start with other options or export notes first recomputes the stored races that they affect.
+    """
+    name, laps = "clean_air_features", versioned(laps).select("row_id", *LAP_COLUMNS, "version")
+    schema = _schema(TIMING_FEED, without=("event", "dataset", "error"))
+    table = KeyedTable(laps.sparkSession, f"{target.output_dir}/{name}", RACE, schema)
+
+    def stamped(races: DataFrame) -> DataFrame:
+        stamp = F.xxhash64("absent_columns", F.lit(repr(options)))
+        return with_absent_columns(races, exports).select(*RACE, stamp.alias("stamp"))
+
+    def recompute(history: DataFrame, races: DataFrame) -> None:
+        table.replace(TimingFeed(history.dropna(subset="row_id"), exports).features(options), stamped(races))
+
+    if table.exists() and not (stale := checkpoint(table.outdated(stamped(table.written_keys())))).isEmpty():
+        recompute(ArrivalLog(laps, target, name).history(stale), stale)
+    query = on_arrival(laps, target, name, lambda arrival: recompute(arrival.history, arrival.races))
+    return LiveTable(table.read, [query])
 
 
 def follow_pace_only_features(pages: DataFrame, target: StreamTarget) -> LiveTable:
-    """Keep the pace-only figures current. A bad page is quarantined and turns its race into an error row."""
+    """Keep the pace-only figures current. A bad page is quarantined, and fails its race until a new version comes."""
+
+    def summarise(checked: DataFrame, groups: Groups) -> DataFrame:
+        return pace_only_outcomes(page_timings(checked), groups, BAD_PAGE).where(is_reportable())
 
     def compute(arrival: Arrival) -> DataFrame:
-        bad_pages = arrival.rows.dropna(subset="fault").select("page_id", *RACE, "fault")
+        bad_pages = arrival.rows.select("page_id", *RACE_VERSION, "fault").dropna()
         save_batch(bad_pages, f"{target.output_dir}/quarantined_pages", arrival.batch_id)
-        outcomes = by_group_size(arrival.history, RACE, lambda rows, groups: pace_only_outcomes(rows, groups, BAD_PAGE))
-        return outcomes.where(is_reportable())
+        return by_group_size(arrival.history.dropna(subset="page_id"), RACE, summarise, MAX_TIMINGS_PER_PAGE)
 
+    checked = check_lap_pages(versioned(pages)).select("page_id", *RACE_VERSION, "fault", "laps")
     schema = _schema(PACE_ONLY_FEED, without=("event", "dataset"))
-    return revise_races(page_timings(check_lap_pages(pages)), target, "pace_only_features", schema, compute)
+    return revise_races(checked, target, "pace_only_features", schema, compute)
 
 
 def stream_clean_air_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.keys import RACE, SERIES
+from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.schemas import LAP_TYPES, ddl
 from stintwise.streaming.arrivals import revise_races
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
+from stintwise.streaming.versions import RACE_VERSION, supersede, versioned
 
 LATE_S, VERY_LATE_S = 60, 3600
 SILENCE_S = 180
+_DAY = [*SERIES, "lap_date"]
 _MICROSECONDS_PER_DAY = 86_400_000_000
 _BURST_SCHEMA = (
     f"{ddl(LAP_TYPES, RACE)}, first_received_at timestamp, last_received_at timestamp, "
@@ -18,23 +21,42 @@ _BURST_SCHEMA = (
 
 
 def follow_feed_delay(laps: DataFrame, target: StreamTarget) -> LiveTable:
-    """Per series and UTC day, how many laps came late, very late, or before they had ended."""
+    """Per series and UTC day, how many laps came late, very late, or before they had ended.
+
+    The figures are kept per race too, so that a day can be added up again when one of its races is withdrawn.
+    """
     ended_us = F.unix_micros("lap_end_at")
     delay_s = (F.unix_micros("received_at") - ended_us) / 1e6
     # Counting days from the epoch keeps the date in UTC whatever the session's time zone is.
     utc_day = (ended_us - F.pmod(ended_us, F.lit(_MICROSECONDS_PER_DAY))) / _MICROSECONDS_PER_DAY
-    days = (
-        laps.dropna(subset="lap_end_at")
-        .groupBy(*SERIES, F.date_from_unix_date(utc_day.cast("int")).alias("lap_date"))
-        .agg(
-            F.count("*").alias("rows_n"),
-            F.count_if(delay_s > LATE_S).alias("late_n"),
-            F.count_if(delay_s > VERY_LATE_S).alias("very_late_n"),
-            F.count_if(delay_s < 0).alias("early_n"),
-            F.max(delay_s).alias("max_delay_s"),
-        )
+    counts = {
+        "rows_n": F.count("*"),
+        "late_n": F.count_if(delay_s > LATE_S),
+        "very_late_n": F.count_if(delay_s > VERY_LATE_S),
+        "early_n": F.count_if(delay_s < 0),
+    }
+    race_days = (
+        versioned(laps)
+        .groupBy(*RACE_VERSION, F.date_from_unix_date(utc_day.cast("int")).alias("lap_date"))
+        .agg(*(count.alias(name) for name, count in counts.items()), F.max(delay_s).alias("max_delay_s"))
     )
-    return target.upsert(days, "feed_delay", [*SERIES, "lap_date"])
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in counts)
+        return rows.groupBy(*_DAY).agg(*sums, F.max("max_delay_s").alias("max_delay_s"))
+
+    spark, folder = laps.sparkSession, target.output_dir
+    by_race = KeyedTable(spark, f"{folder}/feed_delay_by_race", [*RACE, "lap_date"], race_days.schema)
+    by_day = KeyedTable(spark, f"{folder}/feed_delay", _DAY, added_up(by_race.read()).schema)
+
+    def update(changed: DataFrame, _: int) -> None:
+        nearby = by_race.near(changed)
+        supersede(nearby, changed)
+        days = nearby.written_keys().join(changed, RACE, "left_semi").select(*_DAY).dropna().distinct()
+        in_reach = F.col("lap_date").between(*days.agg(F.min("lap_date"), F.max("lap_date")).first())
+        by_day.replace(added_up(by_race.read().where(in_reach).join(days, _DAY, "left_semi")), removed=days)
+
+    return LiveTable(by_day.read, [target.each_batch(race_days, "feed_delay", update)])
 
 
 def follow_delivery_bursts(laps: DataFrame, target: StreamTarget) -> LiveTable:
@@ -42,7 +64,8 @@ def follow_delivery_bursts(laps: DataFrame, target: StreamTarget) -> LiveTable:
 
     Rows are first counted in clock slots as long as the silence, because no burst can end inside such a slot.
     """
-    slots = laps.groupBy(*RACE, F.window("received_at", f"{SILENCE_S} seconds")["start"].alias("slot")).agg(
+    slot = F.floor(F.unix_seconds("received_at") / SILENCE_S).alias("slot")
+    slots = versioned(laps).groupBy(*RACE_VERSION, slot).agg(
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count("*").alias("rows_n"),
@@ -62,15 +85,16 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str, output_dir: str
     return follow_delivery_bursts(*replay(spark, data_dir, "timing_laps", output_dir)).finish()
 
 
-def _bursts(slot_versions: DataFrame) -> DataFrame:
-    """Chain slots into bursts. Each batch that touched a slot left a version of it, and the last is the fullest."""
+def _bursts(slot_states: DataFrame) -> DataFrame:
+    """Chain slots into bursts. Each batch that touched a slot left a state of it, and the last is the fullest."""
     extent = [
         F.min("first_received_at").alias("first_received_at"),
         F.max("last_received_at").alias("last_received_at"),
         F.min("first_lap").alias("first_lap"),
         F.max("last_lap").alias("last_lap"),
     ]
-    slots = slot_versions.repartition(*RACE).groupBy(*RACE, "slot").agg(F.max("rows_n").alias("rows_n"), *extent)
+    slots = slot_states.dropna(subset="slot").repartition(*RACE).groupBy(*RACE, "slot")
+    slots = slots.agg(F.max("rows_n").alias("rows_n"), *extent)
     in_time = Window.partitionBy(*RACE).orderBy("slot")
     silence_us = F.unix_micros("first_received_at") - F.unix_micros(F.lag("last_received_at").over(in_time))
     return (

@@ -4,57 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.keys import LAP
-from stintwise.operators.corrections import decisive_corrections, lap_key_fault, unusable_corrections
-from stintwise.plans.corrections import lap_archive, merge_into_archive
+from stintwise.operators.corrections import lap_key_fault, unusable_corrections
+from stintwise.plans.archive import LapArchive
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import save_batch
 from stintwise.sources.tables import read_table
 from stintwise.streaming.arrivals import Arrival, on_arrival, result_schema
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
-from stintwise.workspace import checkpoint
+from stintwise.streaming.versions import replace_older, versioned
 
 
 def follow_current_laps(laps: DataFrame, target: StreamTarget) -> LiveTable:
     """Keep each lap's latest delivery and count its deliveries. Rows that name no lap are quarantined."""
     delivery = ["received_at", "row_id", "lap_time_ms", "time_ms", "position"]
-    checked = laps.select(*LAP, *delivery, lap_key_fault().alias("fault"))
+    checked = versioned(laps).select(*LAP, "version", *delivery, lap_key_fault().alias("fault"))
 
     def redelivered(history: DataFrame) -> DataFrame:
-        versions = history.where(F.col("fault").isNull()).groupBy(*LAP)
+        deliveries = history.where(F.col("fault").isNull()).groupBy(*LAP, "version")
         return (
-            versions.agg(
+            deliveries.agg(
                 F.max(F.struct(*delivery)).alias("latest"),
                 F.count("*").alias("deliveries_n"),
                 F.min("received_at").alias("first_received_at"),
                 F.bool_or("is_new").alias("is_new"),
             )
             .where("is_new")
-            .select(*LAP, "latest.*", "deliveries_n", "first_received_at")
+            .select(*LAP, "latest.*", "deliveries_n", "first_received_at", "version")
             .drop("received_at")
         )
 
     table = KeyedTable(laps.sparkSession, f"{target.output_dir}/current_laps", LAP, result_schema(checked, redelivered))
 
     def ingest(arrival: Arrival) -> None:
-        save_batch(arrival.rows.dropna(subset="fault"), f"{target.output_dir}/quarantined_laps", arrival.batch_id)
-        table.replace(redelivered(arrival.history))
+        keyless = arrival.rows.dropna(subset=["row_id", "fault"])
+        save_batch(keyless, f"{target.output_dir}/quarantined_laps", arrival.batch_id)
+        replace_older(table.near(arrival.races), redelivered(arrival.history), arrival.races)
 
-    return LiveTable(table.read, [on_arrival(checked, target, "current_laps", ingest)])
+    return LiveTable(lambda: table.read().drop("version"), [on_arrival(checked, target, "current_laps", ingest)])
 
 
 def follow_lap_corrections(corrections: DataFrame, target: StreamTarget, laps: DataFrame) -> LiveTable:
     """Merge corrections into the archive of `laps` as they come. Unusable ones are quarantined.
 
-    The stream remembers each lap's deciding correction, deletions too, so an older one that comes late is void.
+    An older correction that comes late is void. A lap whose corrections are withdrawn returns to what was delivered.
     """
-    archive = lap_archive(laps, target.output_dir)
-    merging = target.each_batch(
-        decisive_corrections(corrections),
-        "lap_archive",
-        lambda decisive, _: merge_into_archive(archive, checkpoint(decisive)),
-    )
-    quarantine = target.append(unusable_corrections(corrections), "quarantined_live_corrections")
-    return LiveTable(archive.read, [merging, quarantine])
+    archive = LapArchive(laps.sparkSession, target.output_dir)
+    archive.set_laps(laps)
+
+    def merge(arrival: Arrival) -> None:
+        unusable = unusable_corrections(arrival.rows.dropna(subset="correction_id"))
+        save_batch(unusable, f"{target.output_dir}/quarantined_live_corrections", arrival.batch_id)
+        archive.set_corrections(arrival.history, laps, arrival.races)
+
+    return LiveTable(archive.read, [on_arrival(corrections, target, "lap_corrections", merge)])
 
 
 def stream_lap_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

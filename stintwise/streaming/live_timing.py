@@ -10,9 +10,10 @@ from stintwise.functions.laps import is_accurate, is_valid
 from stintwise.keys import ENTRY, RACE, RACE_LAP
 from stintwise.operators.gaps import CLEAN_GAP_MS
 from stintwise.operators.groups import join_many_to_many
-from stintwise.sinks.tables import read_batches, save_batch
+from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.streaming.arrivals import Arrival, on_arrival, result_schema
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
+from stintwise.streaming.versions import RACE_VERSION, replace_older, versioned
 
 NEIGHBOURS_WITHIN_S = 600
 PACE_WINDOW, PACE_WINDOW_STEP = "10 minutes", "5 minutes"
@@ -25,10 +26,10 @@ def follow_standings(laps: DataFrame, target: StreamTarget) -> LiveTable:
     best_lap_ms = F.min(F.when(is_accurate() & (F.col("lap_time_ms") > 0), F.col("lap_time_ms")))
     in_laps = F.collect_set(F.when(F.col("pit_in_time_ms").isNotNull(), F.col("lap_number")))
     board = (
-        laps.dropna(subset=["driver", "lap_number"])
-        .groupBy(*ENTRY)
+        versioned(laps)
+        .groupBy(*RACE_VERSION, F.when(F.col("lap_number").isNotNull(), F.col("driver")).alias("driver"))
         .agg(latest.alias("latest"), best_lap_ms.alias("best_lap_ms"), in_laps.alias("in_laps"))
-        .select(*ENTRY, "latest.*", "best_lap_ms", F.size("in_laps").cast("bigint").alias("pit_entries_n"))
+        .select(*ENTRY, "version", "latest.*", "best_lap_ms", F.size("in_laps").cast("bigint").alias("pit_entries_n"))
         .drop("row_id")
     )
     return target.upsert(board, "standings", ENTRY)
@@ -36,13 +37,15 @@ def follow_standings(laps: DataFrame, target: StreamTarget) -> LiveTable:
 
 def follow_gaps(laps: DataFrame, target: StreamTarget) -> LiveTable:
     """Emit a car's gap to the car one place ahead as soon as both laps are in, whichever comes first."""
-    cars = laps.dropna(subset=["lap_number", "position", "time_ms", "lap_end_at"]).select(*RACE_LAP, *_CAR)
-    path, schema = f"{target.output_dir}/gaps", result_schema(cars, lambda rows: _new_gaps(rows, _plain_join))
+    cars = versioned(laps).select(*RACE_LAP, "version", *_CAR)
+    schema = result_schema(cars, lambda rows: _new_gaps(rows, _plain_join)).add("batch_id", "long")
+    table = KeyedTable(laps.sparkSession, f"{target.output_dir}/gaps", [*RACE, "batch_id"], schema)
 
     def emit(arrival: Arrival) -> None:
-        save_batch(_new_gaps(arrival.history, join_many_to_many), path, arrival.batch_id)
+        gaps = _new_gaps(arrival.history, join_many_to_many).withColumn("batch_id", F.lit(arrival.batch_id))
+        replace_older(table.near(arrival.races), gaps, arrival.races)
 
-    return LiveTable(lambda: read_batches(laps.sparkSession, path, schema), [on_arrival(cars, target, "gaps", emit)])
+    return LiveTable(lambda: table.read().drop("version", "batch_id"), [on_arrival(cars, target, "gaps", emit)])
 
 
 def _plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -54,6 +57,7 @@ def _new_gaps(cars: DataFrame, join: Callable[[DataFrame, DataFrame, list[str]],
 
     A new follower meets every car ahead and an earlier follower only the new ones, so no old pair is formed again.
     """
+    cars = cars.dropna(subset=["lap_number", "position", "time_ms", "lap_end_at"])
     place, is_new = F.col("position").cast("bigint"), F.col("is_new")
     meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))).alias("is_new")
     ahead = (F.col(name).alias(f"ahead_{name}") for name in _CAR)
@@ -71,19 +75,25 @@ def _new_gaps(cars: DataFrame, join: Callable[[DataFrame, DataFrame, list[str]],
         "position",
         gap_ms.alias("gap_ms"),
         (gap_ms > CLEAN_GAP_MS).alias("is_clean_air"),
+        "version",
     )
 
 
 def follow_rolling_pace(laps: DataFrame, target: StreamTarget) -> LiveTable:
     """The mean and best valid lap of each race in sliding windows over the time at which laps end."""
+    counts = is_valid() & F.col("lap_end_at").isNotNull()
+    # Spark drops a row that has no time for its window, so those that do not count share one.
+    ended_at = F.when(counts, F.col("lap_end_at")).otherwise(F.timestamp_seconds(F.lit(0)))
     windows = (
-        laps.where(is_valid())
-        .groupBy(*RACE, F.window("lap_end_at", PACE_WINDOW, PACE_WINDOW_STEP)["start"].alias("window_start"))
+        versioned(laps)
+        .groupBy(*RACE_VERSION, counts.alias("counts"), F.window(ended_at, PACE_WINDOW, PACE_WINDOW_STEP))
         .agg(
             F.count("*").alias("laps_n"),
-            (F.sum("lap_time_ms") / F.count("*") / 1000.0).alias("mean_lap_s"),
+            (F.sum(F.when(counts, F.col("lap_time_ms"))) / F.count("*") / 1000.0).alias("mean_lap_s"),
             F.min(seconds("lap_time_ms")).alias("best_lap_s"),
         )
+        .withColumn("window_start", F.when(F.col("counts"), F.col("window.start")))
+        .select(*RACE_VERSION, "window_start", "laps_n", "mean_lap_s", "best_lap_s")
     )
     return target.upsert(windows, "rolling_pace", [*RACE, "window_start"])
 

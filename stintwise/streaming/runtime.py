@@ -7,12 +7,12 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stintwise.keys import RACE
 from stintwise.session import overridden
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.sources.tables import read_table
-from stintwise.workspace import folder_bytes, is_single_machine, matching_paths, output_folder
+from stintwise.streaming.versions import next_delivery, supersede, versioned
+from stintwise.workspace import checkpoint, folder_bytes, is_single_machine, matching_paths, output_folder
 
 MAX_BATCH_BYTES_SETTING = "spark.stintwise.maxBatchBytes"
 DEFAULT_MAX_BATCH_BYTES = 16 << 30
@@ -66,13 +66,25 @@ class StreamTarget:
         return self._start(rows, rows.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}"), name)
 
     def upsert(self, aggregate: DataFrame, name: str, key: Sequence[str]) -> LiveTable:
-        """After each batch, write the rows of a streaming aggregate that changed to the table `name`."""
+        """After each batch, write the rows of a streaming aggregate that changed to the table `name`.
+
+        The aggregate is by `key`, which starts with the race, and by `version`. Input that does not count must still
+        show its version, in a group with a null in its key, which readers do not see.
+        """
         table = KeyedTable(aggregate.sparkSession, f"{self.output_dir}/{name}", key, aggregate.schema)
-        return LiveTable(table.read, [self.each_batch(aggregate, name, lambda changed, _: table.replace(changed))])
+        query = self.each_batch(aggregate, name, lambda changed, _: supersede(table.near(changed), changed))
+        return LiveTable(lambda: table.read().dropna(subset=key).drop("version"), [query])
 
     def each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call `handle` for each batch. After a crash it gets the last batch again, which must do no harm."""
-        return self._start(rows, rows.writeStream.outputMode("update").foreachBatch(handle), name)
+        """Call `handle` for each batch, cached. After a crash it gets the last batch again, which must do no harm."""
+
+        def with_cached(batch: DataFrame, batch_id: int) -> None:
+            try:
+                handle(batch.persist(), batch_id)
+            finally:
+                batch.unpersist()
+
+        return self._start(rows, rows.writeStream.outputMode("update").foreachBatch(with_cached), name)
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter, name: str) -> StreamingQuery:
         spark = rows.sparkSession
@@ -87,27 +99,39 @@ class StreamTarget:
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that arrive in `folder`, with the declared schema of `table`."""
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Stream the Parquet files that arrive in `folder`, with the declared schema of `table` and any `version`."""
+    reader = spark.readStream.schema(_delivered_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, output_dir: str | None) -> tuple[DataFrame, StreamTarget]:
     """A stored input table as a stream of several batches, and a target that runs through it once.
 
-    The stream reads a folder of deliveries, to which each call adds the rows that it does not hold yet. Rows are known
-    by race and id, so each is delivered once however the table's files grow or are rewritten, even after a stop
-    halfway through a delivery.
+    The stream reads a folder of deliveries, to which each call adds what has changed in the table since: new rows, and
+    a new version of each race in which rows were altered or removed. That holds however the table's files are
+    rewritten, and after a stop halfway through a delivery.
     """
     target = StreamTarget(output_folder(spark, output_dir, f"{table}_stream"))
     rows, folder = read_table(spark, data_dir, table), f"{target.output_dir}/deliveries/{table}"
-    started = bool(matching_paths(spark, folder))
-    if started:
-        delivered = spark.read.schema(rows.schema).parquet(folder)
-        rows = rows.join(delivered, [rows.columns[0], *RACE], "left_anti").select(*rows.columns)
+    if matching_paths(spark, folder):
+        rows = checkpoint(next_delivery(rows, spark.read.schema(_delivered_schema(table)).parquet(folder)))
+    deliver(versioned(rows), folder)
+    return read_deliveries(spark, folder, table), target
+
+
+def deliver(rows: DataFrame, folder: str) -> None:
+    """Add `rows` to a folder that a stream reads, in enough files for several batches."""
     rows_n = rows.count()
-    if rows_n or not started:
+    if rows_n or not matching_paths(rows.sparkSession, folder):
         rows.write.mode("append").option("maxRecordsPerFile", ceil(rows_n / MIN_DELIVERIES)).parquet(folder)
 
+
+def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Stream such a folder in batches of bounded size."""
     limit = int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(DEFAULT_MAX_BATCH_BYTES)))
     batch_bytes = min(limit, int(folder_bytes(spark, folder) * MAX_BATCH_SHARE) + 1)
-    return spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder), target
+    return spark.readStream.schema(_delivered_schema(table)).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+
+
+def _delivered_schema(table: str) -> str:
+    return f"{TABLE_SCHEMAS[table]}, version bigint"

@@ -1,15 +1,19 @@
 """Shared storage for intermediate results, so that losing an executor never loses work for good."""
 
+import io
 import re
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import cycle
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ARCHIVE = "stintwise-tasks.zip"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -86,3 +90,27 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     file_system, path = hadoop_path(spark, folder)
     return file_system.getContentSummary(path).getLength()
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as PyArrow names it, for tasks that open files themselves."""
+    return re.sub("^s3[an]:", "s3:", hadoop_path(spark, path)[1].toUri().toASCIIString())
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library even where it is not installed. Only the first call does anything."""
+    context = spark.sparkContext
+    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
+        return
+    package = Path(__file__).parent
+    if not package.is_dir():  # It was submitted as an archive, which Spark ships by itself.
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    file_system, path = hadoop_path(spark, f"{output_folder(spark, None, 'library')}/{_ARCHIVE}")
+    stream = file_system.create(path)
+    stream.write(content.getvalue())
+    stream.close()
+    context.addPyFile(path.toString())

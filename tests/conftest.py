@@ -63,3 +63,10 @@ def group_limit(spark):
         return overridden(spark, settings)
 
     return limited
+
+
+@pytest.fixture
+def two_partitions(spark) -> Iterator[None]:
+    """Each partition of a stream opens a state store, which is most of a small test's time."""
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield

@@ -81,7 +81,7 @@ def test_follow_catches_up_and_a_second_start_adds_only_new_files(spark, tmp_pat
         crossing = lap(position=position, time_ms=1500 * position, lap_end_at=NOON)
         write_rows(tmp_path / "inbox" / f"{position}.parquet", "timing_laps", [crossing])
         main(command)
-    gaps = spark.read.parquet(f"{output_dir}/gaps").select("position", "gap_ms", "batch")
+    gaps = spark.read.parquet(f"{output_dir}/gaps").select("position", "gap_ms", "batch_id")
     assert sorted(gaps.collect()) == [(2, 1500, 1), (3, 1500, 2)]
 
 

@@ -1,10 +1,11 @@
 """A job that runs again on changed input, into the same folder, ends as a first run would."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from stintwise import SeasonOptions, plans, streaming
+from stintwise import CleanAirOptions, SeasonOptions, plans, streaming
 from stintwise.options import TIMING_FEED
 from stintwise.plans.refresh import refresh_seasons
 from stintwise.plans.season import SeasonRun, results_table
@@ -74,6 +75,29 @@ def test_refresh_computes_only_what_has_changed(spark, versions, output_dir):
     assert_same_rows(attempts.collect(), [(1, 1), (3, 2), (4, 2), (5, 2)])
 
 
+def test_any_mix_of_plain_resumed_and_refreshed_runs_ends_as_a_fresh_one(spark, versions, output_dir):
+    runs = [("refresh", 0, 2.0), ("plain", 0, 1.5), ("refresh", 0, 2.0), ("resume", 0, 1.5), ("resume", 1, 1.5)]
+    for how, version, gap_s in [*runs, ("plain", 0, 2.0), ("resume", 1, 2.0), ("refresh", 1, 2.0)]:
+        run = SeasonRun(spark, versions[version], replace(TIMING_ONLY, clean_air=CleanAirOptions(gap_s)))
+        if how == "refresh":
+            report = refresh_seasons(run, output_dir)
+        else:
+            plans.season_features(spark, run.data_dir, output_dir, run.options, resume=how == "resume")
+        fresh = sorted(run.results().collect(), key=lambda row: row["round"])
+        assert_same_rows(results_table(spark, output_dir).read().drop("attempt").collect(), fresh)
+        exported = [(row["valid_laps_n"], row["clean_gap_s"]) for row in records(f"{output_dir}/comparison")]
+        assert exported == [(str(row.valid_laps_n), str(gap_s)) for row in fresh]
+    assert {row.action for row in report.collect()} == {"kept"}
+
+
+def test_corrected_figures_follow_their_options_and_are_not_written_twice(spark, versions, output_dir):
+    for gap_s in (2.0, 1.5, 1.5):
+        segments = set(Path(output_dir).glob("*/segment=*"))
+        figures = plans.recompute_corrected_races(spark, versions[0], output_dir, CleanAirOptions(gap_s))
+        assert [row.clean_gap_s for row in figures.collect()] == [gap_s] * 4
+    assert set(Path(output_dir).glob("*/segment=*")) == segments
+
+
 def test_one_year_is_saved_in_several_parts(spark, tmp_path, output_dir):
     rounds = range(1, 13)
     laps = [row for number in rounds for row in drive("AAA", [90, 91], round=number)]

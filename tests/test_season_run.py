@@ -11,6 +11,7 @@ from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, parse_rounds
 from stintwise.plans.rebuild import rebuild_from_exports
 from stintwise.plans.season import SeasonRun, results_table
 from stintwise.sinks.csv_export import season_folder
+from stintwise.sinks.segments import CONTENTS_FILE
 from stintwise.sql_definitions import sql_definition
 from tests.builders import correction, drive, event, lap, page, page_body, saved_file, timed_laps, write_tables
 from tests.compare import assert_same_rows, run_sql
@@ -110,7 +111,7 @@ def test_restart_computes_only_what_is_missing(spark, season_dir, output_dir):
     table, run = results_table(spark, output_dir), SeasonRun(spark, season_dir)
     SeasonRun(spark, season_dir, races_per_save=4).save(table, resume=True, max_saves=2)
     # Without its marker, the second save looks as it would after a crash just before its end.
-    max(Path(table.path).glob("*/_SUCCESS")).unlink()
+    max(Path(table.path).glob(f"*/{CONTENTS_FILE}")).unlink()
     run.save(table, resume=True)
 
     attempts = {(row.dataset, row.year, row.attempt) for row in table.read().collect()}

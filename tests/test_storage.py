@@ -1,17 +1,28 @@
 """Keyed tables and shared storage."""
 
+import math
+import random
 import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stintwise import plans
+from stintwise.keys import RACE
+from stintwise.plans.archive import LapArchive
+from stintwise.plans.upkeep import compact_table, storage_report
 from stintwise.session import overridden
 from stintwise.sinks.keyed_table import BUCKETS_SETTING, KeyedTable
+from stintwise.sinks.segments import MERGE_AT, Segments, due_for_merging
+from stintwise.sources.tables import read_table
 from stintwise.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_definition, assert_same_rows
 
 SCHEMA = "race int, note string"
 START = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "no key")]
@@ -41,35 +52,151 @@ def test_write_that_fails_midway_changes_nothing_and_blocks_nothing(spark, table
     assert table.read().where("race = 2").first().note == "new"
 
 
+def records_written(table: KeyedTable, seen: dict[str, int]) -> int:
+    """All records that the table's writes have put on disk so far, given the files that earlier calls have `seen`."""
+    seen.update({str(file): pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")})
+    return sum(seen.values())
+
+
+def races(spark, rounds_n: int = 200):
+    return spark.range(rounds_n).selectExpr("1L series_id", "int(2020 + id % 2) year", "int(id) round", "'old' note")
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_many_changes_take_bounded_space_and_keep_rows_and_emptied_keys(spark, table):
-    writer = KeyedTable(spark, table.path, table.key, SCHEMA)
-    writer.replace(spark.createDataFrame([], SCHEMA), spark.range(8, 10).toDF("race"))
-    for note in "vwxy":
-        writer.replace(spark.range(2, 3).select(F.col("id").alias("race"), F.lit(note).alias("note")))
-    begun_earlier = writer.read()
-    writer.remove(spark.range(3, 9).toDF("race"))
-
-    assert_same_rows(writer.read().collect(), [(1, "a"), (1, "a"), (2, "y"), (None, "no key")])
-    assert_same_rows(writer.written_keys().collect(), [(1,), (2,), (9,), (None,)])
-    assert begun_earlier.count() == 5
-    # The first revision is another writer's, so it stays.
-    assert [int(folder.name[-2:]) for folder in sorted(Path(table.path).iterdir())] == [1, 6, 7]
-    assert len(writer.superseded_folders()) == 2
-
-
-def test_change_rewrites_only_its_bucket_and_a_read_is_a_plain_scan(spark, output_dir):
-    races = spark.range(200).selectExpr("int(2020 + id % 2) AS year", "int(id) AS round", "'old' AS note")
-    table = KeyedTable(spark, output_dir, ["year", "round"], races.schema)
+    table.replace(spark.createDataFrame([], SCHEMA), spark.range(8, 10).toDF("race"))
+    for note in "abcdefghijklmnoy":
+        begun_earlier = table.read()
+        table.replace(spark.range(2, 3).select(F.col("id").alias("race"), F.lit(note).alias("note")))
+        assert begun_earlier.count() == 5 and len(list(Path(table.path).iterdir())) <= 10
+    table.remove(spark.range(3, 9).toDF("race"))
+
+    for _ in ("as written", "compacted"):
+        assert_same_rows(table.read().collect(), [(1, "a"), (1, "a"), (2, "y"), (None, "no key")])
+        assert_same_rows(table.written_keys().collect(), [(1,), (2,), (9,), (None,)])
+        assert compact_table(spark, table.path) == []
+    assert storage_report(spark, table.path).select("files_n", "stored_n").collect() == [(1, 5)]
+
+
+def test_rows_written_follow_the_rows_changed(spark, output_dir):
+    table, seen, chance = KeyedTable(spark, output_dir, RACE, races(spark).schema), {}, random.Random(6)
+    with overridden(spark, {BUCKETS_SETTING: "2"}):
+        table.load(races(spark, 5000))
+    loaded_n, expected = records_written(table, seen), dict.fromkeys(range(5000), "old")
+    for number in range(30):
+        chosen = chance.sample(range(5000), 20)
+        table.replace(races(spark, 5000).where(F.col("round").isin(chosen)).withColumn("note", F.lit(str(number))))
+        expected |= dict.fromkeys(chosen, str(number))
+        written_n = records_written(table, seen) - loaded_n
+
+    assert 600 < written_n <= 4 * 600
+    assert dict(table.read().select("round", "note").collect()) == expected
+    assert len(table.read().inputFiles()) <= 2 * 2 * 8
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(1, 10**6), min_size=1, max_size=300))
+def test_merging_keeps_segments_and_rewrites_logarithmic(changes):
+    segments, rewritten = [], 0
+    for size in changes:
+        segments.append(size)
+        if due := due_for_merging(segments):
+            rewritten += sum(segments[-due:])
+            segments[-due:] = [sum(segments[-due:])]
+        assert len(segments) <= MERGE_AT * (1 + math.log2(sum(segments)))
+    assert rewritten <= sum(size * math.log2(sum(changes) / size) for size in changes)
+
+
+def test_change_adds_one_file_and_a_compacted_table_is_a_plain_scan(spark, output_dir):
+    table = KeyedTable(spark, output_dir, RACE, races(spark).schema)
     with overridden(spark, {BUCKETS_SETTING: "4"}):
-        table.load(races)
-    before = set(table.read().inputFiles())
-    table.replace(races.where("round = 7").withColumn("note", F.lit("new")))
+        table.load(races(spark))
+    before, change = set(table.read().inputFiles()), races(spark).where("round = 7").withColumn("note", F.lit("new"))
+    table.replace(change)
 
     assert len(before) == 8 and len(set(table.read().inputFiles()) - before) == 1
+    assert 1 <= table.near(change).read().count() < 50 and table.near(change).read().where("note = 'new'").count() == 1
+    table.compact()
     assert_same_rows(table.read().groupBy("note").count().collect(), [("old", 199), ("new", 1)])
-    with pytest.raises(Exception, match="none of the keys"):
-        table.refill(races.where("round = 7"), races)
-    assert not re.search("Exchange|Join", table.read()._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Exchange|Join", plan_of(table.read()))
+
+
+@pytest.mark.parametrize("by_race", [False, True])
+def test_reading_one_year_opens_no_file_of_another(spark, tmp_path, by_race):
+    table = KeyedTable(spark, str(tmp_path / "it's 100% here"), RACE, races(spark).schema, by_race)
+    table.load(races(spark))
+    table.replace(races(spark, 10).withColumn("note", F.lit("new")))
+    # The damage is made up for the test: opening one of these files would fail.
+    for file in Path(table.path).glob("*/season=2020/*/*.parquet"):
+        file.write_text("no Parquet")
+
+    for choice in ("year = 2021", "year BETWEEN 2021 AND 2025", "year IN (2021, 2022)"):
+        assert_same_rows(table.read().where(choice).groupBy("note").count().collect(), [("old", 95), ("new", 5)])
+    assert spark.catalog.listTables() == []
+
+
+def test_null_year_is_kept_through_changes_and_compaction(spark, output_dir):
+    rows = races(spark, 4).withColumn("year", F.nullif("year", F.lit(2020)))
+    table = KeyedTable(spark, output_dir, RACE, rows.schema)
+    table.load(rows.where("round < 2"))
+    table.replace(rows.where("round > 0"))
+    table.compact()
+    assert_same_rows(table.read().collect(), rows.collect())
+
+
+def test_changes_take_effect_under_the_key_that_they_were_made_with(spark, table):
+    table.replace(spark.createDataFrame([(1, "x"), (1, "y")], SCHEMA))
+    KeyedTable(spark, table.path, ["race", "note"], SCHEMA).replace(spark.createDataFrame([(1, "z")], SCHEMA))
+    assert sorted(row.note for row in table.read().where("race = 1").collect()) == ["x", "y", "z"]
+
+
+def test_stamp_is_committed_with_its_rows(spark, table):
+    stamped = spark.createDataFrame([(1, 11), (2, 22)], "race int, stamp long")
+    table.replace(spark.createDataFrame([(1, "new")], SCHEMA), stamped)
+    assert table.outdated(stamped).isEmpty()
+    table.replace(spark.createDataFrame([(1, "by hand")], SCHEMA))
+    assert table.outdated(stamped).collect() == [(1, 11)]
+
+
+def test_compaction_that_stops_before_its_commit_changes_nothing(spark, table, monkeypatch):
+    table.remove(spark.range(1, 2).toDF("race"))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Segments, "commit", lambda *_: 1 / 0)
+        table.compact()
+    assert_same_rows(table.read().collect(), START[2:])
+    assert [Path(folder).name for folder in compact_table(spark, table.path)] == ["segment=000000003"]
+    assert_same_rows(table.read().collect(), START[2:])
+
+
+def test_folders_of_other_runs_are_listed_and_never_removed(spark, table, tmp_path):
+    table.remove(spark.range(1, 2).toDF("race"))
+    inherited = shutil.copytree(table.path, tmp_path / "inherited")
+    superseded = compact_table(spark, str(inherited))
+    assert len(superseded) == 2 and all(Path(folder).exists() for folder in superseded)
+
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert_same_rows(KeyedTable.stored_at(spark, str(inherited)).read().collect(), START[2:])
+
+
+def test_loads_of_corrections_in_any_order_equal_one_merge_and_a_repeat_writes_nothing(spark, odd_dir, output_dir):
+    archive, corrections = LapArchive(spark, output_dir), read_table(spark, odd_dir, "lap_corrections")
+    archive.set_laps(read_table(spark, odd_dir, "timing_laps"))
+    loaded_n = records_written(archive.table, seen := {})
+    for number in (3, 0, 4, 1, 2):
+        archive.add_corrections(corrections.where(F.col("correction_id") % 5 == number))
+        assert records_written(archive.table, seen) - loaded_n <= 3 * corrections.count()
+    assert_matches_definition(archive.read(), odd_dir, "merge_lap_corrections")
+
+    compact_table(spark, archive.table.path)
+    written_n = records_written(archive.table, seen)
+    archive.add_corrections(corrections)
+    plans.merge_lap_corrections(spark, odd_dir, output_dir)
+    assert records_written(archive.table, seen) == written_n
+    assert_matches_definition(archive.read(), odd_dir, "merge_lap_corrections")
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:

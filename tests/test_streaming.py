@@ -136,16 +136,20 @@ def test_one_file_gives_several_batches_and_more_when_they_would_be_too_large(sp
         assert batches_n(tmp_path / "tight") == 6
 
 
-def test_thirtieth_batch_reads_as_few_files_as_the_third(spark, tmp_path, output_dir):
+def test_thirty_batches_write_a_small_multiple_of_their_rows_and_leave_few_files_to_read(spark, tmp_path, output_dir):
     for number in range(30):
-        write_rows(tmp_path / "inbox" / f"{number}.parquet", "timing_laps", [lap("AAA", number)])
-    stream, arrivals = read_feed(spark, str(tmp_path / "inbox"), "timing_laps", files_per_batch=1), []
-    races = stream.select("series_id", "year", "round")
-    on_arrival(races, StreamTarget(output_dir), "laps", arrivals.append).awaitTermination()
-
-    assert len(arrivals[29].history.inputFiles()) == len(arrivals[2].history.inputFiles()) == 1
-    assert arrivals[29].history.count() == 30
-    assert len(list(Path(output_dir, "arrivals", "laps").iterdir())) == 2
+        scattered = [lap("AAA", number, round=race) for race in range(10)]
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "timing_laps", scattered)
+    stream, histories, written = read_feed(spark, str(tmp_path / "inbox"), "timing_laps", files_per_batch=1), [], {}
+
+    def note(arrival) -> None:
+        histories.append(arrival.history)
+        written.update({file: pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet")})
+
+    on_arrival(stream.select("series_id", "year", "round"), StreamTarget(output_dir), "laps", note).awaitTermination()
+    assert histories[29].count() == 300 and sum(written.values()) <= 4 * 300
+    assert max(len(history.inputFiles()) for history in histories) <= 7
+    assert len(list(Path(output_dir, "arrivals", "laps").iterdir())) <= 12
 
 
 def test_job_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, output_dir):
