@@ -10,18 +10,23 @@ from stintwise import audits, models, plans, reports, streaming
 from stintwise.operators.calendar import MissingScheduleError
 from stintwise.options import CleanAirOptions, SeasonOptions, parse_rounds
 from stintwise.plans import importing
+from stintwise.plans.archive import LapArchive
 from stintwise.plans.pages import import_downloads
-from stintwise.plans.rebuild import rebuild_from_exports, rebuild_from_files
+from stintwise.plans.rebuild import rebuild_from_exports, rebuild_from_folder
 from stintwise.plans.refresh import refresh_seasons
 from stintwise.plans.season import RACES_PER_SAVE, SeasonRun
+from stintwise.plans.syncing import sync_downloads
+from stintwise.plans.upkeep import compact_table, storage_report
 from stintwise.session import build_session
 from stintwise.sinks.tables import save_table
-from stintwise.sources.files import read_season_files
+from stintwise.sources.export_files import UNITS_PER_MILLISECOND
+from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.sources.tables import read_table
-from stintwise.sources.timing_export import UNITS_PER_MILLISECOND
 from stintwise.streaming import features, feed_health, ingest, live_timing
 from stintwise.streaming.runtime import StreamTarget, read_feed
+from stintwise.streaming.season import follow_season_results
 
+SHOWN_ROWS = 200
 JOBS = {name: getattr(group, name) for group in (plans, audits, reports, streaming, models) for name in group.__all__}
 IMPORTS = {
     "laps": importing.import_laps,
@@ -75,17 +80,11 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from `stintwise jobs`")
 
     season = add_command("season", _run_seasons, "compute, store and export whole seasons", "--data", "--output")
-    season.add_argument("--first-year", type=int, default=SeasonOptions.first_year)
-    season.add_argument("--last-year", type=int, default=SeasonOptions.last_year)
-    season.add_argument("--rounds", type=parse_rounds, default=(), help="such as 1,2,3; all rounds if left out")
-    season.add_argument("--clean-gap-s", type=float, default=CleanAirOptions.clean_gap_s)
-    season.add_argument("--keep-first-lap", action="store_true", help="do not trim each stint's first valid lap")
-    season.add_argument("--drop-last-lap", action="store_true", help="trim each stint's last valid lap")
-    season.add_argument("--skip-pace-only", action="store_true", help="leave the pace-only feed unread")
+    _add_season_options(season)
     season.add_argument("--races-per-save", type=int, default=RACES_PER_SAVE, help="the most that a stop can cost")
     again = season.add_mutually_exclusive_group()
     again.add_argument("--resume", action="store_true", help="keep the races that an earlier start has saved")
-    again.add_argument("--refresh", action="store_true", help="compute only what has changed since the last refresh")
+    again.add_argument("--refresh", action="store_true", help="compute only what has changed, and report on each race")
     season.add_argument(
         "--require",
         type=int,
@@ -104,16 +103,49 @@ def build_parser() -> argparse.ArgumentParser:
     follow = add_command("follow", _follow, "keep a table current while files arrive", "--data", "--output")
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("inbox", help="folder in which Parquet files arrive")
-    follow.add_argument("--interval", help="such as '30 seconds'; if left out, catch up and end")
-    follow.add_argument("--files-per-batch", type=int, default=1000)
+
+    live = add_command("follow-season", _follow_season, "keep the season results current", "--data", "--output")
+    live.add_argument("lap_inbox", help="folder in which Parquet files of timing laps arrive")
+    live.add_argument("page_inbox", help="folder in which Parquet files of lap pages arrive")
+    _add_season_options(live)
+    for command in (follow, live):
+        command.add_argument("--interval", help="such as '30 seconds'; if left out, catch up and end")
+        command.add_argument("--files-per-batch", type=int, default=1000)
 
     load = add_command("import", _import, "bring downloaded files into the input tables", "--data")
     load.add_argument("kind", choices=IMPORTS)
     load.add_argument("source", help="folder of the files")
-    load.add_argument("--duration-unit", choices=UNITS_PER_MILLISECOND, help="for lap files that state no unit")
+
+    sync = add_command("sync", _sync, "keep the input tables in step with a download folder", "--data")
+    sync.add_argument("source", help="folder with schedules, laps, pages and race-lists")
+    for command in (load, sync):
+        command.add_argument("--duration-unit", choices=UNITS_PER_MILLISECOND, help="for lap files that state no unit")
+
+    correct = add_command("correct", _correct, "apply a load of corrections to the lap archive", "--data", "--output")
+    correct.add_argument("load", help="Parquet file or folder in the shape of lap_corrections")
+
+    compact = add_command("compact", _compact, "merge a stored table's files, and list the folders it has outgrown")
+    storage = add_command("storage", _report_storage, "show what a stored table takes up, year by year")
+    for command in (compact, storage):
+        command.add_argument("table", help="the table's folder")
     return parser
 
 
+def _add_season_options(season: argparse.ArgumentParser) -> None:
+    season.add_argument("--first-year", type=int, default=SeasonOptions.first_year)
+    season.add_argument("--last-year", type=int, default=SeasonOptions.last_year)
+    season.add_argument("--rounds", type=parse_rounds, default=(), help="such as 1,2,3; all rounds if left out")
+    season.add_argument("--clean-gap-s", type=float, default=CleanAirOptions.clean_gap_s)
+    season.add_argument("--keep-first-lap", action="store_true", help="do not trim each stint's first valid lap")
+    season.add_argument("--drop-last-lap", action="store_true", help="trim each stint's last valid lap")
+    season.add_argument("--skip-pace-only", action="store_true", help="leave the pace-only feed unread")
+
+
+def _season_options(request: argparse.Namespace) -> SeasonOptions:
+    cleaning = CleanAirOptions(request.clean_gap_s, not request.keep_first_lap, request.drop_last_lap)
+    return SeasonOptions(request.first_year, request.last_year, request.rounds, request.skip_pace_only, cleaning)
+
+
 def _run_job(spark: SparkSession, request: argparse.Namespace) -> None:
     job = JOBS[request.job]
     writes = "output_dir" in inspect.signature(job).parameters
@@ -122,9 +154,7 @@ def _run_job(spark: SparkSession, request: argparse.Namespace) -> None:
 
 
 def _run_seasons(spark: SparkSession, request: argparse.Namespace) -> None:
-    cleaning = CleanAirOptions(request.clean_gap_s, not request.keep_first_lap, request.drop_last_lap)
-    options = SeasonOptions(request.first_year, request.last_year, request.rounds, request.skip_pace_only, cleaning)
-    required = [(series_id, year) for series_id, year in request.require]
+    options, required = _season_options(request), [(series_id, year) for series_id, year in request.require]
     data, output, races_per_save = request.data, request.output, request.races_per_save
     if request.refresh:
         report = refresh_seasons(SeasonRun(spark, data, options, required, races_per_save), output)
@@ -135,7 +165,7 @@ def _run_seasons(spark: SparkSession, request: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, request: argparse.Namespace) -> None:
     if request.files:
-        rebuild_from_files(read_season_files(spark, request.files), request.output)
+        rebuild_from_folder(spark, request.files, request.output)
     elif request.data:
         plans.rebuild_comparison(spark, request.data, request.output)
     else:
@@ -149,7 +179,38 @@ def _follow(spark: SparkSession, request: argparse.Namespace) -> None:
     follow(stream, StreamTarget(request.output, request.interval), *tables).finish()
 
 
+def _follow_season(spark: SparkSession, request: argparse.Namespace) -> None:
+    laps = read_feed(spark, request.lap_inbox, "timing_laps", request.files_per_batch)
+    pages = read_feed(spark, request.page_inbox, "lap_pages", request.files_per_batch)
+    run = SeasonRun(spark, request.data, _season_options(request))
+    follow_season_results(laps, pages, StreamTarget(request.output, request.interval), run).finish()
+
+
 def _import(spark: SparkSession, request: argparse.Namespace) -> None:
     importing.create_missing_tables(spark, request.data)
     options = {"duration_unit": request.duration_unit} if request.kind == "laps" else {}
-    IMPORTS[request.kind](spark, request.data, request.source, **options)
+    quarantined = IMPORTS[request.kind](spark, request.data, request.source, **options)
+    if quarantined is not None:
+        print(f"files quarantined: {quarantined.count()}")
+
+
+def _sync(spark: SparkSession, request: argparse.Namespace) -> None:
+    report = sync_downloads(spark, request.data, request.source, request.duration_unit)
+    outcomes = report.selectExpr("kind", "action", "fault IS NOT NULL AS quarantined")
+    outcomes.groupBy(*outcomes.columns).count().orderBy(*outcomes.columns).show(SHOWN_ROWS)
+
+
+def _correct(spark: SparkSession, request: argparse.Namespace) -> None:
+    archive = LapArchive(spark, request.output)
+    if not archive.table.exists():
+        archive.set_laps(read_table(spark, request.data, "timing_laps"))
+    archive.add_corrections(spark.read.schema(TABLE_SCHEMAS["lap_corrections"]).parquet(request.load))
+
+
+def _compact(spark: SparkSession, request: argparse.Namespace) -> None:
+    for folder in compact_table(spark, request.table):
+        print(folder)
+
+
+def _report_storage(spark: SparkSession, request: argparse.Namespace) -> None:
+    storage_report(spark, request.table).drop("written_n").orderBy("year").show(SHOWN_ROWS)

@@ -1,4 +1,10 @@
-"""Bring downloaded files into the input tables. What is imported again replaces its earlier rows, and no others."""
+"""Bring downloaded files into the input tables. What is imported again replaces its earlier rows, and no others.
+
+An unreadable file stops no import. It is quarantined: listed with its `path` and `fault` in the table that the import
+returns, which is saved under `quarantine/` in the data folder.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,26 +13,48 @@ from stintwise.functions.durations import seconds
 from stintwise.functions.laps import is_valid
 from stintwise.keys import RACE, SEASON
 from stintwise.operators.conform import apply_export_notes
-from stintwise.sources.files import read_page_files, read_race_list_files, read_season_files
+from stintwise.sinks.tables import save_table
+from stintwise.sources.export_files import NO_UNIT
+from stintwise.sources.files import (
+    FileRows,
+    read_page_files,
+    read_race_list_files,
+    read_schedule_files,
+    read_season_files,
+)
+from stintwise.sources.listing import list_files
 from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.sources.tables import read_timing_feed, table_path, writable_table
-from stintwise.sources.timing_export import conform_schedule_export, read_lap_exports
+from stintwise.sources.timing_export import MIXED_COLUMNS, export_notes, read_lap_exports
+from stintwise.workspace import hadoop_path, temporary_folder
 
 
 def create_missing_tables(spark: SparkSession, data_dir: str) -> None:
     """Give the data folder an empty table for each input that it lacks, so that every job can run on it."""
-    for table, schema in TABLE_SCHEMAS.items():
-        spark.read.schema(schema).parquet().write.mode("ignore").parquet(table_path(data_dir, table))
-
-
-def import_laps(spark: SparkSession, data_dir: str, source: str, duration_unit: str | None = None) -> None:
-    """Import Parquet exports race by race. The race is in their columns or in `series_id=<s>/year=<y>/round=<r>/`."""
-    laps, notes = (writable_table(spark, data_dir, table, RACE) for table in ("timing_laps", "lap_exports"))
-    last_row_id = laps.read().agg(F.max("row_id")).first()[0] or 0
-    feed = read_lap_exports(spark, source, duration_unit, first_row_id=last_row_id + 1)
-    # The notes go first: should the import stop in between, no lap is left without the note that explains its nulls.
-    notes.replace(feed.exports)
-    laps.replace(feed.laps)
+    for table in TABLE_SCHEMAS:
+        file_system, path = hadoop_path(spark, table_path(data_dir, table))
+        if not file_system.exists(path):
+            file_system.mkdirs(path)
+
+
+def import_laps(spark: SparkSession, data_dir: str, source: str, duration_unit: str | None = None) -> DataFrame:
+    """Import Parquet exports race by race. The race is in `series_id=<s>/year=<y>/round=<r>/` or in their columns.
+
+    A race with an unreadable file in its folder becomes an error row in the season run. Raises `ValueError`, before
+    anything is stored, if `duration_unit` is needed and not given, or if the files of one race differ in their columns.
+    """
+    with temporary_folder(spark) as scratch:
+        found = read_lap_exports(list_files(spark, source), scratch, duration_unit)
+        if plain := found.reports.where(F.col("fault") == NO_UNIT).first():
+            raise ValueError(f"{plain.path} has plain numbers for times, so a duration unit is needed")
+        races = found.rows.select("file_id", *RACE).union(found.reports.select("file_id", *RACE).dropna()).distinct()
+        notes = save_table(export_notes(races.join(found.reports.drop(*RACE), "file_id")), scratch, "notes")
+        if mixed := notes.where(F.col("fault") == MIXED_COLUMNS).select(*RACE).first():
+            raise ValueError(f"the files of race {tuple(mixed)} differ in their columns")
+        # The notes go first: should the import stop in between, no lap is left without the note on its nulls.
+        writable_table(spark, data_dir, "lap_exports", RACE).replace(notes)
+        writable_table(spark, data_dir, "timing_laps", RACE).replace(found.rows, removed=notes)
+        return _quarantine(found, data_dir, "timing_laps")
 
 
 def describe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,23 +72,41 @@ def describe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return races.join(feed.exports, RACE, "left").select(*RACE, "rows_n", absent, *figures)
 
 
-def import_schedules(spark: SparkSession, data_dir: str, source: str) -> None:
-    """Import CSV schedules of one column layout season by season, found under `series_id=<s>/year=<y>/`."""
-    export = spark.read.csv(source, header=True, escape='"', multiLine=True, enforceSchema=False)
-    writable_table(spark, data_dir, "fresh_schedules", SEASON).replace(conform_schedule_export(export))
+def import_schedules(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Import CSV schedules of any mix of headers season by season, found under `series_id=<s>/year=<y>/`."""
+    return _import(spark, data_dir, source, read_schedule_files, "fresh_schedules", SEASON)
 
 
-def import_pages(spark: SparkSession, data_dir: str, source: str) -> None:
+def import_pages(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Import saved JSON lap pages file by file, found under `series_id=<s>/year=<y>/round=<r>/`."""
-    writable_table(spark, data_dir, "lap_pages", [*RACE, "page_id"]).replace(read_page_files(spark, source))
+    return _import(spark, data_dir, source, read_page_files, "lap_pages", [*RACE, "page_id"])
 
 
-def import_race_lists(spark: SparkSession, data_dir: str, source: str) -> None:
+def import_race_lists(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Import saved JSON race lists file by file, found under `series_id=<s>/year=<y>/`."""
-    writable_table(spark, data_dir, "race_lists", [*SEASON, "list_id"]).replace(read_race_list_files(spark, source))
+    return _import(spark, data_dir, source, read_race_list_files, "race_lists", [*SEASON, "list_id"])
 
 
 def import_season_files(spark: SparkSession, data_dir: str, source: str) -> None:
     """Import the season CSV files of earlier runs file by file, found under `series_id=<s>/<dataset>/`."""
-    files = read_season_files(spark, f"{source}/series_id=*")
+    files = read_season_files(spark, source)
     writable_table(spark, data_dir, "feature_files", ["series_id", "folder", "file_name"]).replace(files)
+
+
+def _import(
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    read: Callable[[DataFrame, str], FileRows],
+    table: str,
+    key: Sequence[str],
+) -> DataFrame:
+    with temporary_folder(spark) as scratch:
+        found = read(list_files(spark, source), scratch)
+        writable_table(spark, data_dir, table, key).replace(found.rows)
+        return _quarantine(found, data_dir, table)
+
+
+def _quarantine(found: FileRows, data_dir: str, table: str) -> DataFrame:
+    faulty = found.reports.dropna(subset="fault").select("path", *RACE, "fault")
+    return save_table(faulty, data_dir, f"quarantine/{table}")

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from stintwise.operators.results import as_results, feed_order, stack
 from stintwise.options import DATASETS
 from stintwise.sinks.csv_export import export_comparison, exported_years, read_season_exports
+from stintwise.sinks.tables import save_table
+from stintwise.sources.files import SEASON_PART_CHARS, read_season_parts
 from stintwise.sources.saved_results import FILE, check_saved_files, saved_results
 from stintwise.sources.schemas import DATASET_COLUMNS, RESULT_TYPES
 from stintwise.sources.tables import read_table
-from stintwise.workspace import checkpoint, output_folder
+from stintwise.workspace import checkpoint, output_folder, temporary_folder
 
 
 def read_saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +22,21 @@ def read_saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_from_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the comparison from saved files, in the order of series, dataset folder, file name and record."""
     records = checkpoint(saved_results(files))
-    export_comparison(records, output_dir, ["series_id", feed_order("folder"), "file_name", "record_number"])
+    in_folder = records.drop(*RESULT_TYPES, "folder").columns
+    export_comparison(records, output_dir, ["series_id", feed_order("folder"), *in_folder])
     return records.select(*RESULT_TYPES)
 
 
+def rebuild_from_folder(
+    spark: SparkSession, folder: str, output_dir: str, part_chars: int = SEASON_PART_CHARS
+) -> DataFrame:
+    """The same from files on disk, of any size. They are read in parts, and one unreadable part skips its file."""
+    with temporary_folder(spark) as scratch:
+        parts = save_table(read_season_parts(spark, folder, part_chars=part_chars), scratch, "parts")
+        broken = check_saved_files(parts).where("status = 'unreadable' OR fault IS NOT NULL")
+        return rebuild_from_files(parts.join(broken, "file_id", "left_anti"), output_dir)
+
+
 def rebuild_from_exports(spark: SparkSession, output_dir: str) -> DataFrame:
     """Write the comparison from every season that runs have exported to `output_dir`, not just the last run's."""
 

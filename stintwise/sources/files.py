@@ -1,70 +1,155 @@
-"""Folders of saved responses and season files, read as the input tables that hold one row per file.
+"""Listed text files as rows of the input tables: schedules, saved responses and season files.
 
-Ids are hashes of the files' paths. A file of zero bytes gives a row with an empty text, so that it shows as faulty.
+A file's id is the hash of its path within the listed folder. A file of zero bytes has an empty text, and so a fault.
 """
 
-import pyarrow as pa
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintwise.functions import csv_text
 from stintwise.functions.text import parse_integer
 from stintwise.keys import RACE, SEASON
-from stintwise.sources.schemas import LAP_TYPES
-
-
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`lap_pages` from files laid out as `series_id=<s>/year=<y>/round=<r>/<any name>`."""
-    offset = F.coalesce(parse_integer(F.get_json_object("value", "$.MRData.offset")), F.lit(0))
-    return _whole_files(spark, folder, RACE).select(
-        F.col("file_id").alias("page_id"),
-        *RACE,
-        offset.alias("page_offset"),
-        F.col("modified_at").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+from stintwise.operators.projection import evaluated_once
+from stintwise.sinks.tables import save_table
+from stintwise.sources.json_feed import check_lap_pages, check_race_lists
+from stintwise.sources.listing import list_files, named_in, read_files
+from stintwise.sources.saved_results import is_unreadable_csv, split_csv
+
+SEASON_PART_CHARS = 1 << 22
+FILE_COLUMNS = ["path", "file_id", *RACE, "modified_at"]
+_PLACED = ["root", "path", "file_id", "modified_at"]
+
+
+@dataclass(frozen=True)
+class FileRows:
+    """The `rows` that some files hold, each with its `file_id`, and in `reports` each file with its `fault` or null."""
+
+    rows: DataFrame
+    reports: DataFrame
+
+
+def misplacement(key: Sequence[str]) -> Column:
+    """The fault of a file or row of which it is not known where it belongs."""
+    return F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in key)), "misplaced")
 
 
-def read_race_list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`race_lists` from files laid out as `series_id=<s>/year=<y>/<any name>`."""
-    return _whole_files(spark, folder, SEASON).select(
-        F.col("file_id").alias("list_id"),
+def read_schedule_files(files: DataFrame, scratch: str) -> FileRows:
+    """Schedules from CSV files under `series_id=<s>/year=<y>/`, each aligned by its own header.
+
+    `RoundNumber` and `EventName` are required. `EventFormat` and `EventDate` may be there or not, season by season.
+    """
+
+    def field(name: str) -> Column:
+        value = csv_text.unquote(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+        return F.nullif(value, F.lit(""))
+
+    has_required = F.array_contains("header", "RoundNumber") & F.array_contains("header", "EventName")
+    fault = F.when(is_unreadable_csv(), "not_csv").when(~has_required.eqNullSafe(True), "missing_column")
+    split = split_csv(_read_texts(files, SEASON), F.col("text"))
+    checked = save_table(split.withColumn("fault", F.coalesce("fault", fault)).drop("text"), scratch, "schedules")
+    records = checked.where("fault IS NULL").select("file_id", *SEASON, "header", F.explode("records").alias("record"))
+    events = evaluated_once(records, fields=csv_text.raw_fields(F.col("record"))).select(
+        "file_id",
         *SEASON,
-        F.col("modified_at").alias("fetched_at"),
-        F.col("value").alias("body"),
+        field("RoundNumber").try_cast("double").try_cast("int").alias("round_number"),
+        field("EventName").alias("event_name"),
+        field("EventFormat").alias("event_format"),
+        F.array_contains("header", "EventFormat").alias("has_format"),
+        field("EventDate").try_cast("date").alias("event_date"),
     )
+    return FileRows(events, checked.select(*FILE_COLUMNS, "fault"))
+
+
+def read_page_files(files: DataFrame, scratch: str) -> FileRows:
+    """`lap_pages` from files under `series_id=<s>/year=<y>/round=<r>/`. A bad page stays a row, to fail its race."""
+    offset = F.coalesce(parse_integer(F.get_json_object("body", "$.MRData.offset")), F.lit(0))
+    pages = save_table(_read_responses(files, RACE, "page_id"), scratch, "pages")
+    return FileRows(pages.dropna(subset=RACE).withColumn("page_offset", offset), _reports(check_lap_pages(pages)))
+
+
+def read_race_list_files(files: DataFrame, scratch: str) -> FileRows:
+    """`race_lists` from files under `series_id=<s>/year=<y>/`. A bad list stays a row, and gives no races."""
+    lists = save_table(_read_responses(files, SEASON, "list_id"), scratch, "race_lists")
+    return FileRows(lists.dropna(subset=SEASON), _reports(check_race_lists(lists)))
 
 
 def read_season_files(spark: SparkSession, folder: str, series_id: int = 1) -> DataFrame:
-    """`feature_files` from files laid out as `<dataset>/<name>.csv`.
+    """`feature_files` from files laid out as `<dataset>/<name>.csv`, each whole in one cell.
+
+    They may lie within folders named `series_id=<s>`. Others belong to `series_id`.
+    """
+    return _as_season_files(read_files(_season_files(spark, folder), _whole_text, "text string", _PLACED), series_id)
+
 
-    `folder` may be a glob over many series' folders named `series_id=<s>`. Other folders belong to `series_id`.
+def read_season_parts(
+    spark: SparkSession, folder: str, series_id: int = 1, part_chars: int = SEASON_PART_CHARS
+) -> DataFrame:
+    """The same for files of any size: each is a run of rows, numbered by `part`, of whole records under its header.
+
+    A file that could not be read to its end also has a row with a `fault`.
     """
-    named_series = F.regexp_extract("path", r"/series_id=([0-9]+)/", 1).try_cast("bigint")
-    return _whole_files(spark, f"{folder}/*", []).select(
+    parts = read_files(_season_files(spark, folder), partial(_csv_parts, part_chars), "part int, text string", _PLACED)
+    return _as_season_files(parts, series_id, "part", "fault")
+
+
+def _season_files(spark: SparkSession, folder: str) -> DataFrame:
+    return list_files(spark, folder).where(F.col("path").rlike("^(series_id=[^/]*/)?[^/]+/[^/]+$"))
+
+
+def _as_season_files(texts: DataFrame, series_id: int, *more: str) -> DataFrame:
+    return texts.select(
         "file_id",
-        F.coalesce(named_series, F.lit(series_id)).alias("series_id"),
+        F.coalesce(named_in(F.concat_ws("/", "root", "path"), "series_id"), F.lit(series_id)).alias("series_id"),
         F.element_at(F.split("path", "/"), -2).alias("folder"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         "modified_at",
-        F.col("value").alias("content"),
+        F.coalesce("text", F.lit("")).alias("content"),
+        *more,
     )
 
 
-def _whole_files(spark: SparkSession, folder: str, partitions: list[str]) -> DataFrame:
-    schema = ", ".join(["value string", *(f"{name} {LAP_TYPES[name]}" for name in partitions)])
-    scan = spark.read.schema(schema).text(folder, wholetext=True)
-    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
-    filled = scan.select("*", _decoded("_metadata.file_path"), modified_at)
+def _read_texts(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    texts = read_files(files, _whole_text, "text string", FILE_COLUMNS)
+    return texts.withColumn("fault", F.coalesce(misplacement(key), "fault"))
+
+
+def _read_responses(files: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    texts = _read_texts(files, key).withColumnsRenamed({"text": "body", "fault": "file_fault"})
+    return texts.withColumns({id_column: F.col("file_id"), "fetched_at": F.col("modified_at")})
+
+
+def _reports(checked: DataFrame) -> DataFrame:
+    return checked.select(*FILE_COLUMNS, F.coalesce("file_fault", "fault").alias("fault"))
+
+
+def _whole_text(_: dict, opened: io.RawIOBase) -> Iterator[dict]:
+    yield {"text": [opened.readall().decode(errors="replace")]}
+
 
-    # Spark lists files of zero bytes but scans none, so they are the listed files that a scan of sizes does not meet.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})).select(_decoded("uri"))
-    met = spark.read.format("binaryFile").load(folder).select(_decoded("_metadata.file_path"))
-    from_path = {key: F.regexp_extract("path", f".*/{key}=([^/]*)/", 1).try_cast(LAP_TYPES[key]) for key in partitions}
-    empty = listed.join(met, "path", "left_anti").withColumns({"value": F.lit(""), "modified_at": F.now(), **from_path})
-    return filled.unionByName(empty).withColumn("file_id", F.xxhash64("path"))
+def _csv_parts(part_chars: int, _: dict, opened: io.RawIOBase) -> Iterator[dict]:
+    """Python's CSV reader only finds where records end. Their text goes on as it is, to be split by Spark."""
+    part, header, number = io.StringIO(newline=""), "", 0
 
+    def copied(line: str) -> str:
+        part.write(line)
+        return line
 
-def _decoded(uri: str) -> Column:
-    """A file's URI in one spelling, whichever part of Spark names it."""
-    one_slash = F.regexp_replace(uri, "^([^:/]+):///", "$1:/")
-    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B"))).alias("path")
+    lines = io.TextIOWrapper(io.BufferedReader(opened, SEASON_PART_CHARS), "utf-8-sig", "replace", newline="")
+    csv.field_size_limit(max(part_chars, SEASON_PART_CHARS))
+    try:
+        for _ in csv.reader(map(copied, lines)):
+            if not header.strip():
+                header = part.getvalue()
+            elif part.tell() >= part_chars:
+                yield {"part": [number], "text": [part.getvalue()]}
+                part, number = io.StringIO(newline=""), number + 1
+                part.write(header)
+    except csv.Error as error:
+        raise ValueError(error) from None
+    yield {"part": [number], "text": [part.getvalue()]}

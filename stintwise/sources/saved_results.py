@@ -13,6 +13,22 @@ FILE = ["file_id", "series_id", "folder", "file_name"]
 _SAVED_COLUMNS = [name for name in RESULT_TYPES if name != "series_id"]
 
 
+def split_csv(files: DataFrame, text: Column) -> DataFrame:
+    """Add a CSV `text` without its byte-order mark, its `header` as a list of names and its `records` as lines."""
+    files = files.withColumn("text", F.regexp_replace(text, r"\A\x{FEFF}", ""))
+    return evaluated_once(
+        evaluated_once(files, lines=csv_text.records(F.col("text"))),
+        header=F.transform(csv_text.raw_fields(F.get("lines", 0)), csv_text.unquote),
+        records=F.slice("lines", 2, F.array_size("lines")),
+    ).drop("lines")
+
+
+def is_unreadable_csv() -> Column:
+    """Whether a text that was split like that has an unclosed quote, or a record that is longer than its header."""
+    overlong = F.exists("records", lambda record: F.size(csv_text.raw_fields(record)) > F.size("header"))
+    return csv_text.has_unclosed_quote(F.col("text")) | overlong
+
+
 def check_saved_files(files: DataFrame) -> DataFrame:
     """Each file's `status`, its `header` as a list of names and its `records` as a list of lines.
 
@@ -20,28 +36,21 @@ def check_saved_files(files: DataFrame) -> DataFrame:
     unclosed quote or a record that is longer than the header, `empty` without records, and else `read`.
     """
     wanted = F.col("folder").isin(*DATASETS) & F.col("file_name").endswith(".csv")
-    text = F.regexp_replace(F.when(wanted, F.col("content")), r"\A\x{FEFF}", "")
-    split = evaluated_once(files.select(*FILE, text.alias("text")), lines=csv_text.records(F.col("text")))
-    split = evaluated_once(
-        split,
-        header=F.transform(csv_text.raw_fields(F.get("lines", 0)), csv_text.unquote),
-        records=F.slice("lines", 2, F.array_size("lines")),
-    )
-    overlong = F.exists("records", lambda record: F.size(csv_text.raw_fields(record)) > F.size("header"))
+    split = split_csv(files, F.when(wanted, F.col("content")))
     status = (
         F.when(~wanted, "ignored")
-        .when(csv_text.has_unclosed_quote(F.col("text")) | overlong, "unreadable")
+        .when(is_unreadable_csv(), "unreadable")
         .when(F.size("records") > 0, "read")
         .otherwise("empty")
     )
-    return evaluated_once(split, status=status).select(*FILE, "status", "header", "records")
+    return evaluated_once(split, status=status).drop("content", "text")
 
 
 def saved_results(files: DataFrame) -> DataFrame:
     """One typed row per record of each readable file, aligned by header name, without any shuffle.
 
-    Besides the result columns, each row has the `folder`, `file_name` and `record_number` it came from. Only a
-    file without a `dataset` column takes the dataset from its folder.
+    Besides the result columns, each row has the `folder`, `file_name`, any `part` and the `record_number` it came from.
+    Only a file without a `dataset` column takes the dataset from its folder.
     """
     places = F.struct(
         *(
@@ -50,14 +59,15 @@ def saved_results(files: DataFrame) -> DataFrame:
         )
     )
     readable = check_saved_files(files).where(F.col("status") == "read").withColumn("places", places)
-    records = readable.select(*FILE, "places", F.posexplode("records").alias("record_number", "record"))
+    origin = [name for name in ("folder", "file_name", "part") if name in files.columns]
+    records = readable.select("series_id", *origin, "places", F.posexplode("records").alias("record_number", "record"))
     fields = evaluated_once(records, fields=csv_text.raw_fields(F.col("record")))
     texts = fields.withColumns(
         {name: csv_text.unquote(F.get("fields", F.col("places")[name])) for name in _SAVED_COLUMNS}
     )
     values = {name: _typed(F.col(name), RESULT_TYPES[name]) for name in _SAVED_COLUMNS}
     values["dataset"] = F.when(F.col("places.dataset") < 0, F.col("folder")).otherwise(values["dataset"])
-    return texts.withColumns(values).select(*RESULT_TYPES, "folder", "file_name", "record_number")
+    return texts.withColumns(values).select(*RESULT_TYPES, *origin, "record_number")
 
 
 def _typed(text: Column, data_type: str) -> Column:

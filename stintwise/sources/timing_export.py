@@ -1,20 +1,19 @@
 """Tables exported by the timing feed's client, which has column names and types of its own."""
 
-import json
-from collections.abc import Callable, Iterable
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DayTimeIntervalType, FractionalType, NumericType, StructType
+from pyspark.sql.types import DayTimeIntervalType, FractionalType, NumericType
 
 from stintwise.functions.durations import interval_milliseconds
-from stintwise.keys import RACE, SEASON
-from stintwise.operators.results import stack
+from stintwise.keys import RACE
 from stintwise.operators.timing_feed import TimingFeed
-from stintwise.sources.schemas import LAP_TYPES
-from stintwise.workspace import ScratchTable
+from stintwise.sinks.tables import save_table
+from stintwise.sources.export_files import FOOTER, UNITS_PER_MILLISECOND, WIDE_TYPES, read_footer, read_range
+from stintwise.sources.files import FILE_COLUMNS, FileRows, misplacement
+from stintwise.sources.listing import read_files
+from stintwise.sources.schemas import LAP_TYPES, ddl
 
 # The client's name for each lap column.
 EXPORT_NAMES = {
@@ -32,94 +31,64 @@ EXPORT_NAMES = {
     "pit_in_time_ms": "PitInTime",
     "pit_out_time_ms": "PitOutTime",
 }
-UNITS_PER_MILLISECOND = {"s": 0.001, "ms": 1, "us": 1_000, "ns": 1_000_000}
+MIXED_COLUMNS = "mixed_columns"
+RANGE_BYTES = 64 << 20
 
 
 def conform_lap_export(export: DataFrame, duration_unit: str | None = None, first_row_id: int = 0) -> TimingFeed:
     """Type exported laps of one layout that carry a race key, and note which columns they lack.
 
-    Durations are intervals. Plain numbers count as durations only if `duration_unit` names their unit.
+    Durations are intervals. Plain numbers count as durations only if `duration_unit` names their unit. Laps keep the
+    row ids that they came with, and the others are numbered in their order.
     """
-    laps = _typed_laps(export, lambda _: F.lit(UNITS_PER_MILLISECOND.get(duration_unit)))
-    return _as_feed(laps.withColumn("absent_columns", _absent_columns(export.columns)), first_row_id)
+    laps = _typed_laps(export, duration_unit, F.monotonically_increasing_id() + first_row_id, F.current_timestamp())
+    note = {"absent_columns": _absent_columns(F.lit(export.columns)), "exported_at": F.current_timestamp()}
+    return TimingFeed(laps, laps.select(*RACE).distinct().withColumns(note))
 
 
 def read_lap_exports(
-    spark: SparkSession, folder: str, duration_unit: str | None = None, first_row_id: int = 0
-) -> TimingFeed:
-    """Read a folder of Parquet exports whose columns, types and duration units differ from race to race.
+    files: DataFrame, scratch: str, duration_unit: str | None = None, range_bytes: int = RANGE_BYTES
+) -> FileRows:
+    """Timing laps from listed Parquet exports whose columns, types and duration units differ from file to file.
 
-    Each file's footer tells its columns, and the unit of durations that pandas or Arrow wrote. `duration_unit` is for
-    the files that hold plain numbers. Raises `ValueError` if it is needed and not given, or if the files of one race
-    differ in their columns.
+    A first pass fetches only the footers, which tell each file's `columns`, units and row groups. A second one reads
+    the row groups, those of a large file in several tasks. `duration_unit` is for the files that state none.
+
+    A file gives all of its laps or, with a fault anywhere in it, none. A lap was received when its file was written,
+    and without an id of its own it gets one from the file's path and its place there, so an import can be repeated.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    files = ScratchTable(spark).save(files.select("path", "_metadata.file_path", _layout("content").alias("layout")))
-    examples = dict(files.groupBy("layout").agg(F.min("path")).collect())
-    schemas = {layout: spark.read.parquet(path).schema for layout, path in examples.items()}
-
-    def by_layout(value: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("layout") == layout, value(layout)) for layout in schemas))
-
-    def units(exported: str, layout: str) -> Column:
-        stated = json.loads(layout).get(exported, "null")
-        unit = stated.removeprefix("duration[").removesuffix("]") if stated.startswith("duration") else duration_unit
-        if not unit and stated != "null" and isinstance(schemas[layout][exported].dataType, NumericType):
-            raise ValueError(f"{exported} in {examples[layout]} is a plain number, so a duration unit is needed")
-        return F.lit(UNITS_PER_MILLISECOND.get(unit)).cast("double")
-
-    def read_together(schema: StructType, layouts: list[str]) -> DataFrame:
-        own = files.where(F.col("layout").isin(layouts))
-        paths = [folder] if len(layouts) == len(schemas) else [row.path for row in own.select("path").toLocalIterator()]
-        export = spark.read.schema(schema).option("basePath", folder).parquet(*paths).select("*", "_metadata.file_path")
-        laps = _typed_laps(export.join(own, "file_path"), lambda name: by_layout(lambda layout: units(name, layout)))
-        absent = by_layout(lambda layout: _absent_columns(schemas[layout].names))
-        return laps.withColumn("absent_columns", absent).drop("layout")
-
-    if not schemas:
-        raise ValueError(f"{folder} holds no exports")
-    feed = _as_feed(stack(read_together(*scan) for scan in _scans(schemas)), first_row_id)
-    notes = ScratchTable(spark).save(feed.exports)
-    mixed = notes.groupBy(*RACE).count().where("count > 1").first()
-    if mixed:
-        raise ValueError(f"the files of race {mixed[:3]} differ in their columns")
-    return TimingFeed(feed.laps, notes)
-
-
-def _layout(content: str) -> Column:
-    """The columns of a Parquet file with their Arrow types, as JSON."""
-
-    @F.arrow_udf("string")
-    def from_footers(files: pa.Array) -> pa.Array:
-        schemas = (pq.read_schema(pa.BufferReader(file.as_buffer())) for file in files)
-        layouts = ({field.name: str(field.type) for field in schema} for schema in schemas)
-        return pa.array(map(json.dumps, layouts), pa.string())
-
-    return from_footers(content)
-
-
-def _scans(schemas: dict[str, StructType]) -> list[tuple[StructType, list[str]]]:
-    """Layouts that give no column two types can share a scan, with all of their columns as its schema."""
-    scans = []
-    for layout, schema in sorted(schemas.items()):
-        for joint, layouts in scans:
-            if all(field.dataType == joint[field.name].dataType for field in schema if field.name in joint.names):
-                break
-        else:
-            joint, layouts = StructType(), []
-            scans.append((joint, layouts))
-        layouts.append(layout)
-        for field in schema:
-            if field.name not in joint.names:
-                joint.add(field)
-    return scans
-
-
-def _absent_columns(present: Iterable[str]) -> Column:
-    return F.lit([name for name, exported in EXPORT_NAMES.items() if exported not in present]).cast("array<string>")
-
-
-def _typed_laps(export: DataFrame, units_per_millisecond: Callable[[str], Column]) -> DataFrame:
+    footers = read_files(files, partial(read_footer, duration_unit, range_bytes), FOOTER, ["root", *FILE_COLUMNS])
+    footers = save_table(footers, scratch, "footers")
+    ranges = footers.select("root", *FILE_COLUMNS, F.inline("ranges"))
+    columns = f"place long, {ddl(WIDE_TYPES, [name for name in WIDE_TYPES if name not in RACE])}"
+    wide = read_files(ranges, partial(read_range, duration_unit), columns, ["file_id", *RACE, "modified_at"])
+
+    row_id = F.shiftrightunsigned("file_id", 2) + F.col("place")
+    laps = _typed_laps(wide, "ms", row_id, F.col("modified_at"), "file_id", "fault")
+    laps = save_table(laps.withColumn("fault", F.coalesce("fault", misplacement(RACE))), scratch, "laps")
+    faults = laps.dropna(subset="fault").groupBy("file_id").agg(F.min("fault").alias("later_fault"))
+    reports = footers.join(faults, "file_id", "left").withColumn("fault", F.coalesce("fault", "later_fault"))
+    reports = save_table(reports.select(*FILE_COLUMNS, "columns", "fault"), scratch, "reports")
+    broken = save_table(reports.dropna(subset="fault").select("file_id"), scratch, "broken")
+    return FileRows(laps.join(broken, "file_id", "left_anti").drop("fault"), reports)
+
+
+def export_notes(reports: DataFrame) -> DataFrame:
+    """Rows of `lap_exports` from the reports on all files of their races, with the `fault` of a race that has one."""
+    absent = _absent_columns(F.col("columns"))
+    return reports.groupBy(*RACE).agg(
+        F.coalesce(F.min(absent), F.array()).alias("absent_columns"),
+        F.max("modified_at").alias("exported_at"),
+        F.coalesce(F.min("fault"), F.when(F.min(absent) != F.max(absent), MIXED_COLUMNS)).alias("fault"),
+    )
+
+
+def _absent_columns(present: Column) -> Column:
+    absent = (F.when(~F.array_contains(present, exported), name) for name, exported in EXPORT_NAMES.items())
+    return F.when(present.isNotNull(), F.array_compact(F.array(*absent)))
+
+
+def _typed_laps(export: DataFrame, unit: str | None, row_id: Column, received_at: Column, *more: str) -> DataFrame:
     def converted(name: str) -> Column:
         exported = EXPORT_NAMES.get(name, name)
         if exported not in export.columns and name not in RACE:
@@ -129,39 +98,17 @@ def _typed_laps(export: DataFrame, units_per_millisecond: Callable[[str], Column
             return value
         if isinstance(data_type, DayTimeIntervalType):
             return interval_milliseconds(value)
-        number = F.round(value / units_per_millisecond(exported)) if isinstance(data_type, NumericType) else F.lit(None)
+        is_count = unit and isinstance(data_type, NumericType)
+        number = F.round(value / UNITS_PER_MILLISECOND[unit]) if is_count else F.lit(None)
         # A pit time that cannot be read still marks a pit lap.
         return F.coalesce(number, F.when(value.isNotNull() & name.startswith("pit_"), 0))
 
-    types = {"row_id": "bigint", **LAP_TYPES, "layout": "string"}
-    return export.select(*(converted(name).try_cast(data_type).alias(name) for name, data_type in types.items()))
-
-
-def _as_feed(typed: DataFrame, first_row_id: int) -> TimingFeed:
-    """Laps keep the row ids that they came with, and the others are numbered in the order of their files."""
-    laps = typed.select(
-        F.coalesce("row_id", F.monotonically_increasing_id() + first_row_id).alias("row_id"),
-        *LAP_TYPES,
-        F.lit(None).cast("timestamp").alias("lap_end_at"),
-        F.current_timestamp().alias("received_at"),
-    )
-    notes = typed.select(*RACE, "absent_columns").distinct()
-    return TimingFeed(laps, notes.withColumn("exported_at", F.current_timestamp()))
-
-
-def conform_schedule_export(export: DataFrame) -> DataFrame:
-    """Type exported schedules that carry a season key. They may come without formats or dates."""
-
-    def optional(name: str) -> Column:
-        return F.col(name) if name in export.columns else F.lit(None)
-
     return export.select(
-        *(F.col(name).cast(LAP_TYPES[name]) for name in SEASON),
-        F.col("RoundNumber").try_cast("double").try_cast("int").alias("round_number"),
-        F.col("EventName").cast("string").alias("event_name"),
-        optional("EventFormat").cast("string").alias("event_format"),
-        F.lit("EventFormat" in export.columns).alias("has_format"),
-        optional("EventDate").cast("string").try_cast("date").alias("event_date"),
+        F.coalesce(converted("row_id").try_cast("bigint"), row_id).alias("row_id"),
+        *(converted(name).try_cast(data_type).alias(name) for name, data_type in LAP_TYPES.items()),
+        F.lit(None).cast("timestamp").alias("lap_end_at"),
+        received_at.alias("received_at"),
+        *more,
     )
 
 

@@ -1,14 +1,18 @@
 """Imports lose nothing, and can be repeated to replace what they brought. The broken files are made up."""
 
+import io
 import json
+import re
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from stintwise import SeasonOptions, plans
+from stintwise.keys import RACE
 from stintwise.options import PACE_ONLY_FEED
 from stintwise.plans.importing import (
     create_missing_tables,
@@ -19,8 +23,16 @@ from stintwise.plans.importing import (
     import_season_files,
 )
 from stintwise.plans.pages import report_pages, store_downloads
+from stintwise.plans.rebuild import rebuild_from_folder
+from stintwise.plans.season import SeasonRun
+from stintwise.session import overridden
+from stintwise.sources.export_files import read_footer
+from stintwise.sources.files import read_season_parts
+from stintwise.sources.listing import list_files, read_files
+from stintwise.sources.tables import read_table, table_path, writable_table
+from stintwise.sources.timing_export import read_lap_exports
 from tests.builders import NOON, frame, page, page_body, timed_laps
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_definition, assert_same_rows
 
 SEASON = "series_id=1/year=2021"
 
@@ -36,6 +48,20 @@ def put_export(folder: Path, number: int, lap_times: pa.Array, name: str = "laps
     pq.write_table(pa.table(columns), put(folder / SEASON / f"round={number}" / f"{name}.parquet"))
 
 
+def seconds(*values: int) -> pa.Array:
+    return pa.array(values, pa.duration("s"))
+
+
+def cut_in_half(file: Path) -> None:
+    file.write_bytes(file.read_bytes()[: file.stat().st_size // 2])
+
+
+def long_export(path: Path, laps_n: int = 200_000) -> Path:
+    times = pa.array(np.random.default_rng(1).integers(60_000, 10**9, laps_n), pa.duration("ms"))
+    pq.write_table(pa.table({"LapNumber": np.arange(laps_n), "LapTime": times}), put(path), row_group_size=laps_n // 8)
+    return path
+
+
 def test_each_race_has_its_own_columns_types_and_units_and_can_be_replaced(spark, tmp_path):
     first, second, data = tmp_path / "first lot", tmp_path / "second", str(tmp_path / "data")
     put_export(first, 1, pa.array([90 * 10**9, 91 * 10**9], pa.duration("ns")), IsAccurate=[True, False])
@@ -113,3 +139,130 @@ def test_last_download_of_a_page_stands_in_whatever_order_they_are_stored(spark,
         ],
     )
     assert spark.read.parquet(f"{output_dir}/pages_to_fetch").count() == 4
+
+
+def test_broken_exports_are_quarantined_and_cost_only_their_own_races(spark, tmp_path, output_dir):
+    laps = tmp_path / "laps"
+    for number in (1, 2):
+        put_export(laps, number, seconds(90, 91))
+    cut_in_half(laps / SEASON / "round=2/laps.parquet")
+    put(laps / SEASON / "round=3/laps.parquet")
+    put_export(laps, 4, seconds(90, 91), Driver=[["a list"]] * 2)
+    # Its footer and first row groups are sound.
+    with long_export(laps / SEASON / "round=5/laps.parquet").open("r+b") as spoilt:
+        spoilt.seek(pq.read_metadata(spoilt.name).row_group(7).column(1).dictionary_page_offset)
+        spoilt.write(b"\xff" * 64)
+    pq.write_table(pa.table({"LapTime": seconds(90)}), laps / "no race.parquet")
+
+    quarantined = import_laps(spark, output_dir, str(laps)).selectExpr("round", "substring_index(fault, ':', 1)")
+    assert_same_rows(quarantined.collect(), [*((number, "unreadable") for number in (2, 3, 4, 5)), (None, "misplaced")])
+    assert describe_archive(spark, output_dir).select("round", "rows_n").collect() == [(1, 2)]
+
+
+def test_failing_storage_fails_the_task_instead_of_quarantining_the_file(spark, tmp_path):
+    file = put(tmp_path / "in" / "page.json")
+    listed = list_files(spark, str(file.parent)).checkpoint()
+    file.unlink()
+    faults = read_files(listed, lambda *_: [], "text string", ["path"])
+    assert faults.first().fault.startswith("unreadable")
+    file.mkdir()
+    with pytest.raises(Exception, match="StorageError"):
+        faults.collect()
+
+
+def test_footer_costs_kilobytes_at_any_file_size(tmp_path):
+    class Counting(io.FileIO):
+        bytes_n = 0
+
+        def read(self, size: int = -1) -> bytes:
+            self.bytes_n += size
+            return super().read(size)
+
+    file = long_export(tmp_path / "laps.parquet")
+    with Counting(file) as opened:
+        (footer,) = read_footer(None, 1, {}, opened)
+    assert footer["columns"] == [["LapNumber", "LapTime"]] and len(footer["ranges"][0]) == 8
+    assert 0 < opened.bytes_n <= 1 << 16 < file.stat().st_size / 20
+
+
+def test_large_export_is_read_in_ranges_and_keeps_its_order(spark, tmp_path, output_dir):
+    long_export(tmp_path / "laps" / SEASON / "round=1/laps.parquet")
+    with overridden(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        laps = read_lap_exports(list_files(spark, str(tmp_path / "laps")), output_dir, range_bytes=1).rows
+    assert laps.selectExpr("count(DISTINCT row_id)", "count(DISTINCT row_id - lap_number)").first() == (200_000, 1)
+    assert len(list(Path(output_dir, "laps").glob("*.parquet"))) > 2
+
+
+def test_odd_types_are_read_as_in_a_table_that_is_conformed_directly(spark, tmp_path, output_dir):
+    odd = {"TrackStatus": [1.0, np.nan], "PitInTime": ["soon", None], "Time": [NOON] * 2, "Position": [np.nan, 2]}
+    put_export(tmp_path / "laps", 1, seconds(90, 91), Team=pa.array(["Alder"] * 2).dictionary_encode(), **odd)
+    by_spark = spark.sql("SELECT 1 series_id, 2021 year, 2 round, 3 LapNumber, INTERVAL '87.345' SECOND LapTime")
+    by_spark.write.parquet(str(tmp_path / "laps" / "by spark"))
+    assert import_laps(spark, output_dir, str(tmp_path / "laps")).isEmpty()
+
+    columns = ["lap_number", "team", "lap_time_ms", "time_ms", "position", "track_status", "pit_in_time_ms"]
+    assert_same_rows(
+        read_table(spark, output_dir, "timing_laps").select(*columns).collect(),
+        [
+            (1, "Alder", 90_000, None, None, "1.0", 0),
+            (2, "Alder", 91_000, None, 2, None, None),
+            (3, None, 87_345, None, None, None, None),
+        ],
+    )
+
+
+def test_schedules_of_different_headers_import_together(spark, tmp_path, output_dir):
+    texts = {
+        2020: "RoundNumber,EventName,EventFormat\n0,Test,testing\n1,Alder,conventional\n",
+        2021: '\ufeffCountry,EventName,RoundNumber\r\nX,Test,0\r\n\r\nY,"Birch,\n""B""",1.0\r\n',
+        2022: "EventName\nCedar\n",
+        2023: "RoundNumber,EventName\n1,Too,long\n",
+        2024: "",
+    }
+    for year, text in texts.items():
+        put(tmp_path / f"in/series_id=1/year={year}/all.csv").write_bytes(text.encode())
+    create_missing_tables(spark, output_dir)
+    faults = import_schedules(spark, output_dir, str(tmp_path / "in")).select("year", "fault")
+    assert dict(faults.collect()) == {2022: "missing_column", 2023: "not_csv", 2024: "missing_column"}
+    calendar = plans.race_calendar(spark, output_dir).drop("series_id")
+    assert_same_rows(calendar.collect(), [(2020, 1, "Alder"), (2021, 0, "Test"), (2021, 1, 'Birch,\n"B"')])
+
+
+def test_season_files_read_in_small_parts_give_the_same_comparison(spark, odd_dir, tmp_path, output_dir):
+    files = pq.read_table(table_path(odd_dir, "feature_files")).to_pylist()
+    for file in files:
+        path = tmp_path / "saved" / f"series_id={file['series_id']}" / file["folder"] / file["file_name"]
+        put(path).write_bytes(file["content"].encode())
+    assert read_season_parts(spark, str(tmp_path / "saved"), part_chars=1).count() > len(files)
+    rebuilt = rebuild_from_folder(spark, str(tmp_path / "saved"), output_dir, part_chars=1)
+    assert_matches_definition(rebuilt, odd_dir, "rebuild_comparison")
+
+
+@pytest.fixture(scope="module")
+def archive_dir(spark, odd_dir, tmp_path_factory) -> str:
+    """The odd tables with their laps stored as imports leave them, some of the races twice."""
+    folder, laps = tmp_path_factory.mktemp("archive"), read_table(spark, odd_dir, "timing_laps")
+    for table in Path(odd_dir).glob("*.parquet"):
+        if table.stem != "timing_laps":
+            (folder / table.name).symlink_to(table)
+    for imported in (laps, laps.where("round % 2 = 0")):
+        writable_table(spark, str(folder), "timing_laps", RACE).replace(imported.selectExpr("*", "0L AS file_id"))
+    return str(folder)
+
+
+def test_cleaning_an_archive_neither_counts_nor_shuffles_its_laps(spark, odd_dir, archive_dir):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        spark.sparkContext.setJobGroup("planning", "")
+        features = plans.clean_air_features(spark, archive_dir)
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+        for result in (features, SeasonRun(spark, archive_dir).results()):
+            plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+            assert "Bucketed: true" in plan and not re.search(r"Exchange\nInput.*(lap_time_ms|lap_number)", plan)
+        assert_matches_definition(features, odd_dir, "clean_air_features")
+
+
+def test_oversized_race_in_an_archive_is_still_spread(spark, odd_dir, archive_dir, group_limit):
+    with group_limit(120):
+        gaps = plans.gap_to_car_ahead(spark, archive_dir)
+        assert "Union" in gaps._jdf.queryExecution().executedPlan().toString()
+        assert_matches_definition(gaps, odd_dir, "gap_to_car_ahead")
