@@ -25,6 +25,7 @@ from stintwise.reports.traffic import (
     traffic_spells,
     traffic_trains,
 )
+from stintwise.reports.undercuts import undercut_outcomes
 
 __all__ = [
     "approx_archive_coverage",
@@ -51,4 +52,5 @@ __all__ = [
     "traffic_spells",
     "traffic_trains",
     "tyre_degradation",
+    "undercut_outcomes",
 ]
