@@ -6,12 +6,14 @@ a longer one, and an anti-join removes it. Only hashes take part in that; texts
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.llm.columns import let
-from stintwise.llm.scratch import keep
+from stintwise.llm.scratch import keep, scratch_tables
+from stintwise.operators.groups import Groups, by_group_size
+from stintwise.operators.joins import join_null_safe
 
+_TURN = ["conv_id", "turn", "digest"]
 _PART = ["conv_id", "part"]
 _LANES = ["high", "low"]
 
@@ -27,14 +29,16 @@ class ChatTemplate:
     missing_role: str = "unknown"
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 4096) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
+) -> DataFrame:
     """Render the conversations of (conv_id, turn, role, text) rows that no other conversation continues.
 
     Returns `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `trained_spans`: the code points, from `start` up to
     `end`, of what the trained role said, end marks included. Conversations are compared by their roles and texts in
-    turn order. Of equal ones the smallest id stays, and `n_copies` counts them. A conversation is one row, part 0,
-    unless its turn numbers reach `turns_per_part`: then each such stretch is a row, so that no task holds an endless
-    one, and snapshots are recognised if they number their turns alike.
+    turn order; the turn numbers themselves play no part. Of equal ones the smallest id stays, and `n_copies` counts
+    them. A conversation is one row, part 0. For logs with conversations too long for a row, `turns_per_part` cuts
+    those that stay into rows of so many turns.
 
     A null text is empty, and a null role is the template's `missing_role`. Turns without a number come first. Turns
     that share a number all stay, in an order fixed by their content, but a repeated row counts once. Rows without a
@@ -43,69 +47,55 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    body = F.concat(text, F.lit(template.after_text))
     turns = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
         "turn",
         F.unhex(F.md5(F.concat(F.md5(role), text))).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        F.concat(F.lit(template.before_role), role, F.lit(template.after_role), body).alias("rendered"),
+        F.when(role == template.trained_role, F.length(body)).alias("trained_chars"),
     )
-    maximal = keep(_maximal_parts(turns.select(*_PART, "turn", "digest")))
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = turns.groupBy(*_PART).agg(ordered.alias("turns")).join(maximal, _PART)
-    return parts.select(
-        *_PART,
-        F.size("turns").cast("long").alias("n_turns"),
-        "n_copies",
-        F.array_join(F.transform("turns", lambda turn: F.concat(*_head_and_body(turn, template))), "").alias("text"),
-        _trained_spans(F.col("turns"), template).alias("trained_spans"),
-    )
-
-
-def _maximal_parts(digests: DataFrame) -> DataFrame:
-    """The parts of the conversations to keep, with `n_copies`.
-
-    The hash of a run of turns is the XOR of 128-bit hashes of each turn's place and content. That rolls within a
-    part, and from part to part.
+    with scratch_tables(turns.sparkSession) as scratch:
+        sizes = scratch.save(turns.select(*_TURN, F.length("rendered").alias("chars"), "trained_chars").distinct())
+        rolled = scratch.save(by_group_size(sizes, ["conv_id"], _rolled))
+        if turns_per_part:
+            rolled = rolled.withColumn("part", F.floor((F.col("place") - 1) / turns_per_part))
+            turns = join_null_safe(turns, keep(rolled.select(*_TURN, "part")), _TURN, "inner")
+        else:
+            rolled, turns = (rows.withColumn("part", F.lit(0).cast("long")) for rows in (rolled, turns))
+        outlines = keep(_outlines(rolled).join(_maximal(rolled), "conv_id"))
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "rendered")))
+    texts = turns.groupBy(*_PART).agg(F.array_join(in_order["rendered"], "").alias("text"))
+    return texts.join(outlines, _PART).select(*_PART, "n_turns", "n_copies", "text", "trained_spans")
+
+
+def _rolled(turns: DataFrame, groups: Groups) -> DataFrame:
+    """Add each turn's `place`, where its text comes to an `end`, and the hashes of the turn and of the run up to it.
+
+    The hash of a run of turns is the sum of 128-bit hashes of each turn's place and content.
     """
-    in_part = Window.partitionBy(*_PART).orderBy("turn", "digest")
-    placed = digests.distinct().withColumn("place", F.row_number().over(in_part))
-    terms = placed.withColumns({lane: F.xxhash64(F.lit(lane), "part", "place", "digest") for lane in _LANES})
-    before = {f"{lane}_in_part": _xor_before(lane, in_part) for lane in _LANES}
-    rolled = keep(terms.withColumns(before).drop("turn", "digest", "place"))
-
-    totals = [F.bit_xor(lane).alias(lane) for lane in _LANES]
-    parts = rolled.groupBy(*_PART).agg(*totals)
-    across_parts = Window.partitionBy("conv_id").orderBy("part")
-    carried = parts.select(*_PART, *(_xor_before(lane, across_parts).alias(f"{lane}_carried") for lane in _LANES))
-    prefixes = rolled.join(carried, _PART).select(
-        *(F.col(f"{lane}_carried").bitwiseXOR(F.col(f"{lane}_in_part")).alias(lane) for lane in _LANES)
-    )
-
-    wholes = parts.groupBy("conv_id").agg(*totals)
-    distinct = wholes.groupBy(*_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    maximal = distinct.join(prefixes.distinct(), _LANES, "left_anti")
-    return parts.select(*_PART).join(maximal.select("conv_id", "n_copies"), "conv_id")
+    placed = groups.numbered(turns, ["conv_id"], ["turn", "digest"], "place")
+    terms = {lane: F.xxhash64(F.lit(lane), "place", "digest").cast("decimal(20,0)") for lane in _LANES}
+    runs = {f"{lane}_so_far": F.col(lane) for lane in _LANES}
+    return groups.running_sum(placed.withColumns(terms), ["conv_id"], ["place"], end=F.col("chars"), **runs)
 
 
-def _xor_before(lane: str, window: Window) -> Column:
-    return F.coalesce(F.bit_xor(lane).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-
-def _head_and_body(turn: Column, template: ChatTemplate) -> tuple[Column, Column]:
-    head = F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
-    return head, F.concat(turn["text"], F.lit(template.after_text))
-
-
-def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
-    def advance(state: Column, turn: Column) -> Column:
-        def with_span(span: Column) -> Column:
-            spans = F.when(turn["role"] == template.trained_role, F.array_append(state["spans"], span))
-            return F.struct(span["end"].alias("at"), F.coalesce(spans, state["spans"]).alias("spans"))
+def _maximal(rolled: DataFrame) -> DataFrame:
+    """The conversations to keep, with `n_copies`."""
+    prefixes = rolled.select(*((F.col(f"{lane}_so_far") - F.col(lane)).alias(lane) for lane in _LANES))
+    wholes = rolled.groupBy("conv_id").agg(*(F.sum(lane).alias(lane) for lane in _LANES))
+    distinct = wholes.groupBy(*_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    return distinct.join(prefixes.distinct(), _LANES, "left_anti").select("conv_id", "n_copies")
 
-        head, body = map(F.length, _head_and_body(turn, template))
-        return let(F.struct((state["at"] + head).alias("start"), (state["at"] + head + body).alias("end")), with_span)
 
-    empty = F.struct(F.lit(0), F.array()).cast("struct<at: long, spans: array<struct<start: long, end: long>>>")
-    return F.aggregate(turns, empty, advance)["spans"]
+def _outlines(rolled: DataFrame) -> DataFrame:
+    """Each part's `n_turns` and `trained_spans`."""
+    end, origin = F.col("end"), F.col("origin")
+    span = F.when(F.col("trained_chars").isNotNull(), F.struct((end - F.col("trained_chars")).alias("start"), end))
+    parts = rolled.groupBy(*_PART).agg(
+        F.count("*").alias("n_turns"),
+        F.min(end - F.col("chars")).alias("origin"),
+        F.sort_array(F.collect_list(span)).alias("spans"),
+    )
+    shifted = F.transform("spans", lambda at: F.struct(*((at[name] - origin).alias(name) for name in ("start", "end"))))
+    return parts.select(*_PART, "n_turns", shifted.alias("trained_spans"))

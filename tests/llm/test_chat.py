@@ -41,6 +41,28 @@ def test_snapshots_collapse_as_by_brute_force_even_across_parts(spark):
     assert max(row.n_turns for row in rows) == 2 and max(row.n_copies for row in rows) > 1
 
 
+def test_turn_numbers_count_only_by_their_order(spark):
+    chance = random.Random(3)
+    turns = [(conv_id, turn, "user", chance.choice("ab")) for conv_id in range(99) for turn in range(conv_id % 5 + 1)]
+    renumbered = [(conv_id, (turn - 1) * 5000 * conv_id + turn, *said) for conv_id, turn, *said in turns]
+    rows = sorted(format_chats(table(spark, renumbered, TURNS)).collect())
+    assert rows == sorted(format_chats(table(spark, turns, TURNS)).collect())
+    assert len(rows) == len(brute_force(turns)) and joined_parts(rows) == brute_force(turns)
+
+
+def test_very_long_chat_is_one_row_that_absorbs_its_snapshots(spark, group_limit):
+    lengths, roles = {1: 2, 2: 4097, 3: 10_000}, ("user", "assistant")
+    turns = [(conv_id, turn, roles[turn % 2], str(turn)) for conv_id in lengths for turn in range(lengths[conv_id])]
+    answers = [f"{turn}<|im_end|>\n" for turn in range(1, 10_000, 2)]
+    with group_limit(3000):
+        (row,) = format_chats(table(spark, turns, TURNS)).collect()
+    assert row[:4] == (3, 0, 10_000, 1) and [row.text[slice(*span)] for span in row.trained_spans] == answers
+
+    parts = sorted(format_chats(table(spark, turns, TURNS), turns_per_part=4001).collect())
+    assert [part.n_turns for part in parts] == [4001, 4001, 1998]
+    assert [part.text[slice(*span)] for part in parts for span in part.trained_spans] == answers
+
+
 def test_odd_turns_and_trained_spans(spark):
     long_text = "é" * 1_000_000
     turns = [
