@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import xxhash
 
@@ -36,10 +37,15 @@ _FURNITURE_WORDS = set(
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe toolbar".split()
 )
+# Words that may stand beside those in a name, because they only say where or in what form the thing is shown.
+_LAYOUT_WORDS = set(
+    "area article articles bar block body bottom box button buttons container content global header icons inner item "
+    "items left link links list main mobile outer page panel post posts primary reader right secondary section site "
+    "slot stories thread tools top unit user widget wrap wrapper".split()
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_ANYWHERE, _IN_MAIN, _IN_ARTICLE = range(3)
 _MENU_LINK_SHARE = 0.7
 
 
@@ -47,7 +53,7 @@ _MENU_LINK_SHARE = 0.7
 class _Element:
     tag: str
     block_depth: int = 0
-    zone: int = _ANYWHERE
+    in_article: bool = False
     unseen: bool = False
     furniture: "_Element | None" = None
     chars: int = 0
@@ -55,11 +61,26 @@ class _Element:
     digest: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
 
 
-def page_blocks(html: str) -> list[tuple[int, bool, str | None]]:
-    """The blocks of a page in order: the subtree's hash, whether it lies in a marked article, and its text.
+class Block(NamedTuple):
+    """A run of text that the page sets apart.
+
+    Attributes:
+        subtree: The hash of the innermost block element that holds it.
+        in_article: It lies in what the page marks as its main content or as an article.
+        is_furniture: The page itself shows that it only surrounds the article.
+    """
+
+    subtree: int
+    in_article: bool
+    is_furniture: bool
+    text: str
+
 
-    The text is null where the page itself shows that it is not the article: the markup says so, it is nearly all
-    links, or it lies outside the article that the page marks.
+def page_blocks(html: str) -> list[Block]:
+    """The visible blocks of a page, in order.
+
+    A block is furniture if its tag or name says so, or if it lies outside the marked article and either is nearly all
+    links or that article is plainly the page's own: it has the headline, or at least half of the text.
     """
     parser = _BlockParser()
     parser.feed(html)
@@ -73,12 +94,18 @@ def page_blocks(html: str) -> list[tuple[int, bool, str | None]]:
     def is_furniture(element: _Element, link_share: float) -> bool:
         if element.furniture and not is_frame(element.furniture):
             return True
-        return element.zone != _IN_ARTICLE and element.tag != "h1" and link_share > _MENU_LINK_SHARE
+        return not element.in_article and element.tag != "h1" and link_share > _MENU_LINK_SHARE
 
     judged = [(element, text, is_furniture(element, link_share)) for element, text, link_share in parser.blocks]
-    zone = max((element.zone for element, _, furniture in judged if not furniture), default=_ANYWHERE)
+    content = [(element, len(text)) for element, text, furniture in judged if not furniture]
+    has_headline = any(element.in_article and element.tag == "h1" for element, _ in content)
+    has_most = sum(chars if element.in_article else -chars for element, chars in content) >= 0
+
+    def is_beside_article(element: _Element) -> bool:
+        return not element.in_article and (has_headline or has_most and element.tag != "h1")
+
     return [
-        (element.digest.intdigest() >> 1, element.zone > _ANYWHERE, None if furniture or element.zone < zone else text)
+        Block(element.digest.intdigest() >> 1, element.in_article, furniture or is_beside_article(element), text)
         for element, text, furniture in judged
     ]
 
@@ -107,7 +134,7 @@ class _BlockParser(HTMLParser):
             return
         parent, depth = self._open[-1], len(self._open)
         block_depth = depth if tag in _BLOCKS else parent.block_depth
-        element = _Element(tag, block_depth, parent.zone, parent.unseen or tag in _UNSEEN, parent.furniture)
+        element = _Element(tag, block_depth, parent.in_article, parent.unseen or tag in _UNSEEN, parent.furniture)
         element.digest.update(f"<{parent.tag}><{tag}>".encode())
         _classify(element, {name: value or "" for name, value in attrs})
         self._open.append(element)
@@ -167,13 +194,19 @@ def _classify(element: _Element, attributes: dict[str, str]) -> None:
     tag, marked = element.tag, element.tag in _FURNITURE
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        marked |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        marked |= any(map(_names_furniture, names.split()))
         element.unseen |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
     if tag == "main" or attributes.get("role") == "main":
-        element.zone, element.furniture = max(element.zone, _IN_MAIN), None
+        element.in_article, element.furniture = True, None
     elif marked:
         element.furniture = element
     elif element.furniture is None and (tag == "article" or attributes.get("itemprop") == "articleBody"):
-        element.zone = _IN_ARTICLE
-    elif tag == "h1" and element.zone > _ANYWHERE and element.furniture and element.furniture.tag == "header":
+        element.in_article = True
+    elif tag == "h1" and element.in_article and element.furniture and element.furniture.tag == "header":
         element.furniture = None
+
+
+def _names_furniture(name: str) -> bool:
+    """True of `cookieNotice` and `share-buttons`, but not of `has-comments` or `share-price`, which say more."""
+    words = set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS
+    return bool(words) and words <= _FURNITURE_WORDS

@@ -70,7 +70,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_blocks", "n_furniture_blocks")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each page is parsed once, into blocks that carry the hash of their innermost element subtree. Spark counts the hashes
 per host, and those on many of the host's pages are its template. When a subtree recurs so does every subtree within
-it, so deleting blocks by their innermost subtree deletes each recurring subtree whole. What recurrence cannot show,
-such as reader comments or the menu of a host with two pages, is left to the markup (see `html_blocks`).
+it, so deleting blocks by their innermost subtree deletes each recurring subtree whole. Only what is then left is held
+against the markup, for the things that cannot recur, such as reader comments or the menu of a host with two pages.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stintwise.llm.batches import map_slices, utf8_values
 from stintwise.llm.html_blocks import page_blocks
@@ -18,8 +19,8 @@ from stintwise.llm.scratch import keep, scratch_tables
 from stintwise.operators.joins import MAX_BROADCAST_ROWS
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]+)"
-_BLOCKS = pa.list_(pa.struct({"subtree": pa.int64(), "in_article": pa.bool_(), "text": pa.string()}))
-_PARSED = "page_id long, url string, host string, blocks array<struct<subtree long, in_article boolean, text string>>"
+_BLOCK = pa.struct({"subtree": pa.int64(), "in_article": pa.bool_(), "is_furniture": pa.bool_(), "text": pa.string()})
+_PARSED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "host": pa.string(), "blocks": pa.list_(_BLOCK)})
 
 
 @dataclass(frozen=True)
@@ -30,16 +31,19 @@ class TemplateRule:
         min_pages: It is on at least this many pages,
         min_share: and on at least this share of the host's pages.
         min_share_in_article: The share that it takes inside a marked article, where authors also repeat themselves.
+        min_share_beside_article: The share that it takes beside one, where a site rotates many menus and adverts.
     """
 
     min_pages: int = 5
     min_share: float = 0.1
     min_share_in_article: float = 0.9
+    min_share_beside_article: float = 0.005
 
 
-def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """For each (page_id, url, html) row: `page_id`, `url`, `text`, and how many blocks were `n_template_blocks`.
+def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), by_markup: bool = True) -> DataFrame:
+    """For each (page_id, url, html) row: `page_id`, `url`, `text`, and how many blocks each step deleted.
 
+    `n_template_blocks` went because they recur. With `by_markup`, `n_furniture_blocks` of the others went after them.
     Character references are decoded, white space in a block becomes one space, and a blank line parts the blocks.
     A marked article is never deleted altogether, however many pages carry it.
 
@@ -50,34 +54,39 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     url = F.col("url").cast("string")
     host = F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), url, host, F.col("html").cast("string"))
-    parsed = keep(map_slices(pages.toDF("page_id", "url", "host", "html"), _parse, _PARSED, "html"))
+    pages = pages.toDF("page_id", "url", "host", "html")
+    parsed = keep(map_slices(pages, _parse, from_arrow_schema(_PARSED), "html"))
 
     def is_template(block: Column) -> Column:
-        listed = F.when(block["in_article"], F.col("article_template")).otherwise(F.col("template"))
-        return F.coalesce(F.array_contains(listed, block["subtree"]), F.lit(False))
+        needed = F.when(block["in_article"], rule.min_share_in_article)
+        needed = needed.when(F.col("marks_article"), rule.min_share_beside_article).otherwise(rule.min_share)
+        return (F.try_element_at("shares", block["subtree"]) >= needed).eqNullSafe(True)
 
-    def text_of(blocks: Column) -> Column:
-        return F.array_join(blocks["text"], "\n\n")
+    def is_content(block: Column) -> Column:
+        return ~(block["is_furniture"] & by_markup)
 
     matched = parsed.join(_templates(parsed, rule), "host", "left")
+    matched = matched.withColumn("marks_article", F.array_contains("blocks.in_article", True))
     matched = matched.withColumn("own", F.filter("blocks", lambda block: ~is_template(block)))
-    article = F.filter("blocks", lambda block: block["in_article"])
-    has_text = F.exists("own", lambda block: block["text"].isNotNull())
+    matched = matched.withColumn("content", F.filter("own", is_content))
+    article = F.filter("blocks", lambda block: block["in_article"] & is_content(block))
+    chosen = F.when(F.size("content") > 0, F.col("content")).otherwise(article)
     return matched.select(
         "page_id",
         "url",
-        text_of(F.when(has_text, F.col("own")).otherwise(article)).alias("text"),
+        F.array_join(chosen["text"], "\n\n").alias("text"),
         (F.size("blocks") - F.size("own")).cast("long").alias("n_template_blocks"),
+        (F.size("own") - F.size("content")).cast("long").alias("n_furniture_blocks"),
     )
 
 
 def _parse(pages: pa.RecordBatch) -> pa.RecordBatch:
     blocks = [page_blocks(html.decode(errors="replace")) for html in utf8_values(pages["html"])]
-    return pages.drop_columns("html").append_column("blocks", pa.array(blocks, _BLOCKS))
+    return pages.drop_columns("html").append_column("blocks", pa.array(blocks, pa.list_(_BLOCK)))
 
 
 def _templates(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Each host's recurring subtrees. They are at most those of an average page divided by the rule's share.
+    """The `shares` of each host's recurring subtrees, which are at most an average page's over the lowest share.
 
     Counts are added up before they are shuffled. A result with few hashes is broadcast, and a larger one is left to
     a join, in which Spark splits a host with many pages.
@@ -88,11 +97,9 @@ def _templates(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
         hosts = scratch.save(layouts.groupBy("host").agg(F.count("*").alias("host_pages")))
         counts = layouts.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
         recurring = scratch.save(counts.where(F.col("count") >= rule.min_pages)).join(hosts, "host")
-
-        def on_share(least: float) -> Column:
-            return F.collect_list(F.when(F.col("count") / F.col("host_pages") >= least, F.col("subtree")))
-
-        lists = recurring.groupBy("host").agg(on_share(rule.min_share), on_share(rule.min_share_in_article))
-        templates = keep(lists.toDF("host", "template", "article_template"))
-    hashes_n = templates.agg(F.sum(F.size("template") + F.size("article_template") + 1)).first()[0] or 0
+        share = (F.col("count") / F.col("host_pages")).alias("share")
+        lowest = min(rule.min_share, rule.min_share_in_article, rule.min_share_beside_article)
+        shares = F.map_from_entries(F.collect_list(F.struct("subtree", share))).alias("shares")
+        templates = keep(recurring.where(share >= lowest).groupBy("host").agg(shares))
+    hashes_n = templates.agg(F.sum(F.size("shares"))).first()[0] or 0
     return F.broadcast(templates) if hashes_n <= MAX_BROADCAST_ROWS else templates

@@ -2,14 +2,16 @@
 
 import html
 import re
+from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stintwise.llm.html_blocks import page_blocks
-from stintwise.llm.queries import page_texts
-from stintwise.llm.site_templates import extract_main_text
+from stintwise.llm.queries import page_texts, read_corpus_table
+from stintwise.llm.site_templates import TemplateRule, extract_main_text
 from tests.llm.corpora import sample_rows, table, with_clashing
 
 PAGES = "page_id long, url string, html string"
@@ -30,17 +32,23 @@ PAGES = "page_id long, url string, html string"
         ("<main><p>text</p><section class=comments><article>reply</article></section></main>out", ["text"]),
         ("<form><h1>Head</h1><p>the long text</p><div class=menu>m</div></form>", ["Head", "the long text"]),
         ("<p>a<![odd]> b</i></div>", ["a b"]),
+        ('<article class="post has-comments"><p>Body one.</p><p>Body two.</p></article>', ["Body one.", "Body two."]),
+        ('<h1>T</h1><div class="content with-sidebar"><article><p>Body.</p></article></div>', ["T", "Body."]),
+        ('<article><p>A</p><section id="social-policy">B</section><p class="share-bar">C</article>', ["A", "B"]),
+        ('<article>The <span class="share-price">12 euro</span> price rose.</article>', ["The 12 euro price rose."]),
+        ("<main><p>The real body.</p><article><p>teaser</p></article></main>", ["The real body.", "teaser"]),
+        ("<p>The real body.</p><article><p>teaser</p></article>", ["The real body.", "teaser"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
     ],
 )
 def test_text_of_one_page(page, expected):
-    assert [text for _, _, text in page_blocks(page) if text] == expected
+    assert [block.text for block in page_blocks(page) if not block.is_furniture] == expected
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from("< </ > /> <! <![ <!-- &# & ; ' = 9 p a li nav svg script article x \x00".split(" "))))
 def test_broken_markup_never_fails(parts):
-    assert all(text is None or text == text.strip() != "" for _, _, text in page_blocks("".join(parts)))
+    assert all(block.text == block.text.strip() != "" for block in page_blocks("".join(parts)))
 
 
 def test_subtrees_that_recur_on_a_host_go_and_nothing_else(spark):
@@ -74,12 +82,39 @@ def test_no_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
+def article_of(page: dict) -> str:
+    article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+    blocks = (html.unescape(re.sub("<[^>]*>", "", block)).split() for block in article.split("<p>"))
+    return "\n\n".join(map(" ".join, filter(None, blocks)))
+
+
+def test_recurrence_alone_equals_a_plain_count_per_host(spark, samples_dir):
+    data_dir, rule, hosts = f"{samples_dir}/sf0.1", TemplateRule(), defaultdict(list)
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"), by_markup=False)
+    found = dict(texts.select("page_id", "text").collect())
+    for page in sample_rows(data_dir, "pages"):
+        hosts[urlsplit(page["url"]).hostname.removeprefix("www.")].append((page["page_id"], page_blocks(page["html"])))
+    for pages in hosts.values():
+        layouts = {tuple(dict.fromkeys(block.subtree for block in blocks)) for _, blocks in pages}
+        counts = Counter(subtree for layout in layouts for subtree in layout)
+        shares = rule.min_share_beside_article, rule.min_share_in_article
+        needed = [max(rule.min_pages, share * len(layouts)) for share in shares]
+        for page_id, blocks in pages:
+            own = [block.text for block in blocks if counts[block.subtree] < needed[block.in_article]]
+            assert found[page_id] == "\n\n".join(own)
+
+
+def test_recurrence_alone_finds_every_article_of_a_host_with_enough_pages(spark, samples_dir):
+    pages = sample_rows(f"{samples_dir}/sf0.1", "pages")
+    own_name = re.compile(r"(?<=<footer>&copy; )\S+")
+    moved = [(page["page_id"], "https://one.example", own_name.sub("one.example", page["html"])) for page in pages]
+    texts = extract_main_text(table(spark, moved, PAGES), by_markup=False).select("page_id", "text")
+    assert dict(texts.collect()) == {page["page_id"]: article_of(page) for page in pages}
+
+
 def test_job_finds_the_article_of_each_sample_page(spark, samples_dir):
     def expected(page: dict) -> tuple:
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (html.unescape(re.sub("<[^>]*>", "", block)).split() for block in article.split("<p>"))
-        text = "\n\n".join(map(" ".join, filter(None, blocks)))
-        return page["page_id"], page["url"], text, len(text)
+        return page["page_id"], page["url"], article_of(page), len(article_of(page))
 
     # Only in the largest sample have the hosts enough pages for their templates to show.
     data_dir = f"{samples_dir}/sf0.1"
