@@ -16,12 +16,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import built_once, flat_values, offsets_of, ship_library, slices
+from stintwise.llm.batches import built_once, flat_values, offsets_of, slices
 from stintwise.llm.columns import ids_and_texts, private_name
 from stintwise.llm.scratch import keep
 from stintwise.llm.sparse import Csr
 from stintwise.llm.token_bytes import PairedEncoder
 from stintwise.operators.joins import lookup_table
+from stintwise.workspace import ship_library
 
 LINK_KINDS = ("overlap", "end", "group")
 OUTPUTS = {

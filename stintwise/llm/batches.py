@@ -1,9 +1,6 @@
 """Running NumPy and Arrow code in tasks, on slices of rows whose size is bounded in bytes."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -11,36 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stintwise.workspace import hadoop_path, output_folder
+from stintwise.workspace import ship_library
 
 SLICE_BYTES = 2 << 20
-_ARCHIVE = "stintwise-tasks.zip"
 _Built = TypeVar("_Built")
 _built_from = WeakKeyDictionary()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library even where it is not installed. Only the first call does anything."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package = Path(__file__).parents[1]
-    if not package.is_dir():  # It was submitted as an archive, which Spark ships by itself.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    file_system, path = hadoop_path(spark, f"{output_folder(spark, None, 'library')}/{_ARCHIVE}")
-    stream = file_system.create(path)
-    stream.write(content.getvalue())
-    stream.close()
-    context.addPyFile(path.toString())
-
-
 def built_once(source: Broadcast, build: Callable[..., _Built]) -> _Built:
     """`build(source.value)`, which a worker keeps from task to task and lets go when it turns to other work."""
     if source not in _built_from:

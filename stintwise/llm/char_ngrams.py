@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import ship_library, slices, utf8_values
+from stintwise.llm.batches import slices, utf8_values
 from stintwise.llm.sparse import Csr
+from stintwise.workspace import ship_library
 
 TEXT_BYTES_AT_ONCE = 1 << 18
 _CHARS_AT_ONCE = 1 << 15

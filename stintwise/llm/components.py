@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import ship_library
 from stintwise.llm.scratch import Scratch
+from stintwise.workspace import ship_library
 
 BLOCK_LINKS = 1 << 20
 

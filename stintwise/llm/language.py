@@ -15,12 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import ship_library, slices
+from stintwise.llm.batches import slices
 from stintwise.llm.char_ngrams import TEXT_BYTES_AT_ONCE, CharNgrams
 from stintwise.llm.columns import private_name
 from stintwise.llm.ftrl import Ftrl
 from stintwise.llm.scratch import scratch_tables
 from stintwise.session import overridden
+from stintwise.workspace import ship_library
 
 UNDETERMINED = "und"
 MAX_WEIGHTS = 1 << 24

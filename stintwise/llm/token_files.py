@@ -8,7 +8,6 @@ Every attempt of a task writes under a name of its own, and a file counts only i
 lost executor or a speculative task can leave a stray file, but never a wrong one. `files` is written last.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -25,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stintwise.llm.batches import SLICE_BYTES, built_once, flat_values, offsets_of, ship_library, slices, utf8_values
+from stintwise.llm.batches import SLICE_BYTES, built_once, flat_values, offsets_of, slices, utf8_values
 from stintwise.llm.columns import ids_and_texts
 from stintwise.llm.piece_cache import ID_LISTS, PieceCache
 from stintwise.llm.planes import CHUNK_IDS, PlaneReader, PlaneWriter
 from stintwise.llm.scratch import STEP_SETTINGS
 from stintwise.llm.word_arrays import split_words
 from stintwise.session import overridden
-from stintwise.workspace import hadoop_path
+from stintwise.workspace import arrow_uri, ship_library
 
 _DOCUMENTS = "doc_id long, file string, offset long, n_tokens long"
 _FILES = "file string, file_start long"
@@ -67,7 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenization: Tokenization,
     definition = spark.sparkContext.broadcast(Path(tokenization.path).read_text(encoding="utf-8"))
     order = ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_range, _ids_uri(spark, folder), definition, tokenization, chunk_ids)
+    write = partial(_write_range, arrow_uri(spark, f"{folder}/ids"), definition, tokenization, chunk_ids)
     with overridden(spark, STEP_SETTINGS):
         ordered.mapInArrow(write, _DOCUMENTS).write.parquet(f"{folder}/documents")
 
@@ -87,7 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # The index is small beside the ids that it stands for, so its size must not decide the number of tasks.
     tasks_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_file = index.repartition(tasks_n, "file").sortWithinPartitions("file", "offset")
-    read = partial(_read_ranges, _ids_uri(spark, folder))
+    read = partial(_read_ranges, arrow_uri(spark, f"{folder}/ids"))
     return by_file.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -95,12 +94,6 @@ def _table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 
-def _ids_uri(spark: SparkSession, folder: str) -> str:
-    """The folder of id files as Arrow names it."""
-    uri = hadoop_path(spark, f"{folder}/ids")[1].toUri().toASCIIString()
-    return re.sub("^s3[an]:", "s3:", uri)
-
-
 def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

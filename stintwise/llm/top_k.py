@@ -14,12 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stintwise.llm.batches import flat_values, offsets_of, ship_library
+from stintwise.llm.batches import flat_values, offsets_of
 from stintwise.llm.scratch import keep
+from stintwise.workspace import ship_library
 
 _LONG = np.iinfo(np.int64)
-_HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "exact": pa.binary()})
+_EXACT_BYTES = 24
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -39,8 +42,8 @@ def top_k_search(
     `block_values` components.
 
     Rows with a null id, vector or component take no part, and of rows that share an id the greatest vector counts.
-    A shorter vector, even an empty one, is continued with zeros. Scores are exact, but stop at the ends of the 64-bit
-    range. If either input has no rows, neither has the result.
+    A shorter vector, even an empty one, is continued with zeros. Ranks follow the exact scores, though one beyond the
+    64-bit range is reported as that range's end. If either input has no rows, neither has the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -53,8 +56,8 @@ def top_k_search(
     tile = ["query_block", "candidate_block"]
     search = partial(_search_tile, k, exclude_self)
     hits = queries.groupBy(*tile).cogroup(candidates.groupBy(*tile))
-    hits = hits.applyInArrow(lambda left, right: search(left, right), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    hits = hits.applyInArrow(lambda left, right: search(left, right), from_arrow_schema(_HITS))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("exact"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -106,9 +109,18 @@ def _search_tile(k: int, exclude_self: bool, queries: pa.Table, candidates: pa.T
             holders, values = postings[term]
             np.add.at(scores, holders, values * weight)
         allowed = ids != query_id if exclude_self else slice(None)
-        best_ids, best_scores = _best(ids[allowed], scores[allowed].clip(_LONG.min, _LONG.max).astype(np.int64), k)
+        best_ids, best_scores = _best(ids[allowed], scores[allowed], k)
         hits.append((np.full(len(best_ids), query_id), best_ids, best_scores))
-    return pa.table([np.concatenate(column) for column in zip(*hits)], schema=_HITS)
+    query_ids, vec_ids, scores = map(np.concatenate, zip(*hits))
+    reported = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+    return pa.table([query_ids, vec_ids, reported, list(map(_exact_key, scores.tolist()))], schema=_HITS)
+
+
+def _exact_key(score: int) -> bytes | None:
+    """Bytes that sort as the scores do which lie at or beyond the ends of the 64-bit range."""
+    if _LONG.min < score < _LONG.max:
+        return None
+    return (score + (1 << 8 * _EXACT_BYTES - 1)).to_bytes(_EXACT_BYTES, "big")
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

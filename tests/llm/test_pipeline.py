@@ -36,5 +36,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert copies == {" ".join(words): 2 for _, _, words in inputs_and_outputs if words}
 
 
+def test_each_stage_alone_on_null_empty_and_repeated_rows(spark):
+    text = " ".join(prose(1, 90))
+    rows = [(1, text, "en", "a", 0), (1, text, "en", "a", 0), (2, None), (3, ""), (4, " \n", None, "a", 7)]
+    docs = with_clashing(table(spark, rows, f"{DOCUMENTS}, n_chars long"), "n_tokens", "copies", "n_removed")
+    results = {name: stage(spark, docs, "") for name, stage in corpus_pipeline.STAGES}
+
+    def column(stage: str, name: str) -> list:
+        return [row[name] for row in results[stage].orderBy("doc_id").collect()]
+
+    assert all(results[name].columns == docs.columns for name, _ in corpus_pipeline.STAGES[:-1])
+    assert column("quality_rules", "doc_id") == [1, 1]
+    assert column("jaccard_join", "text") == [text, None, "", " \n"]
+    assert column("substring_dedup", "n_chars") == [len(text), None, 0, 2]
+    assert set(column("source_mix", "doc_id")) == {1}
+    assert column("byte_pair_encoding", "n_tokens")[2:] == [0, 0, 2]
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).collect() == []

@@ -1,9 +1,11 @@
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from stintwise.llm.queries import SHARDS, document_shards
@@ -70,3 +72,27 @@ def test_no_rows(spark):
 def test_unusable_trees_are_refused(shards):
     with pytest.raises(ValueError):
         ShardTree(shards)
+
+
+def plain_descent(shards: list[Shard], key: int) -> int:
+    """At each level, every child draws a straw from the key and its own name, and the longest one wins."""
+    seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), seed=42)
+    for depth in (1, 2, 3):
+        children, straws = defaultdict(list), {}
+        for shard in shards:
+            children[repr((shard.region, shard.rack, shard.number)[:depth])].append(shard)
+        for name, below in children.items():
+            draw = ((xxhash.xxh64_intdigest(name.encode(), seed) >> 12) + 0.5) / 2**52
+            straws[name] = math.log(draw) / sum(shard.weight for shard in below)
+        shards = children[max(straws, key=straws.get)]
+    return shards[0].number
+
+
+def test_shards_and_slots_equal_a_plain_descent_and_count(spark):
+    uneven = ShardTree(tuple(replace(shard, weight=1 + shard.number % 3) for shard in SHARDS.grown().shards))
+    expected, filled = [], Counter()
+    for key in range(-500, 2500):
+        shard = plain_descent(list(uneven.shards), key)
+        expected.append((key, shard, filled[shard]))
+        filled[shard] += 1
+    assert sorted(assign_shards(spark.range(-500, 2500).toDF("doc_id"), uneven).collect()) == expected

@@ -9,19 +9,20 @@ VECTORS = "vec_id long, vector array<long>"
 
 def brute_force(queries: dict, candidates: dict, k: int) -> list[tuple]:
     def score(one: list, other: list) -> int:
-        return max(min(sum(x * y for x, y in zip(one, other)), 2**63 - 1), -(2**63))
+        return sum(x * y for x, y in zip(one, other))
 
     hits = []
     for query_id, query in sorted(queries.items()):
         ranked = sorted((-score(query, vector), vec_id) for vec_id, vector in candidates.items() if vec_id != query_id)
-        hits += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(ranked[:k], start=1)]
+        for rank, (negated, vec_id) in enumerate(ranked[:k], start=1):
+            hits.append((query_id, rank, vec_id, max(min(-negated, 2**63 - 1), -(2**63))))
     return hits
 
 
 def test_many_blocks_give_the_brute_force_result_with_ties_and_odd_rows(spark):
     chance = random.Random(1)
     vectors = {i: chance.choices([0, 0, 1, -1, 2], k=chance.randrange(7)) for i in range(-5, 90)}
-    vectors |= {100: [2**40, -(2**40)], 101: [2**41, 3], 105: [1] * 400}
+    vectors |= {100: [2**40, -(2**40)], 101: [2**41, 3], 102: [2**41, 2], 103: [2**62], 105: [1] * 400}
     odd = [(None, [9]), (200, None), (205, [9, None]), (3, vectors[3]), (101, [0, 7])]
     rows = with_clashing(table(spark, [*vectors.items(), *odd], VECTORS), "score", "rank", "query_block")
 
