@@ -52,10 +52,8 @@ class LapArchive:
 
     def add_corrections(self, corrections: DataFrame) -> None:
         """Apply one more load of `lap_corrections` rows. Repeating or reordering loads changes nothing."""
-        decisive, issue = checkpoint(decisive_corrections(corrections)), F.struct("issued_at", "correction_id")
-        standing = self.table.near(decisive).read().where("correction_id IS NOT NULL").select(*LAP, issue.alias("last"))
-        newer = decisive.join(standing, LAP, "left").where(F.isnull("last") | (issue > F.col("last")))
-        self.table.replace(_as_stored(newer))
+        decisive = checkpoint(_as_stored(decisive_corrections(corrections)))
+        self.table.replace(self.table.near(decisive).newer(decisive, "issued_at", "correction_id"))
 
     def set_corrections(self, corrections: DataFrame, laps: DataFrame, races: DataFrame | None = None) -> None:
         """Make `corrections` the only ones of `races`, or of all races. A lap that loses its own returns to `laps`."""

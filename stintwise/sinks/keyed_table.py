@@ -92,6 +92,12 @@ class KeyedTable:
         """Those of the `stamped` keys whose stored rows do not have that stamp."""
         return stamped.join(self.stamps(), [*self.key, "stamp"], "left_anti")
 
+    def newer(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Those `rows` that come later in `order` than each stored row of their key that has such values."""
+        stored = self.read().dropna(subset=order).select(*self.key, F.struct(*order).alias("_stored"))
+        compared = rows.join(stored.groupBy(*self.key).agg(F.max("_stored").alias("_stored")), list(self.key), "left")
+        return compared.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))).drop("_stored")
+
     def near(self, rows: DataFrame) -> "KeyedTable":
         """This table with its reads limited to the buckets that hold the races of `rows`."""
         places = rows.withColumns(self._place(self._contents())).groupBy("season").agg(F.collect_set("bucket"))

@@ -40,17 +40,17 @@ class ArrivalLog:
 
     def __init__(self, stream: DataFrame, target: StreamTarget, name: str, id_column: str | None = None) -> None:
         schema = StructType(list(versioned(stream).schema)).add("batch_id", "long")
-        self.table = KeyedTable(stream.sparkSession, f"{target.output_dir}/arrivals/{name}", [*RACE, "batch_id"], schema)
-        self._id_column = id_column
+        path, self._id_column = f"{target.output_dir}/arrivals/{name}", id_column
+        self._table = KeyedTable(stream.sparkSession, path, [*RACE, "batch_id"], schema)
 
     def add(self, batch: DataFrame, batch_id: int) -> Arrival:
         """Append a batch. It writes its own rows and a share of the merges, and reads only its own races' buckets."""
-        nearby, rows = self.table.near(batch), versioned(batch).withColumn("batch_id", F.lit(batch_id))
+        nearby, rows = self._table.near(batch), versioned(batch).withColumn("batch_id", F.lit(batch_id))
         is_new = F.col("batch_id") == batch_id
         if self._id_column:
             identity = [*RACE_VERSION, self._id_column]
             rows = rows.dropDuplicates(identity).join(nearby.read().where(~is_new), identity, "left_anti")
-        supersede(nearby, rows)
+        supersede(self._table, rows)
 
         logged = nearby.read().withColumn("is_new", is_new).drop("batch_id")
         own = logged.where("is_new").drop("is_new")
@@ -58,7 +58,7 @@ class ArrivalLog:
         return Arrival(batch_id, own, races, logged.join(races, RACE, "left_semi"))
 
     def history(self, races: DataFrame) -> DataFrame:
-        return self.table.near(races).read().join(races, RACE, "left_semi").drop("batch_id")
+        return self._table.near(races).read().join(races, RACE, "left_semi").drop("batch_id")
 
 
 def on_arrival(stream: DataFrame, target: StreamTarget, name: str, handle: Callable[[Arrival], None]) -> StreamingQuery:

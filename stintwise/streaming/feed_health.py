@@ -50,9 +50,8 @@ def follow_feed_delay(laps: DataFrame, target: StreamTarget) -> LiveTable:
     by_day = KeyedTable(spark, f"{folder}/feed_delay", _DAY, added_up(by_race.read()).schema)
 
     def update(changed: DataFrame, _: int) -> None:
-        nearby = by_race.near(changed)
-        supersede(nearby, changed)
-        days = nearby.written_keys().join(changed, RACE, "left_semi").select(*_DAY).dropna().distinct()
+        supersede(by_race, changed)
+        days = by_race.near(changed).written_keys().join(changed, RACE, "left_semi").select(*_DAY).dropna().distinct()
         in_reach = F.col("lap_date").between(*days.agg(F.min("lap_date"), F.max("lap_date")).first())
         by_day.replace(added_up(by_race.read().where(in_reach).join(days, _DAY, "left_semi")), removed=days)
 

@@ -38,7 +38,7 @@ def follow_current_laps(laps: DataFrame, target: StreamTarget) -> LiveTable:
     def ingest(arrival: Arrival) -> None:
         keyless = arrival.rows.dropna(subset=["row_id", "fault"])
         save_batch(keyless, f"{target.output_dir}/quarantined_laps", arrival.batch_id)
-        replace_older(table.near(arrival.races), redelivered(arrival.history), arrival.races)
+        replace_older(table, redelivered(arrival.history), arrival.races)
 
     return LiveTable(lambda: table.read().drop("version"), [on_arrival(checked, target, "current_laps", ingest)])
 

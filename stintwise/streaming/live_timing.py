@@ -43,7 +43,7 @@ def follow_gaps(laps: DataFrame, target: StreamTarget) -> LiveTable:
 
     def emit(arrival: Arrival) -> None:
         gaps = _new_gaps(arrival.history, join_many_to_many).withColumn("batch_id", F.lit(arrival.batch_id))
-        replace_older(table.near(arrival.races), gaps, arrival.races)
+        replace_older(table, gaps, arrival.races)
 
     return LiveTable(lambda: table.read().drop("version", "batch_id"), [on_arrival(cars, target, "gaps", emit)])
 

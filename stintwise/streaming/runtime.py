@@ -72,7 +72,7 @@ class StreamTarget:
         show its version, in a group with a null in its key, which readers do not see.
         """
         table = KeyedTable(aggregate.sparkSession, f"{self.output_dir}/{name}", key, aggregate.schema)
-        query = self.each_batch(aggregate, name, lambda changed, _: supersede(table.near(changed), changed))
+        query = self.each_batch(aggregate, name, lambda changed, _: supersede(table, changed))
         return LiveTable(lambda: table.read().dropna(subset=key).drop("version"), [query])
 
     def each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:

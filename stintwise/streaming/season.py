@@ -13,9 +13,11 @@ from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.schemas import LAP_COLUMNS, RESULT_TYPES, TABLE_SCHEMAS, ddl
 from stintwise.streaming.arrivals import ArrivalLog
 from stintwise.streaming.runtime import LiveTable, StreamTarget
-from stintwise.streaming.versions import supersede, versioned
+from stintwise.streaming.versions import versioned
 from stintwise.workspace import ScratchTable, checkpoint
 
+_DOWNLOAD = ["fetched_at", "page_id"]
+
 
 def follow_season_results(laps: DataFrame, pages: DataFrame, target: StreamTarget, run: SeasonRun) -> LiveTable:
     """Keep the driver rows and error rows of `run` current, with these streams in place of its laps and pages.
@@ -26,8 +28,8 @@ def follow_season_results(laps: DataFrame, pages: DataFrame, target: StreamTarge
     them, which it can do because the input of races that are not chosen is kept too.
     """
     laps = versioned(laps).select("row_id", *LAP_COLUMNS, "version")
-    pages = pages.select("page_id", *PAGE, "body", F.struct("fetched_at", "page_id").alias("download"))
-    season = _LiveSeason(laps, pages, target, run)
+    pages = pages.select("page_id", *PAGE, "fetched_at", "body")
+    season = _LiveSeason(laps, target, run)
     season.align()
 
     # One query reads both feeds, so that the results have a single writer.
@@ -38,11 +40,11 @@ def follow_season_results(laps: DataFrame, pages: DataFrame, target: StreamTarge
 
 
 class _LiveSeason:
-    def __init__(self, laps: DataFrame, pages: DataFrame, target: StreamTarget, run: SeasonRun) -> None:
+    def __init__(self, laps: DataFrame, target: StreamTarget, run: SeasonRun) -> None:
         spark, folder = run.spark, target.output_dir
         self.results = KeyedTable(spark, f"{folder}/season_results", RACE_FEED, ddl(RESULT_TYPES))
         self._laps, self._lap_columns = ArrivalLog(laps, target, "season_laps", "row_id"), laps.columns
-        self._pages = KeyedTable(spark, f"{folder}/arrivals/season_pages", PAGE, _as_versions(pages).schema)
+        self._pages = KeyedTable(spark, f"{folder}/arrivals/season_pages", PAGE, TABLE_SCHEMAS["lap_pages"])
         # Batches answer for changes to the laps and pages, so the stamps stand for all the rest.
         nothing = {table: spark.read.schema(TABLE_SCHEMAS[table]).parquet() for table in ("timing_laps", "lap_pages")}
         self._run = replace(run, tables={**run.tables, **nothing})
@@ -59,8 +61,9 @@ class _LiveSeason:
         if not laps.isEmpty():
             self._laps.add(laps.select(*self._lap_columns), batch_id)
         if not pages.isEmpty():
-            downloads = _as_versions(pages.drop("version")).dropDuplicates([*PAGE, "version"])
-            supersede(self._pages.near(pages), downloads, PAGE)
+            last = F.max_by(F.struct(*_DOWNLOAD, "body"), F.struct(*_DOWNLOAD)).alias("last")
+            downloads = pages.groupBy(*PAGE).agg(last).select(*PAGE, "last.*")
+            self._pages.replace(self._pages.near(pages).newer(downloads, *_DOWNLOAD))
         self._recompute(self._work.join(batch.select(*RACE_FEED).distinct(), RACE_FEED, "left_semi"))
 
     def _recompute(self, due: DataFrame) -> None:
@@ -73,7 +76,3 @@ class _LiveSeason:
             "lap_pages": self._pages.near(paced).read().join(paced, RACE, "left_semi"),
         }
         self.results.replace(replace(self._run, tables={**self._run.tables, **inputs}).results(due), due)
-
-
-def _as_versions(pages: DataFrame) -> DataFrame:
-    return pages.withColumnRenamed("download", "version")

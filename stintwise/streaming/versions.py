@@ -1,18 +1,17 @@
 """Retractions: deliveries that withdraw or supersede earlier ones.
 
-Every row of a feed may carry a `version` of its race, which is 1 if it does not. Rows of one version add up, however
+Every row of a feed may carry a `version` of its race, counted from the default, 1. Rows of one version add up, however
 they are spread over batches. Only a race's highest version counts: its first row withdraws all rows of the lower ones,
 and those that come later are void. A row without an id only announces its version, which can thus be empty.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.keys import RACE
 from stintwise.operators.stamps import row_hash
 from stintwise.sinks.keyed_table import KeyedTable
+from stintwise.sources.schemas import LAP_TYPES, ddl
 
 FIRST_VERSION = 1
 RACE_VERSION = [*RACE, "version"]
@@ -20,30 +19,41 @@ RACE_VERSION = [*RACE, "version"]
 
 def versioned(rows: DataFrame) -> DataFrame:
     stated = F.col("version") if "version" in rows.columns else F.lit(None)
-    return rows.withColumn("version", F.coalesce(stated.cast("bigint"), F.lit(FIRST_VERSION)))
+    return rows.withColumn("version", F.greatest(stated.cast("bigint"), F.lit(FIRST_VERSION)))
+
 
+def newest_versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*RACE).agg(F.max("version").alias("version"))
 
-def newest_versions(rows: DataFrame, unit: Sequence[str] = RACE) -> DataFrame:
-    return rows.groupBy(*unit).agg(F.max("version").alias("version"))
 
+def supersede(table: KeyedTable, rows: DataFrame) -> None:
+    """Store the `rows` of each race's highest version so far, and withdraw its others. A repeat changes nothing.
 
-def supersede(table: KeyedTable, rows: DataFrame, unit: Sequence[str] = RACE) -> None:
-    """Store the `rows` of each unit's highest version so far, and withdraw its others. A repeat changes nothing."""
-    version = [*unit, "version"]
-    newest = newest_versions(rows.select(*version).union(table.read().select(*version)), unit)
-    replace_older(table, rows.join(newest, version, "left_semi"), newest)
+    The few races that have a later version are listed beside the table, so an ordinary batch reads no stored row.
+    """
+    revisions = KeyedTable(table.spark, f"{table.path}_revisions", RACE, f"{ddl(LAP_TYPES, RACE)}, version bigint")
+    revised = rows.where(F.col("version") > FIRST_VERSION)
+    if revised_n := revised.count():
+        revisions.replace(revisions.newer(newest_versions(revised), "version"))
+    if revisions.exists():
+        newest = revisions.read().withColumnRenamed("version", "newest")
+        rows = rows.join(newest, RACE, "left").where("newest IS NULL OR version = newest")
+    if revised_n:
+        replace_older(table, rows, revisions.read().join(revised, RACE, "left_semi"))
+    else:
+        table.replace(rows)
 
 
 def replace_older(table: KeyedTable, rows: DataFrame, newest: DataFrame) -> None:
-    """In one commit, store `rows` and empty every key whose rows have a lower version than `newest` names."""
-    stored = table.read().join(newest.withColumnRenamed("version", "newest"), newest.drop("version").columns)
-    table.replace(rows, stored.where("version < newest"))
+    """In one commit, store `rows` and empty every key whose rows have a lower version than `newest` gives its race."""
+    revised = newest.where(F.col("version") > FIRST_VERSION).withColumnRenamed("version", "newest")
+    table.replace(rows, table.near(revised).read().join(revised, RACE).where("version < newest"))
 
 
 def next_delivery(rows: DataFrame, delivered: DataFrame) -> DataFrame:
     """What a stream that has had `delivered` must get to stand for `rows`, whose first column is their id.
 
-    A race that has only grown gets its new rows. One in which a row has changed or gone is sent whole, as a new version.
+    A race that has only grown gets its new rows. One with a changed or lost row is sent whole, as a new version.
     """
     id_column, newest = rows.columns[0], newest_versions(delivered)
     sent = delivered.join(newest, RACE_VERSION, "left_semi").dropna(subset=id_column)
