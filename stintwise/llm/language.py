@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.batches import slices
 from stintwise.llm.char_ngrams import TEXT_BYTES_AT_ONCE, CharNgrams
-from stintwise.llm.columns import private_name
+from stintwise.llm.columns import private_name, uniform
 from stintwise.llm.ftrl import Ftrl
 from stintwise.llm.scratch import scratch_tables
-from stintwise.session import overridden
 from stintwise.workspace import ship_library
 
 UNDETERMINED = "und"
 MAX_WEIGHTS = 1 << 24
 _SHARD_BYTES = 4 << 20
+_BANDS_PER_OCTAVE = 32
 _TEMPERATURES = [2 ** (step / 8) for step in range(-48, 49)]
 # Changes are added up as whole multiples of this, so that the model does not depend on the order of the additions.
 _QUANTUM = 2.0**-32
@@ -107,20 +107,22 @@ def train_language_model(docs: DataFrame, training: LanguageTraining = LanguageT
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).toDF("lang", "text")
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    last_draws = _last_draws(drawn, training)
-    languages, ngrams = sorted(last_draws), training.ngrams
+    drawn = labelled.withColumn("draw", uniform(F.col("text")))
+    drawn = drawn.withColumn("band", F.floor(F.log2("draw") * _BANDS_PER_OCTAVE))
+    last_bands = _last_bands(drawn, training)
+    languages, ngrams = sorted(last_bands), training.ngrams
     unfitted = np.zeros((ngrams.features_n, len(languages)))
     model = LanguageModel(languages, ngrams, ngrams.inverse_frequencies(labelled), unfitted)
     if not languages:
         return model
 
     label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    chosen = drawn.where(F.col("draw") <= F.get(F.lit([last_draws[language] for language in languages]), label))
+    chosen = drawn.where(F.col("band") <= F.get(F.lit([last_bands[language] for language in languages]), label))
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    sample = chosen.select(label.alias("label"), "draw", "text").distinct()
+    ranked = chosen.select(label.alias("label"), "draw", "text").distinct().withColumn("place", place)
+    sample = ranked.where(F.col("place") <= training.max_texts_per_language)
     with scratch_tables(docs.sparkSession) as scratch:
-        sample = scratch.save(sample.withColumn("held_back", place % training.calibrate_every == 0))
+        sample = scratch.save(sample.withColumn("held_back", F.col("place") % training.calibrate_every == 0))
         model = replace(model, weights=_fit(sample.where("NOT held_back"), model, training))
         return replace(model, temperature=_best_temperature(sample.where("held_back"), model))
 
@@ -133,23 +135,24 @@ def _sum_of_odds(logits: Column, temperature: Column) -> Column:
     return F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit / temperature))
 
 
-def _last_draws(drawn: DataFrame, training: LanguageTraining) -> dict[str, int]:
-    """The highest draw in each language's sample. Each task passes on only its own lowest draws to be ranked."""
-    most, max_languages = training.max_texts_per_language, MAX_WEIGHTS // training.ngrams.features_n
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= most)
-    with overridden(drawn.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(most)}):
-        last_draws = dict(lowest.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(max_languages + 1))
-    if len(last_draws) > max_languages:
+def _last_bands(drawn: DataFrame, training: LanguageTraining) -> dict[str, int]:
+    """The band of draws in which each language's sample ends. Only the counts of the bands are brought together."""
+    bands = drawn.groupBy("lang", "band").agg(F.count_distinct("draw").alias("texts_n"))
+    before = F.sum("texts_n").over(Window.partitionBy("lang").orderBy("band")) - F.col("texts_n")
+    needed = bands.withColumn("before", before).where(F.col("before") < training.max_texts_per_language)
+    max_languages = MAX_WEIGHTS // training.ngrams.features_n
+    last_bands = dict(needed.groupBy("lang").agg(F.max("band")).orderBy("lang").take(max_languages + 1))
+    if len(last_bands) > max_languages:
         raise ValueError(f"more than {max_languages} languages need fewer than {training.ngrams.hash_bits} hash bits")
-    return last_draws
+    return last_bands
 
 
 def _fit(sample: DataFrame, model: LanguageModel, training: LanguageTraining) -> np.ndarray:
     shards_n = math.ceil((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _SHARD_BYTES)
     # Draws are lowest in the largest languages, so another hash mixes the languages within each shard.
     mixed = sample.select("label", "text", F.xxhash64("draw", "label").alias("turn"))
-    shards = mixed.withColumn("shard", F.pmod("turn", F.lit(shards_n))).repartition(shards_n, "shard").groupBy("shard")
+    dealt = mixed.withColumn("shard", F.pmod("turn", F.lit(shards_n)).cast("int"))
+    shards = dealt.repartitionById(shards_n, "shard").groupBy("shard")
     state = np.zeros((2, *model.weights.shape))
     for _ in range(training.passes):
         start = sample.sparkSession.sparkContext.broadcast((model.idf, state))
