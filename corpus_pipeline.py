@@ -33,7 +33,10 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document taken twice is two equal rows; one without words is not taken."""
+    """Bring the sources to their weights. A document taken twice is two equal rows; one without words is not taken.
+
+    Ties in the draw go to the smaller id, so a rerun takes the same documents.
+    """
     return mix_sources(docs, **MIX)
 
 
