@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.keys import RACE
 from stintwise.operators.results import stack
 
 
@@ -14,10 +13,10 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")
 
 
-def race_stamps(*tables: DataFrame) -> DataFrame:
-    """Each race's `rows_n` in all tables, and its `stamp`: the sum of their hashes. Order is ignored, repeats count."""
-    hashed = (rows.select(*RACE, row_hash(rows.columns).cast("decimal(20,0)").alias("stamp")) for rows in tables)
-    return stack(hashed).groupBy(*RACE).agg(F.sum("stamp").alias("stamp"), F.count("*").alias("rows_n"))
+def key_stamps(key: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """Each key's `rows_n` in all tables, and its `stamp`: the sum of their hashes. Order is ignored, repeats count."""
+    hashed = (rows.select(*key, row_hash(rows.columns).cast("decimal(20,0)").alias("stamp")) for rows in tables)
+    return stack(hashed).groupBy(*key).agg(F.sum("stamp").alias("stamp"), F.count("*").alias("rows_n"))
 
 
 def differing_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -33,6 +33,7 @@ from stintwise.plans.season import (
     season_features_selected,
     write_season_features,
 )
+from stintwise.plans.storing import store_input_tables, stored_season_features
 
 __all__ = [
     "annotated_laps",
@@ -65,6 +66,8 @@ __all__ = [
     "season_features_selected",
     "stint_outlier_filter",
     "stint_trim_variants",
+    "store_input_tables",
+    "stored_season_features",
     "text_lap_features",
     "write_season_features",
 ]

@@ -10,7 +10,7 @@ from stintwise.operators.corrections import (
     unusable_corrections,
     with_corrections,
 )
-from stintwise.operators.stamps import race_stamps
+from stintwise.operators.stamps import key_stamps
 from stintwise.operators.timing_feed import TimingFeed, only_races
 from stintwise.options import CleanAirOptions
 from stintwise.plans.archive import LapArchive
@@ -40,7 +40,7 @@ def recompute_corrected_races(
     """
     feed, decisive = read_timing_feed(spark, data_dir), _read_decisive(spark, data_dir)
     output_dir, touched = output_folder(spark, output_dir, "recompute_corrected_races"), _touched_races(decisive)
-    inputs = race_stamps(feed.laps, feed.exports, decisive)
+    inputs = key_stamps(RACE, feed.laps, feed.exports, decisive)
     stamps = checkpoint(inputs.select(*RACE, F.xxhash64("stamp", F.lit(repr(options))).alias("stamp")))
     uncorrected = feed.features(options).withColumn("recomputed", F.lit(False))
     table = KeyedTable(spark, f"{output_dir}/corrected_features", RACE, uncorrected.schema)

@@ -18,7 +18,7 @@ from stintwise.keys import RACE, RACE_FEED
 from stintwise.operators.calendar import current_schedules, race_events, require_schedules, select_races, to_calendar
 from stintwise.operators.groups import Layout
 from stintwise.operators.results import BAD_FILE, BAD_KEY, BAD_PAGE, as_results, attach_calendar, is_reportable, stack
-from stintwise.operators.stamps import race_stamps
+from stintwise.operators.stamps import key_stamps
 from stintwise.operators.timing_feed import TimingFeed, only_races
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, CleanAirOptions, SeasonOptions, parse_rounds
 from stintwise.plans.features import page_outcomes
@@ -28,7 +28,7 @@ from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import save_table
 from stintwise.sources.json_feed import check_lap_pages
 from stintwise.sources.schemas import DATASET_COLUMNS, RESULT_TYPES, ddl
-from stintwise.sources.tables import read_table, table_layout, unreadable_races
+from stintwise.sources.tables import imported_table, read_table, unreadable_races
 from stintwise.workspace import checkpoint, output_folder, temporary_folder
 
 RACES_PER_SAVE = 100_000
@@ -106,23 +106,26 @@ class SeasonRun:
     def save_in_parts(self, table: KeyedTable, pending: DataFrame) -> Iterator[DataFrame]:
         """Compute and save `pending` rows of `stamped_work` part by part, and yield each part once it is stored.
 
-        A feed that takes several parts has its input dealt into a folder for each first, so it is scanned only once.
+        However many parts a feed takes, its input is scanned only once. A stored table is taken some buckets at a time,
+        and a plain one is first dealt into a folder per part.
         """
         attempt = 1 + ((table.read().agg(F.max("attempt")).first()[0] or 0) if table.exists() else 0)
         counts = pending.groupBy("dataset", "year").count().collect()
         largest = dict(self._inputs.groupBy("dataset").max("rows_n").collect())
         for dataset in self.options.datasets:
-            parts_n, part = self._parts({year: races_n for feed, year, races_n in counts if feed == dataset})
+            stored, work = self._stored(dataset), pending.where(F.col("dataset") == dataset)
+            races_in = {year: races_n for feed, year, races_n in counts if feed == dataset}
+            parts_n, part = self._parts(races_in, stored.bucket() if stored else F.xxhash64(*RACE))
             layout = Layout(largest.get(dataset, 0), together=parts_n == 1 and self._layout(dataset).together)
-            work = pending.where(F.col("dataset") == dataset)
             rows = self.chosen_rows(_LAP_TABLES[dataset]).withColumn("part", part)
             with temporary_folder(self.spark) as folder:
-                if parts_n > 1:
+                if parts_n > 1 and not stored:
                     wanted = rows.join(work, RACE, "left_semi").hint("rebalance", "part")
                     rows = save_table(wanted, folder, dataset, partition_by=["part"])
                 for number in range(parts_n):
                     due = work.where(part == number)
-                    results = self._feed_results(due, dataset, rows.where(F.col("part") == number).drop("part"), layout)
+                    own = stored.near(due).read() if stored else rows.where(F.col("part") == number).drop("part")
+                    results = self._feed_results(due, dataset, select_races(own, self.options), layout)
                     table.replace(results.withColumn("attempt", F.lit(attempt)), due)
                     yield due
 
@@ -146,7 +149,7 @@ class SeasonRun:
     @cached_property
     def _unreadable(self) -> list[DataFrame]:
         """The chosen races whose export could not be imported: one table, or none if nothing was ever imported."""
-        races = None if "timing_laps" in self.tables else unreadable_races(self.spark, self.data_dir)
+        races = None if _LAP_TABLES[TIMING_FEED] in self.tables else unreadable_races(self.spark, self.data_dir)
         return [] if races is None else [select_races(races, self.options)]
 
     @cached_property
@@ -155,13 +158,17 @@ class SeasonRun:
 
         def stamps(dataset: str) -> DataFrame:
             faults = self._unreadable if dataset == TIMING_FEED else ()
-            return race_stamps(*map(self.chosen_rows, _INPUT_TABLES[dataset]), *faults)
+            return key_stamps(RACE, *map(self.chosen_rows, _INPUT_TABLES[dataset]), *faults)
 
         return checkpoint(stack(stamps(feed).withColumn("dataset", F.lit(feed)) for feed in self.options.datasets))
 
-    def _layout(self, dataset: str) -> Layout:
+    def _stored(self, dataset: str) -> KeyedTable | None:
         table = _LAP_TABLES[dataset]
-        return Layout() if table in self.tables else table_layout(self.spark, self.data_dir, table)
+        return None if table in self.tables else imported_table(self.spark, self.data_dir, table)
+
+    def _layout(self, dataset: str) -> Layout:
+        stored = self._stored(dataset)
+        return stored.layout() if stored else Layout()
 
     def _failing_unreadable(self, outcomes: DataFrame) -> DataFrame:
         for races in self._unreadable:
@@ -172,15 +179,15 @@ class SeasonRun:
     def _whole_seasons(self, rows: DataFrame) -> DataFrame:
         return select_races(rows, replace(self.options, rounds=())).where(F.col("dataset").isin(*self.options.datasets))
 
-    def _parts(self, races_in: Mapping[int, int]) -> tuple[int, Column]:
-        """How many parts a feed takes, and each race's. Small years share a part, and a large year is cut by race."""
+    def _parts(self, races_in: Mapping[int, int], spread: Column) -> tuple[int, Column]:
+        """How many parts a feed takes, and each race's. Small years share one, and a large year is cut by `spread`."""
         choices, parts_n, room = [], 0, 0
         for year, races_n in sorted(races_in.items()):
             own_parts_n = ceil(races_n / self.races_per_save)
             if races_n > room:
                 parts_n, room = parts_n + own_parts_n, self.races_per_save
             room -= races_n
-            own_part = F.pmod(F.xxhash64(*RACE), own_parts_n).cast("int")
+            own_part = F.pmod(spread, own_parts_n).cast("int")
             choices.append(F.when(F.col("year") == year, parts_n - own_parts_n + own_part))
         return parts_n, F.coalesce(*choices) if parts_n > 1 else F.lit(0)
 

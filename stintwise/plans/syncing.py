@@ -19,10 +19,10 @@ from stintwise.operators.results import stack
 from stintwise.plans.importing import create_missing_tables
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import save_table
-from stintwise.sources.files import read_page_files, read_race_list_files, read_schedule_files
+from stintwise.sources.files import MISPLACED, read_page_files, read_race_list_files, read_schedule_files
 from stintwise.sources.json_feed import check_lap_pages, check_race_lists, listed_races, page_timings
 from stintwise.sources.listing import LISTING, list_files, located
-from stintwise.sources.tables import writable_table
+from stintwise.sources.tables import read_table, writable_table
 from stintwise.sources.timing_export import export_notes, read_lap_exports
 from stintwise.workspace import temporary_folder
 
@@ -33,6 +33,7 @@ _TABLES = {
     "pages": ("lap_pages", [*RACE, "page_id"]),
     "race-lists": ("race_lists", [*SEASON, "list_id"]),
 }
+_TO_READ = "action IN ('added', 'replaced')"
 
 
 def sync_downloads(spark: SparkSession, data_dir: str, source: str, duration_unit: str | None = None) -> DataFrame:
@@ -43,36 +44,23 @@ def sync_downloads(spark: SparkSession, data_dir: str, source: str, duration_uni
     quarantined: it gives no events, laps, timings or races until it is written again, and its race fails.
     """
     ledger = KeyedTable(spark, f"{data_dir}/synced_files", ["path"], f"{LISTING}, fault string, columns array<string>")
-    readers = {
-        "schedules": read_schedule_files,
-        "laps": partial(read_lap_exports, duration_unit=duration_unit),
-        "pages": read_page_files,
-        "race-lists": read_race_list_files,
-    }
     with temporary_folder(spark) as scratch:
-        files = save_table(_compared(list_files(spark, source), ledger.read(), source), scratch, "files")
+        files = save_table(_compared(list_files(spark, source), ledger.read(), source), scratch, "compared")
         changed = files.where("action != 'kept'")
-        due = {kind for (kind,) in changed.select("kind").distinct().collect()}
+        kinds = {kind for (kind,) in changed.select("kind").distinct().collect()}
         create_missing_tables(spark, data_dir)
-        if due:
+        if kinds:
             ledger.replace(changed.withColumn("size", F.lit(None)))
-            reports = changed.where("kind IS NULL").select("path", F.lit("misplaced").alias("fault"), "columns")
-            for kind in sorted(due - {None}):
-                of_kind = files.where(F.col("kind") == kind)
-                found = readers[kind](of_kind.where("action IN ('added', 'replaced')").drop("fault", "columns"), scratch)
-                _replace_files(writable_table(spark, data_dir, *_TABLES[kind]), of_kind, found.rows)
-                reports = reports.unionByName(found.reports, allowMissingColumns=True).select(*reports.columns)
-            read = changed.drop("fault", "columns").join(reports, "path", "left")
-            files = save_table(files.where("action = 'kept'").unionByName(read), scratch, "read")
-            if "laps" in due:
+            files = save_table(_take_in(files, kinds, data_dir, scratch, duration_unit), scratch, "read")
+            if "laps" in kinds:
                 _note_exports(writable_table(spark, data_dir, "lap_exports", RACE), files.where("kind = 'laps'"))
-            ledger.replace(files.where("action IN ('added', 'replaced')"), removed=files.where("action = 'removed'"))
+            ledger.replace(files.where(_TO_READ), removed=files.where("action = 'removed'"))
         return save_table(files.select("path", "file_id", "kind", *RACE, "action", "fault"), data_dir, "sync_report")
 
 
 def rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each `file_id` in the tables, its `rows_n` events, laps, timings or races, and if a schedule `has_format`."""
-    stored = {kind: writable_table(spark, data_dir, *table).read() for kind, table in _TABLES.items()}
+    stored = {kind: read_table(spark, data_dir, table, with_notes=True) for kind, (table, _) in _TABLES.items()}
     others = (
         stored["laps"].select("file_id"),
         page_timings(check_lap_pages(stored["pages"])).where("fault IS NULL").select("page_id"),
@@ -97,6 +85,24 @@ def _compared(listed: DataFrame, known: DataFrame, source: str) -> DataFrame:
     return both.withColumns({"action": action, "kind": F.when(folder.isin(*_TABLES), folder)}).drop("before")
 
 
+def _take_in(files: DataFrame, kinds: set, data_dir: str, scratch: str, duration_unit: str | None) -> DataFrame:
+    """Bring the tables of these kinds in line with `files`, and return the files with what reading them has shown."""
+    readers = {
+        "schedules": read_schedule_files,
+        "laps": partial(read_lap_exports, duration_unit=duration_unit),
+        "pages": read_page_files,
+        "race-lists": read_race_list_files,
+    }
+    unread = files.where("action != 'kept'").drop("fault", "columns")
+    reports = files.where(f"{_TO_READ} AND kind IS NULL").select("path", F.lit(MISPLACED).alias("fault"), "columns")
+    for kind in sorted(kinds & readers.keys()):
+        of_kind = F.col("kind") == kind
+        found = readers[kind](unread.where(of_kind).where(_TO_READ), scratch)
+        _replace_files(writable_table(files.sparkSession, data_dir, *_TABLES[kind]), files.where(of_kind), found.rows)
+        reports = reports.unionByName(found.reports, allowMissingColumns=True).select(*reports.columns)
+    return files.where("action = 'kept'").unionByName(unread.join(reports, "path", "left"))
+
+
 def _replace_files(table: KeyedTable, files: DataFrame, rows: DataFrame) -> None:
     """Put `rows` in place of those of the changed `files`. Kept files that share a key with them keep theirs."""
     files = files.withColumns({"page_id": F.col("file_id"), "list_id": F.col("file_id")}).dropna(subset=table.key)

@@ -103,6 +103,10 @@ class KeyedTable:
         places = rows.withColumns(self._place(self._contents())).groupBy("season").agg(F.collect_set("bucket"))
         return replace(self, only={_season_name(season): buckets for season, buckets in places.collect()})
 
+    def bucket(self) -> Column:
+        """The bucket of a row's race."""
+        return self._place(self._contents())["bucket"]
+
     def layout(self) -> Layout:
         """What a job can take as known about the races. Buckets too few to keep the cluster busy are not used."""
         contents = self._contents()

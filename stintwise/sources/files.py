@@ -21,6 +21,7 @@ from stintwise.sources.json_feed import check_lap_pages, check_race_lists
 from stintwise.sources.listing import list_files, named_in, read_files
 from stintwise.sources.saved_results import is_unreadable_csv, split_csv
 
+MISPLACED = "misplaced"
 SEASON_PART_CHARS = 1 << 22
 FILE_COLUMNS = ["path", "file_id", *RACE, "modified_at"]
 _PLACED = ["root", "path", "file_id", "modified_at"]
@@ -36,7 +37,7 @@ class FileRows:
 
 def misplacement(key: Sequence[str]) -> Column:
     """The fault of a file or row of which it is not known where it belongs."""
-    return F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in key)), "misplaced")
+    return F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in key)), MISPLACED)
 
 
 def read_schedule_files(files: DataFrame, scratch: str) -> FileRows:

@@ -11,7 +11,7 @@ from stintwise.operators.timing_feed import TimingFeed
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.json_feed import as_timing_laps, check_lap_pages, page_timings
 from stintwise.sources.schemas import TABLE_SCHEMAS
-from stintwise.workspace import matching_paths
+from stintwise.workspace import folder_bytes, matching_paths
 
 _NOTED_BY_IMPORTS = {"timing_laps": "file_id long", "fresh_schedules": "file_id long", "lap_exports": "fault string"}
 
@@ -25,31 +25,26 @@ def imported_table(spark: SparkSession, data_dir: str, table: str) -> KeyedTable
     return KeyedTable.stored_at(spark, table_path(data_dir, table))
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a plain or an imported table with its declared schema, so that no file is opened to find one."""
-    imported, schema = imported_table(spark, data_dir, table), TABLE_SCHEMAS[table]
+def read_table(spark: SparkSession, data_dir: str, table: str, with_notes: bool = False) -> DataFrame:
+    """Read a plain or an imported table with its declared schema, so that no file is opened to find one.
+
+    `with_notes` adds the columns that only imports fill: the file that a row came from, or the fault of an export.
+    """
+    imported, schema = imported_table(spark, data_dir, table), _schema(table, with_notes)
     if imported:
         return replace(imported, schema=schema).read()
-    return spark.read.schema(schema).parquet(table_path(data_dir, table))
+    return _read_plain(spark, table_path(data_dir, table), schema)
 
 
 def writable_table(spark: SparkSession, data_dir: str, table: str, key: Sequence[str]) -> KeyedTable:
     """An input table in which imports replace rows by `key`. It starts from any plain Parquet files in its folder."""
-    schema = ", ".join(filter(None, [TABLE_SCHEMAS[table], _NOTED_BY_IMPORTS.get(table)]))
-    imported = KeyedTable(spark, table_path(data_dir, table), key, schema, by_race=table == "timing_laps")
-    if not imported.exists() and matching_paths(spark, imported.path):
-        plain = spark.read.schema(schema).parquet(imported.path)
-        # A first import that was cut short has left a segment that does not count.
-        if "segment" not in plain.columns:
-            imported.load(plain)
+    path, schema = table_path(data_dir, table), _schema(table, with_notes=True)
+    imported = KeyedTable(spark, path, key, schema, by_race=table == "timing_laps")
+    if not imported.exists() and matching_paths(spark, path) and folder_bytes(spark, path):
+        imported.load(_read_plain(spark, path, schema))
     return imported
 
 
-def table_layout(spark: SparkSession, data_dir: str, table: str) -> Layout:
-    imported = imported_table(spark, data_dir, table)
-    return imported.layout() if imported else Layout()
-
-
 def unreadable_races(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """The races with an export that could not be imported, or None if none was ever tried."""
     notes = imported_table(spark, data_dir, "lap_exports")
@@ -58,9 +53,23 @@ def unreadable_races(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 def read_timing_feed(spark: SparkSession, data_dir: str) -> TimingFeed:
     laps, exports = (read_table(spark, data_dir, table) for table in ("timing_laps", "lap_exports"))
-    return TimingFeed(laps, exports, table_layout(spark, data_dir, "timing_laps"))
+    imported = imported_table(spark, data_dir, "timing_laps")
+    return TimingFeed(laps, exports, imported.layout() if imported else Layout())
 
 
 def read_page_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pace-only feed's laps, ready to compare with timing laps. A bad page costs only its own timings."""
     return as_timing_laps(page_timings(check_lap_pages(read_table(spark, data_dir, "lap_pages"))))
+
+
+def _schema(table: str, with_notes: bool) -> str:
+    return ", ".join(filter(None, [TABLE_SCHEMAS[table], with_notes and _NOTED_BY_IMPORTS.get(table)]))
+
+
+def _read_plain(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if not matching_paths(spark, f"{path}/segment=*"):
+        return reader.parquet(path)
+    # A first import was cut short, and only what lay there before it counts.
+    before = f"{path}/{{*.parquet,series_id=*,year=*}}"
+    return reader.option("basePath", path).parquet(before) if matching_paths(spark, before) else reader.parquet()

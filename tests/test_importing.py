@@ -14,6 +14,7 @@ import pytest
 from stintwise import SeasonOptions, plans
 from stintwise.keys import RACE
 from stintwise.options import PACE_ONLY_FEED
+from stintwise.plans import season
 from stintwise.plans.importing import (
     create_missing_tables,
     describe_archive,
@@ -240,14 +241,12 @@ def test_season_files_read_in_small_parts_give_the_same_comparison(spark, odd_di
 
 @pytest.fixture(scope="module")
 def archive_dir(spark, odd_dir, tmp_path_factory) -> str:
-    """The odd tables with their laps stored as imports leave them, some of the races twice."""
-    folder, laps = tmp_path_factory.mktemp("archive"), read_table(spark, odd_dir, "timing_laps")
-    for table in Path(odd_dir).glob("*.parquet"):
-        if table.stem != "timing_laps":
-            (folder / table.name).symlink_to(table)
-    for imported in (laps, laps.where("round % 2 = 0")):
-        writable_table(spark, str(folder), "timing_laps", RACE).replace(imported.selectExpr("*", "0L AS file_id"))
-    return str(folder)
+    """The odd tables as stored ones, in which some races have been replaced."""
+    folder = str(tmp_path_factory.mktemp("archive"))
+    plans.store_input_tables(spark, odd_dir, folder)
+    again = read_table(spark, odd_dir, "timing_laps", with_notes=True).where("round % 2 = 0")
+    writable_table(spark, folder, "timing_laps", RACE).replace(again)
+    return folder
 
 
 def test_cleaning_an_archive_neither_counts_nor_shuffles_its_laps(spark, odd_dir, archive_dir):
@@ -266,3 +265,9 @@ def test_oversized_race_in_an_archive_is_still_spread(spark, odd_dir, archive_di
         gaps = plans.gap_to_car_ahead(spark, archive_dir)
         assert "Union" in gaps._jdf.queryExecution().executedPlan().toString()
         assert_matches_definition(gaps, odd_dir, "gap_to_car_ahead")
+
+
+def test_archive_is_run_in_parts_without_being_copied(spark, odd_dir, archive_dir, monkeypatch):
+    monkeypatch.setattr(season, "save_table", None)
+    result = plans.season_features(spark, archive_dir, races_per_save=9)
+    assert_matches_definition(result, odd_dir, "season_features")

@@ -111,3 +111,16 @@ def test_one_year_is_saved_in_several_parts(spark, tmp_path, output_dir):
     write_tables(Path(data_dir), fresh_schedules=map(event, rounds))
     assert len(list(saves)) == 2
     assert_same_rows(table.read().select("round", "valid_laps_n").collect(), [(number, 1) for number in rounds])
+
+
+def test_stored_tables_take_only_the_races_that_differ_and_the_run_computes_only_those(spark, versions, output_dir):
+    options = SeasonOptions(2021, 2021)
+    plans.stored_season_features(spark, versions[0], output_dir, options)
+    report = plans.store_input_tables(spark, versions[1], f"{output_dir}/tables").drop("year")
+    expected = [("timing_laps", 14, 4, 2), ("lap_corrections", 2, 2, 0), ("fresh_schedules", 4, 1, 1)]
+    assert_same_rows(report.collect(), expected)
+
+    result = plans.stored_season_features(spark, versions[1], output_dir, options)
+    assert_matches_definition(result, versions[1], "season_features")
+    attempts = results_table(spark, output_dir).read().where(f"dataset = '{TIMING_FEED}'").select("round", "attempt")
+    assert_same_rows(attempts.collect(), [(1, 1), (3, 2), (4, 2), (5, 2)])

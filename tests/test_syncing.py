@@ -2,12 +2,13 @@
 
 import json
 import os
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from stintwise import SeasonOptions
+from stintwise import SeasonOptions, plans
 from stintwise.cli import main
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED
 from stintwise.plans import syncing
@@ -141,3 +142,14 @@ def test_missing_folder_is_not_taken_for_an_empty_one(spark, tmp_path, output_di
         sync_downloads(spark, output_dir, str(tmp_path / "mistyped"))
     (tmp_path / "empty").mkdir()
     assert sync_downloads(spark, output_dir, str(tmp_path / "empty")).isEmpty() and outcomes(spark, output_dir) == []
+
+
+def test_run_of_one_year_opens_no_stored_file_of_another(spark, source, output_dir):
+    for kind in ("laps", "pages"):
+        shutil.copytree(source / kind / SEASON, source / kind / "series_id=1/year=2022")
+    sync_downloads(spark, output_dir, str(source))
+    others = list(Path(output_dir).glob("*/*/season=2022/*/*.parquet"))
+    for file in others:
+        file.write_text("no Parquet")
+    assert {file.parts[-5] for file in others} >= {"timing_laps.parquet", "lap_pages.parquet"}
+    assert plans.season_features(spark, output_dir, options=SeasonOptions(2021, 2021)).count() == 7
