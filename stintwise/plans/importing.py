@@ -54,7 +54,7 @@ def import_laps(spark: SparkSession, data_dir: str, source: str, duration_unit:
         # The notes go first: should the import stop in between, no lap is left without the note on its nulls.
         writable_table(spark, data_dir, "lap_exports", RACE).replace(notes)
         writable_table(spark, data_dir, "timing_laps", RACE).replace(found.rows, removed=notes)
-        return _quarantine(found, data_dir, "timing_laps")
+        return quarantine(found.reports, data_dir, "timing_laps")
 
 
 def describe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,11 @@ def import_season_files(spark: SparkSession, data_dir: str, source: str) -> None
     writable_table(spark, data_dir, "feature_files", ["series_id", "folder", "file_name"]).replace(files)
 
 
+def quarantine(reports: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Save and return the `path`, race and `fault` of each file that has one."""
+    return save_table(reports.dropna(subset="fault").select("path", *RACE, "fault"), data_dir, f"quarantine/{name}")
+
+
 def _import(
     spark: SparkSession,
     data_dir: str,
@@ -104,9 +109,4 @@ def _import(
     with temporary_folder(spark) as scratch:
         found = read(list_files(spark, source), scratch)
         writable_table(spark, data_dir, table, key).replace(found.rows)
-        return _quarantine(found, data_dir, table)
-
-
-def _quarantine(found: FileRows, data_dir: str, table: str) -> DataFrame:
-    faulty = found.reports.dropna(subset="fault").select("path", *RACE, "fault")
-    return save_table(faulty, data_dir, f"quarantine/{table}")
+        return quarantine(found.reports, data_dir, table)

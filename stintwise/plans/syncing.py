@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stintwise.keys import RACE, SEASON
 from stintwise.operators.results import stack
-from stintwise.plans.importing import create_missing_tables
+from stintwise.plans.importing import create_missing_tables, quarantine
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sinks.tables import save_table
 from stintwise.sources.files import MISPLACED, read_page_files, read_race_list_files, read_schedule_files
@@ -41,7 +41,8 @@ def sync_downloads(spark: SparkSession, data_dir: str, source: str, duration_uni
 
     Returns, and saves as `sync_report`, a row per file that is or was there: its `path`, `kind` and race, its `action`
     (`added`, `replaced` because its size or time differs, `removed` or `kept`) and its `fault`. A file with a fault is
-    quarantined: it gives no events, laps, timings or races until it is written again, and its race fails.
+    listed in `quarantine/downloads`. It gives no events, laps, timings or races until it is written again, and its
+    race fails.
     """
     ledger = KeyedTable(spark, f"{data_dir}/synced_files", ["path"], f"{LISTING}, fault string, columns array<string>")
     with temporary_folder(spark) as scratch:
@@ -55,6 +56,7 @@ def sync_downloads(spark: SparkSession, data_dir: str, source: str, duration_uni
             if "laps" in kinds:
                 _note_exports(writable_table(spark, data_dir, "lap_exports", RACE), files.where("kind = 'laps'"))
             ledger.replace(files.where(_TO_READ), removed=files.where("action = 'removed'"))
+        quarantine(files, data_dir, "downloads")
         return save_table(files.select("path", "file_id", "kind", *RACE, "action", "fault"), data_dir, "sync_report")
 
 

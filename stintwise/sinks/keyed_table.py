@@ -116,8 +116,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Merge each year into one segment, which reads as a plain scan, and remove what this run has superseded."""
-        contents = self._contents()
-        self._merge(contents, {season: segments for season, segments in contents.seasons.items() if len(segments) > 1})
+        self._merge_all(self._contents())
         self._segments.retire()
 
     def superseded_folders(self) -> list[str]:
@@ -145,7 +144,7 @@ class KeyedTable:
         contents = self._contents()
         if contents.key != list(self.key):
             # The changes so far take effect under the key that they were made with.
-            self._merge(contents, contents.seasons)
+            self._merge_all(contents)
             contents.key = list(self.key)
         self._write(change, contents, {})
         seasons = contents.seasons
@@ -160,6 +159,9 @@ class KeyedTable:
             for segment, season, size in self._scan(unknown, contents).groupBy("segment", "season").count().collect():
                 seasons[_season_name(season)][f"{segment:09d}"] = size
 
+    def _merge_all(self, contents: Contents) -> None:
+        self._merge(contents, {season: segments for season, segments in contents.seasons.items() if len(segments) > 1})
+
     def _merge(self, contents: Contents, newest: Seasons) -> None:
         if not newest:
             return
