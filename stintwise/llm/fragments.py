@@ -45,7 +45,7 @@ def map_fragments(
     # The sort makes a task that is run again cut the same slices, and so send every entry the same way.
     ordered = docs.sortWithinPartitions("doc_id")
     dealt = map_slices(ordered, lambda part: _deal(*entries_of(part), fragments_n), f"fragment int, {lists}")
-    return dealt.groupBy("fragment").applyInArrow(function, schema)
+    return dealt.repartitionById(fragments_n, "fragment").groupBy("fragment").applyInArrow(function, schema)
 
 
 def lists_per_document(rows: DataFrame, value: str, name: str) -> DataFrame:

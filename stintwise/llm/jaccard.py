@@ -6,7 +6,8 @@ The global order of n-grams is that of their 64-bit fingerprints, and it is cut
    with too few shared ones can link with nothing. That is most of a corpus.
 2. Copies become one set, which stands for them all.
 3. Two sets can only link if they have one of their rarest n-grams in common, early enough in both (the prefix and
-   position filters of Xiao et al., 2008). That gives the candidates.
+   position filters of Xiao et al., 2008). That gives the candidates, and bitmaps rule out most of the false ones
+   before any n-gram is moved for them.
 4. Sets are cut into one segment per fragment. A pair's overlap is counted in each fragment separately, and summed.
 
 Components do not need every link. Each set is first tried against the most typical holder of its rare n-grams, which
@@ -20,15 +21,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.llm.batches import flat_values, map_slices
+from stintwise.llm.bitmaps import bitmap_of, least_difference
 from stintwise.llm.columns import ids_and_texts, one_row_per_id
 from stintwise.llm.components import connected_components
 from stintwise.llm.fragments import Entries, lists_per_document, map_fragments, run_starts
 from stintwise.llm.scratch import Scratch, keep, scratch_tables
 from stintwise.llm.word_arrays import fingerprint_runs, hash_words
+from stintwise.operators.groups import join_many_to_many
 
 _PAIR = ["set_id", "size", "other_id", "other_size"]
 
@@ -139,14 +142,20 @@ class _Corpus:
         return docs.withColumn("digest", F.struct(*lanes))
 
     def _by_rarity(self, sets: DataFrame) -> DataFrame:
-        """Keep the n-grams that other sets have too, rarest first. `typicality` is their mean number of holders."""
+        """Keep the n-grams that other sets have too, rarest first. `typicality` is their mean number of holders.
+
+        Of n-grams that the very same sets hold, as those of a shared passage are, only the first `opens` any overlap.
+        """
         postings = sets.select("set_id", "size", F.explode("ngrams").alias("ngram"))
-        holders = self._save(postings.groupBy("ngram").agg(F.count("*").alias("holders")).where("holders > 1"))
+        who = F.bit_xor(F.xxhash64("set_id")).alias("who")
+        held = postings.groupBy("ngram").agg(F.count("*").alias("holders"), who)
+        opens = F.col("ngram") == F.min("ngram").over(Window.partitionBy("holders", "who"))
+        holders = self._save(held.where("holders > 1").select("ngram", "holders", opens.alias("opens")))
         counted = postings.join(holders, "ngram").repartition("set_id").groupBy("set_id", "size")
-        return counted.agg(
-            F.sort_array(F.collect_list(F.struct("holders", "ngram")))["ngram"].alias("ngrams"),
-            (F.sum("holders") / F.col("size")).alias("typicality"),
-        ).where(self._may_link())
+        in_order = F.sort_array(F.collect_list(F.struct("holders", "ngram", "opens")))
+        typicality = (F.sum("holders") / F.col("size")).alias("typicality")
+        ordered = counted.agg(in_order["ngram"].alias("ngrams"), in_order["opens"].alias("opens"), typicality)
+        return ordered.where(self._may_link()).withColumn("bitmap", bitmap_of("ngrams"))
 
     def _prefixes(self) -> DataFrame:
         """A row for each n-gram that could be the first which its set has in common with a linked one.
@@ -156,9 +165,10 @@ class _Corpus:
         percent, shared = self._similarity.percent, F.size("ngrams").cast("long")
         least_overlap = F.expr(f"(size * {percent} + 99) div 100")
         prefix = F.slice("ngrams", 1, (shared - least_overlap + 1).cast("int"))
-        rows = self._sets.select("*", shared.alias("shared"), F.posexplode(prefix).alias("before", "ngram"))
+        openers = F.transform(prefix, lambda ngram, at: F.when(F.get("opens", at), ngram))
+        rows = self._sets.select("*", shared.alias("shared"), F.posexplode(openers).alias("before", "ngram"))
         reach = F.expr(f"(shared - before) * {100 + percent} div {percent} - size")
-        return rows.select("ngram", "set_id", "size", reach.alias("reach"), "typicality")
+        return rows.select("ngram", "set_id", "size", reach.alias("reach"), "typicality").dropna(subset="ngram")
 
     def leader_pairs(self) -> DataFrame:
         """The candidates in which one set is the most typical holder of an n-gram of both prefixes."""
@@ -166,23 +176,34 @@ class _Corpus:
         best = F.max(F.struct("typicality", "set_id", "size", "reach")).alias("best")
         leaders = self._save(prefixes.groupBy("ngram").agg(best).select("ngram", "best.*").drop("typicality"))
         met = prefixes.join(leaders.toDF("ngram", "other_id", "other_size", "other_reach"), "ngram")
-        return met.where("set_id != other_id AND other_size <= reach AND size <= other_reach").select(*_PAIR).distinct()
+        in_reach = met.where("set_id != other_id AND other_size <= reach AND size <= other_reach")
+        return self._plausible(in_reach.select(*_PAIR).distinct())
 
     def pairs_across(self, roots: DataFrame) -> DataFrame:
         """All candidates whose `root` and `other_root` differ, the smaller set being the other one.
 
         A set meets each component that holds one of its n-grams before it meets any member, so the pairs inside a
-        component, and those with a component that is out of reach, are never formed.
+        component, and those with a component that is out of reach, are never formed. An n-gram that makes many pairs
+        is split over several tasks.
         """
         prefixes = self._save(_with_roots(self._prefixes(), roots).select("ngram", "root", "set_id", "size", "reach"))
         others = prefixes.where("reach >= size").toDF("ngram", "other_root", "other_id", "other_size", "other_reach")
         limits = F.min("other_size").alias("smallest"), F.max("other_reach").alias("widest")
         components = self._save(others.groupBy("ngram", "other_root").agg(*limits))
-        met = prefixes.join(components, "ngram")
+        met = join_many_to_many(prefixes, components, ["ngram"])
         probes = met.where("root != other_root AND smallest <= least(size, reach) AND size <= widest")
-        pairs = probes.join(others, ["ngram", "other_root"]).where("other_size <= reach AND size <= other_reach")
+        pairs = join_many_to_many(self._save(probes.drop("smallest", "widest")), others, ["ngram", "other_root"])
+        pairs = pairs.where("other_size <= reach AND size <= other_reach")
         once = pairs.where("other_size < size OR other_size = size AND other_id < set_id")
-        return once.select(*_PAIR, "root", "other_root").distinct()
+        return self._plausible(once.select(*_PAIR, "root", "other_root").distinct())
+
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose bitmaps leave room for enough overlap."""
+        bitmaps = self._sets.select("set_id", F.size("opens").alias("shared"), "bitmap")
+        both = pairs.join(bitmaps, "set_id").join(bitmaps.toDF("other_id", "other_shared", "other_bitmap"), "other_id")
+        unshared = least_difference(F.col("bitmap"), F.col("other_bitmap"))
+        most = (F.col("shared") + F.col("other_shared") - unshared) / 2
+        return both.where(self._similarity.is_enough(most, F.col("size"), F.col("other_size"))).select(*pairs.columns)
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their `overlap`: the sum of what their segments share in each fragment."""

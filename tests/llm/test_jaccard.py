@@ -2,11 +2,15 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from stintwise.llm import jaccard
+from stintwise.llm.bitmaps import bitmap_of, least_difference
 from stintwise.llm.components import BLOCK_LINKS, connected_components
 from stintwise.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_components, similar_pairs
 from stintwise.llm.queries import near_duplicates
 from stintwise.llm.scratch import scratch_tables
+from stintwise.workspace import ship_library
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, prose, split, table, with_clashing
 
 
@@ -57,6 +61,37 @@ def test_components_equal_brute_force(spark):
     assert sorted(rows) == list(zip(ids, map(len, sets), roots))
 
 
+def test_bitmaps_of_any_two_lengths_never_overstate_a_difference(spark):
+    chance, pairs = random.Random(2), []
+    for _ in range(300):
+        elements = [chance.getrandbits(64) - 2**63 for _ in range(chance.choice([1, 40, 100, 900]))]
+        pairs.append((elements[chance.randrange(len(elements)) :], elements[: 1 + chance.randrange(len(elements))]))
+    ship_library(spark)
+    sets = table(spark, pairs, "one array<long>, other array<long>")
+    bitmaps = sets.withColumns({name: bitmap_of(name) for name in sets.columns})
+    least = [row[0] for row in bitmaps.select(least_difference(F.col("one"), F.col("other"))).collect()]
+    true = [len(set(one) ^ set(other)) for one, other in pairs]
+    assert all(bound <= difference for bound, difference in zip(least, true)) and sum(least) > sum(true) / 4
+
+
+def test_texts_made_of_shared_passages_move_their_ngrams_for_few_pairs(spark, group_limit, monkeypatch):
+    def counting_links(corpus, pairs):
+        tried.append(pairs.count())
+        return links(corpus, pairs)
+
+    chance, passages = random.Random(4), [" ".join(prose(seed, 60)) for seed in range(40)]
+    texts = [" ".join(chance.sample(passages, 10)) for _ in range(400)]
+    texts += [f"{text} {passages[0]}" for text in texts[:20]]
+    tried, links = [], jaccard._Corpus.links
+    monkeypatch.setattr(jaccard._Corpus, "links", counting_links)
+    with group_limit(500):
+        rows = near_duplicate_components(table(spark, enumerate(texts))).collect()
+
+    true_links = brute_force_links([shingles(text, 5) for text in texts], 80)
+    assert [row.component_id for row in sorted(rows)] == smallest_reachable(range(len(texts)), true_links)
+    assert 20 <= len(true_links) <= sum(tried) < len(texts)
+
+
 def test_pairs_and_members_hold_every_link_and_no_other(spark):
     texts = tangled_texts()
     pairs, members = similar_pairs(table(spark, enumerate(texts)), Similarity(3, percent=65, fragment_bits=4))
