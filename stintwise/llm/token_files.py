@@ -8,6 +8,7 @@ Every attempt of a task writes under a name of its own, and a file counts only i
 lost executor or a speculative task can leave a stray file, but never a wrong one. `files` is written last.
 """
 
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -99,22 +100,45 @@ def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Lis
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(tokenizer.encode, add_special_tokens=False)
-
-    def encode_words(words: list[bytes]) -> pa.ListArray:
-        parts = []
-        for at in range(0, len(words), _WORDS_AT_ONCE):
-            some = [word.decode(errors="replace") for word in words[at : at + _WORDS_AT_ONCE]]
-            encoding = encode(some, is_pretokenized=True)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            parts.append(pa.ListArray.from_arrays(offsets_of(lengths), pa.array(encoding.ids, pa.int32())))
-        return pa.concat_arrays(parts)
-
     if by_word:
-        cache = PieceCache(encode_words)
+        cache = PieceCache(_WordEncoder(tokenizer).encode)
         return lambda texts: cache.encode(*split_words(texts))
     return lambda texts: pa.array([encode(text.decode(errors="replace")).ids for text in utf8_values(texts)], ID_LISTS)
 
 
+class _WordEncoder:
+    """The ids of each of many words."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._tokenizer = tokenizer
+        self._word_ends = [token for entry, token in tokenizer.get_vocab().items() if suffix and entry.endswith(suffix)]
+        self._ends_word = np.isin(np.arange(tokenizer.get_vocab_size()), self._word_ends)
+
+    def encode(self, pieces: list[bytes]) -> pa.ListArray:
+        words = np.array([piece.decode(errors="replace") for piece in pieces], object)
+        joinable = np.fromiter(map(str.isalpha, words), bool) & bool(self._word_ends)
+        parts = [
+            encode(chosen[at : at + _WORDS_AT_ONCE].tolist())
+            for chosen, encode in ((words[~joinable], self._apart), (words[joinable], self._joined))
+            for at in range(0, len(chosen), _WORDS_AT_ONCE)
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(joinable, kind="stable"), kind="stable"))
+
+    def _apart(self, words: list[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return pa.ListArray.from_arrays(offsets_of(lengths), pa.array(encoding.ids, pa.int32()))
+
+    def _joined(self, words: list[str]) -> pa.ListArray:
+        """As one text without offsets, which is a third faster, if the tokens that end words tell them apart."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._apart(words)
+
+
 def _write_range(
     uri: str, definition: Broadcast, tokenization: Tokenization, chunk_ids: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
