@@ -90,7 +90,8 @@ def token_file_round_trip(
 ) -> DataFrame:
     """Write the documents as files of token ids, and report each one's place and checksum as read back from them."""
     folder = output_folder(spark, output_dir, "token_files")
-    tokenization = Tokenization(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1, by_word=True)
+    definition = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    tokenization = Tokenization(definition, end_id=1, by_word=True, parted_marks=".,:;!?")
     write_token_files(read_corpus_table(spark, data_dir), folder, tokenization)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

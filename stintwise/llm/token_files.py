@@ -30,7 +30,7 @@ from stintwise.llm.columns import ids_and_texts
 from stintwise.llm.piece_cache import ID_LISTS, PieceCache
 from stintwise.llm.planes import CHUNK_IDS, PlaneReader, PlaneWriter
 from stintwise.llm.scratch import STEP_SETTINGS
-from stintwise.llm.word_arrays import split_words
+from stintwise.llm.word_arrays import split_off_marks, split_words
 from stintwise.session import overridden
 from stintwise.workspace import arrow_uri, ship_library
 
@@ -38,6 +38,7 @@ _DOCUMENTS = "doc_id long, file string, offset long, n_tokens long"
 _FILES = "file string, file_start long"
 _READ_BACK = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 _WORDS_AT_ONCE = 2048
+_CACHE_BYTES, _TEXT_BYTES_AT_ONCE = 64 << 20, 4 << 20
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,13 @@ class Tokenization:
         path: A JSON file of the `tokenizers` library.
         end_id: Appended to every document.
         by_word: The tokenizer drops white space and never looks across it, so each distinct word is encoded once.
+        parted_marks: It also parts these ASCII marks from a letter before them, which leaves fewer distinct words.
     """
 
     path: str
     end_id: int
     by_word: bool = False
+    parted_marks: str = ""
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenization: Tokenization, chunk_ids: int = CHUNK_IDS) -> None:
@@ -95,14 +98,14 @@ def _table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 
-def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
+def _text_encoder(definition: str, tokenization: Tokenization) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(tokenizer.encode, add_special_tokens=False)
-    if by_word:
-        cache = PieceCache(_WordEncoder(tokenizer).encode)
-        return lambda texts: cache.encode(*split_words(texts))
+    if tokenization.by_word:
+        cache = PieceCache(_WordEncoder(tokenizer).encode, _CACHE_BYTES)
+        return lambda texts: cache.encode(*split_off_marks(*split_words(texts), tokenization.parted_marks))
     return lambda texts: pa.array([encode(text.decode(errors="replace")).ids for text in utf8_values(texts)], ID_LISTS)
 
 
@@ -142,11 +145,11 @@ class _WordEncoder:
 def _write_range(
     uri: str, definition: Broadcast, tokenization: Tokenization, chunk_ids: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts = slices(batches, "text")
+    parts = slices(batches, "text", _TEXT_BYTES_AT_ONCE)
     first = next(parts, None)
     if first is None:
         return
-    encode = built_once(definition, partial(_text_encoder, by_word=tokenization.by_word))
+    encode = built_once(definition, partial(_text_encoder, tokenization=tokenization))
     file_system, folder = FileSystem.from_uri(uri)
     file_system.create_dir(folder)
     name = f"{TaskContext.get().partitionId():010d}-{uuid.uuid4().hex}.ids"

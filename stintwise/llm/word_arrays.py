@@ -19,6 +19,21 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(filled), offsets_of(filled)[pieces.offsets.to_numpy()]
 
 
+def split_off_marks(words: pa.Array, offsets: np.ndarray, marks: str) -> tuple[pa.Array, np.ndarray]:
+    """The same, with each of the ASCII `marks` a word of its own where it ends one and follows an ASCII letter."""
+    if not (marks and len(words)):
+        return words, offsets
+    words = words.cast(pa.string())
+    _, bounds, data = words.buffers()
+    bounds, chars = np.frombuffer(bounds, np.int32)[words.offset :][: len(words) + 1], np.frombuffer(data, np.uint8)
+    last = bounds[1:] - 1
+    after_letter = ((chars[last - 1] | 0x20) - ord("a") < 26) & (last > bounds[:-1])
+    parted = after_letter & np.isin(chars[last], list(marks.encode("ascii")))
+    bounds = np.insert(bounds, np.flatnonzero(parted) + 1, last[parted])
+    pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), data)
+    return pieces, offsets + offsets_of(parted)[offsets]
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As `split_words`, with a hash in place of each word."""
     found, offsets = split_words(texts)

@@ -70,3 +70,12 @@ def test_odd_rows_are_all_written_and_a_stray_file_is_ignored(spark, tmp_path):
 
 def test_no_rows(spark, tmp_path):
     assert token_file_round_trip(spark, data_folder(tmp_path, [])).collect() == []
+
+
+def test_words_marks_and_odd_letters_encode_as_whole_texts_do(spark, tmp_path):
+    chance, tokenizer = random.Random(5), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    fragments = [*"   \n.,:;!?'aZ9é漢Σ@[`{\xa0", "the", "'s", "e\u0301", "<|endoftext|>"]
+    texts = ["".join(chance.choices(fragments, k=9)) for _ in range(3000)] + ["İstanbul, aİb"]
+    encoded = (np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], ID_TYPE) for text in texts)
+    rows = sorted(token_file_round_trip(spark, data_folder(tmp_path, enumerate(texts))).collect())
+    assert [row.ids_crc32 for row in rows] == list(map(zlib.crc32, encoded))
