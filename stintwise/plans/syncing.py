@@ -61,16 +61,17 @@ def sync_downloads(spark: SparkSession, data_dir: str, source: str, duration_uni
 
 
 def rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each `file_id` in the tables, its `rows_n` events, laps, timings or races, and if a schedule `has_format`."""
+    """By `kind` and `file_id`, the stored events, laps, timings or races as `rows_n`, and a schedule's `has_format`."""
     stored = {kind: read_table(spark, data_dir, table, with_notes=True) for kind, (table, _) in _TABLES.items()}
-    others = (
-        stored["laps"].select("file_id"),
-        page_timings(check_lap_pages(stored["pages"])).where("fault IS NULL").select("page_id"),
-        listed_races(check_race_lists(stored["race-lists"])).where("fault IS NULL").select("list_id"),
-    )
-    events = stored["schedules"].select("file_id", "has_format")
-    rows = events.unionByName(stack(ids.toDF("file_id") for ids in others), allowMissingColumns=True)
-    return rows.groupBy("file_id").agg(F.count("*").alias("rows_n"), F.bool_or("has_format").alias("has_format"))
+    ids = {
+        "laps": stored["laps"].select("file_id"),
+        "pages": page_timings(check_lap_pages(stored["pages"])).where("fault IS NULL").select("page_id"),
+        "race-lists": listed_races(check_race_lists(stored["race-lists"])).where("fault IS NULL").select("list_id"),
+    }
+    events = stored["schedules"].select("file_id", F.lit("schedules").alias("kind"), "has_format")
+    others = stack(of_kind.toDF("file_id").withColumn("kind", F.lit(kind)) for kind, of_kind in ids.items())
+    files = events.unionByName(others, allowMissingColumns=True).groupBy("kind", "file_id")
+    return files.agg(F.count("*").alias("rows_n"), F.bool_or("has_format").alias("has_format"))
 
 
 def _compared(listed: DataFrame, known: DataFrame, source: str) -> DataFrame:
@@ -84,7 +85,9 @@ def _compared(listed: DataFrame, known: DataFrame, source: str) -> DataFrame:
     )
     folder = F.substring_index("path", "/", 1)
     both = located(listed.select("path", "size", "modified_ns").join(before, "path", "full"), source)
-    return both.withColumns({"action": action, "kind": F.when(folder.isin(*_TABLES), folder)}).drop("before")
+    # A file gets the id that an import of its kind's folder would give it, so one replaces what the other brought.
+    own = {"kind": F.when(folder.isin(*_TABLES), folder), "file_id": F.xxhash64(F.regexp_replace("path", "^.*?/", ""))}
+    return both.withColumns({"action": action, **own}).drop("before")
 
 
 def _take_in(files: DataFrame, kinds: set, data_dir: str, scratch: str, duration_unit: str | None) -> DataFrame:

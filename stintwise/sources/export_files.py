@@ -45,7 +45,7 @@ def read_footer(duration_unit: str | None, range_bytes: int, _: dict, opened: io
 
 def read_range(duration_unit: str | None, file: dict, opened: io.RawIOBase) -> Iterator[dict]:
     """The rows of one range in `WIDE_TYPES`, with durations in milliseconds and each row's `place` in its file."""
-    parquet = pq.ParquetFile(opened, buffer_size=_BUFFER_BYTES)
+    parquet = pq.ParquetFile(opened, buffer_size=_BUFFER_BYTES, page_checksum_verification=True)
     units, place = _units(parquet.schema_arrow, duration_unit), file["first_row"]
     groups = range(file["first_group"], file["end_group"])
     for batch in parquet.iter_batches(row_groups=groups, columns=_known_columns(parquet), use_threads=False):
@@ -57,7 +57,10 @@ def read_range(duration_unit: str | None, file: dict, opened: io.RawIOBase) -> I
 
 
 def _known_columns(parquet: pq.ParquetFile) -> list[str]:
-    return [name for name in parquet.schema_arrow.names if name in WIDE_TYPES]
+    known = [name for name in parquet.schema_arrow.names if name in WIDE_TYPES]
+    if len(set(known)) < len(known):
+        raise ValueError("a column is there twice")
+    return known
 
 
 def _units(schema: pa.Schema, duration_unit: str | None) -> dict[str, str | None]:

@@ -24,6 +24,7 @@ from stintwise.sources.saved_results import is_unreadable_csv, split_csv
 MISPLACED = "misplaced"
 SEASON_PART_CHARS = 1 << 22
 FILE_COLUMNS = ["path", "file_id", *RACE, "modified_at"]
+_MAX_CELL_BYTES = (1 << 31) - 1
 _PLACED = ["root", "path", "file_id", "modified_at"]
 
 
@@ -129,7 +130,9 @@ def _reports(checked: DataFrame) -> DataFrame:
     return checked.select(*FILE_COLUMNS, F.coalesce("file_fault", "fault").alias("fault"))
 
 
-def _whole_text(_: dict, opened: io.RawIOBase) -> Iterator[dict]:
+def _whole_text(file: dict, opened: io.RawIOBase) -> Iterator[dict]:
+    if file["size"] > _MAX_CELL_BYTES:
+        raise ValueError("too large to be one value")
     yield {"text": [opened.readall().decode(errors="replace")]}
 
 

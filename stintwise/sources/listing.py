@@ -132,10 +132,11 @@ def _open_folders(root: str, to_the_end: bool, batches: Iterable[pa.RecordBatch]
     for batch in batches:
         yield batch.filter(batch["size"].is_valid()).cast(_ENTRIES)
         for folder in batch["path"].filter(batch["size"].is_null()).to_pylist():
-            found = file_system.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), recursive=to_the_end))
+            # A subfolder may vanish meanwhile. A root that this machine cannot see must not pass for an empty one.
+            selector = FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=bool(folder), recursive=to_the_end)
             entries = (
                 {"path": entry.path[len(base) + 1 :], "size": entry.size, "modified_ns": entry.mtime_ns}
-                for entry in found
+                for entry in file_system.get_file_info(selector)
                 if entry.is_file or not to_the_end
             )
             visible = [entry for entry in entries if not any(name[0] in "._" for name in entry["path"].split("/"))]

@@ -27,12 +27,13 @@ from stintwise.plans.pages import report_pages, store_downloads
 from stintwise.plans.rebuild import rebuild_from_folder
 from stintwise.plans.season import SeasonRun
 from stintwise.session import overridden
+from stintwise.sinks.segments import Segments
 from stintwise.sources.export_files import read_footer
 from stintwise.sources.files import read_season_parts
 from stintwise.sources.listing import list_files, read_files
 from stintwise.sources.tables import read_table, table_path, writable_table
 from stintwise.sources.timing_export import read_lap_exports
-from tests.builders import NOON, frame, page, page_body, timed_laps
+from tests.builders import NOON, frame, lap, page, page_body, timed_laps, write_rows
 from tests.compare import assert_matches_definition, assert_same_rows
 
 SEASON = "series_id=1/year=2021"
@@ -160,6 +161,25 @@ def test_broken_exports_are_quarantined_and_cost_only_their_own_races(spark, tmp
     assert describe_archive(spark, output_dir).select("round", "rows_n").collect() == [(1, 2)]
 
 
+@pytest.mark.parametrize("plain_laps_n", [0, 1])
+def test_first_import_that_stops_before_its_commit_leaves_the_plain_table(spark, tmp_path, monkeypatch, plain_laps_n):
+    def store(number: int) -> None:
+        laps = frame(spark, "timing_laps", [lap(round=number)]).selectExpr("*", "0L AS file_id")
+        writable_table(spark, str(tmp_path), "timing_laps", RACE).replace(laps)
+
+    def rounds() -> list[int]:
+        return sorted(row["round"] for row in read_table(spark, str(tmp_path), "timing_laps").collect())
+
+    if plain_laps_n:
+        write_rows(tmp_path / "timing_laps.parquet" / "old.parquet", "timing_laps", [lap()])
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Segments, "commit", lambda *_: 1 / 0)
+        store(2)
+    assert rounds() == [1] * plain_laps_n
+    store(3)
+    assert rounds() == [1] * plain_laps_n + [3]
+
+
 def test_failing_storage_fails_the_task_instead_of_quarantining_the_file(spark, tmp_path):
     file = put(tmp_path / "in" / "page.json")
     listed = list_files(spark, str(file.parent)).checkpoint()

@@ -12,6 +12,7 @@ from stintwise import SeasonOptions, plans
 from stintwise.cli import main
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED
 from stintwise.plans import syncing
+from stintwise.plans.importing import import_pages
 from stintwise.plans.season import SeasonRun
 from stintwise.plans.syncing import rows_by_file, sync_downloads
 from stintwise.sources.schemas import TABLE_SCHEMAS
@@ -54,7 +55,8 @@ def assert_equals_a_first_import(spark, data_dir: str, source: Path) -> None:
 
 
 def test_archive_follows_files_that_are_added_repaired_broken_and_removed(spark, source, output_dir):
-    report = sync_downloads(spark, output_dir, str(source)).join(rows_by_file(spark, output_dir), "file_id", "left")
+    report = sync_downloads(spark, output_dir, str(source))
+    report = report.join(rows_by_file(spark, output_dir), ["kind", "file_id"], "left")
     assert_same_rows(
         report.selectExpr("kind", "round", "substring_index(fault, ':', 1)", "rows_n", "has_format").collect(),
         [
@@ -118,6 +120,7 @@ def test_files_of_the_same_size_and_time_are_not_opened_again(spark, source, out
 
 
 def test_sync_that_stopped_midway_is_completed_even_if_its_files_are_gone(spark, source, output_dir, monkeypatch):
+    import_pages(spark, output_dir, str(source / "pages"))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(syncing, "_note_exports", lambda *_: 1 / 0)
         sync_downloads(spark, output_dir, str(source))
