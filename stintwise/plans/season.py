@@ -113,7 +113,7 @@ class SeasonRun:
         counts = pending.groupBy("dataset", "year").count().collect()
         largest = dict(self._inputs.groupBy("dataset").max("rows_n").collect())
         for dataset in self.options.datasets:
-            stored, work = self._stored(dataset), pending.where(F.col("dataset") == dataset)
+            stored, work = self._stored(_LAP_TABLES[dataset]), pending.where(F.col("dataset") == dataset)
             races_in = {year: races_n for feed, year, races_n in counts if feed == dataset}
             parts_n, part = self._parts(races_in, stored.bucket() if stored else F.xxhash64(*RACE))
             layout = Layout(largest.get(dataset, 0), together=parts_n == 1 and self._layout(dataset).together)
@@ -156,18 +156,21 @@ class SeasonRun:
     def _inputs(self) -> DataFrame:
         """The stamp and the size of each chosen race's input on each feed, whether or not it is on the calendar."""
 
+        def to_hash(table: str) -> DataFrame:
+            stored = self._stored(table)
+            return select_races(stored.origins() if stored else self.table(table), self.options)
+
         def stamps(dataset: str) -> DataFrame:
             faults = self._unreadable if dataset == TIMING_FEED else ()
-            return key_stamps(RACE, *map(self.chosen_rows, _INPUT_TABLES[dataset]), *faults)
+            return key_stamps(RACE, *map(to_hash, _INPUT_TABLES[dataset]), *faults)
 
         return checkpoint(stack(stamps(feed).withColumn("dataset", F.lit(feed)) for feed in self.options.datasets))
 
-    def _stored(self, dataset: str) -> KeyedTable | None:
-        table = _LAP_TABLES[dataset]
+    def _stored(self, table: str) -> KeyedTable | None:
         return None if table in self.tables else imported_table(self.spark, self.data_dir, table)
 
     def _layout(self, dataset: str) -> Layout:
-        stored = self._stored(dataset)
+        stored = self._stored(_LAP_TABLES[dataset])
         return stored.layout() if stored else Layout()
 
     def _failing_unreadable(self, outcomes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ of keys that a later segment holds. Segments of similar size are merged year by
 place, a change counts either whole or not at all, and can empty a key.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,7 +25,7 @@ SHUFFLE_PARTITIONS_PER_BUCKET = 8
 # Besides rows, a segment holds a note for each key that its change named or removed.
 _ROW, _NAMED, _REMOVED = range(3)
 _FOLDERS = ["segment", "season", "bucket"]
-_BOOKKEEPING = "_kind int, _stamp bigint, segment int, season int, bucket int"
+_BOOKKEEPING = "_kind int, _stamp bigint, _change bigint, segment int, season int, bucket int"
 # Spark's name for the folder of a null.
 _NO_SEASON = "__HIVE_DEFAULT_PARTITION__"
 
@@ -80,6 +81,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._current().where(F.col("_kind") == _ROW).select(*self._struct().names)
 
+    def origins(self) -> DataFrame:
+        """Each row's key and the id of the `change` that wrote it, which shows a replacement without reading values."""
+        return self._current().where(F.col("_kind") == _ROW).select(*self.key, F.col("_change").alias("change"))
+
     def written_keys(self) -> DataFrame:
         """The keys that have been written, including those that were left empty."""
         return self._current().where(F.col("_kind") != _REMOVED).select(*self.key).distinct()
@@ -146,7 +151,7 @@ class KeyedTable:
             # The changes so far take effect under the key that they were made with.
             self._merge_all(contents)
             contents.key = list(self.key)
-        self._write(change, contents, {})
+        self._write(change.withColumn("_change", F.lit(secrets.randbits(63)).cast("bigint")), contents, {})
         seasons = contents.seasons
         due = {season: due_for_merging(list(sizes.values())) for season, sizes in seasons.items()}
         self._merge(contents, {season: dict(list(seasons[season].items())[-n:]) for season, n in due.items() if n})
