@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from stintwise.workspace import is_single_machine
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,6 +29,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts to cut work that Spark will not merge again. Its default is far too many for one machine."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
