@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stintwise.keys import SERIES
+from stintwise.models.resident import FixedSide
 from stintwise.workspace import ScratchTable
 
 HISTORY = 6
 
-Derivatives = Callable[[DataFrame, DataFrame], DataFrame]
+Derivatives = Callable[[DataFrame | FixedSide, DataFrame], DataFrame]
 
 
 class _Progress(NamedTuple):
@@ -26,7 +27,9 @@ class _Progress(NamedTuple):
     products: list[float]
 
 
-def minimise(data: DataFrame, start: DataFrame, derivatives: Derivatives, tolerance: float) -> DataFrame:
+def minimise(
+    data: DataFrame, start: DataFrame, derivatives: Derivatives, tolerance: float, joined_on: Sequence[str] = ()
+) -> DataFrame:
     """The `value` of each parameter at the minimum. Series whose start is already there take no further pass.
 
     Args:
@@ -34,6 +37,7 @@ def minimise(data: DataFrame, start: DataFrame, derivatives: Derivatives, tolera
         start: One row per parameter, with its key columns and a first `value`.
         derivatives: Maps data and values to keys, `gradient` and `curvature`, the positive second derivative.
         tolerance: Stop once no parameter would move further than this if it were fitted alone.
+        joined_on: The columns on which `derivatives` first joins the data, if they are not the parameters' keys.
     """
     spark, key = data.sparkSession, start.drop("value").columns
     start = ScratchTable(spark).save(start)
@@ -41,7 +45,7 @@ def minimise(data: DataFrame, start: DataFrame, derivatives: Derivatives, tolera
     unsettled = checked.where(F.expr("abs(gradient / curvature)") > tolerance).select(*SERIES).distinct()
     if unsettled.isEmpty():
         return start
-    data = ScratchTable(spark).save(data.join(unsettled, SERIES, "left_semi"))
+    data = FixedSide(data.join(unsettled, SERIES, "left_semi"), joined_on or key)
     fitted = _descend(checked.join(unsettled, SERIES, "left_semi"), key, lambda at: derivatives(data, at), tolerance)
     return start.join(unsettled, SERIES, "left_anti").unionByName(fitted)
 

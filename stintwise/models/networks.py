@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.keys import CAREER, RACE, SERIES
+from stintwise.models.resident import FixedSide, GrowingTable
 from stintwise.models.series_solvers import search_network
 from stintwise.operators.groups import Groups, by_group_size, join_many_to_many, split_by_size
 from stintwise.sources.tables import read_table
-from stintwise.workspace import ScratchTable, checkpoint
+from stintwise.workspace import checkpoint
 
 _SCHEMA = "series_id bigint, driver string, teammates_n bigint, anchor_driver string, network_size bigint, hops int"
 
@@ -49,18 +50,27 @@ def networks(seats: DataFrame) -> DataFrame:
 
 
 def _spread_anchors(seats: DataFrame) -> DataFrame:
-    """In each pass, the drivers who have just learnt of a smaller anchor tell their line-ups."""
-    scratch = ScratchTable(seats.sparkSession)
-    known = news = seats.select(*CAREER, F.col("driver").alias("anchor_driver"), F.lit(0).alias("hops")).distinct()
-    distance = 0
-    while not news.isEmpty():
+    """In each pass, the drivers who have just learnt of a smaller anchor tell their line-ups. Only they are written.
+
+    Only drivers with no smaller team-mate set out as anchors. Nothing stops the smallest, so its hops are the fewest.
+    """
+    by_driver, by_line_up = (FixedSide(seats.select(*CAREER, "line_up"), keys) for keys in (CAREER, ["line_up"]))
+    smallest = F.min("anchor_driver").alias("anchor_driver")
+
+    def offers(told: DataFrame, distance: int) -> DataFrame:
+        heard = by_line_up.join(told.groupBy("line_up").agg(smallest), ["line_up"])
+        return heard.groupBy(*CAREER).agg(smallest, F.lit(distance).alias("hops"))
+
+    same_driver = " AND ".join(f"known.{name} = offer.{name}" for name in CAREER)
+    no_news = F.expr(f"{same_driver} AND known.anchor_driver <= offer.anchor_driver")
+    known, distance = GrowingTable(seats.sparkSession, CAREER), 0
+    news = known.add(offers(seats.withColumn("anchor_driver", F.col("driver")), 0).where("anchor_driver = driver"))
+    while news is not None:
         distance += 1
-        told = news.join(seats, CAREER).groupBy("line_up").agg(F.min("anchor_driver").alias("anchor_driver"))
-        offers = told.join(seats, "line_up").select(*CAREER, "anchor_driver", F.lit(distance).alias("hops"))
-        best = known.unionByName(offers).groupBy(*CAREER).agg(F.min(F.struct("anchor_driver", "hops")).alias("best"))
-        known = scratch.save(best.select(*CAREER, "best.*"))
-        news = known.where(F.col("hops") == distance)
-    return known
+        offered = offers(by_driver.join(news, CAREER), distance).alias("offer")
+        news = known.add(offered.join(known.read().alias("known"), no_news, "left_anti"))
+    best = F.min(F.struct("anchor_driver", "hops")).alias("best")
+    return known.read().groupBy(*CAREER).agg(best).select(*CAREER, "best.*")
 
 
 def _teammate_counts(seats: DataFrame) -> DataFrame:

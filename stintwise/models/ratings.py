@@ -5,12 +5,14 @@ give a first guess, and `descent.minimise` takes that to the tolerance. For a se
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.keys import CAREER, DRIVER_SEASON, ENTRY, RACE, SERIES
 from stintwise.models.descent import minimise
+from stintwise.models.resident import FixedSide
 from stintwise.models.series_solvers import fit_effects, fit_strengths
 from stintwise.operators.groups import Groups, max_group_rows
 from stintwise.operators.joins import lookup_table
@@ -49,22 +51,21 @@ def strengths(scores: DataFrame) -> DataFrame:
     # A race too large for any block says nothing to the first guess, and counts in full after it.
     guessable = scores.where(weight * (F.col("games_n") + 1) <= max_group_rows(scores))
     start = _first_guess(scores.select(*CAREER), _in_blocks(guessable, RACE, weight), fit_strengths)
-    fitted = minimise(scores, start, game_derivatives, 1e-8)
+    fields_fit = scores.where(F.col("games_n") >= max_group_rows(scores)).isEmpty()
+    fitted = minimise(scores, start, partial(game_derivatives, fields_fit=fields_fit), 1e-8)
     records = scores.groupBy(*CAREER).agg(F.sum("games_n").alias("games_n"), F.sum("wins").alias("wins"))
     return records.join(fitted.select(*CAREER, F.exp("value").alias("strength")), CAREER)
 
 
-def game_derivatives(scores: DataFrame, log_strengths: DataFrame) -> DataFrame:
+def game_derivatives(scores: DataFrame | FixedSide, log_strengths: DataFrame, fields_fit: bool = False) -> DataFrame:
     """Each driver's expected minus actual wins as `gradient`, and the variance of their wins as `curvature`.
 
     Rivals are not met one by one. Those of nearly equal strength form a band, which counts by its size, mean and
     variance. That is off by about 1e-10 of a win per game, and caps a car's work however large the field is.
+    If every race is known to fit a task, `fields_fit` gives the same result with one shuffle of the cars.
     """
     own, rivals_n = F.col("value"), F.col("rivals_n")
     cars = scores.join(log_strengths, CAREER).withColumn("own_band", F.floor(own / STRENGTH_BAND))
-    bands = cars.groupBy(*RACE, F.col("own_band").alias("band")).agg(
-        F.count("*").alias("rivals_n"), F.avg(own).alias("rival"), F.var_pop(own).alias("rival_variance")
-    )
     chance, against_anchor = 1 / (1 + F.exp(F.col("rival") - own)), 1 / (1 + F.exp(-own))
     variance = chance * (1 - chance)
     expected = chance + variance * (1 - 2 * chance) * F.col("rival_variance") / 2
@@ -73,10 +74,22 @@ def game_derivatives(scores: DataFrame, log_strengths: DataFrame) -> DataFrame:
     at_home = (F.col("band") == F.col("own_band")).cast("int")
     gradient = F.sum(rivals_n * expected - at_home * (F.col("wins") + 0.5)) + 2 * against_anchor - 1
     curvature = F.sum(rivals_n * variance - at_home * 0.25) + 2 * against_anchor / (1 + F.exp(own))
-    drivers = cars.join(bands, RACE).groupBy(*CAREER, "value")
+    drivers = _meet_bands(cars, fields_fit).groupBy(*CAREER, "value")
     return drivers.agg(gradient.alias("gradient"), curvature.alias("curvature")).drop("value")
 
 
+def _meet_bands(cars: DataFrame, fields_fit: bool) -> DataFrame:
+    """A row for each car and each band of its race."""
+    figures = F.count("*").alias("rivals_n"), F.avg("value").alias("rival"), F.var_pop("value").alias("rival_variance")
+    band = F.col("own_band").alias("band")
+    if not fields_fit:
+        return cars.join(cars.groupBy(*RACE, band).agg(*figures), RACE)
+    members = F.collect_list(F.struct("driver", "value", "wins")).alias("members")
+    field = F.collect_list(F.struct(band, *figures)).over(Window.partitionBy(*RACE)).alias("field")
+    bands = cars.repartition(*RACE).groupBy(*RACE, "own_band").agg(members, field)
+    return bands.select("*", F.inline("members")).select("*", F.inline("field"))
+
+
 def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split clean-air pace into a factor per driver and one per team and season. A factor below 1 is faster."""
 
@@ -98,7 +111,8 @@ def effects(observations: DataFrame) -> DataFrame:
     )
     names = pairings.select(*SERIES, F.explode(F.array("driver_effect", "team_effect")).alias("effect"))
     start = _first_guess(names, _in_blocks(pairings, [*DRIVER_SEASON, "team"], F.lit(1)), fit_effects)
-    return _with_effect_values(pairings, minimise(pairings, start, _error_derivatives, 1e-9)).select(
+    fitted = minimise(pairings, start, _error_derivatives, 1e-9, joined_on=[*SERIES, "driver_effect"])
+    return _with_effect_values(pairings, fitted).select(
         *DRIVER_SEASON,
         "team",
         "races_n",
@@ -121,14 +135,14 @@ def _first_guess(parameters: DataFrame, blocks: DataFrame, fit: Callable) -> Dat
     return known.agg(F.coalesce(F.avg("value"), F.lit(0.0)).alias("value"))
 
 
-def _with_effect_values(pairings: DataFrame, values: DataFrame) -> DataFrame:
+def _with_effect_values(pairings: DataFrame | FixedSide, values: DataFrame) -> DataFrame:
     for side in ("driver", "team"):
         named = values.withColumnsRenamed({"effect": f"{side}_effect", "value": f"{side}_value"})
         pairings = pairings.join(named, [*SERIES, f"{side}_effect"])
     return pairings
 
 
-def _error_derivatives(pairings: DataFrame, values: DataFrame) -> DataFrame:
+def _error_derivatives(pairings: DataFrame | FixedSide, values: DataFrame) -> DataFrame:
     excess = F.col("races_n") * (F.col("driver_value") + F.col("team_value")) - F.col("total")
     both_sides = F.stack(F.lit(2), "driver_effect", "driver_value", "team_effect", "team_value")
     return (

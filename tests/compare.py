@@ -1,6 +1,7 @@
 """Compare results regardless of row order and of noise in the last bits of doubles."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -51,6 +52,12 @@ def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> No
     assert_same_rows(result.collect(), rows)
 
 
+def exchanges(result: DataFrame) -> list[str]:
+    """The columns that each shuffle in the plan of `result` carries."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput.*", plan)
+
+
 def _plain(row: Sequence) -> tuple:
     return tuple(round(value.timestamp() * 1e6) if isinstance(value, datetime) else value for value in row)
 
