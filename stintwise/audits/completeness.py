@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.keys import ENTRY, LAP, RACE, SEASON
-from stintwise.operators.groups import Groups, by_group_size
+from stintwise.operators.groups import Groups
 from stintwise.options import DATASETS, TIMING_FEED
 from stintwise.sinks.tables import save_table
 from stintwise.sources.json_feed import check_lap_pages
 from stintwise.sources.saved_results import saved_results
-from stintwise.sources.tables import read_table
+from stintwise.sources.tables import read_races, read_table
 from stintwise.workspace import checkpoint, output_folder
 
 CLOCK_TOLERANCE_MS = 1
@@ -51,8 +51,7 @@ def page_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race and driver: missing laps, resends that disagree, and lap times that the session clock contradicts."""
-    laps = read_table(spark, data_dir, "timing_laps").dropna(subset=["driver", "lap_number"])
-    return by_group_size(laps, RACE, _check_sequences)
+    return read_races(spark, data_dir, "timing_laps").having("driver", "lap_number").over_races(_check_sequences)
 
 
 def _check_sequences(rows: DataFrame, groups: Groups) -> DataFrame:

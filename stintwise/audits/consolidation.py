@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stintwise.audits.reconciliation import match_drivers
 from stintwise.keys import DRIVER_SEASON, LAP, SEASON
-from stintwise.operators.resends import over_latest_laps, with_lap_before
+from stintwise.operators.resends import with_lap_before
 from stintwise.sinks.tables import save_table
-from stintwise.sources.tables import read_page_laps, read_table
+from stintwise.sources.tables import read_page_laps, read_races
 from stintwise.workspace import ScratchTable, output_folder
 
 
@@ -17,12 +17,12 @@ def consolidate_lap_feeds(spark: SparkSession, data_dir: str, output_dir: str |
     The timing feed's own time comes first, then the pace-only feed's, then what the session clock shows. A time has
     to be positive to count. `conflicts` marks the laps for which the two feeds give different times.
     """
-    laps = read_table(spark, data_dir, "timing_laps")
+    laps = read_races(spark, data_dir, "timing_laps")
     page_laps = ScratchTable(spark).save(read_page_laps(spark, data_dir))
-    ids = match_drivers(laps, page_laps).where("is_mutual").select(*DRIVER_SEASON, "driver_id")
+    ids = match_drivers(laps.rows, page_laps).where("is_mutual").select(*DRIVER_SEASON, "driver_id")
     listed = page_laps.join(ids, [*SEASON, "driver_id"]).groupBy(*LAP)
     listed = listed.agg(F.min(_positive(F.col("lap_time_ms"))).alias("pace_only"))
-    timed = over_latest_laps(laps, lambda rows, groups: with_lap_before(rows, groups, "time_ms")).select(
+    timed = laps.over_latest_laps(lambda rows, groups: with_lap_before(rows, groups, "time_ms")).select(
         *LAP,
         "row_id",
         _positive(F.col("lap_time_ms")).alias("timing"),

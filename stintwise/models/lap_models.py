@@ -9,10 +9,10 @@ from stintwise.functions.durations import seconds
 from stintwise.functions.laps import is_neutralised, is_pit_lap, is_timed, is_valid, tidy_compound
 from stintwise.keys import ENTRY, LAP, RACE, RACE_LAP
 from stintwise.models.training import SavedModel, clipped, is_held_out, with_features
-from stintwise.operators.groups import Groups, by_group_size
-from stintwise.operators.resends import over_latest_laps, with_lap_before, with_lap_before_among_resends
+from stintwise.operators.groups import Groups
+from stintwise.operators.resends import with_lap_before, with_lap_before_among_resends
 from stintwise.options import CleanAirOptions
-from stintwise.sources.tables import read_table
+from stintwise.sources.tables import read_races
 from stintwise.workspace import checkpoint, output_folder
 
 COMPOUNDS = ("SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET")
@@ -23,7 +23,7 @@ ORDINARY_SWING_S = 1.0
 
 def next_lap_time_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a driver's next racing lap from their earlier laps, tyres and traffic; predict the held-out races."""
-    examples = checkpoint(over_latest_laps(read_table(spark, data_dir, "timing_laps"), lap_time_examples))
+    examples = checkpoint(read_races(spark, data_dir, "timing_laps").over_latest_laps(lap_time_examples))
     model = SavedModel(f"{output_folder(spark, output_dir, 'models')}/next_lap_time")
     learner = LinearRegression(solver="normal", regParam=1e-4)
     scored = model.train_and_score(learner, examples.where(~is_held_out()), examples.where(is_held_out()), default=0)
@@ -87,8 +87,8 @@ def lap_time_examples(laps: DataFrame, groups: Groups) -> DataFrame:
 
 def pit_stop_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the chance that a car pits on the lap it is about to drive; predict the held-out races."""
-    laps = read_table(spark, data_dir, "timing_laps")
-    examples = checkpoint(over_latest_laps(laps, pit_stop_examples, required=("tyre_life",)))
+    laps = read_races(spark, data_dir, "timing_laps")
+    examples = checkpoint(laps.over_latest_laps(pit_stop_examples, required=("tyre_life",)))
     model = SavedModel(f"{output_folder(spark, output_dir, 'models')}/pit_stop")
     learner = LogisticRegression(regParam=1e-4, tol=1e-4)
     scored = model.train_and_score(learner, examples.where(~is_held_out()), examples.where(is_held_out()), default=0)
@@ -118,7 +118,7 @@ def pit_stop_examples(laps: DataFrame, groups: Groups) -> DataFrame:
 
 def lap_accuracy_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the feed's accuracy flag; estimate it for the held-out races and for every lap that came without it."""
-    examples = checkpoint(by_group_size(read_table(spark, data_dir, "timing_laps"), RACE, accuracy_examples))
+    examples = checkpoint(read_races(spark, data_dir, "timing_laps").over_races(accuracy_examples))
     teaches = F.col("is_accurate").isNotNull() & ~is_held_out()
     model = SavedModel(f"{output_folder(spark, output_dir, 'models')}/lap_accuracy")
     # A regression tree on a 0/1 label predicts each leaf's share, which is a calibrated probability.

@@ -12,7 +12,7 @@ and hands a job one of two toolkits with the same methods:
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stintwise.functions.order_statistics import OrderStatistic, interpolate, median
@@ -232,7 +232,12 @@ def _oversized_keys(rows: DataFrame, keys: Keys, weight: Column | int = 1) -> Da
 
 
 def max_group_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    return group_limit(rows.sparkSession)
+
+
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a task may get."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
 def _slice(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:

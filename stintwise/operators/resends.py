@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.keys import ENTRY, LAP, RACE
-from stintwise.operators.groups import Groups, GroupWork, by_group_size
+from stintwise.operators.groups import Groups, GroupWork, Layout, by_group_size
 
 
 def one_row_per_lap(laps: DataFrame, *preference: Column) -> DataFrame:
@@ -16,13 +16,18 @@ def one_row_per_lap(laps: DataFrame, *preference: Column) -> DataFrame:
     return laps.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def over_latest_laps(laps: DataFrame, work: GroupWork, required: tuple[str, ...] = ()) -> DataFrame:
+def over_latest_laps(
+    laps: DataFrame, work: GroupWork, required: tuple[str, ...] = (), layout: Layout = Layout()
+) -> DataFrame:
     """Run `work`, which must keep races apart, on the last delivered version of each lap.
 
     Rows without a driver, a lap number or one of the `required` columns are ignored beforehand.
     """
-    usable = laps.dropna(subset=["driver", "lap_number", *required])
-    return by_group_size(usable, RACE, lambda rows, groups: work(one_row_per_lap(rows, F.desc("row_id")), groups))
+
+    def on_latest(rows: DataFrame, groups: Groups) -> DataFrame:
+        return work(one_row_per_lap(rows, F.desc("row_id")), groups)
+
+    return by_group_size(laps.dropna(subset=["driver", "lap_number", *required]), RACE, on_latest, layout=layout)
 
 
 def with_lap_before(laps: DataFrame, groups: Groups, *columns: str) -> DataFrame:

@@ -18,7 +18,7 @@ from stintwise.operators.stints import with_derived_stint
 from stintwise.operators.timing_feed import only_races
 from stintwise.options import CleanAirOptions
 from stintwise.sources.json_feed import MAX_TIMINGS_PER_PAGE, check_lap_pages, page_timings
-from stintwise.sources.tables import read_table, read_timing_feed
+from stintwise.sources.tables import read_races, read_timing_feed
 from stintwise.sources.text_laps import text_timings
 
 SWEEP_GAPS_S = (0.5, 1.0, 1.5, 2.0, 3.0, 5.0)
@@ -104,7 +104,8 @@ def page_outcomes(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
 
 def pace_only_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's pace in each race from the feed that has no gaps. Every timed lap counts, pit laps too."""
-    return page_outcomes(read_table(spark, data_dir, "lap_pages")).where(F.col("valid_laps_n") > 0).drop("error")
+    pages = read_races(spark, data_dir, "lap_pages")
+    return page_outcomes(pages.rows, pages.layout).where(F.col("valid_laps_n") > 0).drop("error")
 
 
 def text_lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +114,4 @@ def text_lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     def summarise(text_laps: DataFrame, groups: Groups) -> DataFrame:
         return pace_only_outcomes(text_timings(text_laps), groups, BAD_ROW)
 
-    return by_group_size(read_table(spark, data_dir, "text_laps"), RACE, summarise).where(is_reportable())
+    return read_races(spark, data_dir, "text_laps").over_races(summarise).where(is_reportable())

@@ -8,9 +8,9 @@ from stintwise.functions.laps import is_accurate, is_green, is_pit_lap, is_timed
 from stintwise.keys import ENTRY, LAP, RACE
 from stintwise.operators.cleaning import flag_outliers, judge_laps
 from stintwise.operators.gaps import with_gap_ahead, with_gap_on_track
-from stintwise.operators.groups import Groups, by_group_size
+from stintwise.operators.groups import Groups
 from stintwise.options import CleanAirOptions
-from stintwise.sources.tables import read_table, read_timing_feed
+from stintwise.sources.tables import read_races, read_timing_feed
 
 
 def gap_to_car_ahead(spark: SparkSession, data_dir: str, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
@@ -23,9 +23,9 @@ def gap_to_car_ahead(spark: SparkSession, data_dir: str, options: CleanAirOption
 
 def on_track_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap's gap to the car physically ahead at the line, which may be a lapped car."""
-    crossings = read_table(spark, data_dir, "timing_laps").select("row_id", *LAP, "time_ms")
-    gaps = by_group_size(crossings.dropna(subset=["driver", "time_ms"]), RACE, with_gap_on_track)
-    return gaps.drop("time_ms")
+    crossings = read_races(spark, data_dir, "timing_laps").having("driver", "time_ms")
+    gaps = crossings.narrowed("row_id", "driver", "lap_number", "time_ms").over_races(with_gap_on_track)
+    return gaps.select("row_id", *gaps.drop("row_id", "time_ms").columns)
 
 
 def annotated_laps(spark: SparkSession, data_dir: str, options: CleanAirOptions = CleanAirOptions()) -> DataFrame:
@@ -48,12 +48,9 @@ def stint_outlier_filter(spark: SparkSession, data_dir: str, options: CleanAirOp
 
 def race_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every valid lap against its whole race, all drivers pooled: the rule for laps without stints."""
-    valid = read_table(spark, data_dir, "timing_laps").where(is_valid())
-    judged = by_group_size(
-        valid.select("row_id", *LAP, seconds("lap_time_ms").alias("lap_time_s")),
-        RACE,
-        lambda laps, groups: flag_outliers(laps, groups, RACE, F.col("lap_time_s")),
-    )
+    valid = read_races(spark, data_dir, "timing_laps").where(is_valid())
+    times = valid.narrowed("row_id", "driver", "lap_number", seconds("lap_time_ms").alias("lap_time_s"))
+    judged = times.over_races(lambda laps, groups: flag_outliers(laps, groups, RACE, F.col("lap_time_s")))
     return judged.select(
         "row_id",
         *LAP,

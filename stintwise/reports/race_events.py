@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from stintwise.functions.durations import seconds
 from stintwise.functions.laps import RED_FLAG, SAFETY_CAR, is_green, is_neutralised, is_pit_lap, is_valid
 from stintwise.keys import ENTRY, RACE, RACE_LAP
-from stintwise.operators.groups import Groups, by_group_size
-from stintwise.operators.resends import over_latest_laps, with_lap_before
-from stintwise.sources.tables import read_table
+from stintwise.operators.groups import Groups
+from stintwise.operators.resends import with_lap_before
+from stintwise.sources.tables import read_races
 from stintwise.workspace import checkpoint
 
 
@@ -32,13 +32,13 @@ def pit_stop_losses(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("before.is_green") & F.col("is_green")).alias("under_green"),
         )
 
-    return over_latest_laps(read_table(spark, data_dir, "timing_laps"), stops)
+    return read_races(spark, data_dir, "timing_laps").over_latest_laps(stops)
 
 
 def on_track_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who overtook whom on which lap, leaving out places that changed in the pits or under flags."""
-    laps = read_table(spark, data_dir, "timing_laps")
-    return find_passes(checkpoint(over_latest_laps(laps, cars_in_passes, required=("position",))))
+    laps = read_races(spark, data_dir, "timing_laps")
+    return find_passes(checkpoint(laps.over_latest_laps(cars_in_passes, required=("position",))))
 
 
 def cars_in_passes(laps: DataFrame, groups: Groups) -> DataFrame:
@@ -110,5 +110,5 @@ def neutralised_periods(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("driver").isNotNull() & F.col("pitted")).alias("pitted_drivers_n"),
         )
 
-    laps = read_table(spark, data_dir, "timing_laps").where(lap_number.isNotNull() & is_neutralised())
-    return by_group_size(laps, RACE, periods).drop("period")
+    laps = read_races(spark, data_dir, "timing_laps").where(lap_number.isNotNull() & is_neutralised())
+    return laps.over_races(periods).drop("period")

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from stintwise.functions.durations import seconds
 from stintwise.functions.laps import is_valid, tidy_compound
 from stintwise.functions.order_statistics import median
-from stintwise.keys import LAP, RACE, STINT
+from stintwise.keys import LAP, STINT
 from stintwise.operators.cleaning import flag_outliers
-from stintwise.operators.groups import Groups, by_group_size
-from stintwise.operators.resends import over_latest_laps
+from stintwise.operators.groups import Groups
 from stintwise.operators.results import stack
 from stintwise.operators.stints import with_derived_stint
-from stintwise.sources.tables import read_table, read_timing_feed
+from stintwise.sources.tables import read_races, read_timing_feed
 from stintwise.workspace import checkpoint
 
 MIN_LAPS_FOR_SLOPE = 5
@@ -22,8 +21,8 @@ MIN_LAPS_BESIDE_SHIFT = 3
 
 def recover_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each driver's stints from pit times alone, and say whether the feed's own number agrees."""
-    laps = read_table(spark, data_dir, "timing_laps").dropna(subset=["driver", "lap_number"])
-    return by_group_size(laps, RACE, with_derived_stint).select(
+    laps = read_races(spark, data_dir, "timing_laps").having("driver", "lap_number")
+    return laps.over_races(with_derived_stint).select(
         "row_id", *LAP, "stint", "derived_stint", (F.col("stint") == F.col("derived_stint")).alias("agrees")
     )
 
@@ -46,7 +45,7 @@ def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             mad_s=median("deviation_s"),
         )
 
-    stints = over_latest_laps(read_table(spark, data_dir, "timing_laps"), summarise, required=("stint",))
+    stints = read_races(spark, data_dir, "timing_laps").over_latest_laps(summarise, required=("stint",))
     return stints.withColumn("mad_s", F.round("mad_s", 6))
 
 

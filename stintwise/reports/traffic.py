@@ -8,8 +8,8 @@ from stintwise.functions.order_statistics import median, quantile
 from stintwise.keys import CAREER, DRIVER_SEASON, ENTRY, RACE_LAP, SERIES, STINT
 from stintwise.operators.gaps import CLEAN_GAP_MS, with_gap_ahead
 from stintwise.operators.groups import Groups, order_statistics, summarise_groups
-from stintwise.operators.resends import one_row_per_lap, over_latest_laps
-from stintwise.sources.tables import read_table, read_timing_feed
+from stintwise.operators.resends import one_row_per_lap
+from stintwise.sources.tables import read_races, read_timing_feed
 from stintwise.workspace import checkpoint
 
 MIN_LAPS_TO_COMPARE = 3
@@ -115,7 +115,7 @@ def traffic_trains(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.max("time_ms") - F.min("time_ms")).alias("span_ms"),
         )
 
-    found = over_latest_laps(read_table(spark, data_dir, "timing_laps"), trains, required=("position", "time_ms"))
+    found = read_races(spark, data_dir, "timing_laps").over_latest_laps(trains, required=("position", "time_ms"))
     return (
         found.where(F.size("cars") >= MIN_TRAIN_CARS)
         .withColumn("cars", F.sort_array("cars"))

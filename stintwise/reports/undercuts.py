@@ -7,8 +7,7 @@ from stintwise.functions.laps import is_green
 from stintwise.keys import ENTRY, RACE
 from stintwise.operators.gaps import CLEAN_GAP_MS
 from stintwise.operators.groups import Groups, join_many_to_many
-from stintwise.operators.resends import over_latest_laps
-from stintwise.sources.tables import read_table
+from stintwise.sources.tables import read_races
 from stintwise.workspace import ScratchTable
 
 # A rival who stops more laps later than this is on another strategy, and is not answering the stop.
@@ -20,7 +19,7 @@ def undercut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The duel is `undisturbed` if both cars ran all of its laps under green and entered the pits only once.
     """
-    laps = ScratchTable(spark).save(over_latest_laps(read_table(spark, data_dir, "timing_laps"), _laps_near_stops))
+    laps = ScratchTable(spark).save(read_races(spark, data_dir, "timing_laps").over_latest_laps(_laps_near_stops))
     duels = _duels(laps).withColumn("lap", F.col("rival_in_lap") + 1)
     for car in ("driver", "rival"):
         after = laps.select(*RACE, F.col("driver").alias(car), "lap", F.col("so_far").alias(f"{car}_after"))

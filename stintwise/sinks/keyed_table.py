@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintwise.keys import RACE
-from stintwise.operators.groups import Layout
+from stintwise.operators.groups import Layout, group_limit
 from stintwise.session import shuffle_partitions
 from stintwise.sinks.bucketing import Bucketing
 from stintwise.sinks.segments import MERGE_AT, Contents, Seasons, Segments, due_for_merging
@@ -37,8 +37,9 @@ class KeyedTable:
     A filter on the year opens no file of another year. A key with a null series, year or round is never replaced.
 
     Attributes:
-        by_race: Give a new table, whose key is the race, Spark's own buckets; see `layout`.
+        by_race: Give a new table, whose key holds the race, Spark's own buckets; see `layout`.
         only: The buckets of each season that reads are limited to, as `near` sets them.
+        row_weight: What a row counts towards the group limit, if it stands for many.
     """
 
     spark: SparkSession
@@ -47,6 +48,7 @@ class KeyedTable:
     schema: StructType | str
     by_race: bool = False
     only: Mapping[str, Sequence[int]] | None = None
+    row_weight: int = 1
 
     @classmethod
     def stored_at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
@@ -117,7 +119,8 @@ class KeyedTable:
         contents = self._contents()
         if contents.largest_race_n is None:
             return Layout()
-        return Layout(contents.largest_race_n, together=2 * contents.buckets_n >= shuffle_partitions(self.spark))
+        together = self._reads_by_bucket(contents) and 2 * contents.buckets_n >= shuffle_partitions(self.spark)
+        return Layout(contents.largest_race_n, together)
 
     def compact(self) -> None:
         """Merge each year into one segment, which reads as a plain scan, and remove what this run has superseded."""
@@ -189,9 +192,8 @@ class KeyedTable:
         if not (written or merged) and self.exists():
             return self._segments.discard(segment)
 
-        if contents.largest_race_n is not None:
-            races = self._scan(written, contents).groupBy(*RACE).agg(F.count_if(F.col("_kind") == _ROW).alias("n"))
-            contents.largest_race_n = max(contents.largest_race_n, races.agg(F.max("n")).first()[0] or 0)
+        if contents.largest_race_n is not None and not merged:
+            contents.largest_race_n = self._largest_race(written, contents)
         for season, segments in contents.seasons.items():
             kept = {name: size for name, size in segments.items() if name not in merged.get(season, ())}
             written[season] = kept | written.get(season, {})
@@ -200,6 +202,22 @@ class KeyedTable:
         self._count(contents)
         self._segments.commit(segment, contents)
 
+    def _largest_race(self, written: Seasons, contents: Contents) -> int:
+        """A bound on the rows of any race once the `written` segment counts.
+
+        Only the changed races are counted, unless one was oversized: then all are, in case that has been mended.
+        """
+        before = contents.seasons
+        seasons = before | {season: before.get(season, {}) | new for season, new in written.items()}
+        entries, bound, whole = self._scan(written, contents), contents.largest_race_n, replace(self, only=None)
+        if not self._reads_by_bucket(contents):
+            entries, bound = whole._standing(seasons, contents), 0
+        elif before and contents.key != RACE:
+            changed = entries.select(*RACE).distinct()
+            entries = whole._standing({name: seasons[name] for name in written}, contents).join(changed, RACE, "semi")
+        races = entries.groupBy(*RACE).agg(F.count_if(F.col("_kind") == _ROW).alias("n"))
+        return max(bound, races.agg(F.max("n")).first()[0] or 0)
+
     def _place(self, contents: Contents) -> dict[str, Column]:
         """The bucket is the one that Spark's own bucketing would choose."""
         struct = self._struct()
@@ -224,7 +242,7 @@ class KeyedTable:
 
     def _standing(self, seasons: Seasons, contents: Contents) -> DataFrame:
         """The entries of these segments whose key is in no later one of them."""
-        entries = self._scan(seasons, contents, by_bucket=contents.largest_race_n is not None)
+        entries = self._scan(seasons, contents, by_bucket=self._reads_by_bucket(contents))
         later = {season: list(segments)[1:] for season, segments in seasons.items()}
         if not any(later.values()):
             return entries
@@ -233,6 +251,11 @@ class KeyedTable:
         same_key = " AND ".join(f"{name} {'=' if name in RACE else '<=>'} _newest_{name}" for name in contents.key)
         return entries.join(newest, F.expr(f"{same_key} AND segment < _newest_segment"), "left_anti")
 
+    def _reads_by_bucket(self, contents: Contents) -> bool:
+        """Not with an oversized race: buckets by race serve every finer key too, so it would never leave its task."""
+        largest_n = contents.largest_race_n
+        return largest_n is not None and largest_n * self.row_weight <= group_limit(self.spark)
+
     def _scan(self, seasons: Mapping[str, Sequence[str]], contents: Contents, by_bucket: bool = False) -> DataFrame:
         folders = [f"segment={segment}/season={season}" for season in seasons for segment in seasons[season]]
         schema = StructType([*self._struct().toNullable(), *StructType.fromDDL(_BOOKKEEPING)])

@@ -6,13 +6,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.keys import RACE
-from stintwise.operators.groups import Layout
+from stintwise.operators.races import RaceRows
 from stintwise.operators.timing_feed import TimingFeed
 from stintwise.sinks.keyed_table import KeyedTable
-from stintwise.sources.json_feed import as_timing_laps, check_lap_pages, page_timings
+from stintwise.sources.json_feed import MAX_TIMINGS_PER_PAGE, as_timing_laps, check_lap_pages, page_timings
 from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.workspace import folder_bytes, matching_paths
 
+# The tables that are stored in buckets by race, each with the most laps that one of its rows holds.
+_LAPS_PER_ROW = {"timing_laps": 1, "lap_pages": MAX_TIMINGS_PER_PAGE, "text_laps": 1}
 _NOTED_BY_IMPORTS = {"timing_laps": "file_id long", "fresh_schedules": "file_id long", "lap_exports": "fault string"}
 
 
@@ -22,7 +24,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def imported_table(spark: SparkSession, data_dir: str, table: str) -> KeyedTable | None:
     """The table with all that imports have noted in it, or None if it is plain Parquet."""
-    return KeyedTable.stored_at(spark, table_path(data_dir, table))
+    stored = KeyedTable.stored_at(spark, table_path(data_dir, table))
+    return stored and replace(stored, row_weight=_LAPS_PER_ROW.get(table, 1))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, with_notes: bool = False) -> DataFrame:
@@ -39,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str, with_notes: bool
 def writable_table(spark: SparkSession, data_dir: str, table: str, key: Sequence[str]) -> KeyedTable:
     """An input table in which imports replace rows by `key`. It starts from any plain Parquet files in its folder."""
     path, schema = table_path(data_dir, table), _schema(table, with_notes=True)
-    imported = KeyedTable(spark, path, key, schema, by_race=table == "timing_laps")
+    imported = KeyedTable(spark, path, key, schema, table in _LAPS_PER_ROW, row_weight=_LAPS_PER_ROW.get(table, 1))
     if not imported.exists() and matching_paths(spark, path) and folder_bytes(spark, path):
         imported.load(_read_plain(spark, path, schema))
     return imported
@@ -51,10 +54,15 @@ def unreadable_races(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return notes and notes.read().dropna(subset="fault").select(*RACE)
 
 
+def read_races(spark: SparkSession, data_dir: str, table: str) -> RaceRows:
+    """A table for work race by race. If it was imported, that work uses its buckets and its recorded sizes."""
+    rows, imported = read_table(spark, data_dir, table), imported_table(spark, data_dir, table)
+    return RaceRows(rows, imported.layout()) if imported else RaceRows(rows)
+
+
 def read_timing_feed(spark: SparkSession, data_dir: str) -> TimingFeed:
-    laps, exports = (read_table(spark, data_dir, table) for table in ("timing_laps", "lap_exports"))
-    imported = imported_table(spark, data_dir, "timing_laps")
-    return TimingFeed(laps, exports, imported.layout() if imported else Layout())
+    laps = read_races(spark, data_dir, "timing_laps")
+    return TimingFeed(laps.rows, read_table(spark, data_dir, "lap_exports"), laps.layout)
 
 
 def read_page_laps(spark: SparkSession, data_dir: str) -> DataFrame:
