@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.llm.running import with_totals_before
-from stintwise.llm.scratch import Scratch, save_step, scratch_tables
-from stintwise.operators.joins import join_null_safe
+from stintwise.llm.scratch import Scratch, keep, save_step, scratch_tables
+from stintwise.operators.joins import join_null_safe, lookup_table
 from stintwise.operators.results import stack
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -70,14 +70,31 @@ class Manifest:
         given = docs.select(F.col("doc_id").cast("long"), leaf_digest(self._summary.fields)).toDF("doc_id", "given")
         recorded = self._level("sources", 0)
         node = F.min(F.struct(*_PLACE, "digest", "left", "right", "is_top"))
-        same = recorded.groupBy(F.col("digest").alias("given")).agg(node.alias("same"))
-        namesakes = recorded.groupBy("doc_id").agg(node.alias("namesake"))
+        # Spark splits the hot key of a join with a saved table, but not of one with an aggregate.
+        same = keep(recorded.groupBy(F.col("digest").alias("given")).agg(node.alias("same")))
+        namesakes = keep(recorded.groupBy("doc_id").agg(node.alias("namesake")))
         matched = join_null_safe(given.join(same, "given", "left"), namesakes, ["doc_id"], "left")
         nodes = matched.withColumn("node", F.coalesce("same", "namesake")).select("doc_id", "given", "node.*")
         folded = self._with_proofs(nodes).withColumn("folded_root", fold_proof(F.col("given"), F.col("proof")))
         verified = (F.col("folded_root") == F.col("root")).eqNullSafe(True).alias("verified")
         return folded.select("doc_id", "leaf", "subroot", "root", "proof", "folded_root", verified)
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """How `docs` differ from the record. Unlike `verify`, this also finds rows that were deleted or repeated.
+
+        There is a row for each `source` and `doc_id` that differs, with the rows it has `lost_n` and `gained_n`. Its
+        `change` is `removed`, `added`, or `changed` if it has both. Null is a source and an id like any other.
+        """
+        return _differences(self._level("sources", 0), _leaves(docs, self._summary.fields))
+
+    def changes_in(self, later: "Manifest") -> DataFrame:
+        """The same between two manifests, without any text. No leaf is shuffled of a source whose subroots agree."""
+        if self._summary.fields != later._summary.fields:
+            raise ValueError("the manifests record different fields")
+        subroots = stack(side._level("top", 0).select(F.col("part").alias("tree"), "digest") for side in (self, later))
+        differing = lookup_table(subroots.groupBy("tree", "digest").count().where("count = 1").select("tree"))
+        return _differences(*(side._level("sources", 0).join(differing, "tree", "left_semi") for side in (self, later)))
+
     @cached_property
     def _summary(self) -> Row:
         return self.spark.read.schema(_SUMMARY).parquet(f"{self.folder}/summary").first()
@@ -117,9 +134,7 @@ def write_manifest(docs: DataFrame, folder: str, arity: int = 3, fields: Sequenc
     """
     if arity < 2:
         raise ValueError("arity must be at least 2")
-    spark = docs.sparkSession
-    tree = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(""))
-    leaves = docs.select(tree, F.col("doc_id").cast("long"), leaf_digest(fields)).toDF("tree", "doc_id", "digest")
+    spark, leaves = docs.sparkSession, _leaves(docs, fields)
     with scratch_tables(spark) as scratch:
         subroots, source_levels = _grow(scratch.save(leaves), "doc_id", arity, f"{folder}/sources", scratch)
         subroots = subroots.select(F.lit(""), "tree", "digest").toDF("tree", "part", "digest")
@@ -130,6 +145,23 @@ def write_manifest(docs: DataFrame, folder: str, arity: int = 3, fields: Sequenc
     return Manifest(spark, folder)
 
 
+def _leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A tree is named by a plus and its source. That leaves the empty name, which sorts first, to the null source."""
+    tree = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(""))
+    return docs.select(tree, F.col("doc_id").cast("long"), leaf_digest(fields)).toDF("tree", "doc_id", "digest")
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Equal leaves cancel out in a sum, which is taken before the shuffle too, however many copies a row has."""
+    leaf, surplus = ["tree", "doc_id", "digest"], F.col("surplus")
+    signed = stack(side.select(*leaf, F.lit(sign).alias("sign")) for side, sign in ((before, -1), (after, 1)))
+    unequal = signed.groupBy(*leaf).agg(F.sum("sign").alias("surplus")).where(surplus != 0)
+    lost_n, gained_n = (F.sum(F.greatest(rows_n, F.lit(0))) for rows_n in (-surplus, surplus))
+    change = F.when(gained_n == 0, "removed").when(lost_n == 0, "added").otherwise("changed")
+    documents = unequal.groupBy(F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("source"), "doc_id")
+    return documents.agg(change.alias("change"), lost_n.alias("lost_n"), gained_n.alias("gained_n"))
+
+
 def _grow(leaves: DataFrame, order: str, arity: int, folder: str, scratch: Scratch) -> tuple[DataFrame, int]:
     """Write all trees of a tier level by level. Returns each tree's top node, and the number of levels."""
     nodes = scratch.save(with_totals_before(leaves, ["tree"], [order, "digest"], index=F.lit(1)))

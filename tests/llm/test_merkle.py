@@ -96,6 +96,47 @@ def test_reopened_manifest_catches_a_change_to_any_field_and_passes_all_other_ro
     assert [row[:-1] for row in caught if row.folded_root is None] == [(999, *[None] * 5)]
 
 
+def test_deleted_repeated_and_altered_rows_show_against_documents_and_against_their_manifest(spark, output_dir):
+    kept = [(1, "same", "en", 1, "a"), (None, "same", None, None, None), (2, "a", "en", 1, "b")]
+    twice, nameless = (3, "a", "en", 1, "c"), (None, None, "en", 1, "d")
+    before = [*kept, twice, nameless, nameless, (4, "a", "en", 1, "e"), (5, "", "en", 0, "")]
+    after = [*kept, twice, twice, (4, "a", "en", 1, "E"), (5, "+new", "en", 0, "")]
+    expected = [
+        ("a", 3, "added", 0, 1),
+        (None, None, "removed", 2, 0),
+        ("a", 4, "changed", 1, 1),
+        ("", 5, "removed", 1, 0),
+        ("+new", 5, "added", 0, 1),
+    ]
+    first = write_manifest(table(spark, before, ROWS), f"{output_dir}/first")
+    docs = with_clashing(table(spark, after, ROWS), "tree", "sign", "digest")
+    assert_same_rows(first.differences(docs).collect(), expected)
+    assert_same_rows(first.changes_in(write_manifest(docs, f"{output_dir}/second")).collect(), expected)
+    assert first.changes_in(first).collect() == []
+    assert sum(row.lost_n for row in first.differences(docs.limit(0)).collect()) == len(before)
+    with pytest.raises(ValueError):
+        first.changes_in(write_manifest(docs.limit(0), f"{output_dir}/texts", fields=["text"]))
+
+
+def test_copies_of_one_row_are_verified_by_several_tasks(spark, output_dir):
+    def numbered(rows_n: int):
+        ids = spark.range(rows_n, numPartitions=8).selectExpr("least(id, 8) AS doc_id")
+        return ids.selectExpr("doc_id", "'a' AS source", "'en' AS lang", "1L AS n_chars", "'x' AS text")
+
+    manifest = write_manifest(numbered(9), output_dir)
+    all_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with overridden(spark, all_large):
+        checked = manifest.verify(numbered(20_000))
+        assert [row.verified for row in checked.collect()] == [True] * 20_000
+    plan = checked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    split_on = " ".join(re.findall(r"SortMergeJoin\(skew=true\) (\[.*?\])", plan))
+    assert all(key in split_on for key in ("given", "doc_id", "parent"))
+
+
 def test_lone_leaf_is_the_root(spark, output_dir):
     row = (None,) * 5
     manifest = write_manifest(table(spark, [row], ROWS), output_dir)
