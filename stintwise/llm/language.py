@@ -6,24 +6,26 @@ sample that the fit never sees then sets the temperature, so that scores can be
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import slices
+from stintwise.llm.batches import flat_values, slices
 from stintwise.llm.char_ngrams import TEXT_BYTES_AT_ONCE, CharNgrams
 from stintwise.llm.columns import private_name, uniform
 from stintwise.llm.ftrl import Ftrl
-from stintwise.llm.scratch import scratch_tables
+from stintwise.llm.scratch import save_step, scratch_tables
 from stintwise.workspace import ship_library
 
 UNDETERMINED = "und"
 MAX_WEIGHTS = 1 << 24
+_FEATURES = "feature long, idf double, weights array<double>"
+_SUMMARY = "languages array<string>, temperature double, longest int, hash_bits int"
 _SHARD_BYTES = 4 << 20
 _BANDS_PER_OCTAVE = 32
 _TEMPERATURES = [2 ** (step / 8) for step in range(-48, 49)]
@@ -78,6 +80,47 @@ class LanguageModel:
         }
         return self._with_logits(docs, name).withColumns(verdict).drop(name)
 
+    def evaluate(self, docs: DataFrame) -> DataFrame:
+        """Hold the predictions against `lang`. Rows without one take no part, and a repeated row counts again.
+
+        Each language that is stated or predicted, `und` too, has its `stated_n`, `predicted_n`, `precision`, `recall`,
+        and the `mean_score` of its predictions, which is near the precision if the model is well calibrated. A share
+        of nothing is null.
+        """
+        predicted = self.predict(docs.select(F.col("lang").cast("string"), "text").dropna(subset="lang"))
+        pairs = predicted.groupBy("lang", "lang_pred").agg(F.count("*").alias("n"), F.sum("score").alias("score"))
+        sides = pairs.selectExpr(
+            "stack(2, lang, n, 0L, 0D, 0L, lang_pred, 0L, n, score, IF(lang = lang_pred, n, 0L)) "
+            "AS (lang, stated, predicted, score, agreed)"
+        )
+        return sides.groupBy("lang").agg(
+            F.sum("stated").alias("stated_n"),
+            F.sum("predicted").alias("predicted_n"),
+            F.try_divide(F.sum("agreed"), F.sum("predicted")).alias("precision"),
+            F.try_divide(F.sum("agreed"), F.sum("stated")).alias("recall"),
+            F.try_divide(F.sum("score"), F.sum("predicted")).alias("mean_score"),
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as Parquet into `folder`, which must hold none yet. It counts once its summary is there."""
+        known = np.flatnonzero(self.idf)
+        weights = pa.ListArray.from_arrays(np.arange(len(known) + 1) * len(self.languages), self.weights[known].ravel())
+        features = pa.table({"feature": known, "idf": self.idf[known], "weights": weights})
+        save_step(spark.createDataFrame(features, _FEATURES), f"{folder}/features")
+        summary = (self.languages, self.temperature, *astuple(self.ngrams))
+        save_step(spark.createDataFrame([summary], _SUMMARY), f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that `save` left in `folder`. It gives the same predictions to the last bit."""
+        summary = spark.read.schema(_SUMMARY).parquet(f"{folder}/summary").first()
+        features = spark.read.schema(_FEATURES).parquet(f"{folder}/features").toArrow()
+        ngrams, known = CharNgrams(summary.longest, summary.hash_bits), features["feature"].to_numpy()
+        idf, weights = np.zeros(ngrams.features_n), np.zeros((ngrams.features_n, len(summary.languages)))
+        idf[known] = features["idf"].to_numpy()
+        weights[known] = flat_values(features["weights"]).reshape(len(known), len(summary.languages))
+        return cls(summary.languages, ngrams, idf, weights, summary.temperature)
+
     def _with_logits(self, docs: DataFrame, name: str) -> DataFrame:
         """Add each text's logit for each language, less the highest of them."""
         ship_library(docs.sparkSession)

@@ -14,6 +14,7 @@ from stintwise.llm.char_ngrams import CharNgrams
 from stintwise.llm.ftrl import Ftrl
 from stintwise.llm.language import LanguageModel, LanguageTraining, train_language_model
 from stintwise.llm.queries import document_languages
+from tests.compare import assert_same_rows
 from tests.llm.corpora import data_folder, sample_rows, table, with_clashing
 
 LETTERS = {"alder": "aaabbc ", "birch": "abbbcd ", "cedar": "ααβγ a"}
@@ -132,3 +133,28 @@ def test_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(spark
 
     masked = [(doc_id, text, "masked" if doc_id in truth else lang) for doc_id, text, lang in docs]
     assert sorted(document_languages(spark, data_folder(tmp_path, masked)).collect()) == rows
+
+
+def test_saved_model_predicts_the_same_and_is_not_overwritten(spark, model, output_dir):
+    docs = table(spark, [*labelled(8, 30, chars_n=4), (30, None, None), (31, "漢字", None)])
+    untrained = LanguageModel([], CharNgrams(2, 4), np.zeros(16), np.zeros((16, 0)))
+    for name, saved in {"trained": model, "untrained": untrained}.items():
+        saved.save(spark, f"{output_dir}/{name}")
+        loaded = LanguageModel.load(spark, f"{output_dir}/{name}")
+        assert loaded.ngrams == saved.ngrams and loaded.predict(docs).collect() == saved.predict(docs).collect()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        untrained.save(spark, f"{output_dir}/trained")
+
+
+def test_evaluation_equals_plain_counts(spark, model):
+    odd = [(200, None, "alder"), (201, "aab", None), (202, "aab", "damson"), (202, "aab", "damson")]
+    docs = with_clashing(table(spark, [*labelled(9, 200, chars_n=3), *odd]), "score", "n")
+    rows, expected = [row for row in model.predict(docs).collect() if row.lang], []
+    for lang in [*LETTERS, "damson", "und"]:
+        stated_n, scores = sum(row.lang == lang for row in rows), [row.score for row in rows if row.lang_pred == lang]
+        agreed = sum(row.lang == row.lang_pred == lang for row in rows)
+        shares = [(agreed, len(scores)), (agreed, stated_n), (sum(scores), len(scores))]
+        expected.append((lang, stated_n, len(scores), *(part / whole if whole else None for part, whole in shares)))
+    assert 0 < expected[0][3] < 1
+    assert_same_rows(model.evaluate(docs).collect(), expected)
+    assert model.evaluate(docs.limit(0)).collect() == []
