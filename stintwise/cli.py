@@ -103,6 +103,12 @@ def build_parser() -> argparse.ArgumentParser:
     follow = add_command("follow", _follow, "keep a table current while files arrive", "--data", "--output")
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("inbox", help="folder in which Parquet files arrive")
+    follow.add_argument(
+        "--repeats-within",
+        type=lambda text: None if text == "never" else text,
+        default=StreamTarget.repeats_within,
+        help="how long after a row the feed may deliver it again, or 'never'; %(default)s if left out",
+    )
 
     live = add_command("follow-season", _follow_season, "keep the season results current", "--data", "--output")
     live.add_argument("lap_inbox", help="folder in which Parquet files of timing laps arrive")
@@ -176,7 +182,7 @@ def _follow(spark: SparkSession, request: argparse.Namespace) -> None:
     follow, arriving, *fixed = LIVE_JOBS[request.job]
     stream = read_feed(spark, request.inbox, arriving, request.files_per_batch)
     tables = [read_table(spark, request.data, table) for table in fixed]
-    follow(stream, StreamTarget(request.output, request.interval), *tables).finish()
+    follow(stream, StreamTarget(request.output, request.interval, request.repeats_within), *tables).finish()
 
 
 def _follow_season(spark: SparkSession, request: argparse.Namespace) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from stintwise.keys import RACE
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.streaming.runtime import LiveTable, StreamTarget
-from stintwise.streaming.versions import RACE_VERSION, supersede, versioned
+from stintwise.streaming.versions import RACE_VERSION, replace_older, supersede, versioned
 
 
 @dataclass(frozen=True)
@@ -61,18 +61,46 @@ class ArrivalLog:
         return self._table.near(races).read().join(races, RACE, "left_semi").drop("batch_id")
 
 
-def on_arrival(stream: DataFrame, target: StreamTarget, name: str, handle: Callable[[Arrival], None]) -> StreamingQuery:
-    """Add each batch to the log `name`, and hand it to `handle`."""
-    log = ArrivalLog(stream, target, name)
+class Quarantine:
+    """The table `name` of the rows that a job cannot use, as `pick` selects them with their race and `version`.
+
+    It shows what is wrong now: the rows of a version leave it when a later one comes.
+    """
+
+    def __init__(
+        self, stream: DataFrame, target: StreamTarget, name: str, pick: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        schema = StructType(list(pick(versioned(stream)).schema)).add("batch_id", "long")
+        self._table = KeyedTable(stream.sparkSession, f"{target.output_dir}/{name}", [*RACE, "batch_id"], schema)
+        self._pick = pick
+
+    def take(self, arrival: Arrival) -> None:
+        unusable = self._pick(arrival.rows).withColumn("batch_id", F.lit(arrival.batch_id))
+        replace_older(self._table, unusable, arrival.races)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch_id")
+
+
+def on_arrival(
+    stream: DataFrame, target: StreamTarget, name: str, handle: Callable[[Arrival], None], id_column: str | None = None
+) -> StreamingQuery:
+    """Add each batch to the log `name`, less the rows that `id_column` shows to be repeats, and hand it to `handle`."""
+    log = ArrivalLog(stream, target, name, id_column if target.repeats_within else None)
     return target.each_batch(stream, name, lambda batch, batch_id: handle(log.add(batch, batch_id)))
 
 
 def revise_races(
-    stream: DataFrame, target: StreamTarget, name: str, schema: str, compute: Callable[[Arrival], DataFrame]
+    stream: DataFrame,
+    target: StreamTarget,
+    name: str,
+    schema: str,
+    compute: Callable[[Arrival], DataFrame],
+    id_column: str | None = None,
 ) -> LiveTable:
     """After each batch, replace the rows of the races it touched in the table `name` by what `compute` gives."""
     table = KeyedTable(stream.sparkSession, f"{target.output_dir}/{name}", RACE, schema)
-    query = on_arrival(stream, target, name, lambda arrival: table.replace(compute(arrival), arrival.races))
+    query = on_arrival(stream, target, name, lambda arrival: table.replace(compute(arrival), arrival.races), id_column)
     return LiveTable(table.read, [query])
 
 

@@ -1,5 +1,7 @@
 """Pace figures that follow the feeds. Exact medians cannot be updated in place, so touched races are recomputed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,10 @@ from stintwise.operators.results import BAD_PAGE, is_reportable
 from stintwise.operators.timing_feed import TimingFeed
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, CleanAirOptions
 from stintwise.sinks.keyed_table import KeyedTable
-from stintwise.sinks.tables import save_batch
 from stintwise.sources.json_feed import MAX_TIMINGS_PER_PAGE, check_lap_pages, page_timings
 from stintwise.sources.schemas import DATASET_COLUMNS, LAP_COLUMNS, RESULT_TYPES, ddl
 from stintwise.sources.tables import read_table
-from stintwise.streaming.arrivals import Arrival, ArrivalLog, on_arrival, revise_races
+from stintwise.streaming.arrivals import Arrival, ArrivalLog, Quarantine, on_arrival, revise_races
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
 from stintwise.streaming.versions import RACE_VERSION, versioned
 from stintwise.workspace import checkpoint
@@ -41,24 +42,25 @@ def follow_clean_air_features(
 
     if table.exists() and not (stale := checkpoint(table.outdated(stamped(table.written_keys())))).isEmpty():
         recompute(ArrivalLog(laps, target, name).history(stale), stale)
-    query = on_arrival(laps, target, name, lambda arrival: recompute(arrival.history, arrival.races))
+    query = on_arrival(laps, target, name, lambda arrival: recompute(arrival.history, arrival.races), "row_id")
     return LiveTable(table.read, [query])
 
 
 def follow_pace_only_features(pages: DataFrame, target: StreamTarget) -> LiveTable:
     """Keep the pace-only figures current. A bad page is quarantined, and fails its race until a new version comes."""
+    checked = check_lap_pages(versioned(pages)).select("page_id", *RACE_VERSION, "fault", "laps")
+    quarantine = Quarantine(checked, target, "quarantined_pages", lambda rows: rows.drop("laps").dropna())
 
     def summarise(checked: DataFrame, groups: Groups) -> DataFrame:
         return pace_only_outcomes(page_timings(checked), groups, BAD_PAGE).where(is_reportable())
 
     def compute(arrival: Arrival) -> DataFrame:
-        bad_pages = arrival.rows.select("page_id", *RACE_VERSION, "fault").dropna()
-        save_batch(bad_pages, f"{target.output_dir}/quarantined_pages", arrival.batch_id)
+        quarantine.take(arrival)
         return by_group_size(arrival.history.dropna(subset="page_id"), RACE, summarise, MAX_TIMINGS_PER_PAGE)
 
-    checked = check_lap_pages(versioned(pages)).select("page_id", *RACE_VERSION, "fault", "laps")
     schema = _schema(PACE_ONLY_FEED, without=("event", "dataset"))
-    return revise_races(checked, target, "pace_only_features", schema, compute)
+    figures = revise_races(checked, target, "pace_only_features", schema, compute, "page_id")
+    return replace(figures, quarantined=quarantine.read)
 
 
 def stream_clean_air_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

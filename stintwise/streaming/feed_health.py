@@ -8,7 +8,7 @@ from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.schemas import LAP_TYPES, ddl
 from stintwise.streaming.arrivals import revise_races
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
-from stintwise.streaming.versions import RACE_VERSION, supersede, versioned
+from stintwise.streaming.versions import RACE_VERSION, supersede
 
 LATE_S, VERY_LATE_S = 60, 3600
 SILENCE_S = 180
@@ -36,7 +36,7 @@ def follow_feed_delay(laps: DataFrame, target: StreamTarget) -> LiveTable:
         "early_n": F.count_if(delay_s < 0),
     }
     race_days = (
-        versioned(laps)
+        target.once(laps, "row_id")
         .groupBy(*RACE_VERSION, F.date_from_unix_date(utc_day.cast("int")).alias("lap_date"))
         .agg(*(count.alias(name) for name, count in counts.items()), F.max(delay_s).alias("max_delay_s"))
     )
@@ -64,7 +64,7 @@ def follow_delivery_bursts(laps: DataFrame, target: StreamTarget) -> LiveTable:
     Rows are first counted in clock slots as long as the silence, because no burst can end inside such a slot.
     """
     slot = F.floor(F.unix_seconds("received_at") / SILENCE_S).alias("slot")
-    slots = versioned(laps).groupBy(*RACE_VERSION, slot).agg(
+    slots = target.once(laps, "row_id").groupBy(*RACE_VERSION, slot).agg(
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count("*").alias("rows_n"),

@@ -7,9 +7,8 @@ from stintwise.keys import LAP
 from stintwise.operators.corrections import lap_key_fault, unusable_corrections
 from stintwise.plans.archive import LapArchive
 from stintwise.sinks.keyed_table import KeyedTable
-from stintwise.sinks.tables import save_batch
 from stintwise.sources.tables import read_table
-from stintwise.streaming.arrivals import Arrival, on_arrival, result_schema
+from stintwise.streaming.arrivals import Arrival, Quarantine, on_arrival, result_schema
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
 from stintwise.streaming.versions import replace_older, versioned
 
@@ -34,13 +33,14 @@ def follow_current_laps(laps: DataFrame, target: StreamTarget) -> LiveTable:
         )
 
     table = KeyedTable(laps.sparkSession, f"{target.output_dir}/current_laps", LAP, result_schema(checked, redelivered))
+    keyless = Quarantine(checked, target, "quarantined_laps", lambda rows: rows.dropna(subset=["row_id", "fault"]))
 
     def ingest(arrival: Arrival) -> None:
-        keyless = arrival.rows.dropna(subset=["row_id", "fault"])
-        save_batch(keyless, f"{target.output_dir}/quarantined_laps", arrival.batch_id)
+        keyless.take(arrival)
         replace_older(table, redelivered(arrival.history), arrival.races)
 
-    return LiveTable(lambda: table.read().drop("version"), [on_arrival(checked, target, "current_laps", ingest)])
+    query = on_arrival(checked, target, "current_laps", ingest, "row_id")
+    return LiveTable(lambda: table.read().drop("version"), [query], keyless.read)
 
 
 def follow_lap_corrections(corrections: DataFrame, target: StreamTarget, laps: DataFrame) -> LiveTable:
@@ -51,12 +51,17 @@ def follow_lap_corrections(corrections: DataFrame, target: StreamTarget, laps: D
     archive = LapArchive(laps.sparkSession, target.output_dir)
     archive.set_laps(laps)
 
+    def unusable(rows: DataFrame) -> DataFrame:
+        return unusable_corrections(rows.dropna(subset="correction_id"))
+
+    quarantine = Quarantine(corrections, target, "quarantined_live_corrections", unusable)
+
     def merge(arrival: Arrival) -> None:
-        unusable = unusable_corrections(arrival.rows.dropna(subset="correction_id"))
-        save_batch(unusable, f"{target.output_dir}/quarantined_live_corrections", arrival.batch_id)
+        quarantine.take(arrival)
         archive.set_corrections(arrival.history, laps, arrival.races)
 
-    return LiveTable(archive.read, [on_arrival(corrections, target, "lap_corrections", merge)])
+    query = on_arrival(corrections, target, "lap_corrections", merge, "correction_id")
+    return LiveTable(archive.read, [query], quarantine.read)
 
 
 def stream_lap_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

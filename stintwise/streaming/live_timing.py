@@ -45,7 +45,8 @@ def follow_gaps(laps: DataFrame, target: StreamTarget) -> LiveTable:
         gaps = _new_gaps(arrival.history, join_many_to_many).withColumn("batch_id", F.lit(arrival.batch_id))
         replace_older(table, gaps, arrival.races)
 
-    return LiveTable(lambda: table.read().drop("version", "batch_id"), [on_arrival(cars, target, "gaps", emit)])
+    query = on_arrival(cars, target, "gaps", emit, "row_id")
+    return LiveTable(lambda: table.read().drop("version", "batch_id"), [query])
 
 
 def _plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,7 +86,7 @@ def follow_rolling_pace(laps: DataFrame, target: StreamTarget) -> LiveTable:
     # Spark drops a row that has no time for its window, so those that do not count share one.
     ended_at = F.when(counts, F.col("lap_end_at")).otherwise(F.timestamp_seconds(F.lit(0)))
     windows = (
-        versioned(laps)
+        target.once(laps, "row_id")
         .groupBy(*RACE_VERSION, counts.alias("counts"), F.window(ended_at, PACE_WINDOW, PACE_WINDOW_STEP))
         .agg(
             F.count("*").alias("laps_n"),

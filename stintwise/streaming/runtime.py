@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stintwise.session import overridden
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.sources.tables import read_table
-from stintwise.streaming.versions import next_delivery, supersede, versioned
+from stintwise.streaming.versions import RACE_VERSION, next_delivery, supersede, versioned
 from stintwise.workspace import checkpoint, folder_bytes, is_single_machine, matching_paths, output_folder
 
 MAX_BATCH_BYTES_SETTING = "spark.stintwise.maxBatchBytes"
@@ -26,15 +27,18 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for a watermark, so ids that have expired can wait for the next rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table, and the running queries that write it and its quarantine."""
+    """A stored table and the running queries that write it. A job that sets rows aside can read those `quarantined`."""
 
     read: Callable[[], DataFrame]
     queries: Sequence[StreamingQuery]
+    quarantined: Callable[[], DataFrame] | None = None
 
     def finish(self) -> DataFrame:
         """Wait until the queries end, and read the table. If one query fails, the others are stopped."""
@@ -56,10 +60,23 @@ class StreamTarget:
 
     With an `interval` such as "30 seconds" the job runs until it is stopped. Without one it works through what
     has arrived, batch by batch, and ends.
+
+    A row that comes again with the same id and version counts once. Jobs that keep their input find such a repeat
+    there, however late. Those that keep only totals remember ids for `repeats_within`. None says that the feed never
+    repeats a row, and spares both checks; a job must keep to that choice once it has started.
     """
 
     output_dir: str
     interval: str | None = None
+    repeats_within: str | None = "7 days"
+
+    def once(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The stream with versions, and without repeats. Ids expire by the batches' own clock, so no row is late."""
+        if self.repeats_within is None:
+            return versioned(rows)
+        timed = versioned(rows).withColumn("_taken_at", F.current_timestamp())
+        timed = timed.withWatermark("_taken_at", self.repeats_within)
+        return timed.dropDuplicatesWithinWatermark([*RACE_VERSION, id_column]).drop("_taken_at")
 
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Add each row exactly once to the table `name`."""
@@ -111,7 +128,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, output_dir: str | Non
     a new version of each race in which rows were altered or removed. That holds however the table's files are
     rewritten, and after a stop halfway through a delivery.
     """
-    target = StreamTarget(output_folder(spark, output_dir, f"{table}_stream"))
+    target = StreamTarget(output_folder(spark, output_dir, f"{table}_stream"), repeats_within=None)
     rows, folder = read_table(spark, data_dir, table), f"{target.output_dir}/deliveries/{table}"
     if matching_paths(spark, folder):
         rows = checkpoint(next_delivery(rows, spark.read.schema(_delivered_schema(table)).parquet(folder)))
