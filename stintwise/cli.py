@@ -16,7 +16,7 @@ from stintwise.plans.rebuild import rebuild_from_exports, rebuild_from_folder
 from stintwise.plans.refresh import refresh_seasons
 from stintwise.plans.season import RACES_PER_SAVE, SeasonRun
 from stintwise.plans.syncing import sync_downloads
-from stintwise.plans.upkeep import compact_table, storage_report
+from stintwise.plans.upkeep import BUCKET_BYTES, compact_tables, storage_report
 from stintwise.session import build_session
 from stintwise.sinks.tables import save_table
 from stintwise.sources.export_files import UNITS_PER_MILLISECOND
@@ -130,10 +130,13 @@ def build_parser() -> argparse.ArgumentParser:
     correct = add_command("correct", _correct, "apply a load of corrections to the lap archive", "--data", "--output")
     correct.add_argument("load", help="Parquet file or folder in the shape of lap_corrections")
 
-    compact = add_command("compact", _compact, "merge a stored table's files, and list the folders it has outgrown")
+    compact = add_command("compact", _compact, "merge the files of stored tables, and list the folders they outgrew")
+    compact.add_argument("folder", help="one table's folder, or a whole data or output folder")
+    compact.add_argument("--years", type=int, nargs="+", help="leave all other years alone")
+    compact.add_argument("--bucket-bytes", type=int, default=BUCKET_BYTES, help="add buckets once they outgrow this")
+
     storage = add_command("storage", _report_storage, "show what a stored table takes up, year by year")
-    for command in (compact, storage):
-        command.add_argument("table", help="the table's folder")
+    storage.add_argument("table", help="the table's folder")
     return parser
 
 
@@ -214,7 +217,7 @@ def _correct(spark: SparkSession, request: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, request: argparse.Namespace) -> None:
-    for folder in compact_table(spark, request.table):
+    for folder in compact_tables(spark, request.folder, request.years, request.bucket_bytes):
         print(folder)
 
 

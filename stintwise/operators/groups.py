@@ -138,10 +138,12 @@ class Layout:
     Attributes:
         largest_n: No group has more rows than this, so they need not be counted.
         together: The scan hands each group to one task, so groups that are known to fit need no shuffle.
+        unless: An SQL condition on the group keys, never null, for the groups of which neither is known.
     """
 
     largest_n: int | None = None
     together: bool = False
+    unless: str | None = None
 
 
 def split_by_size(rows: DataFrame, keys: Keys, weight: Column | int = 1) -> tuple[DataFrame, DataFrame | None]:
@@ -161,6 +163,10 @@ def by_group_size(
     rows: DataFrame, keys: Keys, work: GroupWork, weight: Column | int = 1, layout: Layout = Layout()
 ) -> DataFrame:
     """Run `work`, all of whose own group keys must contain `keys`, with the toolkit that suits each group."""
+    if layout.unless:
+        unknown, known = F.expr(layout.unless), Layout(layout.largest_n, layout.together)
+        counted = by_group_size(rows.where(unknown), keys, work, weight)
+        return by_group_size(rows.where(~unknown), keys, work, weight, known).unionByName(counted)
     if layout.largest_n is not None and layout.largest_n * weight <= max_group_rows(rows):
         return work(rows if layout.together else rows.repartition(*keys), Groups())
     ordinary, oversized = split_by_size(rows, keys, weight)

@@ -116,7 +116,8 @@ class SeasonRun:
             stored, work = self._stored(_LAP_TABLES[dataset]), pending.where(F.col("dataset") == dataset)
             races_in = {year: races_n for feed, year, races_n in counts if feed == dataset}
             parts_n, part = self._parts(races_in, stored.bucket() if stored else F.xxhash64(*RACE))
-            layout = Layout(largest.get(dataset, 0), together=parts_n == 1 and self._layout(dataset).together)
+            layout = self._layout(dataset) if parts_n == 1 else Layout()
+            layout = layout if layout.unless else Layout(largest.get(dataset, 0), layout.together)
             rows = self.chosen_rows(_LAP_TABLES[dataset]).withColumn("part", part)
             with temporary_folder(self.spark) as folder:
                 if parts_n > 1 and not stored:

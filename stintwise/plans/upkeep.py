@@ -1,22 +1,60 @@
 """Compact any stored table, and report what it takes up. Both need nothing but the table's folder."""
 
+from collections.abc import Collection
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.sinks.keyed_table import KeyedTable
+from stintwise.sinks.segments import CONTENTS_FILE, Segments
+from stintwise.workspace import matching_paths
+
+BUCKET_BYTES = 4 << 30
+
+
+def stored_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The table at `folder`, or else those that jobs and imports have stored within it."""
+
+    def tables(pattern: str) -> set[str]:
+        commits = matching_paths(spark, f"{folder.rstrip('/')}{pattern}/segment=*/{CONTENTS_FILE}")
+        return {file.rsplit("/", 2)[0] for file in commits}
 
+    return sorted(tables("") or tables("/*") | tables("/*/*"))
 
-def compact_table(spark: SparkSession, path: str) -> list[str]:
+
+def compact_table(
+    spark: SparkSession, path: str, years: Collection[int] | None = None, bucket_bytes: int = BUCKET_BYTES
+) -> list[str]:
     """Merge the small files of each year and drop its superseded records. A stop midway leaves the table as it was.
 
+    With `years`, no other year is read or written. Without, a table in which a year's buckets have outgrown
+    `bucket_bytes` on average gets at least twice as many, so that it is rewritten once per doubling at most.
+
     Superseded folders that this run wrote are removed. Those of earlier runs are returned instead, for whoever owns
     the storage to delete once no read that began before this call is still running.
     """
     table = _stored_table(spark, path)
-    table.compact()
+    segments = Segments(spark, table.path)
+    buckets_n = segments.contents().buckets_n
+    needed_n = ceil(max(segments.season_bytes().values(), default=0) / bucket_bytes) if years is None else 0
+    if needed_n > buckets_n:
+        table.rebucket(max(needed_n, 2 * buckets_n))
+    else:
+        table.compact(years)
     return table.superseded_folders()
 
 
+def compact_tables(
+    spark: SparkSession, folder: str, years: Collection[int] | None = None, bucket_bytes: int = BUCKET_BYTES
+) -> list[str]:
+    """Do that for all `stored_tables` of a data or output folder. The jobs that write them must have stopped."""
+    paths = stored_tables(spark, folder)
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds no stored table")
+    return [superseded for path in paths for superseded in compact_table(spark, path, years, bucket_bytes)]
+
+
 def storage_report(spark: SparkSession, path: str, after_segment: int = 0) -> DataFrame:
     """Per year, as measured on the data files, superseded ones included: `files_n`, `bytes_n` and `stored_n` records.
 

@@ -6,7 +6,7 @@ place, a change counts either whole or not at all, and can empty a key.
 """
 
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,14 +117,24 @@ class KeyedTable:
     def layout(self) -> Layout:
         """What a job can take as known about the races. Buckets too few to keep the cluster busy are not used."""
         contents = self._contents()
-        if contents.largest_race_n is None:
+        if contents.largest_races is None:
             return Layout()
-        together = self._reads_by_bucket(contents) and 2 * contents.buckets_n >= shuffle_partitions(self.spark)
-        return Layout(contents.largest_race_n, together)
+        crowded = self._crowded(contents)
+        largest_n = max((size for season, size in contents.largest_races.items() if season not in crowded), default=0)
+        together = 2 * contents.buckets_n >= shuffle_partitions(self.spark)
+        return Layout(largest_n, together, f"year IN ({', '.join(crowded)})" if crowded else None)
+
+    def compact(self, years: Collection[int] | None = None) -> None:
+        """Merge each year, or each of `years`, into one segment, and remove what this run has superseded."""
+        self._merge_all(self._contents(), years)
+        self._segments.retire()
 
-    def compact(self) -> None:
-        """Merge each year into one segment, which reads as a plain scan, and remove what this run has superseded."""
-        self._merge_all(self._contents())
+    def rebucket(self, buckets_n: int) -> None:
+        """As `compact`, into another number of buckets a year. Stamps and origins stay, so no result is outdated."""
+        if buckets_n < 1:
+            raise ValueError("a table needs at least one bucket")
+        contents = self._contents()
+        self._merge(contents, contents.seasons, buckets_n)
         self._segments.retire()
 
     def superseded_folders(self) -> list[str]:
@@ -146,7 +156,7 @@ class KeyedTable:
             return stored
         default = shuffle_partitions(self.spark) // (1 if self.by_race else SHUFFLE_PARTITIONS_PER_BUCKET)
         buckets_n = max(int(self.spark.conf.get(BUCKETS_SETTING, str(default))), 1)
-        return Contents(list(self.key), "", buckets_n, 0 if self.by_race else None)
+        return Contents(list(self.key), "", buckets_n, {} if self.by_race else None)
 
     def _append(self, change: DataFrame) -> None:
         contents = self._contents()
@@ -167,10 +177,12 @@ class KeyedTable:
             for segment, season, size in self._scan(unknown, contents).groupBy("segment", "season").count().collect():
                 seasons[_season_name(season)][f"{segment:09d}"] = size
 
-    def _merge_all(self, contents: Contents) -> None:
-        self._merge(contents, {season: segments for season, segments in contents.seasons.items() if len(segments) > 1})
+    def _merge_all(self, contents: Contents, years: Collection[int] | None = None) -> None:
+        seasons = contents.seasons
+        chosen = seasons.keys() if years is None else seasons.keys() & set(map(_season_name, years))
+        self._merge(contents, {season: seasons[season] for season in sorted(chosen) if len(seasons[season]) > 1})
 
-    def _merge(self, contents: Contents, newest: Seasons) -> None:
+    def _merge(self, contents: Contents, newest: Seasons, buckets_n: int | None = None) -> None:
         if not newest:
             return
         # What earlier merges superseded goes only now, so that a read that was under way could finish.
@@ -178,13 +190,14 @@ class KeyedTable:
         whole = [season for season, segments in newest.items() if len(segments) == len(contents.seasons[season])]
         hides_nothing = F.coalesce(F.col("season").cast("string"), F.lit(_NO_SEASON)).isin(whole)
         entries = replace(self, only=None)._standing(newest, contents)
+        contents.buckets_n = buckets_n or contents.buckets_n
         self._write(entries.where((F.col("_kind") != _REMOVED) | ~hides_nothing).drop(*_FOLDERS), contents, newest)
 
     def _write(self, entries: DataFrame, contents: Contents, merged: Seasons) -> None:
         """Write a segment and commit it, with `contents` brought up to date, in place of the `merged` ones."""
         segment = self._segments.next_name()
         placed = entries.withColumns(self._place(contents)).hint("rebalance", "season", "bucket")
-        if contents.largest_race_n is None:
+        if contents.largest_races is None:
             placed.write.partitionBy("season", "bucket").parquet(self._segments.folder(segment))
         else:
             Bucketing(RACE, contents.buckets_n, _FOLDERS).write(placed, self._segments.folder(segment))
@@ -192,8 +205,8 @@ class KeyedTable:
         if not (written or merged) and self.exists():
             return self._segments.discard(segment)
 
-        if contents.largest_race_n is not None and not merged:
-            contents.largest_race_n = self._largest_race(written, contents)
+        if contents.largest_races is not None and not merged:
+            contents.largest_races |= self._largest_races(written, contents)
         for season, segments in contents.seasons.items():
             kept = {name: size for name, size in segments.items() if name not in merged.get(season, ())}
             written[season] = kept | written.get(season, {})
@@ -202,21 +215,20 @@ class KeyedTable:
         self._count(contents)
         self._segments.commit(segment, contents)
 
-    def _largest_race(self, written: Seasons, contents: Contents) -> int:
-        """A bound on the rows of any race once the `written` segment counts.
+    def _largest_races(self, written: Seasons, contents: Contents) -> dict[str, int]:
+        """For each season of the `written` segment, a bound on the rows of a race once that segment counts.
 
-        Only the changed races are counted, unless one was oversized: then all are, in case that has been mended.
+        Only the changed races are counted, unless one of these seasons had an oversized race, which may be mended now.
         """
-        before = contents.seasons
-        seasons = before | {season: before.get(season, {}) | new for season, new in written.items()}
-        entries, bound, whole = self._scan(written, contents), contents.largest_race_n, replace(self, only=None)
-        if not self._reads_by_bucket(contents):
-            entries, bound = whole._standing(seasons, contents), 0
-        elif before and contents.key != RACE:
-            changed = entries.select(*RACE).distinct()
-            entries = whole._standing({name: seasons[name] for name in written}, contents).join(changed, RACE, "semi")
+        entries, recount = self._scan(written, contents), bool(written.keys() & self._crowded(contents))
+        if recount or (contents.seasons and contents.key != RACE):
+            seasons = {season: contents.seasons.get(season, {}) | new for season, new in written.items()}
+            standing = replace(self, only=None)._standing(seasons, contents)
+            entries = standing if recount else standing.join(entries.select(*RACE).distinct(), RACE, "semi")
         races = entries.groupBy(*RACE).agg(F.count_if(F.col("_kind") == _ROW).alias("n"))
-        return max(bound, races.agg(F.max("n")).first()[0] or 0)
+        counted = {_season_name(year): size for year, size in races.groupBy("year").agg(F.max("n")).collect()}
+        before = {} if recount else contents.largest_races
+        return {season: max(before.get(season, 0), counted.get(season, 0)) for season in written}
 
     def _place(self, contents: Contents) -> dict[str, Column]:
         """The bucket is the one that Spark's own bucketing would choose."""
@@ -242,7 +254,7 @@ class KeyedTable:
 
     def _standing(self, seasons: Seasons, contents: Contents) -> DataFrame:
         """The entries of these segments whose key is in no later one of them."""
-        entries = self._scan(seasons, contents, by_bucket=self._reads_by_bucket(contents))
+        entries = self._scan_in_layout(seasons, contents)
         later = {season: list(segments)[1:] for season, segments in seasons.items()}
         if not any(later.values()):
             return entries
@@ -251,10 +263,23 @@ class KeyedTable:
         same_key = " AND ".join(f"{name} {'=' if name in RACE else '<=>'} _newest_{name}" for name in contents.key)
         return entries.join(newest, F.expr(f"{same_key} AND segment < _newest_segment"), "left_anti")
 
-    def _reads_by_bucket(self, contents: Contents) -> bool:
-        """Not with an oversized race: buckets by race serve every finer key too, so it would never leave its task."""
-        largest_n = contents.largest_race_n
-        return largest_n is not None and largest_n * self.row_weight <= group_limit(self.spark)
+    def _crowded(self, contents: Contents) -> list[str]:
+        """The seasons that may hold an oversized race."""
+        sizes, limit = contents.largest_races or {}, group_limit(self.spark)
+        return sorted(season for season in sizes.keys() - {_NO_SEASON} if sizes[season] * self.row_weight > limit)
+
+    def _scan_in_layout(self, seasons: Seasons, contents: Contents) -> DataFrame:
+        """Buckets by race serve every finer key too, so an oversized race would never leave its task.
+
+        Its season is scanned without them. The year is a constant there, so a plan for other years loses that scan.
+        """
+        crowded = [season for season in self._crowded(contents) if season in seasons]
+        others = {season: segments for season, segments in seasons.items() if season not in crowded}
+        entries = self._scan(others, contents, by_bucket=contents.largest_races is not None)
+        for season in crowded:
+            plain = self._scan({season: seasons[season]}, contents)
+            entries = entries.unionByName(plain.withColumn("year", F.lit(int(season))))
+        return entries
 
     def _scan(self, seasons: Mapping[str, Sequence[str]], contents: Contents, by_bucket: bool = False) -> DataFrame:
         folders = [f"segment={segment}/season={season}" for season in seasons for segment in seasons[season]]

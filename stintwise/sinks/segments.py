@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
-from stintwise.workspace import hadoop_path, matching_paths
+from stintwise.workspace import folder_bytes, hadoop_path, matching_paths
 
 CONTENTS_FILE = "_contents.json"
 MERGE_AT = 4
@@ -22,12 +22,12 @@ _written_in_this_run: set[str] = set()
 
 @dataclass
 class Contents:
-    """`largest_race_n` is kept only for a table that Spark scans bucket by bucket, and is None for any other."""
+    """`largest_races` bounds the rows of a race in each season. It is None unless Spark scans the table by bucket."""
 
     key: list[str]
     schema: str
     buckets_n: int
-    largest_race_n: int | None = None
+    largest_races: dict[str, int] | None = None
     seasons: Seasons = field(default_factory=dict)
 
 
@@ -67,6 +67,13 @@ class Segments:
         finally:
             stream.close()
 
+    def season_bytes(self) -> dict[str, int]:
+        """The size of the files that a read of each season opens."""
+        return {
+            season: sum(folder_bytes(self.spark, f"{self.folder(segment)}/season={season}") for segment in segments)
+            for season, segments in self.contents().seasons.items()
+        }
+
     def commit(self, segment: str, contents: Contents) -> None:
         """Make a segment that this run has just written count."""
         _written_in_this_run.add(self._qualified(segment))

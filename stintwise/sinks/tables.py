@@ -1,4 +1,4 @@
-"""Plain Parquet outputs, written whole by each run or by each batch of a stream."""
+"""Plain Parquet outputs, written whole by each run."""
 
 from collections.abc import Sequence
 
@@ -25,8 +25,3 @@ def save_with_quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFra
     flagged = rows.withColumn("quarantined", F.col("fault").isNotNull().cast("int"))
     saved = save_table(flagged, output_dir, name, partition_by=["quarantined"])
     return saved.where(F.col("quarantined") == 0).drop("quarantined", "fault")
-
-
-def save_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Add one batch of a stream to the table at `path`. A batch that is repeated after a crash counts once."""
-    return save_table(rows, path, f"batch={batch_id}")

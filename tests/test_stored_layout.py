@@ -5,15 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stintwise import plans
+from stintwise import SeasonOptions, plans
 from stintwise.cli import JOBS
 from stintwise.keys import RACE
 from stintwise.operators.groups import Layout
 from stintwise.plans.pages import PAGE
 from stintwise.session import overridden
-from stintwise.sources.tables import read_races, read_table, writable_table
-from tests.builders import drive, frame, page
-from tests.compare import assert_matches_definition, exchanges
+from stintwise.sources.schemas import TABLE_SCHEMAS
+from stintwise.sources.tables import read_races, read_table, table_path, writable_table
+from tests.builders import drive, event, frame, page, write_tables
+from tests.compare import assert_matches_definition, assert_same_rows, exchanges
 
 UNSHUFFLED = [
     "lap_sequence_audit",
@@ -77,6 +78,48 @@ def test_oversized_race_is_spread_and_buckets_return_once_it_is_mended(spark, tm
         assert read_races(spark, str(tmp_path), "timing_laps").layout == Layout(3, together=True)
 
 
+@pytest.fixture(scope="module")
+def crowded_dirs(spark, tmp_path_factory) -> tuple[str, str]:
+    """The same three years as plain and as stored laps. One race of 2021 has 60 laps, and the others have three."""
+    races = [(year, number) for year in (2020, 2021, 2022) for number in (1, 2)]
+    laps = [lap for year, number in races for lap in drive("AAA", [90, 91, 92], year=year, round=number)]
+    laps += [lap for car in range(2, 21) for lap in drive(f"D{car}", [90, 91, 92], start_s=car**1.3, position=car)]
+    tables = {"timing_laps": laps, "fresh_schedules": [event(number, year=year) for year, number in races]}
+    plain, stored = write_tables(tmp_path_factory.mktemp("plain"), **tables), tmp_path_factory.mktemp("crowded")
+    for table in TABLE_SCHEMAS.keys() - {"timing_laps"}:
+        (stored / f"{table}.parquet").symlink_to(table_path(plain, table))
+    rows = read_table(spark, plain, "timing_laps", with_notes=True)
+    for change in (rows, rows.where("round = 2")):
+        writable_table(spark, str(stored), "timing_laps", RACE).replace(change)
+    return plain, str(stored)
+
+
+def test_oversized_race_costs_only_its_own_year_the_buckets(spark, crowded_dirs, group_limit):
+    def shuffled_years(plan, shuffled: bool = False) -> set[str]:
+        """The years of the files whose laps are scanned below a shuffle."""
+        if shuffled and plan.nodeName().startswith("Scan parquet") and "driver" in plan.toString():
+            parts = plan.inputRDD().filePartitions()
+            paths = [file.toString() for at in range(parts.size()) for file in parts.apply(at).files()]
+            return set(re.findall(r"season=(\d+)", " ".join(paths)))
+        children, shuffled = plan.children(), shuffled or plan.nodeName() == "Exchange"
+        return set().union(*(shuffled_years(children.apply(at), shuffled) for at in range(children.size())))
+
+    plain, stored = crowded_dirs
+    with group_limit(20), overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert read_races(spark, stored, "timing_laps").layout == Layout(3, together=True, unless="year IN (2021)")
+        gaps = plans.gap_to_car_ahead(spark, stored)
+        assert shuffled_years(gaps._jdf.queryExecution().executedPlan()) == {"2021"}
+        assert_matches_definition(gaps, plain, "gap_to_car_ahead")
+
+
+@pytest.mark.parametrize("years", [(2020, 2022), (2021, 2021), (2022, 2022)])
+def test_season_run_gives_the_same_with_an_oversized_race_in_one_stored_year(spark, crowded_dirs, group_limit, years):
+    plain, stored = crowded_dirs
+    expected = plans.season_features(spark, plain, options=SeasonOptions(*years)).collect()
+    with group_limit(20):
+        assert_same_rows(plans.season_features(spark, stored, options=SeasonOptions(*years)).collect(), expected)
+
+
 def test_recorded_size_follows_a_race_that_grows_page_by_page(spark, tmp_path):
     def size_after(*offsets: int | None, key: list[str] = PAGE, **changes) -> int:
         pages = frame(spark, "lap_pages", [page("{}", page_offset=offset, **changes) for offset in offsets])
