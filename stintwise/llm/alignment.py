@@ -21,7 +21,7 @@ from stintwise.llm.columns import ids_and_texts, private_name
 from stintwise.llm.scratch import keep
 from stintwise.llm.sparse import Csr
 from stintwise.llm.token_bytes import PairedEncoder
-from stintwise.operators.joins import lookup_table
+from stintwise.operators.joins import MAX_BROADCAST_ROWS
 from stintwise.workspace import ship_library
 
 LINK_KINDS = ("overlap", "end", "group")
@@ -91,23 +91,33 @@ def count_id_pairs(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("b_id")))
 
 
-def score_links(aligned: DataFrame) -> DataFrame:
+def score_links(aligned: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Replace `id_pairs` by how usual each row's links are in the whole corpus.
 
     `n_best` is the number of links whose pair is best, ties included, and `count_sum` adds up the counts of their
     pairs. Both are 0 without links, and take the place of columns with those names. Repeated rows count again. The
-    alignment is saved first, so texts are encoded once and no link is shuffled while the pairs are few enough to send
-    to every task.
+    alignment is saved first, so texts are encoded once.
+
+    The `max_broadcast_pairs` most frequent pairs go to every task, and their links stay where they are. Only the links
+    of the other pairs are shuffled, among which no key can be hot. The result is the same for any such bound.
     """
     row = private_name("row")
     saved = keep(aligned.withColumn(row, F.monotonically_increasing_id()))
-    pairs = lookup_table(count_id_pairs(saved).select("id_pair", "count", "is_best"))
-    links = saved.select(row, F.explode("id_pairs").alias("id_pair")).join(pairs, "id_pair")
+    pairs = keep(count_id_pairs(saved).select("id_pair", "count", "is_best"))
+    links = _with_pairs(saved.select(row, F.explode("id_pairs").alias("id_pair")), pairs, max_broadcast_pairs)
     scores = links.groupBy(row).agg(F.count_if("is_best").alias("n_best"), F.sum("count").alias("count_sum"))
     scored = saved.drop("id_pairs", "n_best", "count_sum").join(scores, row, "left").drop(row)
     return scored.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n_best", "count_sum")})
 
 
+def _with_pairs(links: DataFrame, pairs: DataFrame, max_broadcast_pairs: int) -> DataFrame:
+    if pairs.count() <= max_broadcast_pairs:
+        return links.join(F.broadcast(pairs), "id_pair")
+    frequent = F.broadcast(keep(pairs.orderBy(F.desc("count"), "id_pair").limit(max_broadcast_pairs)))
+    rare = links.join(frequent, "id_pair", "left_anti").join(pairs, "id_pair")
+    return links.join(frequent, "id_pair").unionByName(rare)
+
+
 def _align(
     definitions: Broadcast, link: str, outputs: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from stintwise.llm.piece_cache import tokenizer_file
 from stintwise.llm.queries import ALIGNED_TOKENIZERS, token_alignment
 from stintwise.llm.sparse import Csr
 from stintwise.llm.token_bytes import PairedEncoder
+from stintwise.session import overridden
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, data_folder, prose, sample_rows, table, with_clashing
 
@@ -145,6 +146,18 @@ def test_pairs_that_tie_are_all_best(spark):
     assert_same_rows(scored.collect(), [(*row, "mine") for row in expected])
 
 
+@pytest.mark.parametrize("max_broadcast_pairs", [0, 1, 7, 1000])
+def test_scores_do_not_depend_on_how_many_pairs_are_broadcast(spark, max_broadcast_pairs):
+    chance, hot = random.Random(3), 1 << 32 | 1
+    rows = [(n, [hot] * n + [chance.randrange(6) << 32 | chance.randrange(5) for _ in range(n)]) for n in range(20)]
+    counts = Counter(pair for _, pairs in rows for pair in pairs)
+    best = {pair for pair in counts if all(counts[pair] >= counts[a << 32 | pair % (1 << 32)] for a in range(6))}
+    expected = [(n, sum(pair in best for pair in pairs), sum(map(counts.get, pairs))) for n, pairs in rows]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = score_links(table(spark, rows, "doc_id long, id_pairs array<long>"), max_broadcast_pairs)
+        assert_same_rows(scored.collect(), expected)
+
+
 def test_job_on_odd_repeated_and_long_texts(spark, tmp_path):
     docs = [*enumerate(TEXTS), (3, "one"), (None, "no id"), (99, " ".join(prose(2, 450_000)))]
     assert_same_rows(token_alignment(spark, data_folder(tmp_path, docs)).collect(), expected_job_rows(docs))
