@@ -95,6 +95,25 @@ class Manifest:
         differing = lookup_table(subroots.groupBy("tree", "digest").count().where("count = 1").select("tree"))
         return _differences(*(side._level("sources", 0).join(differing, "tree", "left_semi") for side in (self, later)))
 
+    def updated(self, folder: str, docs: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """Record in the new `folder` the next state of the corpus, without the text of any row that stays.
+
+        `docs` take the place of all recorded rows with their `doc_id`, in whatever source, and the other rows with a
+        `doc_id` in `removed` go. Null is an id like any other. The result equals `write_manifest` on the whole new
+        corpus, but only the trees of the sources that changed are built again; the others are copied.
+        """
+        summary, recorded = self._summary, self._level("sources", 0).select("tree", "doc_id", "digest")
+        with scratch_tables(self.spark) as scratch:
+            gained = scratch.save(_leaves(docs, summary.fields))
+            named = (rows.select(F.col("doc_id").cast("long")) for rows in (gained, removed) if rows is not None)
+            ids = scratch.save(stack(named).distinct())
+            lost, staying = (join_null_safe(recorded, ids, ["doc_id"], how) for how in ("left_semi", "left_anti"))
+            changed = lookup_table(lost.unionByName(gained).select("tree").distinct())
+            levels = (self._level("sources", level) for level in range(summary.source_levels))
+            copied = [nodes.join(changed, "tree", "left_anti") for nodes in levels]
+            leaves = staying.join(changed, "tree", "left_semi").unionByName(gained)
+            return _record(leaves, folder, summary.arity, summary.fields, copied)
+
     @cached_property
     def _summary(self) -> Row:
         return self.spark.read.schema(_SUMMARY).parquet(f"{self.folder}/summary").first()
@@ -134,9 +153,20 @@ def write_manifest(docs: DataFrame, folder: str, arity: int = 3, fields: Sequenc
     """
     if arity < 2:
         raise ValueError("arity must be at least 2")
-    spark, leaves = docs.sparkSession, _leaves(docs, fields)
+    return _record(_leaves(docs, fields), folder, arity, fields)
+
+
+def _record(
+    leaves: DataFrame, folder: str, arity: int, fields: Sequence[str], copied: Sequence[DataFrame] = ()
+) -> Manifest:
+    """Write the trees of `leaves`, the levels of any other trees that are `copied`, and the tree over them all."""
+    spark = leaves.sparkSession
     with scratch_tables(spark) as scratch:
         subroots, source_levels = _grow(scratch.save(leaves), "doc_id", arity, f"{folder}/sources", scratch)
+        for level, nodes in enumerate(copied):
+            nodes.write.parquet(f"{folder}/sources/level={level}", mode="append", compression="zstd")
+            subroots = subroots.unionByName(nodes.where("is_top").select("tree", "digest"))
+        source_levels = max(source_levels, len(copied))
         subroots = subroots.select(F.lit(""), "tree", "digest").toDF("tree", "part", "digest")
         roots, top_levels = _grow(scratch.save(subroots), "part", arity, f"{folder}/top", scratch)
     shape = {"arity": arity, "fields": list(fields), "source_levels": source_levels, "top_levels": top_levels}

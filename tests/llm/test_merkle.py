@@ -118,6 +118,34 @@ def test_deleted_repeated_and_altered_rows_show_against_documents_and_against_th
         first.changes_in(write_manifest(docs.limit(0), f"{output_dir}/texts", fields=["text"]))
 
 
+@pytest.mark.parametrize("arity", [2, 3])
+def test_updates_end_as_a_manifest_of_the_whole_new_corpus(spark, output_dir, arity):
+    rows = odd_rows()
+    moved, twice, nameless = (1, "B", "en", 1, "moved"), (500, "new", None, None, None), (None, None, "", 0, "")
+    deeper = [(600 + n, "", "en", 1, "x") for n in range(40)]
+    changes = [
+        ([moved, twice, twice, nameless], [1, 7, 999]),
+        (deeper, [row[0] for row in rows if row[1] == "🏁"]),
+    ]
+    manifest = write_manifest(table(spark, rows, ROWS), f"{output_dir}/first", arity)
+    for number, (docs, removed) in enumerate(changes):
+        given = with_clashing(table(spark, docs, ROWS), "tree", "digest")
+        manifest = manifest.updated(f"{output_dir}/{number}", given, table(spark, zip(removed), "doc_id long"))
+        rows = [row for row in rows if row[0] not in {*removed, *(doc[0] for doc in docs)}] + docs
+        assert_proofs(manifest, rows, arity)
+    assert_proofs(Manifest(spark, f"{output_dir}/first"), odd_rows(), arity)
+
+
+def test_update_with_nothing_to_nothing_and_from_nothing(spark, output_dir):
+    rows = [(n, "a", "en", 1, "x") for n in range(4)]
+    docs = table(spark, rows, ROWS)
+    same = write_manifest(docs, f"{output_dir}/first").updated(f"{output_dir}/same", docs.limit(0))
+    assert_proofs(same, rows)
+    emptied = same.updated(f"{output_dir}/emptied", docs.limit(0), removed=docs)
+    assert emptied.root is None
+    assert_proofs(emptied.updated(f"{output_dir}/refilled", docs.where("doc_id = 0")), rows[:1])
+
+
 def test_copies_of_one_row_are_verified_by_several_tasks(spark, output_dir):
     def numbered(rows_n: int):
         ids = spark.range(rows_n, numPartitions=8).selectExpr("least(id, 8) AS doc_id")
