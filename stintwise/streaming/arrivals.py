@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stintwise.keys import RACE
-from stintwise.sinks.keyed_table import KeyedTable
+from stintwise.operators.joins import join_null_safe, key_list
 from stintwise.streaming.runtime import LiveTable, StreamTarget
 from stintwise.streaming.versions import RACE_VERSION, replace_older, supersede, versioned
 
@@ -40,25 +40,39 @@ class ArrivalLog:
 
     def __init__(self, stream: DataFrame, target: StreamTarget, name: str, id_column: str | None = None) -> None:
         schema = StructType(list(versioned(stream).schema)).add("batch_id", "long")
-        path, self._id_column = f"{target.output_dir}/arrivals/{name}", id_column
-        self._table = KeyedTable(stream.sparkSession, path, [*RACE, "batch_id"], schema)
+        self._table = target.table(stream.sparkSession, f"arrivals/{name}", [*RACE, "batch_id"], schema, bulk=True)
+        self._id_column = id_column
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch. It writes its own rows and a share of the merges, and reads only its own races' buckets."""
+        rows = versioned(batch).withColumn("batch_id", F.lit(batch_id))
+        supersede(self._table, self._without_repeats(rows, batch_id) if self._id_column else rows)
 
     def add(self, batch: DataFrame, batch_id: int) -> Arrival:
-        """Append a batch. It writes its own rows and a share of the merges, and reads only its own races' buckets."""
-        nearby, rows = self._table.near(batch), versioned(batch).withColumn("batch_id", F.lit(batch_id))
-        is_new = F.col("batch_id") == batch_id
-        if self._id_column:
-            identity = [*RACE_VERSION, self._id_column]
-            rows = rows.dropDuplicates(identity).join(nearby.read().where(~is_new), identity, "left_anti")
-        supersede(self._table, rows)
-
-        logged = nearby.read().withColumn("is_new", is_new).drop("batch_id")
+        """Append a batch, and return it as it was stored, with the history of its races."""
+        self.append(batch, batch_id)
+        logged = self._table.near(batch).read().withColumn("is_new", F.col("batch_id") == batch_id).drop("batch_id")
         own = logged.where("is_new").drop("is_new")
-        races = own.select(*RACE_VERSION).distinct()
+        races, _ = key_list(own.select(*RACE_VERSION).distinct())
         return Arrival(batch_id, own, races, logged.join(races, RACE, "left_semi"))
 
     def history(self, races: DataFrame) -> DataFrame:
-        return self._table.near(races).read().join(races, RACE, "left_semi").drop("batch_id")
+        return self._logged(races).drop("batch_id")
+
+    def _logged(self, races: DataFrame) -> DataFrame:
+        races, _ = key_list(races.select(*RACE).distinct())
+        return self._table.near(races).read().join(races, RACE, "left_semi")
+
+    def _without_repeats(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Ids are compared by themselves first, and only the races that have a repeat get their rows shuffled."""
+        identity = [*RACE_VERSION, self._id_column]
+        earlier = self._logged(rows).where(F.col("batch_id") != batch_id).select(*identity)
+        copies = rows.select(*identity).union(earlier).groupBy(*identity).count()
+        repeating, repeating_n = key_list(copies.where(F.col("count") > 1).select(*RACE).distinct())
+        if not repeating_n:
+            return rows
+        sound, doubtful = (join_null_safe(rows, repeating, RACE, how) for how in ("left_anti", "left_semi"))
+        return sound.unionByName(doubtful.dropDuplicates(identity).join(earlier, identity, "left_anti"))
 
 
 class Quarantine:
@@ -71,7 +85,7 @@ class Quarantine:
         self, stream: DataFrame, target: StreamTarget, name: str, pick: Callable[[DataFrame], DataFrame]
     ) -> None:
         schema = StructType(list(pick(versioned(stream)).schema)).add("batch_id", "long")
-        self._table = KeyedTable(stream.sparkSession, f"{target.output_dir}/{name}", [*RACE, "batch_id"], schema)
+        self._table = target.table(stream.sparkSession, name, [*RACE, "batch_id"], schema)
         self._pick = pick
 
     def take(self, arrival: Arrival) -> None:
@@ -99,7 +113,7 @@ def revise_races(
     id_column: str | None = None,
 ) -> LiveTable:
     """After each batch, replace the rows of the races it touched in the table `name` by what `compute` gives."""
-    table = KeyedTable(stream.sparkSession, f"{target.output_dir}/{name}", RACE, schema)
+    table = target.table(stream.sparkSession, name, RACE, schema)
     query = on_arrival(stream, target, name, lambda arrival: table.replace(compute(arrival), arrival.races), id_column)
     return LiveTable(table.read, [query])
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.keys import RACE, RACE_FEED
+from stintwise.operators.joins import key_list
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED
 from stintwise.plans.pages import PAGE
 from stintwise.plans.season import SeasonRun
-from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.schemas import LAP_COLUMNS, RESULT_TYPES, TABLE_SCHEMAS, ddl
 from stintwise.streaming.arrivals import ArrivalLog
 from stintwise.streaming.runtime import LiveTable, StreamTarget
@@ -41,10 +41,10 @@ def follow_season_results(laps: DataFrame, pages: DataFrame, target: StreamTarge
 
 class _LiveSeason:
     def __init__(self, laps: DataFrame, target: StreamTarget, run: SeasonRun) -> None:
-        spark, folder = run.spark, target.output_dir
-        self.results = KeyedTable(spark, f"{folder}/season_results", RACE_FEED, ddl(RESULT_TYPES))
+        spark = run.spark
+        self.results = target.table(spark, "season_results", RACE_FEED, ddl(RESULT_TYPES))
         self._laps, self._lap_columns = ArrivalLog(laps, target, "season_laps", "row_id"), laps.columns
-        self._pages = KeyedTable(spark, f"{folder}/arrivals/season_pages", PAGE, TABLE_SCHEMAS["lap_pages"])
+        self._pages = target.table(spark, "arrivals/season_pages", PAGE, TABLE_SCHEMAS["lap_pages"], bulk=True)
         # Batches answer for changes to the laps and pages, so the stamps stand for all the rest.
         nothing = {table: spark.read.schema(TABLE_SCHEMAS[table]).parquet() for table in ("timing_laps", "lap_pages")}
         self._run = replace(run, tables={**run.tables, **nothing})
@@ -59,7 +59,7 @@ class _LiveSeason:
     def take(self, batch: DataFrame, batch_id: int) -> None:
         laps, pages = (batch.where(F.col("dataset") == dataset) for dataset in (TIMING_FEED, PACE_ONLY_FEED))
         if not laps.isEmpty():
-            self._laps.add(laps.select(*self._lap_columns), batch_id)
+            self._laps.append(laps.select(*self._lap_columns), batch_id)
         if not pages.isEmpty():
             last = F.max_by(F.struct(*_DOWNLOAD, "body"), F.struct(*_DOWNLOAD)).alias("last")
             downloads = pages.groupBy(*PAGE).agg(last).select(*PAGE, "last.*")
@@ -71,6 +71,7 @@ class _LiveSeason:
         if due.isEmpty():
             return
         timed, paced = (due.where(F.col("dataset") == dataset) for dataset in (TIMING_FEED, PACE_ONLY_FEED))
+        paced, _ = key_list(paced.select(*RACE))
         inputs = {
             "timing_laps": self._laps.history(timed).dropna(subset="row_id"),
             "lap_pages": self._pages.near(paced).read().join(paced, RACE, "left_semi"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.keys import RACE
+from stintwise.operators.joins import key_list
 from stintwise.operators.stamps import row_hash
 from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.schemas import LAP_TYPES, ddl
@@ -31,12 +32,13 @@ def supersede(table: KeyedTable, rows: DataFrame) -> None:
 
     The few races that have a later version are listed beside the table, so an ordinary batch reads no stored row.
     """
-    revisions = KeyedTable(table.spark, f"{table.path}_revisions", RACE, f"{ddl(LAP_TYPES, RACE)}, version bigint")
-    revised = rows.where(F.col("version") > FIRST_VERSION)
+    schema = f"{ddl(LAP_TYPES, RACE)}, version bigint"
+    revisions = KeyedTable(table.spark, f"{table.path}_revisions", RACE, schema, buckets_n=table.buckets_n)
+    revised = newest_versions(rows.where(F.col("version") > FIRST_VERSION))
     if revised_n := revised.count():
-        revisions.replace(revisions.newer(newest_versions(revised), "version"))
+        revisions.replace(revisions.newer(revised, "version"))
     if revisions.exists():
-        newest = revisions.read().withColumnRenamed("version", "newest")
+        newest, _ = key_list(revisions.read().withColumnRenamed("version", "newest"))
         rows = rows.join(newest, RACE, "left").where("newest IS NULL OR version = newest")
     if revised_n:
         replace_older(table, rows, revisions.read().join(revised, RACE, "left_semi"))
@@ -46,8 +48,8 @@ def supersede(table: KeyedTable, rows: DataFrame) -> None:
 
 def replace_older(table: KeyedTable, rows: DataFrame, newest: DataFrame) -> None:
     """In one commit, store `rows` and empty every key whose rows have a lower version than `newest` gives its race."""
-    revised = newest.where(F.col("version") > FIRST_VERSION).withColumnRenamed("version", "newest")
-    table.replace(rows, table.near(revised).read().join(revised, RACE).where("version < newest"))
+    revised, revised_n = key_list(newest.where(F.col("version") > FIRST_VERSION).withColumnRenamed("version", "newest"))
+    table.replace(rows, table.near(revised).read().join(revised, RACE).where("version < newest") if revised_n else None)
 
 
 def next_delivery(rows: DataFrame, delivered: DataFrame) -> DataFrame:
