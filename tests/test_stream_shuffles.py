@@ -6,10 +6,17 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from stintwise.cli import LIVE_JOBS
 from stintwise.session import overridden
-from tests.builders import drive
+from tests.builders import NOON, drive, frame
 from tests.compare import exchanges
 from tests.test_retractions import LiveSeason, send
+from tests.test_streaming import Inbox
+
+# The rows that each job makes of two cars with three laps each.
+ROWS_N = {
+    "gaps": 3,
+}
 
 
 def of_laps(shuffles: list[str]) -> list[str]:
@@ -36,3 +43,13 @@ def test_season_table_shuffles_a_batch_of_laps_once(spark, tmp_path, shuffles):
     assert [row.valid_laps_n for row in live.catch_up() if row.driver] == [2]
     # Once for the start, which has no laps yet, and once for the batch.
     assert len(of_laps(shuffles)) <= 2
+
+
+@pytest.mark.parametrize("job", ROWS_N)
+def test_each_batch_shuffles_its_laps_once(spark, tmp_path, shuffles, job):
+    follow, table, *fixed_tables = LIVE_JOBS[job]
+    inbox = Inbox(spark, tmp_path, table, follow, *(frame(spark, name, []) for name in fixed_tables))
+    inbox.deliver(drive("BBB", [90, 91, 92], start_s=1, position=2, lap_end_at=NOON))
+    result = inbox.deliver(drive("AAA", [90, 91, 92], lap_end_at=NOON))
+    assert result.count() == ROWS_N[job]
+    assert len(of_laps(shuffles + exchanges(result))) == 2
