@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.keys import RACE, SERIES
-from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.schemas import LAP_TYPES, ddl
 from stintwise.streaming.arrivals import revise_races
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
@@ -45,9 +44,8 @@ def follow_feed_delay(laps: DataFrame, target: StreamTarget) -> LiveTable:
         sums = (F.sum(name).alias(name) for name in counts)
         return rows.groupBy(*_DAY).agg(*sums, F.max("max_delay_s").alias("max_delay_s"))
 
-    spark, folder = laps.sparkSession, target.output_dir
-    by_race = KeyedTable(spark, f"{folder}/feed_delay_by_race", [*RACE, "lap_date"], race_days.schema)
-    by_day = KeyedTable(spark, f"{folder}/feed_delay", _DAY, added_up(by_race.read()).schema)
+    by_race = target.table(laps.sparkSession, "feed_delay_by_race", [*RACE, "lap_date"], race_days.schema)
+    by_day = target.table(laps.sparkSession, "feed_delay", _DAY, added_up(by_race.read()).schema)
 
     def update(changed: DataFrame, _: int) -> None:
         supersede(by_race, changed)
