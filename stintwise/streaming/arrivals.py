@@ -36,11 +36,16 @@ class Arrival:
 
 
 class ArrivalLog:
-    """The rows of each race's highest version. Given an `id_column`, a row that is delivered twice is kept once."""
+    """The rows of each race's highest version. Given an `id_column`, a row that is delivered twice is kept once.
 
-    def __init__(self, stream: DataFrame, target: StreamTarget, name: str, id_column: str | None = None) -> None:
+    A stream of aggregates is not `bulk`: its few rows lie in many tasks, and are gathered before they are written.
+    """
+
+    def __init__(
+        self, stream: DataFrame, target: StreamTarget, name: str, id_column: str | None = None, bulk: bool = True
+    ) -> None:
         schema = StructType(list(versioned(stream).schema)).add("batch_id", "long")
-        self._table = target.table(stream.sparkSession, f"arrivals/{name}", [*RACE, "batch_id"], schema, bulk=True)
+        self._table = target.table(stream.sparkSession, f"arrivals/{name}", [*RACE, "batch_id"], schema, bulk)
         self._id_column = id_column
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
@@ -97,10 +102,15 @@ class Quarantine:
 
 
 def on_arrival(
-    stream: DataFrame, target: StreamTarget, name: str, handle: Callable[[Arrival], None], id_column: str | None = None
+    stream: DataFrame,
+    target: StreamTarget,
+    name: str,
+    handle: Callable[[Arrival], None],
+    id_column: str | None = None,
+    bulk: bool = True,
 ) -> StreamingQuery:
     """Add each batch to the log `name`, less the rows that `id_column` shows to be repeats, and hand it to `handle`."""
-    log = ArrivalLog(stream, target, name, id_column if target.repeats_within else None)
+    log = ArrivalLog(stream, target, name, id_column if target.repeats_within else None, bulk)
     return target.each_batch(stream, name, lambda batch, batch_id: handle(log.add(batch, batch_id)))
 
 
@@ -111,11 +121,15 @@ def revise_races(
     schema: str,
     compute: Callable[[Arrival], DataFrame],
     id_column: str | None = None,
+    bulk: bool = True,
 ) -> LiveTable:
     """After each batch, replace the rows of the races it touched in the table `name` by what `compute` gives."""
     table = target.table(stream.sparkSession, name, RACE, schema)
-    query = on_arrival(stream, target, name, lambda arrival: table.replace(compute(arrival), arrival.races), id_column)
-    return LiveTable(table.read, [query])
+
+    def revise(arrival: Arrival) -> None:
+        table.replace(compute(arrival), arrival.races)
+
+    return LiveTable(table.read, [on_arrival(stream, target, name, revise, id_column, bulk)])
 
 
 def result_schema(stream: DataFrame, from_history: Callable[[DataFrame], DataFrame]) -> StructType:

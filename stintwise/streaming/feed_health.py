@@ -69,7 +69,9 @@ def follow_delivery_bursts(laps: DataFrame, target: StreamTarget) -> LiveTable:
         F.min("lap_number").alias("first_lap"),
         F.max("lap_number").alias("last_lap"),
     )
-    return revise_races(slots, target, "delivery_bursts", _BURST_SCHEMA, lambda arrival: _bursts(arrival.history))
+    return revise_races(
+        slots, target, "delivery_bursts", _BURST_SCHEMA, lambda arrival: _bursts(arrival.history), bulk=False
+    )
 
 
 def stream_feed_delay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
