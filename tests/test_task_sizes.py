@@ -11,6 +11,7 @@ BY_RACE = [
     "undercut_outcomes",
     "stint_trim_variants",
     "lap_sequence_audit",
+    "recover_stints",
 ]
 
 
