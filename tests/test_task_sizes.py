@@ -12,6 +12,7 @@ BY_RACE = [
     "stint_trim_variants",
     "lap_sequence_audit",
     "recover_stints",
+    "stint_summary",
 ]
 
 
