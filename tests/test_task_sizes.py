@@ -13,6 +13,7 @@ BY_RACE = [
     "lap_sequence_audit",
     "recover_stints",
     "stint_summary",
+    "traffic_trains",
 ]
 
 
