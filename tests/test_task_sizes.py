@@ -14,6 +14,7 @@ BY_RACE = [
     "recover_stints",
     "stint_summary",
     "traffic_trains",
+    "traffic_spells",
 ]
 
 
