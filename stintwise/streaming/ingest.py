@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.keys import LAP
+from stintwise.keys import LAP, RACE
 from stintwise.operators.corrections import lap_key_fault, unusable_corrections
+from stintwise.operators.groups import by_group_size
 from stintwise.plans.archive import LapArchive
-from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.tables import read_table
 from stintwise.streaming.arrivals import Arrival, Quarantine, on_arrival, result_schema
 from stintwise.streaming.runtime import LiveTable, StreamTarget, replay
@@ -32,12 +32,12 @@ def follow_current_laps(laps: DataFrame, target: StreamTarget) -> LiveTable:
             .drop("received_at")
         )
 
-    table = KeyedTable(laps.sparkSession, f"{target.output_dir}/current_laps", LAP, result_schema(checked, redelivered))
+    table = target.table(laps.sparkSession, "current_laps", LAP, result_schema(checked, redelivered), bulk=True)
     keyless = Quarantine(checked, target, "quarantined_laps", lambda rows: rows.dropna(subset=["row_id", "fault"]))
 
     def ingest(arrival: Arrival) -> None:
         keyless.take(arrival)
-        replace_older(table, redelivered(arrival.history), arrival.races)
+        replace_older(table, by_group_size(arrival.history, RACE, lambda rows, _: redelivered(rows)), arrival.races)
 
     query = on_arrival(checked, target, "current_laps", ingest, "row_id")
     return LiveTable(lambda: table.read().drop("version"), [query], keyless.read)

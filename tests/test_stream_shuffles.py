@@ -16,6 +16,7 @@ from tests.test_streaming import Inbox
 # The rows that each job makes of two cars with three laps each.
 ROWS_N = {
     "gaps": 3,
+    "current-laps": 6,
 }
 
 
@@ -52,4 +53,7 @@ def test_each_batch_shuffles_its_laps_once(spark, tmp_path, shuffles, job):
     inbox.deliver(drive("BBB", [90, 91, 92], start_s=1, position=2, lap_end_at=NOON))
     result = inbox.deliver(drive("AAA", [90, 91, 92], lap_end_at=NOON))
     assert result.count() == ROWS_N[job]
-    assert len(of_laps(shuffles + exchanges(result))) == 2
+    moved = of_laps(shuffles + exchanges(result))
+    # The few rows that a job sets aside are gathered for their own table.
+    quarantined = [columns for columns in moved if "fault" in columns and "bucket" in columns]
+    assert (len(moved) - len(quarantined), len(quarantined)) == (2, 2 if job == "current-laps" else 0)
