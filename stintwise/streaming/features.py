@@ -12,7 +12,6 @@ from stintwise.operators.pace import pace_only_outcomes
 from stintwise.operators.results import BAD_PAGE, is_reportable
 from stintwise.operators.timing_feed import TimingFeed
 from stintwise.options import PACE_ONLY_FEED, TIMING_FEED, CleanAirOptions
-from stintwise.sinks.keyed_table import KeyedTable
 from stintwise.sources.json_feed import MAX_TIMINGS_PER_PAGE, check_lap_pages, page_timings
 from stintwise.sources.schemas import DATASET_COLUMNS, LAP_COLUMNS, RESULT_TYPES, ddl
 from stintwise.sources.tables import read_table
@@ -31,7 +30,7 @@ def follow_clean_air_features(
     """
     name, laps = "clean_air_features", versioned(laps).select("row_id", *LAP_COLUMNS, "version")
     schema = _schema(TIMING_FEED, without=("event", "dataset", "error"))
-    table = KeyedTable(laps.sparkSession, f"{target.output_dir}/{name}", RACE, schema)
+    table = target.table(laps.sparkSession, name, RACE, schema)
 
     def stamped(races: DataFrame) -> DataFrame:
         stamp = F.xxhash64("absent_columns", F.lit(repr(options)))

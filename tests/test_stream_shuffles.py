@@ -17,6 +17,7 @@ from tests.test_streaming import Inbox
 ROWS_N = {
     "gaps": 3,
     "current-laps": 6,
+    "clean-air-features": 2,
 }
 
 
