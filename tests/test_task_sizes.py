@@ -16,6 +16,7 @@ BY_RACE = [
     "traffic_trains",
     "traffic_spells",
     "next_lap_time_model",
+    "on_track_passes",
 ]
 
 
