@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.functions.text import folded
-from stintwise.keys import DRIVER_SEASON, ENTRY, RACE, RACE_LAP, SEASON
+from stintwise.keys import DRIVER_SEASON, ENTRY, LAP, RACE, RACE_LAP, SEASON
 from stintwise.operators.calendar import select_races
-from stintwise.operators.groups import by_group_size, join_many_to_many
+from stintwise.operators.groups import Groups, by_group_size, join_many_to_many, split_by_pairs
 from stintwise.operators.pace import pace_only_outcomes
 from stintwise.operators.results import BAD_PAGE
 from stintwise.options import SeasonOptions
@@ -52,18 +52,26 @@ def match_drivers_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_drivers(laps: DataFrame, page_laps: DataFrame) -> DataFrame:
     """A code and an id get a vote for each lap on which they have the same time, however many others have it too."""
     same_lap_time = [*RACE_LAP, "lap_time_ms"]
-    coded = checkpoint(laps.select(*same_lap_time, "driver").dropna().distinct())
-    named = checkpoint(page_laps.select(*same_lap_time, "driver_id").dropna().distinct())
-    # A lap resent with two times may match twice and votes once, so laps are collected as bits, 64 to a word.
-    word, bit = F.shiftright("lap_number", 6), F.expr("shiftleft(1L, lap_number & 63)")
-    votes = (
-        join_many_to_many(coded, named, same_lap_time)
-        .groupBy(*ENTRY, "driver_id", word)
-        .agg(F.bit_count(F.bit_or(bit)).alias("laps_n"))
-        .groupBy(*DRIVER_SEASON, "driver_id")
-        .agg(F.sum("laps_n").alias("votes_n"))
-    )
-    return best_matches(checkpoint(votes))
+    coded = laps.select(*same_lap_time, "driver").dropna()
+    named = ScratchTable(laps.sparkSession).save(page_laps.select(*same_lap_time, "driver_id").dropna())
+    ordinary, crowded = split_by_pairs(coded.unionByName(named, allowMissingColumns=True), RACE_LAP)
+
+    def matched_in_order(both: DataFrame, _: Groups) -> DataFrame:
+        met = both.withColumn("ids", F.collect_list("driver_id").over(Window.partitionBy(*reversed(same_lap_time))))
+        return _matched_laps(met.dropna(subset="driver").select(*LAP, F.explode("ids").alias("driver_id")))
+
+    # Laps with few cars are matched and counted within the one shuffle by race. Only the others need a join.
+    matched = by_group_size(ordinary, RACE, matched_in_order)
+    if crowded is not None:
+        sides = (checkpoint(crowded.select(*same_lap_time, who).dropna().distinct()) for who in ("driver", "driver_id"))
+        matched = matched.unionByName(_matched_laps(join_many_to_many(*sides, same_lap_time)))
+    return best_matches(checkpoint(matched.groupBy(*DRIVER_SEASON, "driver_id").agg(F.sum("laps_n").alias("votes_n"))))
+
+
+def _matched_laps(pairs: DataFrame) -> DataFrame:
+    """A lap resent with two times may match twice and votes once, so laps are collected as bits, 64 to a word."""
+    word, bit = F.shiftright("lap_number", 6).alias("word"), F.expr("shiftleft(1L, lap_number & 63)")
+    return pairs.groupBy(*ENTRY, "driver_id", word).agg(F.bit_count(F.bit_or(bit)).alias("laps_n"))
 
 
 def best_matches(votes: DataFrame) -> DataFrame:
