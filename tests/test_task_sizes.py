@@ -3,9 +3,11 @@
 import pytest
 
 from stintwise.cli import JOBS
+from stintwise.keys import RACE
 from stintwise.operators.groups import TASK_ROWS_SETTING
 from stintwise.session import overridden
-from tests.builders import drive, write_tables
+from stintwise.sources.tables import writable_table
+from tests.builders import drive, write_rows, write_tables
 
 BY_RACE = [
     "undercut_outcomes",
@@ -19,6 +21,9 @@ BY_RACE = [
     "on_track_passes",
     "lap_accuracy_model",
 ]
+ON_STORED_LAPS = [
+    "stint_trim_variants",
+]
 
 
 @pytest.mark.parametrize("job", BY_RACE)
@@ -32,3 +37,27 @@ def test_tasks_follow_the_laps_beyond_the_partitions_of_the_session(spark, tmp_p
     runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"sizing {job}"))
     stages = (tracker.getStageInfo(stage) for run in runs for stage in run.stageIds)
     assert max(stage.numTasks for stage in stages if stage) >= len(laps) / 8
+
+
+@pytest.fixture(scope="module")
+def outgrown_dir(spark, tmp_path_factory) -> str:
+    """120 laps, stored in two buckets."""
+    folder = tmp_path_factory.mktemp("outgrown")
+    laps = [lap for number in range(30) for lap in drive("AAA", [90, 91, 92, 93], round=number)]
+    write_rows(folder / "timing_laps.parquet" / "laps.parquet", "timing_laps", laps)
+    write_rows(folder / "lap_exports.parquet", "lap_exports", [])
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        writable_table(spark, str(folder), "timing_laps", RACE)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ON_STORED_LAPS)
+def test_tasks_follow_stored_laps_beyond_their_buckets(spark, outgrown_dir, job):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(f"sizing stored {job}", "")
+    with overridden(spark, {TASK_ROWS_SETTING: "8", "spark.sql.shuffle.partitions": "2"}):
+        JOBS[job](spark, outgrown_dir).collect()
+
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"sizing stored {job}"))
+    stages = (tracker.getStageInfo(stage) for run in runs for stage in run.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) >= 120 / 8
