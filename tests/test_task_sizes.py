@@ -24,6 +24,7 @@ BY_RACE = [
 ON_STORED_LAPS = [
     "stint_trim_variants",
     "lap_sequence_audit",
+    "recover_stints",
 ]
 
 
