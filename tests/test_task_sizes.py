@@ -25,6 +25,7 @@ ON_STORED_LAPS = [
     "stint_trim_variants",
     "lap_sequence_audit",
     "recover_stints",
+    "stint_summary",
 ]
 
 
