@@ -25,7 +25,7 @@ from stintwise.sources.files import (
 from stintwise.sources.listing import list_files
 from stintwise.sources.schemas import TABLE_SCHEMAS
 from stintwise.sources.tables import read_timing_feed, table_path, writable_table
-from stintwise.sources.timing_export import MIXED_COLUMNS, export_notes, read_lap_exports
+from stintwise.sources.timing_export import MIXED_COLUMNS, export_notes, open_lap_exports
 from stintwise.workspace import hadoop_path, temporary_folder
 
 
@@ -42,12 +42,13 @@ def import_laps(spark: SparkSession, data_dir: str, source: str, duration_unit:
 
     A race with an unreadable file in its folder becomes an error row in the season run. Raises `ValueError`, before
     anything is stored, if `duration_unit` is needed and not given, or if the files of one race differ in their columns.
+    A file that is spoilt or removed midway, after it was checked, fails the import before any lap is replaced.
     """
     with temporary_folder(spark) as scratch:
-        found = read_lap_exports(list_files(spark, source), scratch, duration_unit)
+        found, races = open_lap_exports(list_files(spark, source), scratch, duration_unit)
         if plain := found.reports.where(F.col("fault") == NO_UNIT).first():
             raise ValueError(f"{plain.path} has plain numbers for times, so a duration unit is needed")
-        races = found.rows.select("file_id", *RACE).union(found.reports.select("file_id", *RACE).dropna()).distinct()
+        races = races.union(found.reports.select("file_id", *RACE).dropna()).distinct()
         notes = save_table(export_notes(races.join(found.reports.drop(*RACE), "file_id")), scratch, "notes")
         if mixed := notes.where(F.col("fault") == MIXED_COLUMNS).select(*RACE).first():
             raise ValueError(f"the files of race {tuple(mixed)} differ in their columns")

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from stintwise.keys import RACE
+
 UNITS_PER_MILLISECOND = {"s": 0.001, "ms": 1, "us": 1_000, "ns": 1_000_000}
 NO_UNIT = "no_duration_unit"
 
@@ -56,6 +58,16 @@ def read_range(duration_unit: str | None, file: dict, opened: io.RawIOBase) -> I
         place += len(batch)
 
 
+def read_range_races(duration_unit: str | None, file: dict, opened: io.RawIOBase) -> Iterator[dict]:
+    """Decode a range as `read_range` does, and so meet the same faults, but give one row per race and batch."""
+    for columns in read_range(duration_unit, file, opened):
+        own = [name for name in RACE if name in columns]
+        rows = pa.table({name: columns[name] for name in ("place", *own)})
+        if len(rows):
+            races = rows.group_by(own, use_threads=False).aggregate([("place", "min")])
+            yield races.rename_columns({"place_min": "place"}).to_pydict()
+
+
 def _known_columns(parquet: pq.ParquetFile) -> list[str]:
     known = [name for name in parquet.schema_arrow.names if name in WIDE_TYPES]
     if len(set(known)) < len(known):

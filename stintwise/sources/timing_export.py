@@ -4,15 +4,22 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DayTimeIntervalType, FractionalType, NumericType
+from pyspark.sql.types import DayTimeIntervalType, DoubleType, FractionalType, NumericType
 
 from stintwise.functions.durations import interval_milliseconds
 from stintwise.keys import RACE
 from stintwise.operators.timing_feed import TimingFeed
 from stintwise.sinks.tables import save_table
-from stintwise.sources.export_files import FOOTER, UNITS_PER_MILLISECOND, WIDE_TYPES, read_footer, read_range
+from stintwise.sources.export_files import (
+    FOOTER,
+    UNITS_PER_MILLISECOND,
+    WIDE_TYPES,
+    read_footer,
+    read_range,
+    read_range_races,
+)
 from stintwise.sources.files import FILE_COLUMNS, FileRows, misplacement
-from stintwise.sources.listing import read_files
+from stintwise.sources.listing import FileReader, read_files
 from stintwise.sources.schemas import LAP_TYPES, ddl
 
 # The client's name for each lap column.
@@ -57,20 +64,24 @@ def read_lap_exports(
     A file gives all of its laps or, with a fault anywhere in it, none. A lap was received when its file was written,
     and without an id of its own it gets one from the file's path and its place there, so an import can be repeated.
     """
-    footers = read_files(files, partial(read_footer, duration_unit, range_bytes), FOOTER, ["root", *FILE_COLUMNS])
-    footers = save_table(footers, scratch, "footers")
-    ranges = footers.select("root", *FILE_COLUMNS, F.inline("ranges"))
-    columns = f"place long, {ddl(WIDE_TYPES, [name for name in WIDE_TYPES if name not in RACE])}"
-    wide = read_files(ranges, partial(read_range, duration_unit), columns, ["file_id", *RACE, "modified_at"])
+    footers = _read_footers(files, scratch, duration_unit, range_bytes)
+    laps = save_table(_read_ranges(footers, partial(read_range, duration_unit)), scratch, "laps")
+    return _of_sound_files(laps, footers, scratch)
 
-    row_id = F.shiftrightunsigned("file_id", 2) + F.col("place")
-    laps = _typed_laps(wide, "ms", row_id, F.col("modified_at"), "file_id", "fault")
-    laps = save_table(laps.withColumn("fault", F.coalesce("fault", misplacement(RACE))), scratch, "laps")
-    faults = laps.dropna(subset="fault").groupBy("file_id").agg(F.min("fault").alias("later_fault"))
-    reports = footers.join(faults, "file_id", "left").withColumn("fault", F.coalesce("fault", "later_fault"))
-    reports = save_table(reports.select(*FILE_COLUMNS, "columns", "fault"), scratch, "reports")
-    broken = save_table(reports.dropna(subset="fault").select("file_id"), scratch, "broken")
-    return FileRows(laps.join(broken, "file_id", "left_anti").drop("fault"), reports)
+
+def open_lap_exports(files: DataFrame, scratch: str, duration_unit: str | None = None) -> tuple[FileRows, DataFrame]:
+    """What `read_lap_exports` gives, without a copy of the laps, and the races in each sound file by `file_id`.
+
+    Decoding a file costs far less than saving its laps. So each is decoded now, for its faults and races, and again
+    whenever the laps are used. That use fails if a file has become unreadable in between.
+    """
+    footers = _read_footers(files, scratch, duration_unit, RANGE_BYTES)
+    races = _read_ranges(footers, partial(read_range_races, duration_unit)).select("file_id", *RACE, "fault")
+    races = _of_sound_files(save_table(races.distinct(), scratch, "races"), footers, scratch)
+    sound = footers.join(races.reports.where("fault IS NULL"), "file_id", "left_semi")
+    laps = _read_ranges(sound, partial(read_range, duration_unit))
+    still_sound = F.assert_true(F.isnull("fault"), F.concat(F.lit("an export changed while it was read: "), "fault"))
+    return FileRows(laps.where(still_sound.isNull()).drop("fault"), races.reports), races.rows
 
 
 def export_notes(reports: DataFrame) -> DataFrame:
@@ -83,6 +94,30 @@ def export_notes(reports: DataFrame) -> DataFrame:
     )
 
 
+def _read_footers(files: DataFrame, scratch: str, duration_unit: str | None, range_bytes: int) -> DataFrame:
+    footers = read_files(files, partial(read_footer, duration_unit, range_bytes), FOOTER, ["root", *FILE_COLUMNS])
+    return save_table(footers, scratch, "footers")
+
+
+def _read_ranges(footers: DataFrame, read: FileReader) -> DataFrame:
+    """What `read` gives for each range of these files, as typed laps with a `file_id` and any `fault`."""
+    ranges = footers.select("root", *FILE_COLUMNS, F.inline("ranges"))
+    columns = f"place long, {ddl(WIDE_TYPES, [name for name in WIDE_TYPES if name not in RACE])}"
+    wide = read_files(ranges, read, columns, ["file_id", *RACE, "modified_at"])
+    row_id = F.shiftrightunsigned("file_id", 2) + F.col("place")
+    laps = _typed_laps(wide, "ms", row_id, F.col("modified_at"), "file_id", "fault")
+    return laps.withColumn("fault", F.coalesce("fault", misplacement(RACE)))
+
+
+def _of_sound_files(rows: DataFrame, footers: DataFrame, scratch: str) -> FileRows:
+    """The `rows` of the files that have no fault in any of them or in their footer, and the report on every file."""
+    faults = rows.dropna(subset="fault").groupBy("file_id").agg(F.min("fault").alias("later_fault"))
+    reports = footers.join(faults, "file_id", "left").withColumn("fault", F.coalesce("fault", "later_fault"))
+    reports = save_table(reports.select(*FILE_COLUMNS, "columns", "fault"), scratch, "reports")
+    broken = save_table(reports.dropna(subset="fault").select("file_id"), scratch, "broken")
+    return FileRows(rows.join(broken, "file_id", "left_anti").drop("fault"), reports)
+
+
 def _absent_columns(present: Column) -> Column:
     absent = (F.when(~F.array_contains(present, exported), name) for name, exported in EXPORT_NAMES.items())
     return F.when(present.isNotNull(), F.array_compact(F.array(*absent)))
@@ -100,6 +135,9 @@ def _typed_laps(export: DataFrame, unit: str | None, row_id: Column, received_at
             return interval_milliseconds(value)
         is_count = unit and isinstance(data_type, NumericType)
         number = F.round(value / UNITS_PER_MILLISECOND[unit]) if is_count else F.lit(None)
+        if unit == "ms" and isinstance(data_type, DoubleType):
+            # Spark rounds a double by way of its decimal text, and nearly all of these are whole already.
+            number = F.when(value == F.rint(value), value).otherwise(number)
         # A pit time that cannot be read still marks a pit lap.
         return F.coalesce(number, F.when(value.isNotNull() & name.startswith("pit_"), 0))
 
