@@ -26,6 +26,7 @@ ON_STORED_LAPS = [
     "lap_sequence_audit",
     "recover_stints",
     "stint_summary",
+    "traffic_trains",
 ]
 
 
