@@ -27,6 +27,7 @@ ON_STORED_LAPS = [
     "recover_stints",
     "stint_summary",
     "traffic_trains",
+    "traffic_spells",
 ]
 
 
