@@ -5,6 +5,8 @@ they are spread over batches. Only a race's highest version counts: its first ro
 and those that come later are void. A row without an id only announces its version, which can thus be empty.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,16 +54,17 @@ def replace_older(table: KeyedTable, rows: DataFrame, newest: DataFrame) -> None
     table.replace(rows, table.near(revised).read().join(revised, RACE).where("version < newest") if revised_n else None)
 
 
-def next_delivery(rows: DataFrame, delivered: DataFrame) -> DataFrame:
+def next_delivery(rows: DataFrame, delivered: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
     """What a stream that has had `delivered` must get to stand for `rows`, whose first column is their id.
 
     A race that has only grown gets its new rows. One with a changed or lost row is sent whole, as a new version.
+    If columns are named as `compared`, a change in any other does not count.
     """
     id_column, newest = rows.columns[0], newest_versions(delivered)
     sent = delivered.join(newest, RACE_VERSION, "left_semi").dropna(subset=id_column)
 
     def digests(side: DataFrame) -> DataFrame:
-        return side.select(*RACE, row_hash(rows.columns).alias("digest"))
+        return side.select(*RACE, row_hash(compared or rows.columns).alias("digest"))
 
     outdated = digests(sent).join(digests(rows), [*RACE, "digest"], "left_anti")
     announcements = newest.join(outdated, RACE, "left_semi").withColumn("version", F.col("version") + 1)
