@@ -14,6 +14,7 @@ pytestmark = pytest.mark.usefixtures("two_partitions")
 
 SUCCESSORS = {
     "stream_rolling_pace": "stream_live_standings",
+    "stream_live_standings": "stream_rolling_pace",
 }
 
 
