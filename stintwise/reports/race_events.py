@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.durations import seconds
 from stintwise.functions.laps import RED_FLAG, SAFETY_CAR, is_green, is_neutralised, is_pit_lap, is_valid
 from stintwise.keys import ENTRY, RACE, RACE_LAP
-from stintwise.operators.groups import Groups
+from stintwise.operators.groups import Groups, spread
 from stintwise.operators.resends import with_lap_before
 from stintwise.sources.tables import read_races
 from stintwise.workspace import checkpoint
@@ -62,14 +62,16 @@ def find_passes(cars: DataFrame) -> DataFrame:
 
     Either the passed car started on a rank that the passer climbed through, or the passer ended on a rank that
     the passed car fell through. So each car looks up one car per rank that it moved, which makes at most two
-    lookups per pass (Diaconis and Graham, 1977).
+    lookups per pass (Diaconis and Graham, 1977). They are counted first, to size the tasks of their join.
     """
     old, new, car = F.col("old"), F.col("new"), F.struct("driver", "position", "time_ms", "old", "new")
     climbs = new < old
     crossed = F.when(climbs, F.sequence(new, old - 1)).when(new > old + 1, F.sequence(old + 1, new - 1))
     movers = cars.select(*RACE_LAP, car.alias("mover"), climbs.alias("climbs"), F.explode(crossed).alias("rank"))
     both_ranks = F.stack(F.lit(2), F.lit(True), old, F.lit(False), new).alias("climbs", "rank")
-    met = movers.join(cars.select(*RACE_LAP, car.alias("other"), both_ranks), [*RACE_LAP, "climbs", "rank"])
+    others, meeting = cars.select(*RACE_LAP, car.alias("other"), both_ranks), [*RACE_LAP, "climbs", "rank"]
+    rows_n = cars.agg(F.sum(F.abs(new - old) + 2)).first()[0] or 0
+    met = spread(movers, meeting, rows_n).join(spread(others, meeting, rows_n), meeting)
 
     passer = F.when(F.col("climbs"), F.col("mover")).otherwise(F.col("other"))
     passed = F.when(F.col("climbs"), F.col("other")).otherwise(F.col("mover"))

@@ -29,6 +29,7 @@ ON_STORED_LAPS = [
     "traffic_trains",
     "traffic_spells",
     "next_lap_time_model",
+    "on_track_passes",
 ]
 
 
