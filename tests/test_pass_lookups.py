@@ -11,7 +11,8 @@ def test_tasks_of_the_join_follow_the_cars_that_move(spark, tmp_path):
     places = [("AAA", 1, 1), ("BBB", 1, 2), ("AAA", 2, 2), ("BBB", 2, 1)]
     laps = [lap(car, number, position=place, round=race) for race in range(30) for car, number, place in places]
     data_dir = write_tables(tmp_path, timing_laps=laps)
-    with overridden(spark, {TASK_ROWS_SETTING: "8", "spark.sql.shuffle.partitions": "2"}):
+    as_if_large = {TASK_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, {**as_if_large, "spark.sql.shuffle.partitions": "2"}):
         passes = on_track_passes(spark, data_dir)
         assert passes.rdd.getNumPartitions() >= len(laps) / 8
         assert_matches_definition(passes, data_dir, "on_track_passes")
